@@ -1,88 +1,120 @@
-"""Strict, typed access to the top-level fields of JSON text, entirely in the JVM.
+"""Strict, typed access to the top-level fields of JSON text, with one parse in the JVM.
 
-A field is a variant: SQL null when it is absent, and otherwise a value that knows its JSON type, so that
-`1`, `"1"`, `true` and `null` stay apart.
+Read as text, `1` and `"1"` look alike, and reading them as variants is several times slower. So a space is put
+after every quote before parsing. That never changes whether the text is JSON, but now every string value, and no
+other value, begins with a space.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import ISO_OUTPUT
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 _DECIMAL_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def parse_object(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named fields, or null unless `text` is exactly one JSON object. A repeated field's last wins.
+def with_fields(rows: DataFrame, column: str, names: Collection[str]) -> DataFrame:
+    """Parse `column`, so that `is_object` and a `Field` for each of `names` can be used on the result."""
+    return rows.selectExpr("*", f"{column} AS _json_text", f"explode(array({_parse(column, names)})) AS _json")
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of a
-    two-element list, and counts only if the parser then arrives at our own closing element.
-    """
-    schema = ", ".join(f"`{name}`: variant" for name in names)
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(wrapped, f"array<struct<{schema}, _seal: bigint>>", _STRICT)
 
-    def head_if_sealed(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal), items[0])
+def without_fields(rows: DataFrame) -> DataFrame:
+    return rows.drop("_json_text", "_json")
 
-    return F.transform(F.array(parsed), head_if_sealed)[0]
 
+def is_object() -> Column:
+    """Whether the parsed text was exactly one JSON object. If not, all of its fields are null."""
+    return F.expr("_json IS NOT NULL")
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters use them instead of repeating the work."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
+@dataclass(frozen=True)
+class Field:
+    """A top-level field of the text that `with_fields` parsed. If its name is repeated, the last one counts."""
+
+    name: str
 
-def _kind(field: Column) -> Column:
-    return F.schema_of_variant(field)
+    def json(self, if_absent: str = "null") -> Column:
+        """The field's JSON text."""
+        is_absent = "false" if if_absent == "null" else f"NOT array_contains(json_object_keys(_json_text), '{self.name}')"
+        return F.expr(f"""CASE
+            WHEN {self._is_string} THEN btrim(to_json(array({self._text})), '[]')
+            WHEN {self._raw} IS NOT NULL THEN {self._text}
+            WHEN {is_absent} THEN '{if_absent}' ELSE 'null' END""")
 
+    def text(self) -> Column:
+        """A string unchanged, null as null, and anything else as its JSON text."""
+        return F.expr(self._text)
 
-def as_json(field: Column) -> Column:
-    """The field's JSON text. A variant prints 5.0 as 5, so the fraction is put back."""
-    text = F.to_json(field)
-    return F.when(_kind(field).rlike(r"^DECIMAL\(1?\d,0\)"), F.concat(text, F.lit(".0"))).otherwise(text)
+    def number(self) -> Column:
+        """A number, a string that spells a decimal number, or a boolean as 1 or 0; otherwise null."""
+        return F.expr(f"""CASE
+            WHEN {self._raw} IN ('true', 'false') THEN double({self._raw} = 'true')
+            WHEN NOT {self._is_string} OR {self._raw} RLIKE r'{_DECIMAL_TEXT}' THEN {self._double} END""")
 
+    def if_string(self) -> Column:
+        return F.expr(f"CASE WHEN {self._is_string} THEN {self._text} END")
 
-def as_text(field: Column) -> Column:
-    """A string unchanged, null as null, and anything else as its JSON text."""
-    return F.when(_kind(field).isin("STRING", "VOID"), field.cast("string")).otherwise(as_json(field))
+    def if_integer(self) -> Column:
+        return F.expr(f"CASE WHEN NOT {self._is_string} THEN try_cast({self._raw} AS bigint) END")
 
+    def if_number(self) -> Column:
+        return F.expr(f"CASE WHEN NOT {self._is_string} THEN {self._double} END")
 
-def as_number(field: Column) -> Column:
-    """A number, a string that spells a decimal number, or a boolean as 1 or 0; otherwise null."""
-    readable = (_kind(field) != "STRING") | field.cast("string").rlike(_DECIMAL_TEXT)
-    return F.when(readable, field.try_cast("double"))
+    def if_list(self) -> Column:
+        """A list's elements as text."""
+        return F.expr(f"CASE WHEN startswith({self._raw}, '[') THEN {self._reread('array<string>')} END")
 
+    def is_null(self) -> Column:
+        return F.expr(f"{self._raw} IS NULL")
 
-def if_string(field: Column) -> Column:
-    return F.when(_kind(field) == "STRING", field.cast("string"))
+    def is_blank(self) -> Column:
+        """Absent, null, or the empty value of its type."""
+        return F.expr(f"coalesce({self._raw}, ' ') IN (' ', '0', '0.0', '-0.0', 'false', '[]', '{{}}')")
 
+    def is_true(self) -> Column:
+        """JSON true or the number 1. Strings never count."""
+        return F.expr(_is_true(self._raw))
 
-def if_integer(field: Column) -> Column:
-    return F.when(_kind(field) == "BIGINT", field.try_cast("bigint"))
+    @property
+    def _raw(self) -> str:
+        return f"_json.` {self.name}`"
 
+    @property
+    def _is_string(self) -> str:
+        return f"startswith({self._raw}, ' ')"
 
-def if_number(field: Column) -> Column:
-    return F.when(~_kind(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+    @property
+    def _double(self) -> str:
+        # The parser hands over a number too large for a double as "Infinity", with the quotes.
+        return f"""try_cast(btrim({self._raw}, '"') AS double)"""
 
+    @property
+    def _text(self) -> str:
+        """The value without the added spaces. The rare one that has quotes inside it is read again."""
+        return f"""CASE
+            WHEN contains({self._raw}, '"') THEN {self._reread("string")}
+            WHEN {self._is_string} THEN substr({self._raw}, 2) ELSE {self._raw} END"""
 
-def is_null(field: Column) -> Column:
-    return field.isNull() | F.is_variant_null(field)
+    def _reread(self, kind: str) -> str:
+        return f"from_json(_json_text, '`{self.name}` {kind}').`{self.name}`"
 
 
-def is_blank(field: Column) -> Column:
-    """Absent, null, or the empty value of its type."""
-    text = field.cast("string")
-    return text.isNull() | (text == "") | (text.isin("0", "0.0", "-0.0", "false", "[]", "{}") & (_kind(field) != "STRING"))
+def has_true_field(column: str, name: str) -> Column:
+    """`Field.is_true` for a flag that is rarely set. Only the texts in which it might be are parsed.
 
+    Such a text has the name before `true` or a digit, or else an escape that could be hiding the name.
+    """
+    might = rf"""{column} RLIKE r'{name}"\s*:\s*[t0-9]' OR contains({column}, r'\u')"""
+    return F.expr(f"CASE WHEN {might} THEN {_is_true(f'{_parse(column, [name])}.` {name}`')} ELSE false END")
 
-def is_true(field: Column) -> Column:
-    """JSON true or the number 1. Strings never count."""
-    return F.coalesce((field.try_cast("double") == 1) & (_kind(field) != "STRING"), F.lit(False))
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, so that later filters use them instead of repeating the work."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def json_object(**fields: object) -> Column:
@@ -100,3 +132,19 @@ def spliced_object(members: Mapping[str, Column]) -> Column:
 def stable_id(*parts: Column) -> Column:
     """An id that depends only on a natural key, so that a retried job gives its rows the same ids."""
     return F.md5(json_object(**{f"part{number}": part for number, part in enumerate(parts)}))
+
+
+def _parse(column: str, names: Collection[str]) -> str:
+    """A struct of the fields as text, or null unless `column` is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of a
+    two-element list, and counts only if the parser then arrives at our own closing element.
+    """
+    sealed = f"""concat('{{"items":[', replace({column}, '"', '" '), ',{{"seal":true}}]}}')"""
+    fields = "".join(f"` {name}`: string, " for name in names)
+    parsed = f"from_json({sealed}, 'items array<struct<{fields}seal: boolean>>, broken string', {_STRICT})"
+    return f"transform(array({parsed}), it -> CASE WHEN it.broken IS NULL AND get(it.items, 1).seal THEN it.items[0] END)[0]"
+
+
+def _is_true(raw: str) -> str:
+    return f"coalesce({raw} IN ('true', '1', '1.0'), false)"

@@ -16,6 +16,7 @@ ISO_OUTPUT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSS
 
 # Extended ISO-8601. Group 1 is the date with as much of the time as is given; group 2 is the offset.
 _ISO_INPUT = r"\A(\d{4}-\d\d-\d\d(?:\z|T\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?))(Z|[+-]\d\d(?::\d\d)?)?\z"
+_ISO_COMPLETE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _MIDNIGHT = "0000-00-00T00:00:00"
 
 
@@ -50,10 +51,9 @@ def arrived_within(limit: timedelta) -> Column:
     return delay_seconds() <= limit.total_seconds()
 
 
-def parse_iso(text: Column) -> Column:
+def parse_iso(column: str) -> Column:
     """The instant that an extended ISO-8601 string names, or null. No offset means UTC."""
-    local = F.regexp_extract(text, _ISO_INPUT, 1)
-    after_local = F.length(local) + 1
-    offset = F.substr(text, after_local)
-    zone = F.when(offset == "", "Z").otherwise(offset)
-    return F.when(local != "", F.concat(local, F.substr(F.lit(_MIDNIGHT), after_local), zone).try_cast("timestamp"))
+    local, offset = (f"regexp_extract({column}, r'{_ISO_INPUT}', {group})" for group in (1, 2))
+    completed = f"concat(replace({local}, ',', '.'), substr('{_MIDNIGHT}', length({local}) + 1), if({offset} = '', 'Z', {offset}))"
+    text = f"CASE WHEN {column} RLIKE r'{_ISO_COMPLETE}' THEN {column} WHEN {local} != '' THEN {completed} END"
+    return F.expr(f"try_cast({text} AS timestamp)")

@@ -12,7 +12,9 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +29,38 @@ _ROWS_NOT_WORTH_CUTTING = 40_000
 _SAMPLES_PER_BLOCK = 32
 # Blocks grow beyond the setting rather than exceed this number, which keeps one row per block fit to broadcast.
 _MAX_CUTS = 250_000
+# Short groups are bundled into buckets of about this size, because each call into Python costs milliseconds.
+_BUCKET_ROWS = 25_000
+
+
+@dataclass(frozen=True)
+class Bucket:
+    """Some whole blocks as one Arrow table, block after block and each in order. `heads` are their first rows."""
+
+    rows: pa.Table
+    heads: np.ndarray
+    key_names: Sequence[str]
+
+    @classmethod
+    def sort(cls, rows: pa.Table, key_names: Sequence[str], order: Sequence[str]) -> "Bucket":
+        rows = rows.combine_chunks()
+        block = np.zeros(rows.num_rows, np.int64)
+        for name in key_names:
+            codes = rows[name].combine_chunks().dictionary_encode(null_encoding="encode")
+            block = block * len(codes.dictionary) + codes.indices.to_numpy()
+        places = with_arrays(rows.select(order), _block=block)
+        indices = pc.sort_indices(places, [(name, "ascending") for name in ("_block", *order)]).to_numpy()
+        return cls(rows.take(indices), np.flatnonzero(np.diff(block[indices], prepend=-1)), key_names)
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.heads, append=self.rows.num_rows)
+
+    def slices(self) -> list[slice]:
+        return [slice(head, head + length) for head, length in zip(self.heads.tolist(), self.lengths.tolist())]
+
+    def keys(self) -> list[tuple]:
+        return row_tuples(self.rows.select(self.key_names).take(self.heads))
 
 
 @dataclass(frozen=True)
@@ -36,7 +70,7 @@ class Blocks:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    partitions: int
+    row_count: int
     cut_count: int = 0
 
     @property
@@ -50,7 +84,7 @@ class Blocks:
     @property
     def columns(self) -> list[str]:
         """The rows' own columns."""
-        return [name for name in self.rows.columns if name not in ("block", "block_count")]
+        return [name for name in self.rows.columns if name not in ("block", "block_count", "bucket")]
 
     def with_rows(self, rows: DataFrame) -> "Blocks":
         return replace(self, rows=rows)
@@ -63,45 +97,39 @@ class Blocks:
     def cut_groups(self) -> "Blocks":
         return self.with_rows(self.rows.where("block_count > 1"))
 
-    def shuffled(self) -> "Blocks":
-        """Bring each block's rows together, in enough partitions to occupy every core."""
-        return self.with_rows(self.rows.repartition(self.partitions, *self.block_key))
-
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.block_key).orderBy(*self.order)
-
     def small(self, per_block: DataFrame) -> DataFrame:
         """Broadcast a frame that has at most one row per block of the cut groups, if the counted cuts allow."""
         return F.broadcast(per_block) if self.cut_count <= 2 * _MAX_CUTS else per_block
 
-    def apply(self, function: Callable[..., pa.Table], schema: StructType, context: DataFrame | None = None) -> DataFrame:
-        """`apply_to_groups` with one group per block."""
-        return apply_to_groups(self.rows, self.block_key, self.order, function, schema, context)
+    def shuffled(self) -> "Blocks":
+        """Bring each block's rows together. This is the only shuffle that `window` and `apply` need between them."""
+        return self if "bucket" in self.rows.columns else self.with_rows(self._spread(self.rows))
 
+    def window(self) -> WindowSpec:
+        """Each block of the `shuffled` rows, in order."""
+        return Window.partitionBy("bucket", *self.block_key).orderBy(*self.order)
 
-def apply_to_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    function: Callable[..., pa.Table],
-    schema: StructType,
-    context: DataFrame | None = None,
-) -> DataFrame:
-    """Call `function` with each group's rows in `order`, and with the group's rows of `context` if that is given.
+    def apply(self, function: Callable[..., pa.Table], schema: StructType, context: DataFrame | None = None) -> DataFrame:
+        """Call `function` with each `Bucket` and, if `context` is given, with its rows for that bucket's blocks."""
+        key_names, order, arrow_schema = self.block_key, self.order, to_arrow_schema(schema)
 
-    A group is held in memory, so the caller must know its size to be bounded.
-    """
-    sort_keys = [(name, "ascending") for name in order]
-    arrow_schema = to_arrow_schema(schema)
+        def run(rows: pa.Table, *extra: pa.Table) -> pa.Table:
+            if rows.num_rows == 0:
+                return arrow_schema.empty_table()
+            return function(Bucket.sort(rows, key_names, order), *extra).select(arrow_schema.names).cast(arrow_schema)
 
-    def run(group: pa.Table, *extra: pa.Table) -> pa.Table:
-        if group.num_rows == 0:
-            return arrow_schema.empty_table()
-        return function(group.sort_by(sort_keys), *extra).select(arrow_schema.names).cast(arrow_schema)
+        buckets = self.shuffled().rows.groupBy("bucket")
+        if context is None:
+            return buckets.applyInArrow(lambda rows: run(rows), schema)
+        return buckets.cogroup(self._spread(context).groupBy("bucket")).applyInArrow(lambda a, b: run(a, b), schema)
 
-    if context is None:
-        return rows.groupBy(*keys).applyInArrow(lambda group: run(group), schema)
-    return rows.groupBy(*keys).cogroup(context.groupBy(*keys)).applyInArrow(lambda group, extra: run(group, extra), schema)
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Occupy every core, and deal a group's blocks out to consecutive partitions so that none gets two."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(cores, math.ceil(self.row_count / _DEFAULT_MAX_BLOCK_ROWS))
+        buckets = partitions * (self.row_count // (partitions * _BUCKET_ROWS) + 1)
+        place = F.shiftrightunsigned(F.xxhash64(*self.keys), 2) + (F.col("block") if self.is_cut else 0)
+        return rows.withColumn("bucket", (place % buckets).cast("int")).repartitionById(partitions, "bucket")
 
 
 def max_block_rows(spark: SparkSession) -> int:
@@ -115,16 +143,15 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     This counts the groups' rows straight away; where none is too long, nothing else is added to the plan.
     """
     spark = rows.sparkSession
-    total, longest = (n or 0 for n in rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first())
-    cores = spark.sparkContext.defaultParallelism
-    fair_share = max(_ROWS_NOT_WORTH_CUTTING, total // cores)
+    total, longest = (n or 0 for n in rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first())
+    fair_share = max(_ROWS_NOT_WORTH_CUTTING, total // spark.sparkContext.defaultParallelism)
     limit = max(min(max_block_rows(spark), fair_share), 2 * total // _MAX_CUTS)
-    whole = Blocks(rows, tuple(keys), tuple(order), max(cores, math.ceil(total / max(limit, _DEFAULT_MAX_BLOCK_ROWS))))
+    whole = Blocks(rows, tuple(keys), tuple(order), total)
     if longest <= limit:
         return whole
 
     cuts = materialize(_cut_points(whole, block_rows=limit // 2))
-    cut_count, most_cuts = (n or 0 for n in cuts.agg(F.sum(F.size("cuts")), F.max(F.size("cuts"))).first())
+    cut_count, most_cuts = (n or 0 for n in cuts.selectExpr("sum(size(cuts))", "max(size(cuts))").first())
     if cut_count == 0:
         return whole
     blocks = replace(whole, cut_count=cut_count)
@@ -136,26 +163,7 @@ def split_series(events: DataFrame, *extra_columns: str | Column) -> Blocks:
     return split_groups(events.select(*EVENT_COLUMNS, *extra_columns), SERIES, EVENT_ORDER)
 
 
-def _cut_points(groups: Blocks, block_rows: int) -> DataFrame:
-    """Per group that needs any, the sorted `cuts` at which a new block begins."""
-    stride = max(1, block_rows // _SAMPLES_PER_BLOCK)
-    sample = groups.rows.where(F.pmod(F.xxhash64(*groups.order), F.lit(stride)) == 0)
-    ranked = sample.withColumn("rank", F.row_number().over(groups.window()))
-    chosen = ranked.where(F.col("rank") % max(1, block_rows // stride) == 0)
-    return chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_set(F.struct(*groups.order))).alias("cuts"))
-
-
-def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int, columns: Sequence[str]) -> DataFrame:
-    """Count the cuts at or before each row by binary search, unrolled so that it stays in generated code."""
-    block, place = F.col("block"), F.struct(*order)
-    rows = rows.withColumn("block", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = block + (1 << bit)
-        rows = rows.withColumn("block", F.when(F.get("cuts", further - 1) <= place, further).otherwise(block))
-    return rows.select(*columns, "block", (F.coalesce(F.array_size("cuts"), F.lit(0)) + 1).alias("block_count"))
-
-
-def earlier_blocks(keys: Sequence[str | Column]) -> WindowSpec:
+def earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     """A window over per-block summaries that covers the blocks before the current one."""
     return Window.partitionBy(*keys).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
 
@@ -168,3 +176,25 @@ def schema_of(rows: DataFrame, columns: Sequence[str], added: str) -> StructType
 def with_arrays(rows: pa.Table, /, **columns) -> pa.Table:
     """Append arrays to an Arrow table as columns."""
     return pa.table([*rows.columns, *columns.values()], names=[*rows.column_names, *columns])
+
+
+def row_tuples(rows: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in rows.columns)))
+
+
+def _cut_points(groups: Blocks, block_rows: int) -> DataFrame:
+    """Per group that needs any, the sorted `cuts` at which a new block begins."""
+    stride = max(1, block_rows // _SAMPLES_PER_BLOCK)
+    sample = groups.rows.where(F.pmod(F.xxhash64(*groups.order), F.lit(stride)) == 0)
+    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*groups.keys).orderBy(*groups.order)))
+    chosen = ranked.where(F.col("rank") % max(1, block_rows // stride) == 0)
+    return chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_set(F.struct(*groups.order))).alias("cuts"))
+
+
+def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int, columns: Sequence[str]) -> DataFrame:
+    """Count the cuts at or before each row by binary search, unrolled so that it stays in generated code."""
+    rows = rows.withColumn("block", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        passed = f"get(cuts, block + {step - 1}) <= struct({', '.join(order)})"
+        rows = rows.withColumn("block", F.expr(f"if({passed}, block + {step}, block)"))
+    return rows.select(*columns, "block", F.expr("coalesce(array_size(cuts), 0) + 1 AS block_count"))

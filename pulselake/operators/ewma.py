@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.recurrence import Digest, Recurrence, State
 from pulselake.functions.times import micros
-from pulselake.operators.blocks import Blocks, apply_to_groups, schema_of, with_arrays
+from pulselake.operators.blocks import Blocks, Bucket, row_tuples, schema_of, with_arrays
 from pulselake.operators.keyed import union_all
 
 SPAN = 20
@@ -26,8 +27,9 @@ STATE_DDL = "last_micros bigint, last_value double, residual double, variance do
 
 _PASS_DDL = "span int, tick bigint"
 _DIGEST_DDL = "rows bigint, first_micros bigint, first_value double, residual_sum double"
+_AROUND_DDL = "rows_before bigint, rows_after bigint"
 _SCORE_DDL = "rows_seen bigint, residual double, variance double, z double"
-_CELLS_AT_ONCE = 500_000
+_CELLS_AT_ONCE = 50_000
 
 
 def ewma_scores(
@@ -49,7 +51,6 @@ def ewma_scores(
     `|z|`. A pause longer than `idle` starts a series afresh. `resume` holds states to continue from.
     """
     scan = _Scan(series.order[0], tuple(spans), micros(idle) if idle else math.inf, min_rows, tail, min_z)
-    series = series.shuffled()
     schema = schema_of(series.rows, series.columns, f"{_PASS_DDL}, {_SCORE_DDL}")
     return series.apply(scan.score, schema, _block_entries(series, scan, resume)).withColumns({
         "ewma_mean": F.col("value") - F.col("residual"),
@@ -65,20 +66,33 @@ def as_states(last_scores: DataFrame) -> DataFrame:
 def _block_entries(series: Blocks, scan: "_Scan", resume: DataFrame | None) -> DataFrame | None:
     """For each block that does not stand alone: the state before it, and its series' rows before and after it."""
     if resume is not None:
-        resume = resume.select(*series.keys, "span", F.lit(0).cast("bigint").alias("tick"), *State._fields)
+        resume = resume.selectExpr(*series.keys, "span", "0L AS tick", "0L AS rows_before", "0L AS rows_after", *State._fields)
     if not series.is_cut:
         return resume
     schema = schema_of(series.rows, series.block_key, f"{_PASS_DDL}, {_DIGEST_DDL}, {STATE_DDL}")
     digests = series.cut_groups().apply(scan.digest, schema)
     if resume is not None:
         digests = union_all([digests, resume.withColumn("block", F.lit(-1))])
-    schema = schema_of(digests, series.block_key, f"{_PASS_DDL}, rows_before bigint, rows_after bigint, {STATE_DDL}")
-    return apply_to_groups(digests, [*series.keys, "span", "tick"], ["block"], scan.chain, schema)
+    chains = Blocks(digests, (*series.keys, "span", "tick"), ("block",), series.row_count if resume else series.cut_count)
+    return chains.apply(scan.chain, schema_of(digests, series.block_key, f"{_PASS_DDL}, {_AROUND_DDL}, {STATE_DDL}"))
+
+
+class _Passes(NamedTuple):
+    """Passes laid end to end. A pass goes over the rows of one block that one tick sees."""
+
+    blocks: np.ndarray
+    ticks: np.ndarray
+    heads: np.ndarray
+    picks: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.heads, append=len(self.picks))
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """The three steps that run in tasks. A pass is one span over the rows that one tick sees."""
+    """The three steps that run in tasks."""
 
     time_column: str
     spans: tuple[int, ...]
@@ -87,47 +101,38 @@ class _Scan:
     tail: int | None
     min_z: float | None
 
-    def digest(self, block: pa.Table) -> pa.Table:
+    def digest(self, bucket: Bucket) -> pa.Table:
         parts = []
-        for recurrence, ticks, heads, picks, values, times in self._passes(block):
+        for recurrence, passes, values, times in self._passes(bucket):
+            heads, ends = passes.heads, passes.heads + passes.lengths - 1
             residual, variance, rows_seen = recurrence.run(values, times, heads)
-            ends = np.append(heads[1:], len(picks)) - 1
-            digest = Digest(ends - heads + 1, times[heads], values[heads], np.add.reduceat(residual, heads))
+            digest = Digest(passes.lengths, times[heads], values[heads], np.add.reduceat(residual, heads))
             alone = State(times[ends], values[ends], residual[ends], variance[ends], rows_seen[ends])
-            span = np.full(len(ticks), recurrence.span)
-            parts.append(with_arrays(block.take(picks[heads]), span=span, tick=ticks, **digest._asdict(), **alone._asdict()))
+            named = {"span": np.full(len(heads), recurrence.span), "tick": passes.ticks}
+            parts.append(with_arrays(bucket.rows.take(passes.picks[heads]), **named, **digest._asdict(), **alone._asdict()))
         return pa.concat_tables(parts)
 
-    def chain(self, digests: pa.Table) -> pa.Table:
-        blocks = digests.to_pylist()
-        resumed = blocks.pop(0) if blocks[0]["block"] < 0 else {}
-        entries = [] if blocks else [{**resumed, "block": 0, "rows_before": 0, "rows_after": 0}]
-        state, before, after = _state(resumed), 0, sum(block["rows"] for block in blocks)
-        for block in blocks:
-            after -= block["rows"]
-            entering = state._asdict() if state else dict.fromkeys(State._fields)
-            entries.append({**block, **entering, "rows_before": before, "rows_after": after})
-            digest = Digest(*(block[name] for name in Digest._fields))
-            state = Recurrence(block["span"], self.idle_micros).advance(state, digest, _state(block))
-            before += block["rows"]
-        return pa.Table.from_pylist(entries)
+    def chain(self, digests: Bucket) -> pa.Table:
+        blocks = digests.rows.to_pylist()
+        return pa.Table.from_pylist([entry for series in digests.slices() for entry in self._entries(blocks[series])])
 
-    def score(self, block: pa.Table, entries: pa.Table | None = None) -> pa.Table:
-        entry_of = {(entry["span"], entry["tick"]): entry for entry in entries.to_pylist()} if entries else {}
+    def score(self, bucket: Bucket, entries: pa.Table | None = None) -> pa.Table:
+        keys, entry_of = bucket.keys(), {}
+        if entries is not None:
+            entry_of = dict(zip(row_tuples(entries.select([*bucket.key_names, "span", "tick"])), entries.to_pylist()))
         parts = []
-        for recurrence, ticks, heads, picks, values, times in self._passes(block):
-            entered = [entry_of.get((recurrence.span, tick), {}) for tick in ticks.tolist()]
-            residual, variance, rows_seen = recurrence.run(values, times, heads, [_state(entry) for entry in entered])
+        for recurrence, passes, values, times in self._passes(bucket):
+            names = zip(passes.blocks.tolist(), passes.ticks.tolist())
+            entered = [entry_of.get((*keys[block], recurrence.span, tick), {}) for block, tick in names]
+            residual, variance, rows_seen = recurrence.run(values, times, passes.heads, list(map(_state, entered)))
             z = residual / np.sqrt(np.where(variance > 0, variance, np.nan))
             z[np.abs(z) < NEGLIGIBLE] = 0.0
-
-            lengths = np.diff(heads, append=len(picks))
-            kept = np.flatnonzero(self._wanted(z, lengths, entered))
+            kept = np.flatnonzero(self._wanted(z, passes.lengths, entered))
             parts.append(
                 with_arrays(
-                    block.take(picks[kept]),
+                    bucket.rows.take(passes.picks[kept]),
                     span=np.full(len(kept), recurrence.span),
-                    tick=np.repeat(ticks, lengths)[kept],
+                    tick=np.repeat(passes.ticks, passes.lengths)[kept],
                     rows_seen=rows_seen[kept],
                     residual=residual[kept],
                     variance=variance[kept],
@@ -136,6 +141,20 @@ class _Scan:
             )
         return pa.concat_tables(parts)
 
+    def _entries(self, blocks: list[dict]) -> Iterator[dict]:
+        """Walk one series' digests. A state to resume from stands before them, as block -1."""
+        resumed = blocks.pop(0) if blocks[0]["block"] < 0 else {}
+        if not blocks:
+            yield {**resumed, "block": 0}
+        state, before, after = _state(resumed), 0, sum(block["rows"] for block in blocks)
+        for block in blocks:
+            after -= block["rows"]
+            entering = state._asdict() if state else dict.fromkeys(State._fields)
+            yield {**block, **entering, "rows_before": before, "rows_after": after}
+            digest = Digest(*(block[name] for name in Digest._fields))
+            state = Recurrence(block["span"], self.idle_micros).advance(state, digest, _state(block))
+            before += block["rows"]
+
     def _wanted(self, z: np.ndarray, lengths: np.ndarray, entered: list[dict]) -> np.ndarray:
         before, after = (np.array([entry.get(side, 0) for entry in entered]) for side in ("rows_before", "rows_after"))
         wanted = np.repeat(before + lengths + after >= self.min_rows, lengths)
@@ -145,26 +164,27 @@ class _Scan:
             wanted &= np.abs(z) >= self.min_z
         return wanted
 
-    def _passes(self, block: pa.Table) -> Iterator[tuple]:
-        """Passes laid end to end: their ticks, where each begins, and the numbers, values and times of their rows."""
-        values, times = block["value"].to_numpy(), block[self.time_column].cast(pa.int64()).to_numpy()
-        for ticks, heads, picks in _rows_per_tick(block):
+    def _passes(self, bucket: Bucket) -> Iterator[tuple[Recurrence, _Passes, np.ndarray, np.ndarray]]:
+        """Every span with every batch of passes, and the values and times along those passes."""
+        values, times = bucket.rows["value"].to_numpy(), bucket.rows[self.time_column].cast(pa.int64()).to_numpy()
+        for passes in _lay_out_passes(bucket):
             for span in self.spans:
-                yield Recurrence(span, self.idle_micros), ticks, heads, picks, values[picks], times[picks]
+                yield Recurrence(span, self.idle_micros), passes, values[passes.picks], times[passes.picks]
 
 
-def _rows_per_tick(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    if "first_tick" not in block.column_names:
-        yield np.array([0]), np.array([0]), np.arange(block.num_rows)
+def _lay_out_passes(bucket: Bucket) -> Iterator[_Passes]:
+    rows, blocks = bucket.rows, np.arange(len(bucket.heads))
+    if "first_tick" not in rows.column_names:
+        yield _Passes(blocks, np.zeros_like(blocks), bucket.heads, np.arange(rows.num_rows))
         return
-    first, last = block["first_tick"].to_numpy(), block["last_tick"].to_numpy()
-    at_once = max(1, _CELLS_AT_ONCE // block.num_rows)
+    first, last, block_of = rows["first_tick"].to_numpy(), rows["last_tick"].to_numpy(), np.repeat(blocks, bucket.lengths)
+    at_once = max(1, _CELLS_AT_ONCE // rows.num_rows)
     for start in range(first.min(), last.max() + 1, at_once):
         ticks = np.arange(start, min(start + at_once, last.max() + 1))
-        sees = (first <= ticks[:, None]) & (ticks[:, None] <= last)
-        lengths = sees.sum(axis=1)
-        if lengths.any():
-            yield ticks[lengths > 0], (np.cumsum(lengths) - lengths)[lengths > 0], np.nonzero(sees)[1]
+        tick_index, picks = np.nonzero((first <= ticks[:, None]) & (ticks[:, None] <= last))
+        heads = np.flatnonzero(np.diff(tick_index * len(blocks) + block_of[picks], prepend=-1))
+        if len(heads):
+            yield _Passes(block_of[picks[heads]], ticks[tick_index[heads]], heads, picks)
 
 
 def _state(row: dict) -> State | None:

@@ -4,23 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.feeds import EVENT_COLUMNS, Feed, per_feed
-from pulselake.functions import json_fields as J
+from pulselake.functions.json_fields import Field, has_true_field, with_fields
 from pulselake.operators.validation import LABEL, LABEL_TYPE
 
-# Text without this cannot hold a true label: it needs the name before `true` or a digit, or an escape hiding it.
-_MIGHT_BE_LABELLED = rf'{LABEL}"\s*:\s*[t0-9]'
-
 
 def is_labelled() -> Column:
-    """Whether an event's attributes mark it as an injected anomaly. The few that might are the only ones parsed."""
-    text = F.col("attributes_json")
-    might = text.rlike(_MIGHT_BE_LABELLED) | text.contains("\\u")
-    return F.when(might, J.is_true(J.parse_object(text, [LABEL])[LABEL])).otherwise(False)
+    """Whether an event's attributes mark it as an injected anomaly."""
+    return has_true_field("attributes_json", LABEL)
 
 
 def labelled_events(silver: DataFrame) -> DataFrame:
-    labelled = J.computed_once(silver.where(is_labelled()), fields=J.parse_object(F.col("attributes_json"), [LABEL_TYPE]))
-    return labelled.select(*EVENT_COLUMNS, J.if_string(F.col("fields")[LABEL_TYPE]).alias(LABEL_TYPE))
+    labelled = with_fields(silver.where(is_labelled()), "attributes_json", [LABEL_TYPE])
+    return labelled.select(*EVENT_COLUMNS, Field(LABEL_TYPE).if_string().alias(LABEL_TYPE))
 
 
 def plant_anomalies(events: DataFrame, seed: int = 42) -> DataFrame:

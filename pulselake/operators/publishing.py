@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.feeds import Feed, per_feed
-from pulselake.functions import json_fields as J
+from pulselake.functions.json_fields import is_object, json_object, with_fields
+from pulselake.operators.validation import rejected
 
 
 def event_records(silver: DataFrame) -> DataFrame:
@@ -16,19 +17,18 @@ def event_records(silver: DataFrame) -> DataFrame:
 
     def own_fields(feed: Feed) -> Column:
         envelope = {name: F.col(name) for name in ("event_id", "source", "event_ts")}
-        return J.json_object(**envelope, **{feed.key_field: F.col("key"), feed.value_field: F.col("value")})
+        return json_object(**envelope, **{feed.key_field: F.col("key"), feed.value_field: F.col("value")})
 
     attributes = F.btrim("attributes_json", F.lit(" \t\r\n"))
-    has_members = attributes.contains(":") & J.parse_object(attributes, ["event_id"]).isNotNull()
+    has_members = attributes.contains(":") & is_object()
     opening = F.when(has_members, F.concat(F.left(attributes, F.length(attributes) - 1), F.lit(","))).otherwise("{")
     message = F.concat(opening, F.substr(per_feed(own_fields), F.lit(2)))
-    return _records(silver, key=F.col("key"), value=message)
+    return _records(with_fields(silver, "attributes_json", []), key=F.col("key"), value=message)
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
     """The original text of each rejected message, without a key; empty if there was no readable text."""
-    rejected = judged.where(F.col("error").isNotNull())
-    return _records(rejected, key=F.lit(None), value=F.coalesce("payload_json", F.lit("")))
+    return _records(rejected(judged), key=F.lit(None), value=F.coalesce("payload_json", F.lit("")))
 
 
 def as_text(records: DataFrame) -> DataFrame:

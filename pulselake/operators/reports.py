@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions import json_fields as J
+from pulselake.functions.json_fields import Field, with_fields, without_fields
 from pulselake.functions.times import MINUTE, floor_time
 from pulselake.operators.detectors import EWMA_METHOD, FOREST_METHOD
 from pulselake.operators.evaluation import ACCURACY_COLUMNS, ANY_METHOD
@@ -35,16 +35,14 @@ def alert_feed(alerts: DataFrame, limit: int) -> DataFrame:
 
 def alert_reasons(alerts: DataFrame) -> DataFrame:
     """One row per reason in each alert's details, numbered from 1. An alert without reasons gives one row, number 0."""
-    explanation = F.col("details.explanation")
-    reasons = F.when(F.schema_of_variant(explanation).startswith("ARRAY"), explanation.try_cast("array<string>"))
-    listed = _with_details(alerts, "explanation").select("*", F.posexplode_outer(reasons).alias("index", "reason"))
+    reasons = F.posexplode_outer(Field("explanation").if_list()).alias("index", "reason")
+    listed = with_fields(alerts, "details_json", ["explanation"]).select("*", reasons)
     return listed.select("alert_id", "source", "key", F.coalesce(F.col("index") + 1, F.lit(0)).alias("reason_no"), "reason")
 
 
 def alert_severities(feed: DataFrame) -> DataFrame:
     """The alerts whose details hold a numeric severity, with that as their `severity_score`."""
-    severity = J.if_number(F.col("details.severity_score"))
-    return _with_details(feed, "severity_score").withColumn("severity_score", severity).dropna(subset="severity_score")
+    return _with_number_from_details(feed, "severity_score").dropna(subset="severity_score")
 
 
 def strongest_alerts(alerts: DataFrame, fraction: float = 0.98) -> DataFrame:
@@ -91,8 +89,7 @@ def methods_side_by_side(latest: DataFrame) -> DataFrame:
     """One row per source and figure of `latest_evaluations`, with a column for each method."""
     metrics = ["f1", "precision", "recall", "pred_alert_count", *LATENCY_PERCENTILES]
     columns = {"ewma_z": EWMA_METHOD, "ifor": FOREST_METHOD, "all_methods": ANY_METHOD}
-    alert_count = J.if_number(F.col("details.pred_alert_count"))
-    figures = _with_details(latest, "pred_alert_count").withColumn("pred_alert_count", alert_count)
+    figures = _with_number_from_details(latest, "pred_alert_count")
     cells = (F.max(F.when(F.col("method") == method, F.col("figure"))).alias(name) for name, method in columns.items())
     return figures.unpivot(["source", "method"], metrics, "metric", "figure").groupBy("source", "metric").agg(*cells)
 
@@ -117,9 +114,9 @@ def _where_equal(rows: DataFrame, **wanted: str | None) -> DataFrame:
     return rows
 
 
-def _with_details(rows: DataFrame, field: str) -> DataFrame:
-    return J.computed_once(rows, details=J.parse_object(F.col("details_json"), [field]))
+def _with_number_from_details(rows: DataFrame, name: str) -> DataFrame:
+    return without_fields(with_fields(rows, "details_json", [name]).withColumn(name, Field(name).if_number()))
 
 
-def _creation_minute():
+def _creation_minute() -> Column:
     return floor_time("created_ts", MINUTE).alias("minute_bucket")

@@ -1,12 +1,10 @@
 """From raw messages to archive rows, events and dead letters. Everything here is a narrow, shuffle-free step."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.feeds import FEEDS, SOURCES, Feed, known_sources, per_feed
-from pulselake.functions import json_fields as J
+from pulselake.functions.json_fields import Field, computed_once, is_object, spliced_object, with_fields, without_fields
 from pulselake.functions.times import parse_iso
 
 LABEL, LABEL_TYPE = "injected_anomaly", "injected_anomaly_type"
@@ -14,56 +12,55 @@ DECODE_ERRORS = ("invalid_utf8", "invalid_json")
 UNREADABLE_PAYLOAD = '{"raw": null}'
 
 _ENVELOPE_FIELDS = ("event_id", "source", "event_ts")
-_EVENT = (*_ENVELOPE_FIELDS, "key", "value")
 _SERIES_FIELDS = tuple(name for feed in FEEDS for name in (feed.key_field, feed.value_field))
 _ATTRIBUTE_FIELDS = (*(name for feed in FEEDS for name in feed.attributes), LABEL, LABEL_TYPE)
-_TYPED_READERS = {"bigint": J.if_integer, "double": J.if_number}
+_TYPED_READERS = {"bigint": Field.if_integer, "double": Field.if_number}
+_EVENT = (*_ENVELOPE_FIELDS, "key", "value")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add a topic record's `payload_json` (null unless it is UTF-8), its `ingest_ts`, and an `id` from its position."""
-    return records.withColumns({
-        "id": F.shiftleft(F.col("kafka_partition").cast("bigint"), 48).bitwiseXOR(F.col("kafka_offset")),
-        "ingest_ts": F.col("kafka_ts"),
-        "payload_json": F.try_validate_utf8(F.col("kafka_value").cast("string")),
-    })
+    return records.selectExpr(
+        "*",
+        "shiftleft(bigint(kafka_partition), 48) ^ kafka_offset AS id",
+        "kafka_ts AS ingest_ts",
+        "try_validate_utf8(string(kafka_value)) AS payload_json",
+    )
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
     """One bronze row per record, with whatever envelope can be read. Nothing is rejected."""
-    return _with_fields(decode_records(records), _ENVELOPE_FIELDS).withColumns(_envelope())
+    return _with_envelope(with_fields(decode_records(records), "payload_json", _ENVELOPE_FIELDS))
 
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Decode and validate topic records, as `judge_payloads` describes."""
-    undecodable = F.col("kafka_value").isNotNull() & F.col("payload_json").isNull()
-    judged = judge_payloads(decode_records(records))
-    return judged.withColumn("error", F.when(undecodable, "invalid_utf8").otherwise(F.col("error")))
+    error = F.expr("if(payload_json IS NULL AND kafka_value IS NOT NULL, 'invalid_utf8', error)")
+    return judge_payloads(decode_records(records)).withColumn("error", error)
 
 
 def judge_payloads(messages: DataFrame) -> DataFrame:
     """Validate `payload_json`, adding `error`: the first rule that the message breaks, or null.
 
-    Also adds the parsed `fields`, and `event_id`, `source`, `event_ts`, `key` and `value` as far as they can be read.
+    Also adds its parsed fields, and `event_id`, `source`, `event_ts`, `key` and `value` as far as they can be read.
     """
-    parsed = _with_fields(messages.drop(*_EVENT), (*_ENVELOPE_FIELDS, *_SERIES_FIELDS, *_ATTRIBUTE_FIELDS))
-    read = J.computed_once(J.computed_once(parsed, **_envelope()), **_key_and_value())
+    parsed = with_fields(messages.drop(*_EVENT), "payload_json", (*_ENVELOPE_FIELDS, *_SERIES_FIELDS, *_ATTRIBUTE_FIELDS))
     error = (
-        F.when(F.col("fields").isNull(), "invalid_json")
-        .when(J.is_blank(_field("event_id")), "missing_event_id")
-        .when(J.is_blank(_field("source")), "missing_source")
-        .when(J.is_blank(_field("event_ts")), "missing_event_ts")
-        .when(F.col("event_ts").isNull(), "invalid_event_ts")
+        F.when(~is_object(), "invalid_json")
+        .when(Field("event_id").is_blank(), "missing_event_id")
+        .when(Field("source").is_blank(), "missing_source")
+        .when(Field("event_ts").is_blank(), "missing_event_ts")
+        .when(F.isnull("event_ts"), "invalid_event_ts")
         .when(~F.col("source").isin(*SOURCES), "unknown_source")
         .otherwise(per_feed(_series_error))
     )
-    return J.computed_once(read, error=error)
+    return computed_once(_with_envelope(parsed).withColumns(_key_and_value()), error=error)
 
 
 def verdicts(judged: DataFrame) -> DataFrame:
     """Each record's position with either its error or its event."""
-    event = (F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in _EVENT)
-    return judged.select("kafka_topic", "kafka_partition", "kafka_offset", "error", *event)
+    event = (f"CASE WHEN error IS NULL THEN {name} END AS {name}" for name in _EVENT)
+    return judged.selectExpr("kafka_topic", "kafka_partition", "kafka_offset", "error", *event)
 
 
 def ready_to_store(judged: DataFrame) -> DataFrame:
@@ -71,34 +68,36 @@ def ready_to_store(judged: DataFrame) -> DataFrame:
 
     def attributes(feed: Feed) -> Column:
         defaults = {**dict.fromkeys(feed.attributes, "null"), LABEL: "false", LABEL_TYPE: "null"}
-        return J.spliced_object({name: F.coalesce(J.as_json(_field(name)), F.lit(d)) for name, d in defaults.items()})
+        return spliced_object({name: Field(name).json(if_absent=default) for name, default in defaults.items()})
 
-    is_valid = F.col("error").isNull()
-    return judged.drop("kafka_key", "kafka_value").withColumns({
-        "attributes_json": F.when(is_valid, per_feed(attributes)),
-        "payload_json": F.when(~is_valid, F.col("payload_json")),
-    }).drop("fields")
+    is_valid = F.isnull("error")
+    stored = {"attributes_json": F.when(is_valid, per_feed(attributes)), "payload_json": F.when(~is_valid, F.col("payload_json"))}
+    return without_fields(judged.withColumns(stored)).drop("kafka_key", "kafka_value")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("error").isNull())
+    return judged.where("error IS NULL")
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.where("error IS NOT NULL")
 
 
 def typed_events(judged: DataFrame) -> DataFrame:
     """Accepted events with each attribute as a typed column: null if it has another type or belongs elsewhere."""
     attributes = (
-        F.when(F.col("source") == feed.source, _TYPED_READERS[kind](_field(name))).alias(name)
+        F.when(F.col("source") == feed.source, _TYPED_READERS[kind](Field(name))).alias(name)
         for feed in FEEDS
         for name, kind in feed.attributes.items()
     )
-    labels = J.is_true(_field(LABEL)).alias(LABEL), J.if_string(_field(LABEL_TYPE)).alias(LABEL_TYPE)
+    labels = Field(LABEL).is_true().alias(LABEL), Field(LABEL_TYPE).if_string().alias(LABEL_TYPE)
     return accepted(judged).select(*_EVENT, *attributes, *labels)
 
 
 def dead_letters(judged: DataFrame) -> DataFrame:
     """The rejected messages, shaped for the dead-letter table."""
     error, payload = F.col("error"), F.col("payload_json")
-    return judged.where(error.isNotNull()).select(
+    return rejected(judged).select(
         "id",
         *_ENVELOPE_FIELDS,
         "kafka_topic",
@@ -113,38 +112,27 @@ def dead_letters(judged: DataFrame) -> DataFrame:
 
 def unvalidated_events(bronze: DataFrame) -> DataFrame:
     """Archive rows of the known sources shaped like events, faults and all, for the quality checks to look at."""
-    parsed = _with_fields(known_sources(bronze), _SERIES_FIELDS)
-    return J.computed_once(parsed, **_key_and_value()).select(*_EVENT, "ingest_ts")
+    parsed = with_fields(known_sources(bronze), "payload_json", _SERIES_FIELDS)
+    return computed_once(parsed, **_key_and_value()).select(*_EVENT, "ingest_ts")
 
 
-def _with_fields(messages: DataFrame, names: Iterable[str]) -> DataFrame:
-    return J.computed_once(messages, fields=J.parse_object(F.col("payload_json"), names))
-
-
-def _field(name: str) -> Column:
-    return F.col(f"fields.{name}")
-
-
-def _envelope() -> dict[str, Column]:
-    return {
-        "event_id": J.as_text(_field("event_id")),
-        "source": J.as_text(_field("source")),
-        "event_ts": parse_iso(_field("event_ts").cast("string")),
-    }
+def _with_envelope(parsed: DataFrame) -> DataFrame:
+    texts = {"event_id": Field("event_id").text(), "source": Field("source").text(), "event_ts": Field("event_ts").if_string()}
+    return parsed.withColumns(texts).withColumn("event_ts", parse_iso("event_ts"))
 
 
 def _key_and_value() -> dict[str, Column]:
     return {
-        "key": per_feed(lambda feed: J.as_text(_field(feed.key_field))),
-        "value": per_feed(lambda feed: J.as_number(_field(feed.value_field))),
+        "key": per_feed(lambda feed: Field(feed.key_field).text()),
+        "value": per_feed(lambda feed: Field(feed.value_field).number()),
     }
 
 
 def _series_error(feed: Feed) -> Column:
     value = F.col("value")
     return (
-        F.when(J.is_blank(_field(feed.key_field)), f"missing_{feed.key_field}")
-        .when(J.is_null(_field(feed.value_field)), f"missing_{feed.value_field}")
+        F.when(Field(feed.key_field).is_blank(), f"missing_{feed.key_field}")
+        .when(Field(feed.value_field).is_null(), f"missing_{feed.value_field}")
         .when(value.isNull(), "invalid_number")
         .when(~feed.in_range(value), f"{feed.value_field}_out_of_range")
     )

@@ -31,9 +31,8 @@ def dead_letter_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a new dead-letter topic after the rejected messages were streamed into it."""
     store = scratch(spark, data_dir)
-    target = store.topic(ingest.DEAD_LETTER_TOPIC)
-    finish(ingest.start_dead_letter_relay(raw_topic(spark, data_dir), store, target))
-    return publishing.as_text(target.read()).select("message_key", "message_value")
+    finish(ingest.start_dead_letter_relay(raw_topic(spark, data_dir), store))
+    return publishing.as_text(store.topic(ingest.DEAD_LETTER_TOPIC).read()).select("message_key", "message_value")
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,18 +21,23 @@ def write_csv(rows: DataFrame, export: Folder) -> Folder:
 
     The new version takes over in one step, so a download in progress is never cut off.
     """
-    versions = export.children(_VERSION)
-    number = int(versions[-1].name.removeprefix(_VERSION)) + 1 if versions else 1
+    earlier = versions(export)
+    number = int(earlier[-1].name.removeprefix(_VERSION)) + 1 if earlier else 1
     flat = rows.select(*(_flatten(field) for field in rows.schema))
     writer = flat.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return export.publish(f"{_VERSION}{number:06d}", writer.csv)
 
 
+def versions(export: Folder) -> list[Folder]:
+    """Oldest first."""
+    return export.children(_VERSION)
+
+
 def current_version(export: Folder) -> Folder:
-    versions = export.children(_VERSION)
-    if not versions:
+    written = versions(export)
+    if not written:
         raise FileNotFoundError(f"Nothing has been exported to {export.path}")
-    return versions[-1]
+    return written[-1]
 
 
 def read_csv(export: Folder, schema: StructType) -> DataFrame:

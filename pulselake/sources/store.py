@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.session import scratch_folder
+from pulselake.sources.csv_files import versions
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import PLATFORM_TABLES, Schema
-from pulselake.sources.tables import AppendTable, RevisableTable, Table
+from pulselake.sources.tables import AppendTable, RevisableTable, Table, superseded_folders
 from pulselake.sources.topics import FolderTopic
 
 
@@ -59,6 +60,15 @@ class Store:
     def checkpoint_of(self, stream_name: str) -> str:
         return (self.root / "checkpoints" / stream_name).path
 
+    def superseded(self) -> list[str]:
+        """List the folders that newer table copies and exports have replaced.
+
+        No job deletes anything. A retention rule may remove these once no running query can still be reading them.
+        """
+        tables = (folder for table in self.root.children("") for folder in superseded_folders(table))
+        exports = (folder for export in self.exports.children("") for folder in versions(export)[:-1])
+        return [folder.path for folder in (*tables, *exports)]
+
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL over the platform tables. `:name` markers are bound as typed values, never pasted in as text."""
         for schema in PLATFORM_TABLES:

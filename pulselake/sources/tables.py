@@ -5,10 +5,12 @@ failed write leaves the table as it was, jobs can read a table while another wri
 retried under the same label happens once.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pulselake.sources.topics import stream_parquet
 
 _COMMIT = "commit="
 _PERIOD = "period="
+_REVISION_NAME = re.compile(rf"{_COMMIT}(\d{{10}})-(part|full)-(.+)")
 
 
 class Table:
@@ -180,39 +183,55 @@ class RevisableTable(Table):
         if name is not None:
             self._commit(name, rows, rebalance=self.schema.time_column is not None)
 
-    def superseded(self) -> list[str]:
-        """The folders that newer copies have replaced. No job deletes them; a retention rule may."""
-        current = {copy.path for copy in self._current_copies()[0].values()}
-        copies = (copy for commit in self.folder.children(_COMMIT) for copy in commit.children(_PERIOD))
-        return [copy.path for copy in copies if copy.path not in current]
-
-    def _commits(self) -> list[tuple[Folder, int, str, str]]:
-        """Every commit with its sequence number, extent (part or full) and label, oldest first."""
-        parts = ((commit, *commit.name.removeprefix(_COMMIT).split("-", 2)) for commit in self.folder.children(_COMMIT))
-        return [(commit, int(number), extent, label) for commit, number, extent, label in parts]
-
     def _next_name(self, extent: str, label: str | None) -> str | None:
-        commits = self._commits()
-        if label in {used for *_, used in commits}:
+        revisions = _revisions(self.folder)
+        if any(revision.label == label for revision in revisions):
             return None
-        number = commits[-1][1] + 1 if commits else 0
+        number = revisions[-1].number + 1 if revisions else 0
         return f"{number:010d}-{extent}-{label or 'run'}"
 
-    def _current_copies(self) -> tuple[dict[int, Folder], bool]:
-        """The folder that holds each period now, and whether the whole table was ever replaced."""
-        copies = {}
-        for commit, _, extent, _ in reversed(self._commits()):
-            for copy in commit.children(_PERIOD):
-                copies.setdefault(int(copy.name.removeprefix(_PERIOD)), copy)
-            if extent == "full":
-                return copies, True
-        return copies, False
-
     def _committed(self) -> tuple[DataFrame | None, Column | None]:
-        copies, replaced = self._current_copies()
+        copies, replaced = _current_copies(_revisions(self.folder))
         rows = self._load(list(copies.values())) if copies else None
         return rows, None if replaced else ~_one_of("period", copies)
 
 
+class _Revision(NamedTuple):
+    """One write to a revisable table. Its extent is `part` or `full`."""
+
+    folder: Folder
+    number: int
+    extent: str
+    label: str
+
+
+def superseded_folders(table: Folder) -> list[Folder]:
+    """The folders of a table that newer copies have replaced. An append-only table has none."""
+    revisions = _revisions(table)
+    current = set(_current_copies(revisions)[0].values())
+    found = []
+    for revision in revisions[:-1]:
+        copies = revision.folder.children(_PERIOD)
+        found += [revision.folder] if current.isdisjoint(copies) else [copy for copy in copies if copy not in current]
+    return found
+
+
+def _revisions(table: Folder) -> list[_Revision]:
+    """Oldest first."""
+    named = ((commit, _REVISION_NAME.fullmatch(commit.name)) for commit in table.children(_COMMIT))
+    return [_Revision(commit, int(name[1]), name[2], name[3]) for commit, name in named if name]
+
+
+def _current_copies(revisions: list[_Revision]) -> tuple[dict[int, Folder], bool]:
+    """The folder that holds each period now, and whether the whole table was ever replaced."""
+    copies = {}
+    for revision in reversed(revisions):
+        for copy in revision.folder.children(_PERIOD):
+            copies.setdefault(int(copy.name.removeprefix(_PERIOD)), copy)
+        if revision.extent == "full":
+            return copies, True
+    return copies, False
+
+
 def _one_of(column: str, numbers: Collection[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)

@@ -26,9 +26,11 @@ def start_gold(events: DataFrame, store: Store, every: timedelta | None = None)
     return start(needed, store, "gold", partial(_add_to_gold, store), every)
 
 
-def start_topic_to_gold(topic: Topic, store: Store, every: timedelta | None = None) -> StreamingQuery:
+def start_topic_to_gold(
+    topic: Topic, store: Store, every: timedelta | None = None, dead_letter_topic: Topic | None = None
+) -> StreamingQuery:
     """Validate, de-duplicate and aggregate in one stream, so that a message reaches gold within its own batch."""
-    return start_silver(topic, store, every, on_inserted=partial(_add_to_gold, store))
+    return start_silver(topic, store, every, dead_letter_topic, on_inserted=partial(_add_to_gold, store))
 
 
 def _add_to_gold(store: Store, events: DataFrame, label: str) -> None:

@@ -15,7 +15,7 @@ from pulselake.session import cached
 from pulselake.sources.schemas import ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, SILVER, Schema
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
-from pulselake.streaming.runner import BatchWriter, start
+from pulselake.streaming.runner import BatchWriter, start, start_totals
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +66,11 @@ def start_silver(
     return start(ready_to_store(judge_records(topic.stream())), store, "silver", write, every)
 
 
-def start_dead_letter_relay(topic: Topic, store: Store, target: Topic, every: timedelta | None = None) -> StreamingQuery:
-    """Forward the original text of rejected messages to `target`, without storing anything else."""
+def start_dead_letter_relay(
+    topic: Topic, store: Store, every: timedelta | None = None, dead_letter_topic: Topic | None = None
+) -> StreamingQuery:
+    """Forward the original text of rejected messages to the dead-letter topic, without storing anything else."""
+    target = dead_letter_topic or store.topic(DEAD_LETTER_TOPIC)
     return start(rejected_records(judge_records(topic.stream())), store, "dead_letter_relay", target.publish, every)
 
 
@@ -78,7 +81,7 @@ def start_progress(topic: Topic, store: Store, every: timedelta | None = None) -
     )
     # The totals also appear in every progress report of the query, for listeners and monitoring.
     reported = counters.observe("ingest", *(F.sum(name).alias(name) for name in ("messages", "accepted", "rejected")))
-    return start(reported, store, "ingest_progress", store[PROGRESS].replace, every, mode="complete")
+    return start_totals(reported, store, "ingest_progress", store[PROGRESS].replace, every)
 
 
 def _verdict_counts() -> tuple:

@@ -11,7 +11,7 @@ from pulselake.operators.ticks import Ticks
 from pulselake.operators.volumes import HEALTH_METRICS, arrivals_per_span, samples_from_arrivals
 from pulselake.sources.schemas import METRICS
 from pulselake.sources.store import Store
-from pulselake.streaming.runner import start
+from pulselake.streaming.runner import start_totals
 
 STREAMED_METRICS = replace(METRICS, name="streamed_metric_samples", revisable=True)
 
@@ -28,4 +28,4 @@ def start_health_metrics(watched: Store, store: Store, samples: Ticks, every: ti
         store[STREAMED_METRICS].replace(rows.withColumn("id", F.col("tick") * len(HEALTH_METRICS) + metric_no), label)
 
     streams = {volume: watched[volume.table].stream() for volume in HEALTH_METRICS}
-    return start(arrivals_per_span(streams, samples), store, "health_metrics", write, every, mode="complete")
+    return start_totals(arrivals_per_span(streams, samples), store, "health_metrics", write, every)

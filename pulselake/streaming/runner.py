@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.times import micros
+from pulselake.session import cached
 from pulselake.sources.store import Store
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -31,6 +32,20 @@ def start(
     return writer.option("checkpointLocation", store.checkpoint_of(name)).foreachBatch(write_labelled).start()
 
 
+def start_totals(
+    aggregate: DataFrame, store: Store, name: str, write: BatchWriter, every: timedelta | None = None
+) -> StreamingQuery:
+    """`start` for a running aggregate of bounded size. `write` gets all of its rows after every batch."""
+
+    def compute_and_write(totals: DataFrame, label: str) -> None:
+        # Spark saves an aggregate's state only by computing it, which a skipped write would not do on a replay.
+        with cached(totals):
+            totals.count()
+            write(totals, label)
+
+    return start(aggregate, store, name, compute_and_write, every, mode="complete")
+
+
 def repeat(store: Store, name: str, job: Callable[[], object], every: timedelta) -> StreamingQuery:
     """Run `job` at intervals on Spark's own trigger, whether or not any data arrives."""
     pulses = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

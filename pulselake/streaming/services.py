@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql.streaming import StreamingQuery
@@ -61,10 +61,10 @@ class Services:
     def __exit__(self, *_error) -> None:
         self.stop(*self.running)
 
-    def start_all(self) -> None:
+    def start_all(self, only: Collection[str] | None = None) -> None:
         """Start group after group, so that no service's first run reports on tables that are not filled yet."""
         for names in START_ORDER:
-            self.start(*names)
+            self.start(*(name for name in names if only is None or name in only))
 
     def start(self, *names: str) -> None:
         """Start services, and return once each has made its first run."""

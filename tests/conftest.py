@@ -50,3 +50,10 @@ def as_if_huge(spark):
     limits = {MAX_BLOCK_ROWS_SETTING: "24", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, limits):
         yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def either_plan(request):
+    """Run a test twice: as it is, and `as_if_huge`."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
