@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.feeds import SERIES
 from pulselake.functions.recurrence import Digest, Recurrence, State
 from pulselake.functions.times import micros
 from pulselake.operators.blocks import Blocks, Bucket, row_tuples, schema_of, with_arrays
-from pulselake.operators.keyed import union_all
+from pulselake.operators.keyed import last_per_key, union_all
 
 SPAN = 20
 NEGLIGIBLE = 1e-9
@@ -58,9 +59,10 @@ def ewma_scores(
     })
 
 
-def as_states(last_scores: DataFrame) -> DataFrame:
-    """Turn each series' last scored row into the state that `ewma_scores` can resume from."""
-    return last_scores.withColumns({"last_micros": F.unix_micros("event_ts"), "last_value": F.col("value")})
+def last_states(scores: DataFrame) -> DataFrame:
+    """The state of each series after its last scored event, for `ewma_scores` to resume from."""
+    states = scores.withColumns({"last_micros": F.unix_micros("event_ts"), "last_value": F.col("value")})
+    return last_per_key(states.select(*SERIES, "span", *State._fields, "event_id"), SERIES, ["last_micros", "event_id"])
 
 
 def _block_entries(series: Blocks, scan: "_Scan", resume: DataFrame | None) -> DataFrame | None:

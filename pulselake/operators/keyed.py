@@ -1,5 +1,6 @@
 """Picking and matching rows by key, in ways that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
@@ -9,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import EPOCH
-from pulselake.session import materialize
+from pulselake.session import estimated_bytes, materialize
 
 BROADCAST_ROWS_SETTING = "spark.pulselake.broadcastRows"
+_LEAST_ROW_BYTES = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,6 +31,13 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
     return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
 
 
+def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key of either side, with its whole row from `new` if that has one and otherwise from `old`."""
+    others = ", ".join(f"`{name}`" for name in old.columns if name not in keys)
+    both = old.selectExpr(*keys, f"struct({others}) AS old").join(new.selectExpr(*keys, f"struct({others}) AS new"), list(keys), "full")
+    return both.selectExpr(*keys, "coalesce(new, old) AS kept").select(*keys, "kept.*")
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows in `order`, numbered from 1 in `row_no`. Only those rows meet in one task."""
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
@@ -39,21 +48,30 @@ def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute `rows` and mark them for broadcast if they turn out few; otherwise a join with them shuffles."""
+    """Mark `rows` for broadcast if they turn out few; otherwise a join with them shuffles.
+
+    Spark sees that by itself only if their input is small too. Where it is not, they are computed and counted.
+    """
+    if is_plainly_small(rows):
+        return rows
     rows = materialize(rows)
     return F.broadcast(rows) if fits_broadcast(rows, rows.count()) else rows
 
 
+def is_plainly_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from so little input that any way of joining them is cheap."""
+    return fits_broadcast(rows, math.ceil(estimated_bytes(rows) / _LEAST_ROW_BYTES))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is not in `stored`. `rows` are read more than once, so cache them.
+    """The `rows` whose key is not among the many `stored` ones. `rows` are read more than once, so cache them.
 
     An anti-join would shuffle all of `stored`. Few rows are instead sent to its scan, to fetch just their matches.
     """
     keys = list(keys)
-    known = stored.select(*keys)
     if fits_broadcast(rows, rows.count()):
-        known = F.broadcast(known.join(F.broadcast(rows.select(*keys)), keys, "left_semi").distinct())
-    return rows.join(known, keys, "left_anti")
+        stored = F.broadcast(stored.join(F.broadcast(rows.select(*keys)), keys, "left_semi").distinct())
+    return rows.join(stored, keys, "left_anti")
 
 
 def join_on_equal_or_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

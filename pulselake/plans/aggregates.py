@@ -2,23 +2,22 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import MINUTE, floor_instant
 from pulselake.operators.aggregates import BATCH_HORIZON, GOLD_HORIZON, minute_statistics
-from pulselake.sources.schemas import BATCH, GOLD, SILVER
+from pulselake.sources.schemas import BATCH, GOLD, SILVER, Schema
 from pulselake.sources.store import Store
 
 
 def refresh_gold(store: Store, as_of: datetime, lookback: timedelta = GOLD_HORIZON) -> None:
     """Recompute the recent minutes of the gold table, which dashboards read."""
-    store[GOLD].upsert(_recent_minutes(store, as_of - lookback).withColumn("last_updated_ts", F.lit(as_of)))
+    _recompute(store, GOLD, "last_updated_ts", as_of, lookback)
 
 
 def recompute_batch(store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON) -> None:
     """Recompute the batch table, whose longer reach takes in events that came too late for gold."""
-    store[BATCH].upsert(_recent_minutes(store, as_of - lookback).withColumn("computed_ts", F.lit(as_of)))
+    _recompute(store, BATCH, "computed_ts", as_of, lookback)
 
 
 def rebuild_gold(store: Store, as_of: datetime) -> None:
@@ -26,6 +25,7 @@ def rebuild_gold(store: Store, as_of: datetime) -> None:
     store[GOLD].replace(minute_statistics(store[SILVER].read()).withColumn("last_updated_ts", F.lit(as_of)))
 
 
-def _recent_minutes(store: Store, since: datetime) -> DataFrame:
+def _recompute(store: Store, table: Schema, written_ts: str, as_of: datetime, lookback: timedelta) -> None:
     # Starting inside a minute would replace that minute's statistics with those of its last seconds.
-    return minute_statistics(store[SILVER].read(since=floor_instant(since, MINUTE)))
+    since = floor_instant(as_of - lookback, MINUTE)
+    store[table].upsert(minute_statistics(store[SILVER].read(since)).withColumn(written_ts, F.lit(as_of)), since=since)

@@ -1,8 +1,11 @@
 """The job that exports the result tables as CSV."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from pulselake.session import side_by_side
 from pulselake.sources.csv_files import read_csv, write_csv
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import ALERTS, COMPARISON, EVALUATIONS, QUALITY
@@ -14,7 +17,8 @@ EXPORTS = {"alerts": ALERTS, "dq": QUALITY, "evaluation": EVALUATIONS, "stream_b
 def export_results(store: Store, folder: Folder | None = None) -> dict[str, str]:
     """Export the four result tables in full, in place of any earlier export. Returns where each one now is."""
     folder = folder or store.exports
-    return {name: write_csv(store[table].read(), folder / name).path for name, table in EXPORTS.items()}
+    writes = (partial(write_csv, store[table].read(), folder / name) for name, table in EXPORTS.items())
+    return {name: written.path for name, written in zip(EXPORTS, side_by_side(store.spark, writes))}
 
 
 def read_export(folder: Folder, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import event_records
 from pulselake.operators.validation import accepted, dead_letters, judge_payloads, ready_to_store
-from pulselake.session import cached
+from pulselake.session import cached, spread
 from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
@@ -16,7 +16,7 @@ def merge_archive(store: Store) -> None:
 
     Rejects become dead letters whose topic is the archive's name and whose offset is their id in it.
     """
-    archive = store[BRONZE].read().withColumns({
+    archive = spread(store[BRONZE].read()).withColumns({
         "kafka_topic": F.lit(BRONZE.name),
         "kafka_partition": F.lit(None).cast("int"),
         "kafka_offset": F.col("id"),
@@ -29,4 +29,4 @@ def merge_archive(store: Store) -> None:
 
 def publish_history(store: Store, topic: Topic) -> None:
     """Publish every silver event as a message that the platform would accept again."""
-    topic.publish(event_records(store[SILVER].read()))
+    topic.publish(event_records(spread(store[SILVER].read())))

@@ -1,6 +1,7 @@
 """The whole platform as one batch run, from the raw topic to the exports."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from pulselake.plans.detection import detect_with_ewma, detect_with_forest
 from pulselake.plans.exports import export_results
 from pulselake.plans.monitoring import check_quality, evaluate_detectors, sample_health
 from pulselake.plans.reconciliation import reconcile_tables
+from pulselake.session import side_by_side
 from pulselake.sources import schemas
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
 from pulselake.streaming.ingest import start_bronze, start_silver
 from pulselake.streaming.runner import finish
 
-# The jobs that take (store, as_of), in an order in which each comes after the ones whose output it reads.
+# The jobs that take (store, as_of).
 PERIODIC_JOBS = {
     "gold": refresh_gold,
     "batch": recompute_batch,
@@ -29,6 +31,8 @@ PERIODIC_JOBS = {
     "reconciliation": reconcile_tables,
     "metrics": sample_health,
 }
+# The jobs of one step read only what earlier steps write. The forest follows EWMA, which its alerts would silence.
+JOB_ORDER = (("gold", "batch", "quality", "ewma"), ("forest", "reconciliation"), ("evaluation", "metrics"))
 
 
 def run_everything(topic: Topic, output_folder: str, as_of: datetime) -> Store:
@@ -38,8 +42,8 @@ def run_everything(topic: Topic, output_folder: str, as_of: datetime) -> Store:
     """
     store = Store.create(topic.spark, output_folder)
     finish(start_bronze(topic, store), start_silver(topic, store))
-    for job in PERIODIC_JOBS.values():
-        job(store, as_of)
+    for names in JOB_ORDER:
+        side_by_side(store.spark, (partial(PERIODIC_JOBS[name], store, as_of) for name in names))
     export_results(store)
     return store
 

@@ -1,6 +1,7 @@
 """Jobs that keep the comparison of the gold and batch tables current."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pulselake.operators.aggregates import BATCH_HORIZON
 from pulselake.operators.reconcile import reconcile
 from pulselake.plans.aggregates import recompute_batch, refresh_gold
 from pulselake.plans.monitoring import check_quality
+from pulselake.session import side_by_side
 from pulselake.sources.schemas import BATCH, COMPARISON, GOLD, QUALITY
 from pulselake.sources.store import Store
 
@@ -24,10 +26,10 @@ def compare(store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON,
 
 def reconcile_tables(store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON, as_it_was: bool = False) -> None:
     """Compare the recent minutes of gold and batch and store the verdicts. Older minutes keep their last one."""
-    store[COMPARISON].upsert(compare(store, as_of, lookback, as_it_was))
+    store[COMPARISON].upsert(compare(store, as_of, lookback, as_it_was), since=as_of - lookback)
 
 
 def consistency_cycle(store: Store, as_of: datetime) -> None:
     """Refresh both aggregate tables and the quality results, then reconcile."""
-    for job in (refresh_gold, recompute_batch, check_quality, reconcile_tables):
-        job(store, as_of)
+    side_by_side(store.spark, (partial(job, store, as_of) for job in (refresh_gold, recompute_batch, check_quality)))
+    reconcile_tables(store, as_of)

@@ -11,6 +11,7 @@ from pulselake.operators.ticks import Ticks
 from pulselake.operators.validation import unvalidated_events
 from pulselake.plans.monitoring import backfill_quality, check_quality
 from pulselake.queries.inputs import AS_OF, HISTORY, follow, read, scratch
+from pulselake.session import spread
 from pulselake.sources.schemas import BRONZE, QUALITY, SILVER
 from pulselake.streaming.runner import finish
 from pulselake.streaming.windows import QUALITY_WINDOWS, start_quality_windows
@@ -33,7 +34,7 @@ def dq_replay_history(
 
 def dq_bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on every five minutes of the unvalidated archive, where the faults still are."""
-    results = quality.check_tumbling_windows(unvalidated_events(read(spark, data_dir, BRONZE)))
+    results = quality.check_tumbling_windows(unvalidated_events(spread(read(spark, data_dir, BRONZE))))
     return results.select("window_start", *quality.RESULT_COLUMNS)
 
 

@@ -1,10 +1,12 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session, and how work and intermediate results are placed on its cluster."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -51,6 +53,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for `rows`, from the sizes of their files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has so few partitions that most would idle through costly parsing.
+
+    A large input is left as it is. A stream has no partitions to count, so it is `judged_by` a read of its files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * (judged_by or rows).rdd.getNumPartitions() <= cores else rows
+
+
+def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark jobs at the same time, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions in a row. Lost partitions are recomputed."""

@@ -51,5 +51,5 @@ class Folder:
         return files.globStatus(pattern) or ()
 
     def _resolve(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

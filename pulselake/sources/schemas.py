@@ -15,7 +15,10 @@ MINUTE_KEY = ("window_start", "source", "key")
 
 @dataclass(frozen=True)
 class Schema:
-    """A table's columns, its key if it has one, and the time by which its files are partitioned."""
+    """A table's columns, its key if it has one, and the time by which its files are partitioned.
+
+    A revisable table's `period` is about as long as its job's lookback, so an upsert rewrites at most twice that.
+    """
 
     name: str
     ddl: str
@@ -53,7 +56,7 @@ GOLD = Schema(
     f"{_MINUTE_STATISTICS}, last_updated_ts timestamp",
     time_column="window_start",
     key=MINUTE_KEY,
-    period=HOUR,
+    period=2 * HOUR,
     revisable=True,
 )
 BATCH = Schema(
@@ -61,7 +64,7 @@ BATCH = Schema(
     f"{_MINUTE_STATISTICS}, computed_ts timestamp",
     time_column="window_start",
     key=MINUTE_KEY,
-    period=HOUR,
+    period=6 * HOUR,
     revisable=True,
 )
 COMPARISON = Schema(
@@ -74,7 +77,7 @@ COMPARISON = Schema(
     compared_ts timestamp, details_json string""",
     time_column="window_start",
     key=MINUTE_KEY,
-    period=HOUR,
+    period=6 * HOUR,
     revisable=True,
 )
 QUALITY = Schema(

@@ -54,8 +54,10 @@ class Store:
         return Store(Folder(self.spark, scratch_folder(self.spark)), {schema: self[schema] for schema in tables})
 
     def topic(self, name: str) -> FolderTopic:
-        """A folder of this store that stands in for a Kafka topic."""
-        return FolderTopic(self.root / "topics" / name)
+        """A folder of this store that stands in for a Kafka topic. It is created if it is missing."""
+        folder = self.root / "topics" / name
+        folder.create()
+        return FolderTopic(folder)
 
     def checkpoint_of(self, stream_name: str) -> str:
         return (self.root / "checkpoints" / stream_name).path

@@ -9,14 +9,14 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import EPOCH, SECOND, floor_instant, floor_time
-from pulselake.operators.keyed import absent_from
+from pulselake.operators.keyed import absent_from, is_plainly_small, overlay
 from pulselake.session import cached
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import Schema
@@ -54,35 +54,41 @@ class Table:
         """The partitions that `rows` fall into. Their number follows the time covered, not the row count."""
         return {row[0] for row in rows.select(self._period()).distinct().collect()}
 
-    def _committed(self) -> tuple[DataFrame | None, Column | None]:
-        """The rows that writes have added, and the test for starting rows that still stand, if any do."""
+    def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
+        """The rows that writes have stored, and the periods whose starting rows they replace; None for all."""
         raise NotImplementedError
 
     def _read(self, since: datetime | None = None, periods: Collection[int] | None = None) -> DataFrame | None:
         if periods is not None and not periods:
             return None
-        committed, still_stands = self._committed()
-        starting = None if still_stands is None else self._starting_rows(since, periods)
-        if starting is not None:
-            starting = starting.withColumn("period", self._period()).where(still_stands)
-        parts = [self._narrow(part, since, periods) for part in (starting, committed) if part is not None]
+        committed, rewritten = self._committed()
+        starting = None if rewritten is None else self._starting_rows(since, periods)
+        if starting is not None and rewritten:
+            starting = starting.where(~self._period().isin(*rewritten))
+        parts = [part for part in (starting, committed and self._narrow(committed, since, periods)) if part is not None]
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def _starting_rows(self, since: datetime | None, periods: Collection[int] | None) -> DataFrame | None:
         if self._parent is not None:
             return self._parent._read(since, periods)
         if self._snapshot.exists():
-            return self.spark.read.schema(self.schema.ddl).parquet(self._snapshot.path)
+            rows = self.spark.read.schema(self.schema.ddl).parquet(self._snapshot.path)
+            return self._narrow(rows, since, periods, partitioned=False)
         return None
 
-    def _narrow(self, rows: DataFrame, since: datetime | None, periods: Collection[int] | None) -> DataFrame:
-        if periods is not None and self.schema.time_column:
-            earliest = EPOCH + min(periods) * SECOND
-            rows = rows.where(_one_of("period", periods) & (F.col(self.schema.time_column) >= earliest))
+    def _narrow(
+        self, rows: DataFrame, since: datetime | None, periods: Collection[int] | None, partitioned: bool = True
+    ) -> DataFrame:
+        """Filter on the period, which skips folders, and on the time itself, which skips row groups."""
+        time_column = self.schema.time_column
+        if periods is not None and time_column:
+            period = F.col("period") if partitioned else self._period()
+            rows = rows.where(period.isin(*periods) & (F.col(time_column) >= EPOCH + min(periods) * SECOND))
         if since is not None:
-            first_period = (floor_instant(since, self.schema.period) - EPOCH) // SECOND
-            rows = rows.where((F.col("period") >= first_period) & (F.col(self.schema.time_column) >= since))
-        return rows.select(*self.schema.columns)
+            rows = rows.where(F.col(time_column) >= since)
+            if partitioned:
+                rows = rows.where(f"period >= {(floor_instant(since, self.schema.period) - EPOCH) // SECOND}")
+        return rows.drop("commit", "period") if partitioned else rows
 
     def _period(self) -> Column:
         if self.schema.time_column is None:
@@ -116,7 +122,7 @@ class AppendTable(Table):
         commit = self.folder / (_COMMIT + label)
         if not commit.exists():
             self._commit(label, rows)
-        return self._load([commit]).select(*self.schema.columns)
+        return self._load([commit]).drop("commit", "period")
 
     def insert_absent(self, rows: DataFrame, label: str | None = None, since: datetime | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Repeats within `rows` all stay.
@@ -126,22 +132,24 @@ class AppendTable(Table):
         stored = self._read(since)
         if stored is None:
             return self.append(rows, label)
+        key = list(self.schema.key)
+        if is_plainly_small(known := stored.select(*key)):
+            return self.append(rows.join(known, key, "left_anti"), label)
         with cached(self._conform(rows)) as offered:
-            return self.append(absent_from(offered, stored, self.schema.key), label)
+            return self.append(absent_from(offered, known, key), label)
 
     def added(self) -> DataFrame:
         """The rows written to this table, without the ones that it started out with."""
         rows, _ = self._committed()
-        return self._no_rows() if rows is None else rows.select(*self.schema.columns)
+        return self._no_rows() if rows is None else rows.drop("commit", "period")
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Give `rows` ids above every stored one, so that a later write wins a tie on time."""
-        highest = self.read().agg(F.max("id")).first()[0] or 0
+        highest = 0 if self.is_new() else self.read().selectExpr("coalesce(max(id), 0)").scalar()
         return rows.withColumn("id", F.monotonically_increasing_id() + highest + 1)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row, stored or still to come, as a stream."""
-        self.folder.create()
         rows = stream_parquet(self.folder, self.schema.ddl, files_per_batch)
         if self._parent is not None:
             return self._parent.stream(files_per_batch).unionByName(rows)
@@ -149,8 +157,8 @@ class AppendTable(Table):
             return stream_parquet(self._snapshot, self.schema.ddl, files_per_batch).unionByName(rows)
         return rows
 
-    def _committed(self) -> tuple[DataFrame | None, Column | None]:
-        return (self._load([self.folder]) if self.folder.has_child(_COMMIT) else None), F.lit(True)
+    def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
+        return (self._load([self.folder]) if self.folder.has_child(_COMMIT) else None), ()
 
 
 class RevisableTable(Table):
@@ -159,20 +167,27 @@ class RevisableTable(Table):
     A write stores a new copy of just the periods that it touches, and readers take each period's newest copy.
     """
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None, since: datetime | None = None) -> None:
         """Replace the stored rows that share a key with `rows`, add the others and keep the rest."""
-        key = list(self.schema.key)
-        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), label)
+        self.merge(rows, partial(overlay, keys=self.schema.key), label, since)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str | None = None,
+        since: datetime | None = None,
     ) -> None:
-        """Rewrite the periods that `rows` touch as `combine(stored, rows)`, once per label."""
+        """Rewrite the periods that `rows` touch as `combine(stored, rows)`, once per label.
+
+        If `rows` are known to cover the time from `since` on, saying so saves a pass over them.
+        """
         name = self._next_name("part", label)
         if name is None:
             return
-        if self.is_new():
-            self._commit(name, rows, rebalance=True)
+        stored = self._read(since and floor_instant(since, self.schema.period))
+        if stored is None or since is not None:
+            self._commit(name, rows if stored is None else combine(stored, self._conform(rows)), rebalance=True)
             return
         with cached(self._conform(rows)) as new:
             self._commit(name, combine(self.read(periods=self.periods_of(new)), new), rebalance=True)
@@ -190,10 +205,10 @@ class RevisableTable(Table):
         number = revisions[-1].number + 1 if revisions else 0
         return f"{number:010d}-{extent}-{label or 'run'}"
 
-    def _committed(self) -> tuple[DataFrame | None, Column | None]:
+    def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
         copies, replaced = _current_copies(_revisions(self.folder))
         rows = self._load(list(copies.values())) if copies else None
-        return rows, None if replaced else ~_one_of("period", copies)
+        return rows, None if replaced else copies
 
 
 class _Revision(NamedTuple):
@@ -231,7 +246,3 @@ def _current_copies(revisions: list[_Revision]) -> tuple[dict[int, Folder], bool
         if revision.extent == "full":
             return copies, True
     return copies, False
-
-
-def _one_of(column: str, numbers: Collection[int]) -> Column:
-    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)

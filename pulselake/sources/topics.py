@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.session import spread
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import RECORD_SCHEMA
 
@@ -15,7 +16,7 @@ def stream_parquet(location: Folder, ddl: str, files_per_batch: int | None = Non
     reader = location.spark.readStream.schema(ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams a single file only when it is named by a pattern.
+    # Only under a pattern does Spark stream a single file, or wait for a folder that does not exist yet.
     parent, separator, name = location.path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
@@ -31,10 +32,10 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """Every record from the earliest on."""
-        return stream_parquet(self.folder, RECORD_SCHEMA, self.files_per_batch)
+        return spread(stream_parquet(self.folder, RECORD_SCHEMA, self.files_per_batch), judged_by=self._files())
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(self.folder.path)
+        return spread(self._files())
 
     def publish(self, records: DataFrame, label: str | None = None) -> None:
         """Add records (`kafka_key`, `kafka_value`, `kafka_ts`), once per label, as a new partition."""
@@ -52,6 +53,9 @@ class FolderTopic:
         )
         self.folder.publish(name, placed.write.parquet)
 
+    def _files(self) -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(self.folder.path)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

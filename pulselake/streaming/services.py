@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.times import SECOND, utc_now
-from pulselake.plans.platform import PERIODIC_JOBS
+from pulselake.plans.platform import JOB_ORDER, PERIODIC_JOBS
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
 from pulselake.streaming.ingest import start_bronze, start_silver
@@ -29,14 +29,6 @@ PACE = {
     "reconciliation": 30 * SECOND,
     "metrics": 15 * SECOND,
 }
-# The services of one group read only what earlier groups write.
-START_ORDER = (
-    ("bronze", "silver"),
-    ("gold", "batch", "quality", "ewma"),
-    ("forest", "reconciliation"),
-    ("evaluation", "metrics"),
-)
-
 _POLL_SECONDS = 0.05
 
 
@@ -63,7 +55,7 @@ class Services:
 
     def start_all(self, only: Collection[str] | None = None) -> None:
         """Start group after group, so that no service's first run reports on tables that are not filled yet."""
-        for names in START_ORDER:
+        for names in (("bronze", "silver"), *JOB_ORDER):
             self.start(*(name for name in names if only is None or name in only))
 
     def start(self, *names: str) -> None:

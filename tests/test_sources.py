@@ -56,13 +56,13 @@ def test_new_ids_lie_above_the_stored_ones(spark, store):
 
 
 def test_an_upsert_replaces_adds_and_keeps(spark, store):
-    store[GOLD].upsert(frame(spark, GOLD, [minute(0, 1), minute(0, 2, "other"), minute(-5, 3)]))
+    store[GOLD].upsert(frame(spark, GOLD, [minute(0, 1), minute(0, 2, "other"), minute(-6, 3)]))
     before = files_under(store.root.path)
     for _ in range(2):
         store[GOLD].upsert(frame(spark, GOLD, [minute(0, 10), minute(30, 4)]))
-    assert_same(store[GOLD].read(), [minute(0, 10), minute(0, 2, "other"), minute(-5, 3), minute(30, 4)])
+    assert_same(store[GOLD].read(), [minute(0, 10), minute(0, 2, "other"), minute(-6, 3), minute(30, 4)])
     assert before < files_under(store.root.path)
-    assert len(list(Path(store[GOLD].folder.path).glob(f"*/period={int(at(-5 * 3600).timestamp())}"))) == 1
+    assert len(list(Path(store[GOLD].folder.path).glob(f"*/period={int(at(-6 * 3600).timestamp())}"))) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
@@ -87,7 +87,7 @@ def test_a_reader_is_not_disturbed_by_later_writes(spark, store):
 
 
 def test_superseded_folders_are_exactly_those_that_no_read_uses(spark, store):
-    for rows in ([minute(0, 1)], [minute(0, 2), minute(1, 2)], [minute(1, 3)]):
+    for rows in ([minute(0, 1)], [minute(0, 2), minute(2, 2)], [minute(2, 3)]):
         store[GOLD].upsert(frame(spark, GOLD, rows))
     store[SILVER].append(frame(spark, SILVER, [event("a", 0, 1)]))
     superseded = {path.name for folder in store.superseded() for path in Path(folder).rglob("*.parquet")}
