@@ -83,7 +83,7 @@ WORKING_EWMA = EwmaDetector(threshold=2.5)
 
 @dataclass(frozen=True)
 class ForestDetector:
-    """Flags the strangest of each series' newest rows, as judged by a forest fitted on the rows before them.
+    """Flags the strangest of each series' newest rows, according to a forest fitted on the rows before them.
 
     The bar is a percentile of those few rows' own scores, so every series has a candidate on every run. Its
     severity says whether it matters.

@@ -111,8 +111,8 @@ def outcomes(events: DataFrame, alerts: DataFrame) -> DataFrame:
         return F.struct(F.lit(method).alias("method"), outcome.alias("outcome"))
 
     ids = sum_sightings(union_all([labels, alerted]), ["source"])
-    judged = ids.select("source", "event_id", F.inline(F.array(*map(verdict, ALERT_COUNTERS))))
-    return judged.where(F.col("outcome").isNotNull()).select("source", "method", "event_id", "outcome")
+    validated = ids.select("source", "event_id", F.inline(F.array(*map(verdict, ALERT_COUNTERS))))
+    return validated.where(F.col("outcome").isNotNull()).select("source", "method", "event_id", "outcome")
 
 
 def as_stored_runs(results: DataFrame, run_ts: Column, window: timedelta = WINDOW) -> DataFrame:

@@ -50,10 +50,10 @@ def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for broadcast if they turn out few; otherwise a join with them shuffles.
 
-    Spark sees that by itself only if their input is small too. Where it is not, they are computed and counted.
+    Unless the size of their input settles it, they are computed and counted first.
     """
     if is_plainly_small(rows):
-        return rows
+        return F.broadcast(rows)
     rows = materialize(rows)
     return F.broadcast(rows) if fits_broadcast(rows, rows.count()) else rows
 

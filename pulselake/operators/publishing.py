@@ -26,9 +26,9 @@ def event_records(silver: DataFrame) -> DataFrame:
     return _records(with_fields(silver, "attributes_json", []), key=F.col("key"), value=message)
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_records(validated: DataFrame) -> DataFrame:
     """The original text of each rejected message, without a key; empty if there was no readable text."""
-    return _records(rejected(judged), key=F.lit(None), value=F.coalesce("payload_json", F.lit("")))
+    return _records(rejected(validated), key=F.lit(None), value=F.coalesce("payload_json", F.lit("")))
 
 
 def as_text(records: DataFrame) -> DataFrame:

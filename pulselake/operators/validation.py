@@ -33,13 +33,13 @@ def archive_rows(records: DataFrame) -> DataFrame:
     return _with_envelope(with_fields(decode_records(records), "payload_json", _ENVELOPE_FIELDS))
 
 
-def judge_records(records: DataFrame) -> DataFrame:
-    """Decode and validate topic records, as `judge_payloads` describes."""
+def validate_records(records: DataFrame) -> DataFrame:
+    """Decode and validate topic records, as `validate_payloads` describes."""
     error = F.expr("if(payload_json IS NULL AND kafka_value IS NOT NULL, 'invalid_utf8', error)")
-    return judge_payloads(decode_records(records)).withColumn("error", error)
+    return validate_payloads(decode_records(records)).withColumn("error", error)
 
 
-def judge_payloads(messages: DataFrame) -> DataFrame:
+def validate_payloads(messages: DataFrame) -> DataFrame:
     """Validate `payload_json`, adding `error`: the first rule that the message breaks, or null.
 
     Also adds its parsed fields, and `event_id`, `source`, `event_ts`, `key` and `value` as far as they can be read.
@@ -57,13 +57,13 @@ def judge_payloads(messages: DataFrame) -> DataFrame:
     return computed_once(_with_envelope(parsed).withColumns(_key_and_value()), error=error)
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
+def verdicts(validated: DataFrame) -> DataFrame:
     """Each record's position with either its error or its event."""
     event = (f"CASE WHEN error IS NULL THEN {name} END AS {name}" for name in _EVENT)
-    return judged.selectExpr("kafka_topic", "kafka_partition", "kafka_offset", "error", *event)
+    return validated.selectExpr("kafka_topic", "kafka_partition", "kafka_offset", "error", *event)
 
 
-def ready_to_store(judged: DataFrame) -> DataFrame:
+def ready_to_store(validated: DataFrame) -> DataFrame:
     """Keep only what gets stored: an accepted message's `attributes_json`, unchecked, or a rejected one's payload."""
 
     def attributes(feed: Feed) -> Column:
@@ -72,18 +72,18 @@ def ready_to_store(judged: DataFrame) -> DataFrame:
 
     is_valid = F.isnull("error")
     stored = {"attributes_json": F.when(is_valid, per_feed(attributes)), "payload_json": F.when(~is_valid, F.col("payload_json"))}
-    return without_fields(judged.withColumns(stored)).drop("kafka_key", "kafka_value")
+    return without_fields(validated.withColumns(stored)).drop("kafka_key", "kafka_value")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("error IS NULL")
+def accepted(validated: DataFrame) -> DataFrame:
+    return validated.where("error IS NULL")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("error IS NOT NULL")
+def rejected(validated: DataFrame) -> DataFrame:
+    return validated.where("error IS NOT NULL")
 
 
-def typed_events(judged: DataFrame) -> DataFrame:
+def typed_events(validated: DataFrame) -> DataFrame:
     """Accepted events with each attribute as a typed column: null if it has another type or belongs elsewhere."""
     attributes = (
         F.when(F.col("source") == feed.source, _TYPED_READERS[kind](Field(name))).alias(name)
@@ -91,13 +91,13 @@ def typed_events(judged: DataFrame) -> DataFrame:
         for name, kind in feed.attributes.items()
     )
     labels = Field(LABEL).is_true().alias(LABEL), Field(LABEL_TYPE).if_string().alias(LABEL_TYPE)
-    return accepted(judged).select(*_EVENT, *attributes, *labels)
+    return accepted(validated).select(*_EVENT, *attributes, *labels)
 
 
-def dead_letters(judged: DataFrame) -> DataFrame:
+def dead_letters(validated: DataFrame) -> DataFrame:
     """The rejected messages, shaped for the dead-letter table."""
     error, payload = F.col("error"), F.col("payload_json")
-    return rejected(judged).select(
+    return rejected(validated).select(
         "id",
         *_ENVELOPE_FIELDS,
         "kafka_topic",

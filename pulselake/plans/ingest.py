@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import event_records
-from pulselake.operators.validation import accepted, dead_letters, judge_payloads, ready_to_store
+from pulselake.operators.validation import accepted, dead_letters, validate_payloads, ready_to_store
 from pulselake.session import cached, spread
 from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER
 from pulselake.sources.store import Store
@@ -21,9 +21,9 @@ def merge_archive(store: Store) -> None:
         "kafka_partition": F.lit(None).cast("int"),
         "kafka_offset": F.col("id"),
     })
-    with cached(ready_to_store(judge_payloads(archive))) as judged:
-        store[DEAD_LETTERS].insert_absent(dead_letters(judged))
-        events = accepted(judged).select("id", *SILVER.columns)
+    with cached(ready_to_store(validate_payloads(archive))) as validated:
+        store[DEAD_LETTERS].insert_absent(dead_letters(validated))
+        events = accepted(validated).select("id", *SILVER.columns)
         store[SILVER].insert_absent(first_per_key(events, SILVER.key, ["ingest_ts", "id"]))
 
 

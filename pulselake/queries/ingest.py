@@ -15,17 +15,17 @@ from pulselake.streaming.runner import finish
 
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message with its event, or with the first reason to reject it."""
-    return validation.verdicts(_judged(spark, data_dir))
+    return validation.verdicts(_validated(spark, data_dir))
 
 
 def normalize_event_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of both sources as one typed table."""
-    return validation.typed_events(_judged(spark, data_dir))
+    return validation.typed_events(_validated(spark, data_dir))
 
 
 def dead_letter_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new dead-letter table holding every rejected message with its position, reason and payload."""
-    return scratch(spark, data_dir)[DEAD_LETTERS].append(validation.dead_letters(_judged(spark, data_dir))).drop("id")
+    return scratch(spark, data_dir)[DEAD_LETTERS].append(validation.dead_letters(_validated(spark, data_dir))).drop("id")
 
 
 def dead_letter_republish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def publish_events_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch(spark, data_dir, SILVER)
     topic = store.topic("replay")
     publish_history(store, topic)
-    decoded = publishing.as_text(validation.judge_records(topic.read()))
+    decoded = publishing.as_text(validation.validate_records(topic.read()))
     return decoded.select("event_id", "message_key", "message_value", "source", "event_ts", "value")
 
 
@@ -82,8 +82,8 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, memory: timed
     return _deduplicated(spark, data_dir, memory).drop("payload_json")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.judge_records(raw_topic(spark, data_dir).read())
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate_records(raw_topic(spark, data_dir).read())
 
 
 def _deduplicated(spark: SparkSession, data_dir: str, memory: timedelta | None) -> DataFrame:

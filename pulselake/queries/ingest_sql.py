@@ -21,7 +21,7 @@ def series_fields(rows: str) -> str:
     FROM ({rows})"""
 
 
-def _judged(messages: str) -> str:
+def _validated(messages: str) -> str:
     envelope = rf"""
     SELECT *,
         regexp_replace(payload_json, '"([^"\\]|\\.)*"', '""', 'g') AS outside_strings,
@@ -53,18 +53,18 @@ def _judged(messages: str) -> str:
     FROM ({series_fields(envelope)})"""
 
 
-_MESSAGES = _judged("""
+_MESSAGES = _validated("""
     SELECT *, try(decode(kafka_value)) AS payload_json, kafka_ts AS ingest_ts,
         kafka_value IS NOT NULL AND payload_json IS NULL AS undecodable
     FROM raw_messages""")
-_ARCHIVE = _judged("SELECT id, ingest_ts, payload_json, false AS undecodable FROM bronze_raw_events")
+_ARCHIVE = _validated("SELECT id, ingest_ts, payload_json, false AS undecodable FROM bronze_raw_events")
 
 MESSAGE_VERDICTS = f"""
-WITH judged AS ({_MESSAGES})
+WITH validated AS ({_MESSAGES})
 SELECT kafka_topic, kafka_partition, kafka_offset, error, event_id, source, event_ts, key, value
-FROM judged WHERE error IS NULL
+FROM validated WHERE error IS NULL
 UNION ALL BY NAME
-SELECT kafka_topic, kafka_partition, kafka_offset, error FROM judged WHERE error IS NOT NULL"""
+SELECT kafka_topic, kafka_partition, kafka_offset, error FROM validated WHERE error IS NOT NULL"""
 
 TYPED_EVENTS = f"""
 SELECT event_id, source, event_ts, key, value,

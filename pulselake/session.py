@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured and f"{urlparse(configured).path.rstrip('/')}/" not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pulselake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pulselake-"))
     return context.getCheckpointDir()
 
 
@@ -58,13 +61,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Deal a scan's rows out to all cores if it has so few partitions that most would idle through costly parsing.
 
-    A large input is left as it is. A stream has no partitions to count, so it is `judged_by` a read of its files.
+    A large input is left as it is. A stream has no partitions to count, so it is `sized_by` a read of its files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * (judged_by or rows).rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * (sized_by or rows).rdd.getNumPartitions() <= cores else rows
 
 
 def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -27,12 +27,20 @@ class Folder:
         files, location = self._resolve()
         files.mkdirs(location)
 
-    def children(self, prefix: str) -> list["Folder"]:
+    def children(self, prefix: str = "") -> list["Folder"]:
         """The entries whose names start with `prefix`, in name order."""
-        return [self / name for name in sorted(status.getPath().getName() for status in self._matching(prefix))]
-
-    def has_child(self, prefix: str) -> bool:
-        return len(self._matching(prefix)) > 0
+        return [self / name for (name,) in self.descendants(prefix)]
+
+    def descendants(self, *prefixes: str) -> list[list[str]]:
+        """The names along every path below this folder whose names start with `prefixes`, level by level."""
+        files, pattern = (self / "/".join(f"{prefix}*" for prefix in prefixes))._resolve()
+        if not (found := files.globStatus(pattern)):
+            return []
+        # As one string, "{path,path}", because fetching the paths one by one takes two calls into the JVM for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = paths[0].toString().rsplit("/", len(prefixes))[0] + "/"
+        return sorted(path.split("/") for path in listing[1:-1].removeprefix(root).split(f",{root}"))
 
     def publish(self, name: str, write: Callable[[str], None]) -> "Folder":
         """Have `write` fill a hidden folder, then give it `name` in one step.
@@ -46,10 +54,9 @@ class Folder:
             raise OSError(f"Could not publish {final.path}; is a second copy of this job running?")
         return final
 
-    def _matching(self, prefix: str):
-        files, pattern = (self / f"{prefix}*")._resolve()
-        return files.globStatus(pattern) or ()
-
     def _resolve(self):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        location = self._java("org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

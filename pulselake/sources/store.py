@@ -67,8 +67,8 @@ class Store:
 
         No job deletes anything. A retention rule may remove these once no running query can still be reading them.
         """
-        tables = (folder for table in self.root.children("") for folder in superseded_folders(table))
-        exports = (folder for export in self.exports.children("") for folder in versions(export)[:-1])
+        tables = (folder for table in self.root.children() for folder in superseded_folders(table))
+        exports = (folder for export in self.exports.children() for folder in versions(export)[:-1])
         return [folder.path for folder in (*tables, *exports)]
 
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:

@@ -158,7 +158,7 @@ class AppendTable(Table):
         return rows
 
     def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
-        return (self._load([self.folder]) if self.folder.has_child(_COMMIT) else None), ()
+        return (self._load([self.folder]) if self.folder.children(_COMMIT) else None), ()
 
 
 class RevisableTable(Table):
@@ -212,12 +212,13 @@ class RevisableTable(Table):
 
 
 class _Revision(NamedTuple):
-    """One write to a revisable table. Its extent is `part` or `full`."""
+    """One write to a revisable table, with the folder of each period that it holds. Its extent is part or full."""
 
     folder: Folder
     number: int
     extent: str
     label: str
+    copies: dict[int, Folder]
 
 
 def superseded_folders(table: Folder) -> list[Folder]:
@@ -226,23 +227,26 @@ def superseded_folders(table: Folder) -> list[Folder]:
     current = set(_current_copies(revisions)[0].values())
     found = []
     for revision in revisions[:-1]:
-        copies = revision.folder.children(_PERIOD)
-        found += [revision.folder] if current.isdisjoint(copies) else [copy for copy in copies if copy not in current]
+        replaced = [copy for copy in revision.copies.values() if copy not in current]
+        found += [revision.folder] if len(replaced) == len(revision.copies) else replaced
     return found
 
 
 def _revisions(table: Folder) -> list[_Revision]:
     """Oldest first."""
     named = ((commit, _REVISION_NAME.fullmatch(commit.name)) for commit in table.children(_COMMIT))
-    return [_Revision(commit, int(name[1]), name[2], name[3]) for commit, name in named if name]
+    revisions = {name[0]: _Revision(commit, int(name[1]), name[2], name[3], {}) for commit, name in named if name}
+    for commit, period in table.descendants(_COMMIT, _PERIOD) if revisions else ():
+        if commit in revisions:
+            revisions[commit].copies[int(period.removeprefix(_PERIOD))] = table / commit / period
+    return list(revisions.values())
 
 
 def _current_copies(revisions: list[_Revision]) -> tuple[dict[int, Folder], bool]:
     """The folder that holds each period now, and whether the whole table was ever replaced."""
     copies = {}
     for revision in reversed(revisions):
-        for copy in revision.folder.children(_PERIOD):
-            copies.setdefault(int(copy.name.removeprefix(_PERIOD)), copy)
+        copies = revision.copies | copies
         if revision.extent == "full":
             return copies, True
     return copies, False

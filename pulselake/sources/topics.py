@@ -32,7 +32,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """Every record from the earliest on."""
-        return spread(stream_parquet(self.folder, RECORD_SCHEMA, self.files_per_batch), judged_by=self._files())
+        return spread(stream_parquet(self.folder, RECORD_SCHEMA, self.files_per_batch), sized_by=self._files())
 
     def read(self) -> DataFrame:
         return spread(self._files())

@@ -1,6 +1,6 @@
 """Keeping the gold table current from a stream of events.
 
-Each batch's statistics are merged into the stored minutes, so the table itself is the state. Lateness is judged
+Each batch's statistics are merged into the stored minutes, so the table itself is the state. Lateness is decided
 per event, from its own two times. A watermark would instead let one future-dated event make all the others late.
 """
 

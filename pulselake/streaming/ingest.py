@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import rejected_records
-from pulselake.operators.validation import accepted, archive_rows, dead_letters, judge_records, ready_to_store
+from pulselake.operators.validation import accepted, archive_rows, dead_letters, validate_records, ready_to_store
 from pulselake.session import cached
 from pulselake.sources.schemas import ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, SILVER, Schema
 from pulselake.sources.store import Store
@@ -50,20 +50,20 @@ def start_silver(
     totals = Counter()
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch) as judged:
-            counts = judged.agg(*_verdict_counts()).first().asDict()
+        with cached(batch) as validated:
+            counts = validated.agg(*_verdict_counts()).first().asDict()
             if counts["rejected"]:
-                store[DEAD_LETTERS].append(dead_letters(judged), label)
-                dead_letter_topic.publish(rejected_records(judged), label)
+                store[DEAD_LETTERS].append(dead_letters(validated), label)
+                dead_letter_topic.publish(rejected_records(validated), label)
             if counts["accepted"]:
-                events = accepted(judged).select(*SILVER.columns, *ARRIVAL_ORDER)
+                events = accepted(validated).select(*SILVER.columns, *ARRIVAL_ORDER)
                 inserted = store[SILVER].insert_absent(first_per_key(events, SILVER.key, ARRIVAL_ORDER), label)
                 if on_inserted:
                     on_inserted(inserted, label)
         totals.update(counts)
         log.info("silver: %d messages accepted and %d rejected since start", totals["accepted"], totals["rejected"])
 
-    return start(ready_to_store(judge_records(topic.stream())), store, "silver", write, every)
+    return start(ready_to_store(validate_records(topic.stream())), store, "silver", write, every)
 
 
 def start_dead_letter_relay(
@@ -71,12 +71,12 @@ def start_dead_letter_relay(
 ) -> StreamingQuery:
     """Forward the original text of rejected messages to the dead-letter topic, without storing anything else."""
     target = dead_letter_topic or store.topic(DEAD_LETTER_TOPIC)
-    return start(rejected_records(judge_records(topic.stream())), store, "dead_letter_relay", target.publish, every)
+    return start(rejected_records(validate_records(topic.stream())), store, "dead_letter_relay", target.publish, every)
 
 
 def start_progress(topic: Topic, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep each topic partition's running counts and position in the `PROGRESS` table."""
-    counters = judge_records(topic.stream()).groupBy(*PROGRESS.key).agg(
+    counters = validate_records(topic.stream()).groupBy(*PROGRESS.key).agg(
         F.count("*").alias("messages"), *_verdict_counts(), F.max("kafka_offset").alias("last_offset")
     )
     # The totals also appear in every progress report of the query, for listeners and monitoring.

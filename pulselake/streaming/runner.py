@@ -23,8 +23,11 @@ def start(
     """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
+        context = store.spark.sparkContext
+        # Under fair scheduling, a pool per stream keeps a slow one from holding up the others.
+        context.setLocalProperty("spark.scheduler.pool", name)
         # Batch numbers start again if the checkpoint is lost; the query's id then changes too.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = context.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{name}-{query_id}-{batch_id}")
 
     trigger = {"processingTime": f"{micros(every) // 1000} milliseconds"} if every else {"availableNow": True}

@@ -20,7 +20,7 @@ def parse_strictly(text: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def judge(payload: bytes | None) -> str | dict:
+def validate(payload: bytes | None) -> str | dict:
     """The error of a message, or its event."""
     try:
         message = parse_strictly((payload or b"").decode())

@@ -23,7 +23,7 @@ def files_under(folder) -> set[Path]:
 
 
 def test_a_new_store_has_ten_empty_tables(store):
-    assert len(store.root.children("")) == 10
+    assert len(store.root.children()) == 10
     assert store[SILVER].read().columns == SILVER.columns
     assert store[GOLD].read().isEmpty()
 

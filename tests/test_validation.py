@@ -57,17 +57,17 @@ ERRORS = [
 ]
 
 
-def judged(spark, payloads):
-    return validation.judge_records(records(spark, payloads))
+def validated(spark, payloads):
+    return validation.validate_records(records(spark, payloads))
 
 
 def test_the_first_broken_rule_is_reported(spark):
     payloads = [payload for payload, _ in ERRORS]
-    errors = column(validation.verdicts(judged(spark, payloads)), "error", "kafka_offset")
+    errors = column(validation.verdicts(validated(spark, payloads)), "error", "kafka_offset")
     assert list(zip(payloads, errors)) == ERRORS
 
 
-def test_damaged_messages_are_judged_as_plain_python_judges_them(spark):
+def test_damaged_messages_get_the_same_verdicts_as_in_plain_python(spark):
     # Valid made-up messages, corrupted at random for the test.
     rng = random.Random(7)
     originals = [
@@ -83,10 +83,10 @@ def test_damaged_messages_are_judged_as_plain_python_judges_them(spark):
             damaged = damaged[:place] + rng.choice(pieces) + damaged[place + rng.choice([0, 0, 1, 2]) :]
         payloads.append(damaged)
 
-    for row in rows_of(validation.verdicts(judged(spark, payloads))):
+    for row in rows_of(validation.verdicts(validated(spark, payloads))):
         payload = payloads[row["kafka_offset"]]
         verdict = row["error"] or {name: row[name] for name in ("event_id", "source", "event_ts", "key", "value")}
-        assert verdict == plain_python.judge(payload), payload
+        assert verdict == plain_python.validate(payload), payload
 
 
 def test_times_without_an_offset_are_utc(spark):
@@ -98,20 +98,20 @@ def test_times_without_an_offset_are_utc(spark):
         "2024-06-01T12:00:00.0000019Z": at(0.000001),
         "2024-06-01": datetime(2024, 6, 1, tzinfo=UTC),
     }
-    verdicts = validation.verdicts(judged(spark, [message(event_ts=text) for text in spellings]))
+    verdicts = validation.verdicts(validated(spark, [message(event_ts=text) for text in spellings]))
     assert column(verdicts, "event_ts", "kafka_offset") == list(spellings.values())
 
 
 def test_ids_keep_their_text(spark):
     ids = [" padded ", 'a" b"c', "back\\slash", "line\r\nbreak", "é🙂", 12, 12.0, True, ["x", 1]]
-    verdicts = validation.verdicts(judged(spark, [message(event_id=event_id) for event_id in ids]))
+    verdicts = validation.verdicts(validated(spark, [message(event_id=event_id) for event_id in ids]))
     assert column(verdicts, "event_id", "kafka_offset") == [*ids[:5], "12", "12.0", "true", '["x",1]']
 
 
 def test_attributes_are_stored_as_they_came(spark):
     volumes = [5, 5.0, "5", None, '["odd" ]', {"a": ["b"]}, 10**30]
     payloads = [message(volume=volume, injected_anomaly=None, extra=1) for volume in volumes] + [social()]
-    stored = column(validation.ready_to_store(judged(spark, payloads)), "attributes_json", "kafka_offset")
+    stored = column(validation.ready_to_store(validated(spark, payloads)), "attributes_json", "kafka_offset")
     expected = [{"volume": volume, "injected_anomaly": None, "injected_anomaly_type": None} for volume in volumes]
     expected.append({"sentiment": None, "engagement": None, "injected_anomaly": False, "injected_anomaly_type": None})
     assert [repr(json.loads(text)) for text in stored] == list(map(repr, expected))
@@ -124,7 +124,7 @@ def test_typed_attributes_are_null_unless_they_have_the_right_type(spark):
         message(event_id="c", volume=5.0, injected_anomaly=1.0),
         social(event_id="d", sentiment=1, engagement="4", volume=9, injected_anomaly=2),
     ]
-    typed = validation.typed_events(judged(spark, payloads)).orderBy("event_id")
+    typed = validation.typed_events(validated(spark, payloads)).orderBy("event_id")
     assert [tuple(row)[5:] for row in typed.collect()] == [
         (2**63 - 1, None, None, True, "drop"),
         (None, None, None, False, None),
@@ -135,7 +135,7 @@ def test_typed_attributes_are_null_unless_they_have_the_right_type(spark):
 
 def test_dead_letters_keep_what_can_be_read(spark):
     payloads = [None, b"", b"\xff", b'{"event_id": "cut', message(event_id="", source=False), message()]
-    letters = sorted(rows_of(validation.dead_letters(judged(spark, payloads))), key=lambda row: row["kafka_offset"])
+    letters = sorted(rows_of(validation.dead_letters(validated(spark, payloads))), key=lambda row: row["kafka_offset"])
     assert [row["payload_json"] for row in letters] == [*['{"raw": null}'] * 3, '{"event_id": "cut', payloads[4].decode()]
     assert [row["error_type"] for row in letters] == [*["decode"] * 4, "validation"]
     assert [(row["event_id"], row["source"], row["event_ts"]) for row in letters[3:]] == [(None,) * 3, ("", "false", NOON)]
@@ -149,7 +149,7 @@ def test_published_events_pass_validation_unchanged(spark):
         for n, (key, text) in enumerate(zip(keys, attributes), start=1)
     ]
     published = rows_of(publishing.event_records(frame(spark, SILVER, events)))
-    decoded = [plain_python.judge(row["kafka_value"]) for row in published]
+    decoded = [plain_python.validate(row["kafka_value"]) for row in published]
     assert_same(decoded, [{name: row[name] for name in decoded[0]} for row in events])
     assert sorted(row["kafka_key"].decode() for row in published) == sorted(keys)
 
