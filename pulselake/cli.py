@@ -14,7 +14,7 @@ from pulselake.operators.ticks import Ticks
 from pulselake.plans.aggregates import rebuild_gold
 from pulselake.plans.detection import backfill_ewma, catch_up_ewma
 from pulselake.plans.exports import export_results
-from pulselake.plans.ingest import merge_archive, publish_history
+from pulselake.plans.ingest import import_rows, merge_archive, publish_history
 from pulselake.plans.monitoring import backfill_evaluations, backfill_quality
 from pulselake.plans.platform import PERIODIC_JOBS, run_everything, stage_counts
 from pulselake.plans.reconciliation import consistency_cycle
@@ -22,7 +22,8 @@ from pulselake.queries import aggregates, dashboard, detection, evaluation, inge
 from pulselake.session import build_session
 from pulselake.sources.csv_files import write_csv
 from pulselake.sources.folders import Folder
-from pulselake.sources.schemas import ALERTS, BRONZE, SILVER
+from pulselake.sources.jdbc import read_jdbc
+from pulselake.sources.schemas import ALERTS, BRONZE, PLATFORM_TABLES, SILVER
 from pulselake.sources.store import Store
 from pulselake.sources.topics import FolderTopic, KafkaTopic, Topic
 from pulselake.streaming.dedup import start_dedup
@@ -81,16 +82,24 @@ def parameter(text: str) -> tuple[str, object]:
     return name, _PARAMETER_TYPES[kind](value)
 
 
+_TABLES = {table.name: table for table in PLATFORM_TABLES}
 _OPTIONS = {
-    "--as-of": {"type": instant, "metavar": "TIME", "help": "the time to take for now, in ISO-8601 (default: the clock)"},
+    "--as-of": {
+        "type": instant, "metavar": "TIME", "help": "the time to take for now, in ISO-8601 (default: the clock)"
+    },
     "--since": {"type": instant, "metavar": "TIME", "required": True, "help": "where the stretch to fill in begins"},
-    "--every": {"type": seconds, "metavar": "SECONDS", "help": "keep running at this pace (default: run once and exit)"},
+    "--every": {
+        "type": seconds, "metavar": "SECONDS", "help": "keep running at this pace (default: run once and exit)"
+    },
     "--memory": {"type": seconds, "metavar": "SECONDS", "help": "how long to remember an id (default: for good)"},
     "--topic": {"required": True, "help": "a folder of records, or with --kafka the name of a topic"},
     "--dead-letter-topic": {"metavar": "TOPIC", "help": "where to send rejects (default: a folder of the store)"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "--to": {"metavar": "FOLDER", "help": "where to write CSV files"},
     "--only": {"nargs": "+", "choices": list(PACE), "metavar": "SERVICE", "help": "run just these services"},
+    "--from-table": {"metavar": "NAME", "help": "the table's name in the database (default: the same)"},
+    "table": {"choices": list(_TABLES), "metavar": "TABLE", "help": "one of: %(choices)s"},
+    "connection": {"nargs": "+", "type": parameter, "metavar": "OPTION=VALUE", "help": "JDBC options, at least url"},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "text": {"help": "SQL with :name markers"},
     "parameters": {
@@ -106,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulselake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, about: Callable, options: str, run: Callable[[Store, Arguments], object], read_only=False) -> None:
+    def add(
+        name: str, about: Callable, options: str, run: Callable[[Store, Arguments], object], read_only=False
+    ) -> None:
         summary = inspect.getdoc(about).partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(about))
         command.add_argument("--store", required=True, metavar="FOLDER", help="the folder that holds the tables")
@@ -133,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild-gold", rebuild_gold, "--as-of", lambda s, a: rebuild_gold(s, _as_of(a)))
     add("merge-archive", merge_archive, "", lambda s, a: merge_archive(s))
     add("publish", publish_history, topic, lambda s, a: publish_history(s, **_raw_topic(s, a)))
+    add("import", import_rows, "table connection --from-table", _import)
     add("catch-up-ewma", catch_up_ewma, "--since --as-of", lambda s, a: catch_up_ewma(s, a.since, _as_of(a)))
     add("backfill-ewma", backfill_ewma, "", lambda s, a: backfill_ewma(s))
     add_backfill("backfill-quality", backfill_quality, PACE["quality"])
@@ -141,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     add_stream("stream-topic-to-gold", start_topic_to_gold, topics, _both_topics)
     add_stream("stream-dead-letters", start_dead_letter_relay, topics, _both_topics)
     add_stream("stream-progress", start_progress, topic, _raw_topic)
-    add_stream("stream-dedup", start_dedup, "--memory", lambda s, a: {"arrivals": s[BRONZE].stream(), "memory": a.memory})
+    add_stream(
+        "stream-dedup", start_dedup, "--memory", lambda s, a: {"arrivals": s[BRONZE].stream(), "memory": a.memory}
+    )
     add_stream("stream-gold", start_gold, "", _silver)
     add_stream("stream-quality", start_quality_windows, "", _silver)
     add_stream("stream-evaluation", start_evaluation_windows, "", _silver_and_alerts)
@@ -204,6 +218,12 @@ def _serve(store: Store, arguments: Arguments) -> None:
         services.supervise()
 
 
+def _import(store: Store, arguments: Arguments) -> None:
+    table = _TABLES[arguments.table]
+    rows = read_jdbc(store.spark, dict(arguments.connection), arguments.from_table or table.name, table.time_column)
+    import_rows(store, table, rows)
+
+
 def _export(store: Store, arguments: Arguments) -> None:
     print(*export_results(store, arguments.to and Folder(store.spark, arguments.to)).values(), sep="\n")
 

@@ -19,7 +19,9 @@ _DECIMAL_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 def with_fields(rows: DataFrame, column: str, names: Collection[str]) -> DataFrame:
     """Parse `column`, so that `is_object` and a `Field` for each of `names` can be used on the result."""
-    return rows.selectExpr("*", f"{column} AS _json_text", f"explode(array({_parse(column, names)})) AS _json")
+    # As the output of a generator, the parse is not repeated by the filters that use it.
+    parsed = rows.selectExpr("*", f"{column} AS _json_text", f"explode(array({_parse(column, names)})) AS _json")
+    return parsed.withColumn("_json", F.expr(_if_whole("_json")))
 
 
 def without_fields(rows: DataFrame) -> DataFrame:
@@ -39,7 +41,8 @@ class Field:
 
     def json(self, if_absent: str = "null") -> Column:
         """The field's JSON text."""
-        is_absent = "false" if if_absent == "null" else f"NOT array_contains(json_object_keys(_json_text), '{self.name}')"
+        # Telling an absent field from a null one takes another pass over the text, so it is done only if it matters.
+        is_absent = if_absent != "null" and f"NOT array_contains(json_object_keys(_json_text), '{self.name}')"
         return F.expr(f"""CASE
             WHEN {self._is_string} THEN btrim(to_json(array({self._text})), '[]')
             WHEN {self._raw} IS NOT NULL THEN {self._text}
@@ -106,10 +109,13 @@ class Field:
 def has_true_field(column: str, name: str) -> Column:
     """`Field.is_true` for a flag that is rarely set. Only the texts in which it might be are parsed.
 
-    Such a text has the name before `true` or a digit, or else an escape that could be hiding the name.
+    Such a text has the name before `true` or a digit, or else an escape that could be hiding the name. Most texts
+    are ruled out more cheaply still, by having the name nowhere but before `false`.
     """
-    might = rf"""{column} RLIKE r'{name}"\s*:\s*[t0-9]' OR contains({column}, r'\u')"""
-    return F.expr(f"CASE WHEN {might} THEN {_is_true(f'{_parse(column, [name])}.` {name}`')} ELSE false END")
+    not_only_false = f"""contains(replace({column}, '{name}": false', ''), '{name}"')"""
+    might = rf"""({not_only_false} AND {column} RLIKE r'{name}"\s*:\s*[t0-9]') OR contains({column}, r'\u')"""
+    flag = f"({_if_whole(_parse(column, [name]))}).` {name}`"
+    return F.expr(f"CASE WHEN {might} THEN {_is_true(flag)} ELSE false END")
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -135,15 +141,19 @@ def stable_id(*parts: Column) -> Column:
 
 
 def _parse(column: str, names: Collection[str]) -> str:
-    """A struct of the fields as text, or null unless `column` is exactly one JSON object.
+    """Parse the text as the first of two list items.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of a
-    two-element list, and counts only if the parser then arrives at our own closing element.
+    Spark's parser ignores whatever follows the first value, but it arrives at the seal only if nothing does. No
+    text can bring a seal of its own, since all of its names begin with a space.
     """
     sealed = f"""concat('{{"items":[', replace({column}, '"', '" '), ',{{"seal":true}}]}}')"""
     fields = "".join(f"` {name}`: string, " for name in names)
-    parsed = f"from_json({sealed}, 'items array<struct<{fields}seal: boolean>>, broken string', {_STRICT})"
-    return f"transform(array({parsed}), it -> CASE WHEN it.broken IS NULL AND get(it.items, 1).seal THEN it.items[0] END)[0]"
+    return f"from_json({sealed}, 'items array<struct<{fields}seal: boolean>>, broken string', {_STRICT})"
+
+
+def _if_whole(parsed: str) -> str:
+    """The struct of fields, or null unless the text was exactly one JSON object."""
+    return f"CASE WHEN {parsed}.broken IS NULL AND get({parsed}.items, 1).seal THEN {parsed}.items[0] END"
 
 
 def _is_true(raw: str) -> str:

@@ -54,6 +54,7 @@ def arrived_within(limit: timedelta) -> Column:
 def parse_iso(column: str) -> Column:
     """The instant that an extended ISO-8601 string names, or null. No offset means UTC."""
     local, offset = (f"regexp_extract({column}, r'{_ISO_INPUT}', {group})" for group in (1, 2))
-    completed = f"concat(replace({local}, ',', '.'), substr('{_MIDNIGHT}', length({local}) + 1), if({offset} = '', 'Z', {offset}))"
+    padding = f"substr('{_MIDNIGHT}', length({local}) + 1)"
+    completed = f"concat(replace({local}, ',', '.'), {padding}, if({offset} = '', 'Z', {offset}))"
     text = f"CASE WHEN {column} RLIKE r'{_ISO_COMPLETE}' THEN {column} WHEN {local} != '' THEN {completed} END"
     return F.expr(f"try_cast({text} AS timestamp)")

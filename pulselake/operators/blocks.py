@@ -109,7 +109,9 @@ class Blocks:
         """Each block of the `shuffled` rows, in order."""
         return Window.partitionBy("bucket", *self.block_key).orderBy(*self.order)
 
-    def apply(self, function: Callable[..., pa.Table], schema: StructType, context: DataFrame | None = None) -> DataFrame:
+    def apply(
+        self, function: Callable[..., pa.Table], schema: StructType, context: DataFrame | None = None
+    ) -> DataFrame:
         """Call `function` with each `Bucket` and, if `context` is given, with its rows for that bucket's blocks."""
         key_names, order, arrow_schema = self.block_key, self.order, to_arrow_schema(schema)
 

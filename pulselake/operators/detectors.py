@@ -2,6 +2,7 @@
 
 import math
 import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -58,13 +59,17 @@ class EwmaDetector:
         return self.flag(split_groups(averages, SERIES, ["window_start"]))
 
     def flag(self, series: Blocks, tail: int | None = None) -> DataFrame:
-        return self.flag_scores(ewma_scores(series, [self.span], min_rows=self.min_rows, tail=tail, min_z=self.threshold))
+        """Score the series that are long enough and keep the outliers, optionally only among their last rows."""
+        scores = ewma_scores(series, [self.span], min_rows=self.min_rows, tail=tail, min_z=self.threshold)
+        return self.flag_scores(scores)
 
     def flag_scores(self, scores: DataFrame) -> DataFrame:
         """The scored rows that reach the threshold, with actual and expected value, score and direction."""
         ceiling = math.sqrt((self.span + 1) / 2)
         if self.threshold > ceiling:
-            warnings.warn(f"No event can reach {self.threshold}: |z| is at most {ceiling:.2f} at this span.", stacklevel=2)
+            warnings.warn(
+                f"No event can reach {self.threshold}: |z| is at most {ceiling:.2f} at this span.", stacklevel=2
+            )
         return scores.where(F.abs("z") >= self.threshold).withColumns({
             "actual_value": F.col("value"),
             "expected_value": F.col("ewma_mean"),
@@ -108,11 +113,11 @@ class ForestDetector:
         seen = ticks.each_tick(runs.lookbacks(known_sources(events), self.lookback)).select(*EVENT_COLUMNS, "tick")
         fit = [*SERIES, "tick"]
         scored = self.model.scores(split_groups(seen.join(due, fit, "left_semi"), fit, EVENT_ORDER), holdout=self.tail)
-        stored = alerts.where(F.col("method") == FOREST_METHOD)
         last_run_before = F.greatest(runs.at_or_after("created_ts") - 1, F.lit(-1))
-        return outside_running_cooldown(self.as_alerts(scored, fit, runs.time()), stored.withColumn("tick", last_run_before))
+        stored = alerts.where(F.col("method") == FOREST_METHOD).withColumn("tick", last_run_before)
+        return outside_running_cooldown(self.as_alerts(scored, fit, runs.time()), stored)
 
-    def as_alerts(self, newest: DataFrame, keys: tuple[str, ...] | list[str], created_ts: Column) -> DataFrame:
+    def as_alerts(self, newest: DataFrame, keys: Sequence[str], created_ts: Column) -> DataFrame:
         """Alerts for the top of each group of `tail` scored rows, ties included."""
         score = F.col("score")
         bar = F.percentile(score, self.percentile / 100).over(Window.partitionBy(*keys))

@@ -145,13 +145,15 @@ def _outcome_tests(method: str) -> dict[str, Column]:
 
 def _outcome_flags() -> dict[str, Column]:
     return {
-        f"{name}_{method}": test.cast("int") for method in ALERT_COUNTERS for name, test in _outcome_tests(method).items()
+        f"{name}_{method}": test.cast("int")
+        for method in ALERT_COUNTERS
+        for name, test in _outcome_tests(method).items()
     }
 
 
 def _per_method(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rows = (
-        F.struct(F.lit(method).alias("method"), "events", *(F.col(f"{n}_{method}").alias(n) for n in ("tp", "fp", "fn")))
-        for method in ALERT_COUNTERS
-    )
-    return with_ratios(totals.select(*keys, F.inline(F.array(*rows))))
+    def row(method: str) -> Column:
+        counts = (F.col(f"{name}_{method}").alias(name) for name in ("tp", "fp", "fn"))
+        return F.struct(F.lit(method).alias("method"), "events", *counts)
+
+    return with_ratios(totals.select(*keys, F.inline(F.array(*map(row, ALERT_COUNTERS)))))

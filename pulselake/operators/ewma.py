@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.feeds import SERIES
 from pulselake.functions.recurrence import Digest, Recurrence, State
 from pulselake.functions.times import micros
 from pulselake.operators.blocks import Blocks, Bucket, row_tuples, schema_of, with_arrays
-from pulselake.operators.keyed import last_per_key, union_all
+from pulselake.operators.keyed import union_all
 
 SPAN = 20
 NEGLIGIBLE = 1e-9
@@ -29,7 +28,7 @@ STATE_DDL = "last_micros bigint, last_value double, residual double, variance do
 _PASS_DDL = "span int, tick bigint"
 _DIGEST_DDL = "rows bigint, first_micros bigint, first_value double, residual_sum double"
 _AROUND_DDL = "rows_before bigint, rows_after bigint"
-_SCORE_DDL = "rows_seen bigint, residual double, variance double, z double"
+_SCORE_DDL = "rows_seen bigint, ewma_mean double, ewma_std double, z double, residual double, variance double"
 _CELLS_AT_ONCE = 50_000
 
 
@@ -49,33 +48,35 @@ def ewma_scores(
     scored once per `tick`, among the rows which that tick sees.
 
     `min_rows` leaves out shorter series, `tail` all but each series' last rows, and `min_z` the rows with a smaller
-    `|z|`. A pause longer than `idle` starts a series afresh. `resume` holds states to continue from.
+    `|z|`. A pause longer than `idle` starts a series afresh.
+
+    With an `idle` limit the series are taken to go on: each one's last row is always returned, and only there are
+    `residual` and `variance` filled. A later call can `resume` from the `last_states` of these.
     """
     scan = _Scan(series.order[0], tuple(spans), micros(idle) if idle else math.inf, min_rows, tail, min_z)
     schema = schema_of(series.rows, series.columns, f"{_PASS_DDL}, {_SCORE_DDL}")
-    return series.apply(scan.score, schema, _block_entries(series, scan, resume)).withColumns({
-        "ewma_mean": F.col("value") - F.col("residual"),
-        "ewma_std": F.when(F.col("variance") > 0, F.sqrt("variance")),
-    })
+    return series.apply(scan.score, schema, _block_entries(series, scan, resume))
 
 
 def last_states(scores: DataFrame) -> DataFrame:
-    """The state of each series after its last scored event, for `ewma_scores` to resume from."""
-    states = scores.withColumns({"last_micros": F.unix_micros("event_ts"), "last_value": F.col("value")})
-    return last_per_key(states.select(*SERIES, "span", *State._fields, "event_id"), SERIES, ["last_micros", "event_id"])
+    """The state of each series after its last scored event."""
+    last_rows = scores.where("residual IS NOT NULL")
+    return last_rows.withColumns({"last_micros": F.unix_micros("event_ts"), "last_value": F.col("value")})
 
 
 def _block_entries(series: Blocks, scan: "_Scan", resume: DataFrame | None) -> DataFrame | None:
     """For each block that does not stand alone: the state before it, and its series' rows before and after it."""
     if resume is not None:
-        resume = resume.selectExpr(*series.keys, "span", "0L AS tick", "0L AS rows_before", "0L AS rows_after", *State._fields)
+        zeros = dict.fromkeys(("tick", "rows_before", "rows_after"), F.lit(0).cast("bigint"))
+        resume = resume.select(*series.keys, "span", *State._fields).withColumns(zeros)
     if not series.is_cut:
         return resume
     schema = schema_of(series.rows, series.block_key, f"{_PASS_DDL}, {_DIGEST_DDL}, {STATE_DDL}")
     digests = series.cut_groups().apply(scan.digest, schema)
     if resume is not None:
         digests = union_all([digests, resume.withColumn("block", F.lit(-1))])
-    chains = Blocks(digests, (*series.keys, "span", "tick"), ("block",), series.row_count if resume else series.cut_count)
+    about_this_many = series.cut_count if resume is None else series.row_count
+    chains = Blocks(digests, (*series.keys, "span", "tick"), ("block",), about_this_many)
     return chains.apply(scan.chain, schema_of(digests, series.block_key, f"{_PASS_DDL}, {_AROUND_DDL}, {STATE_DDL}"))
 
 
@@ -110,8 +111,8 @@ class _Scan:
             residual, variance, rows_seen = recurrence.run(values, times, heads)
             digest = Digest(passes.lengths, times[heads], values[heads], np.add.reduceat(residual, heads))
             alone = State(times[ends], values[ends], residual[ends], variance[ends], rows_seen[ends])
-            named = {"span": np.full(len(heads), recurrence.span), "tick": passes.ticks}
-            parts.append(with_arrays(bucket.rows.take(passes.picks[heads]), **named, **digest._asdict(), **alone._asdict()))
+            first_rows, span = bucket.rows.take(passes.picks[heads]), np.full(len(heads), recurrence.span)
+            parts.append(with_arrays(first_rows, span=span, tick=passes.ticks, **digest._asdict(), **alone._asdict()))
         return pa.concat_tables(parts)
 
     def chain(self, digests: Bucket) -> pa.Table:
@@ -127,20 +128,23 @@ class _Scan:
             names = zip(passes.blocks.tolist(), passes.ticks.tolist())
             entered = [entry_of.get((*keys[block], recurrence.span, tick), {}) for block, tick in names]
             residual, variance, rows_seen = recurrence.run(values, times, passes.heads, list(map(_state, entered)))
-            z = residual / np.sqrt(np.where(variance > 0, variance, np.nan))
+            std = np.sqrt(np.where(variance > 0, variance, np.nan))
+            z = residual / std
             z[np.abs(z) < NEGLIGIBLE] = 0.0
-            kept = np.flatnonzero(self._wanted(z, passes.lengths, entered))
-            parts.append(
-                with_arrays(
-                    bucket.rows.take(passes.picks[kept]),
-                    span=np.full(len(kept), recurrence.span),
-                    tick=np.repeat(passes.ticks, passes.lengths)[kept],
-                    rows_seen=rows_seen[kept],
-                    residual=residual[kept],
-                    variance=variance[kept],
-                    z=pa.array(z[kept], from_pandas=True),
-                )
-            )
+            wanted, resumable = self._select(z, passes.lengths, entered)
+            kept = np.flatnonzero(wanted | resumable)
+            columns = {
+                "span": np.full(len(z), recurrence.span),
+                "tick": np.repeat(passes.ticks, passes.lengths),
+                "rows_seen": rows_seen,
+                "ewma_mean": values - residual,
+                "ewma_std": std,
+                "z": z,
+                "residual": np.where(resumable, residual, np.nan),
+                "variance": np.where(resumable, variance, np.nan),
+            }
+            nan_as_null = {name: pa.array(column[kept], from_pandas=True) for name, column in columns.items()}
+            parts.append(with_arrays(bucket.rows.take(passes.picks[kept]), **nan_as_null))
         return pa.concat_tables(parts)
 
     def _entries(self, blocks: list[dict]) -> Iterator[dict]:
@@ -157,14 +161,16 @@ class _Scan:
             state = Recurrence(block["span"], self.idle_micros).advance(state, digest, _state(block))
             before += block["rows"]
 
-    def _wanted(self, z: np.ndarray, lengths: np.ndarray, entered: list[dict]) -> np.ndarray:
+    def _select(self, z: np.ndarray, lengths: np.ndarray, entered: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows were asked for, and which hold a state to resume from."""
         before, after = (np.array([entry.get(side, 0) for entry in entered]) for side in ("rows_before", "rows_after"))
+        rows_to_come = np.repeat(np.cumsum(lengths) + after - 1, lengths) - np.arange(len(z))
         wanted = np.repeat(before + lengths + after >= self.min_rows, lengths)
         if self.tail is not None:
-            wanted &= np.arange(len(z)) >= np.repeat(np.cumsum(lengths) + after - self.tail, lengths)
+            wanted &= rows_to_come < self.tail
         if self.min_z is not None:
             wanted &= np.abs(z) >= self.min_z
-        return wanted
+        return wanted, (rows_to_come == 0) & math.isfinite(self.idle_micros)
 
     def _passes(self, bucket: Bucket) -> Iterator[tuple[Recurrence, _Passes, np.ndarray, np.ndarray]]:
         """Every span with every batch of passes, and the values and times along those passes."""
@@ -179,7 +185,8 @@ def _lay_out_passes(bucket: Bucket) -> Iterator[_Passes]:
     if "first_tick" not in rows.column_names:
         yield _Passes(blocks, np.zeros_like(blocks), bucket.heads, np.arange(rows.num_rows))
         return
-    first, last, block_of = rows["first_tick"].to_numpy(), rows["last_tick"].to_numpy(), np.repeat(blocks, bucket.lengths)
+    first, last = rows["first_tick"].to_numpy(), rows["last_tick"].to_numpy()
+    block_of = np.repeat(blocks, bucket.lengths)
     at_once = max(1, _CELLS_AT_ONCE // rows.num_rows)
     for start in range(first.min(), last.max() + 1, at_once):
         ticks = np.arange(start, min(start + at_once, last.max() + 1))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
 def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of either side, with its whole row from `new` if that has one and otherwise from `old`."""
     others = ", ".join(f"`{name}`" for name in old.columns if name not in keys)
-    both = old.selectExpr(*keys, f"struct({others}) AS old").join(new.selectExpr(*keys, f"struct({others}) AS new"), list(keys), "full")
-    return both.selectExpr(*keys, "coalesce(new, old) AS kept").select(*keys, "kept.*")
+    old, new = old.selectExpr(*keys, f"struct({others}) AS old"), new.selectExpr(*keys, f"struct({others}) AS new")
+    return old.join(new, list(keys), "full").selectExpr(*keys, "coalesce(new, old) AS kept").select(*keys, "kept.*")
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -86,7 +87,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
 
 
-def time_range(rows: DataFrame, ts: Column | str) -> tuple[datetime, datetime] | None:
+class TimeRange(NamedTuple):
+    earliest: datetime
+    latest: datetime
+
+
+def time_range(rows: DataFrame, ts: Column | str) -> TimeRange | None:
     """The earliest and the latest `ts` in UTC, or None if there is none."""
     ends = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
-    return None if ends[0] is None else tuple(EPOCH + timedelta(microseconds=end) for end in ends)
+    return None if ends[0] is None else TimeRange(*(EPOCH + timedelta(microseconds=end) for end in ends))

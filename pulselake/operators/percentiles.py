@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.blocks import max_block_rows
 from pulselake.operators.keyed import fits_broadcast, join_on_equal_or_null
-from pulselake.operators.ticks import SPAN, each_tick
+from pulselake.operators.ticks import SPAN, join_ticks, totals_per_tick
 from pulselake.session import materialize
 
 # A value's code grows with the value and has this many bits per doubling. Each level of bins drops fewer of them,
@@ -35,28 +35,26 @@ def exact_percentiles(
     Percentiles are interpolated linearly at position `fraction * (value_count - 1)`. A fraction may be an
     expression over `keys`. With `per_tick`, rows carry a span and there is one group per `keys` and `tick`.
     """
-    cell = [*keys, *SPAN] if per_tick else list(keys)
-    group = [*keys, "tick"] if per_tick else list(keys)
+    group = ["tick", *keys] if per_tick else list(keys)
     positions = {name: (F.col("value_count") - 1) * fraction for name, fraction in fractions.items()}
-    values = rows.select(*cell, value.cast("double").alias("x"), F.lit(1).alias("n")).where("x IS NOT NULL")
+    values = rows.select(*keys, *(SPAN if per_tick else ()), value.cast("double").alias("x"), F.lit(1).alias("n"))
+    values = values.where("x IS NOT NULL")
 
     candidates = None
     for dropped_bits in _DROPPED_BITS:
         finer = F.shiftright(_code(F.col("x")), dropped_bits)
         if candidates is None:
-            counts = values.groupBy(*cell, finer.alias("part")).agg(F.sum("n").alias("n"))
-            counts = each_tick(counts) if per_tick else counts
-            size = F.sum("n").over(Window.partitionBy(*group))
-            bins = _holding_ranks(counts.withColumns({"value_count": size, "start": F.lit(0)}), group, positions)
+            counts = _histogram(values.withColumn("part", finer), keys, per_tick)
+            counts = counts.withColumns({"value_count": F.sum("n").over(Window.partitionBy(*group)), "start": F.lit(0)})
         else:
-            bins = _split_bins(candidates, finer, [*dict.fromkeys(cell + group)], group, positions)
-        bins = materialize(bins.withColumnRenamed("part", "bin"))
-        bin_count, largest = bins.agg(F.count("*"), F.max(F.col("stop") - F.col("start"))).first()
-        candidates = _values_in(values.withColumn("bin", finer), bins.drop("stop"), bin_count, cell)
-        if (largest or 0) <= max_block_rows(rows.sparkSession):
+            counts = _split_bins(candidates, group, finer)
+        bins = materialize(_holding_ranks(counts, group, positions).withColumnRenamed("part", "bin"))
+        bin_count, largest = bins.selectExpr("count(*)", "coalesce(max(n), 0)").first()
+        candidates = _values_in(values.withColumn("bin", finer), bins.drop("n"), bin_count, keys, per_tick)
+        if largest <= max_block_rows(rows.sparkSession):
             break
 
-    ranked = _split_bins(candidates, F.col("x"), group, group, positions)
+    ranked = _holding_ranks(_split_bins(candidates, group, F.col("x")), group, positions)
     return ranked.groupBy(*group, "value_count").agg(*(_interpolate(at).alias(name) for name, at in positions.items()))
 
 
@@ -66,30 +64,35 @@ def _code(x: Column) -> Column:
     return F.when(x > 0, magnitude).when(x < 0, -magnitude).otherwise(0)
 
 
-def _values_in(values: DataFrame, bins: DataFrame, bin_count: int, cell: Sequence[str]) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], per_tick: bool) -> DataFrame:
+    if per_tick:
+        return totals_per_tick(values, ["part", *keys], ["n"])
+    return values.groupBy("part", *keys).agg(F.sum("n").alias("n"))
+
+
+def _values_in(values: DataFrame, bins: DataFrame, bin_count: int, keys: Sequence[str], per_tick: bool) -> DataFrame:
+    """Each value that lies in one of `bins`, with that bin's group, `value_count` and first rank."""
     if fits_broadcast(bins, bin_count):
-        return join_on_equal_or_null(values, F.broadcast(bins), [*cell, "bin"])
-    distinct = values.groupBy(*cell, "bin", "x").agg(F.sum("n").alias("n"))
-    return join_on_equal_or_null(distinct, bins, [*cell, "bin"])
+        bins = F.broadcast(bins)
+    else:
+        # Counting equal values first keeps a value that very many rows share out of any one task.
+        values = values.groupBy(*values.drop("n").columns).agg(F.sum("n").alias("n"))
+    return (join_ticks if per_tick else join_on_equal_or_null)(values, bins, [*keys, "bin"])
 
 
-def _split_bins(
-    candidates: DataFrame, part: Column, kept: Sequence[str], group: Sequence[str], positions: Mapping[str, Column]
-) -> DataFrame:
-    counts = candidates.groupBy(*kept, "value_count", "start", part.alias("part")).agg(F.sum("n").alias("n"))
-    return _holding_ranks(counts, group, positions)
+def _split_bins(candidates: DataFrame, group: Sequence[str], part: Column) -> DataFrame:
+    return candidates.groupBy(*group, "value_count", "start", part.alias("part")).agg(F.sum("n").alias("n"))
 
 
 def _holding_ranks(counts: DataFrame, group: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
-    """Give each part of a bin its ranks `[start, stop)`, and keep the parts on either side of a wanted position."""
-    parts = Window.partitionBy(*group, "start").orderBy("part")
-    stop = F.col("start") + F.sum("n").over(parts.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    start = stop - F.sum("n").over(parts.rangeBetween(Window.currentRow, Window.currentRow))
-    wanted = reduce(or_, ((F.ceil(at) >= F.col("start")) & (F.floor(at) < F.col("stop")) for at in positions.values()))
-    return counts.withColumns({"start": start, "stop": stop}).where(wanted).drop("n")
+    """Move `start` from a bin's first rank to each part's own, and keep the parts next to a wanted position."""
+    start, n = F.col("start"), F.col("n")
+    so_far = Window.partitionBy(*group, "start").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    wanted = reduce(or_, ((F.ceil(at) >= start) & (F.floor(at) < start + n) for at in positions.values()))
+    return counts.withColumn("start", start + F.sum(n).over(so_far) - n).where(wanted)
 
 
 def _interpolate(position: Column) -> Column:
     below = F.max(F.when(F.col("start") <= F.floor(position), F.col("part")))
-    above = F.min(F.when(F.col("stop") > F.ceil(position), F.col("part")))
+    above = F.min(F.when(F.col("start") + F.col("n") > F.ceil(position), F.col("part")))
     return F.when(below == above, below).otherwise(below + (above - below) * (position - F.floor(position)))

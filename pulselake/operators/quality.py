@@ -112,7 +112,8 @@ def check_history(events: DataFrame, runs: Ticks, window: timedelta = WINDOW) ->
 def check_tumbling_windows(events: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """All checks per source and window of event time. An event without a time counts where it arrived."""
     window_start = floor_time(F.coalesce("event_ts", "ingest_ts"), window)
-    return grade(fault_counts(known_sources(events).withColumn("window_start", window_start), ["window_start", "source"]))
+    windowed = known_sources(events).withColumn("window_start", window_start)
+    return grade(fault_counts(windowed, ["window_start", "source"]))
 
 
 def as_stored_results(results: DataFrame, run_ts: Column, window: timedelta = WINDOW) -> DataFrame:
@@ -214,7 +215,8 @@ def _maybe_repeated(events: DataFrame) -> DataFrame:
 
 
 def _lateness_p95(events: DataFrame, keys: Sequence[str], per_tick: bool = False) -> DataFrame:
-    return exact_percentiles(events, keys, delay_seconds(), {"lateness_p95_seconds": 0.95}, per_tick).drop("value_count")
+    percentiles = exact_percentiles(events, keys, delay_seconds(), {"lateness_p95_seconds": 0.95}, per_tick)
+    return percentiles.drop("value_count")
 
 
 def _rate(check: RateCheck) -> Column:

@@ -25,7 +25,9 @@ def newest_minutes(rows: DataFrame, limit: int) -> DataFrame:
     return top_rows(rows, [F.desc("window_start"), "source", "key"], limit)
 
 
-def filter_alerts(alerts: DataFrame, min_score: float, source: str | None = None, method: str | None = None) -> DataFrame:
+def filter_alerts(
+    alerts: DataFrame, min_score: float, source: str | None = None, method: str | None = None
+) -> DataFrame:
     return _where_equal(alerts.where(F.col("score") >= min_score), source=source, method=method)
 
 
@@ -37,7 +39,7 @@ def alert_reasons(alerts: DataFrame) -> DataFrame:
     """One row per reason in each alert's details, numbered from 1. An alert without reasons gives one row, number 0."""
     reasons = F.posexplode_outer(Field("explanation").if_list()).alias("index", "reason")
     listed = with_fields(alerts, "details_json", ["explanation"]).select("*", reasons)
-    return listed.select("alert_id", "source", "key", F.coalesce(F.col("index") + 1, F.lit(0)).alias("reason_no"), "reason")
+    return listed.selectExpr("alert_id", "source", "key", "coalesce(index + 1, 0) AS reason_no", "reason")
 
 
 def alert_severities(feed: DataFrame) -> DataFrame:
@@ -81,8 +83,10 @@ def series_minutes(gold: DataFrame, source: str, key: str, tail: int = 20) -> Da
 
 
 def latest_evaluations(runs: DataFrame) -> DataFrame:
-    figures = runs.select("source", "method", "eps", *LATENCY_PERCENTILES, *ACCURACY_COLUMNS, *WRITE_ORDER, "details_json")
-    return last_per_key(figures, ["source", "method"], WRITE_ORDER).drop("id")
+    """The newest run of each source and method."""
+    group = ["source", "method"]
+    figures = runs.select(*group, "eps", *LATENCY_PERCENTILES, *ACCURACY_COLUMNS, *WRITE_ORDER, "details_json")
+    return last_per_key(figures, group, WRITE_ORDER).drop("id")
 
 
 def methods_side_by_side(latest: DataFrame) -> DataFrame:
@@ -103,8 +107,8 @@ def filter_comparisons(
 
 def root_causes(newest: DataFrame) -> DataFrame:
     """The distinct tags of some compared minutes, numbered alphabetically. There are only seven tags."""
-    tags = newest.select(F.explode("root_cause_tags").alias("tag")).agg(F.sort_array(F.collect_set("tag")).alias("tags"))
-    return tags.select(F.posexplode("tags")).select((F.col("pos") + 1).alias("row_no"), F.col("col").alias("tag"))
+    tags = newest.selectExpr("explode(root_cause_tags) AS tag").selectExpr("sort_array(collect_set(tag)) AS tags")
+    return tags.select(F.posexplode("tags")).selectExpr("pos + 1 AS row_no", "col AS tag")
 
 
 def _where_equal(rows: DataFrame, **wanted: str | None) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import EPOCH, micros
+from pulselake.operators.keyed import join_on_equal_or_null
 
 SPAN = ("first_tick", "last_tick")
 
+_PAGE_BITS = 5
+
 
 @dataclass(frozen=True)
 class Ticks:
@@ -83,6 +86,17 @@ def each_tick(spans: DataFrame) -> DataFrame:
     return spans.withColumn("tick", F.explode(F.sequence(*SPAN)))
 
 
+def join_ticks(spans: DataFrame, ticked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each span with the rows of equal `keys` whose `tick` it covers.
+
+    Joining on pages of ticks makes this an equi-join in which a span meets only the ticks near it.
+    """
+    first_page, last_page, page = (F.shiftright(name, _PAGE_BITS) for name in (*SPAN, "tick"))
+    paged = spans.withColumn("page", F.explode(F.sequence(first_page, last_page)))
+    pairs = join_on_equal_or_null(paged, ticked.withColumn("page", page), [*keys, "page"])
+    return pairs.where("tick BETWEEN first_tick AND last_tick").drop("page")
+
+
 def totals_per_tick(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The sums of `measures` for every group and tick that some span covers. A null measure counts as 0."""
     return each_tick(stretches(spans, keys, measures)).select(*keys, "tick", *measures)

@@ -44,7 +44,7 @@ def validate_payloads(messages: DataFrame) -> DataFrame:
 
     Also adds its parsed fields, and `event_id`, `source`, `event_ts`, `key` and `value` as far as they can be read.
     """
-    parsed = with_fields(messages.drop(*_EVENT), "payload_json", (*_ENVELOPE_FIELDS, *_SERIES_FIELDS, *_ATTRIBUTE_FIELDS))
+    parsed = with_fields(messages.drop(*_EVENT), "payload_json", _ENVELOPE_FIELDS + _SERIES_FIELDS + _ATTRIBUTE_FIELDS)
     error = (
         F.when(~is_object(), "invalid_json")
         .when(Field("event_id").is_blank(), "missing_event_id")
@@ -71,7 +71,10 @@ def ready_to_store(validated: DataFrame) -> DataFrame:
         return spliced_object({name: Field(name).json(if_absent=default) for name, default in defaults.items()})
 
     is_valid = F.isnull("error")
-    stored = {"attributes_json": F.when(is_valid, per_feed(attributes)), "payload_json": F.when(~is_valid, F.col("payload_json"))}
+    stored = {
+        "attributes_json": F.when(is_valid, per_feed(attributes)),
+        "payload_json": F.when(~is_valid, F.col("payload_json")),
+    }
     return without_fields(validated.withColumns(stored)).drop("kafka_key", "kafka_value")
 
 
@@ -117,7 +120,11 @@ def unvalidated_events(bronze: DataFrame) -> DataFrame:
 
 
 def _with_envelope(parsed: DataFrame) -> DataFrame:
-    texts = {"event_id": Field("event_id").text(), "source": Field("source").text(), "event_ts": Field("event_ts").if_string()}
+    texts = {
+        "event_id": Field("event_id").text(),
+        "source": Field("source").text(),
+        "event_ts": Field("event_ts").if_string(),
+    }
     return parsed.withColumns(texts).withColumn("event_ts", parse_iso("event_ts"))
 
 

@@ -1,12 +1,13 @@
-"""Batch jobs around ingestion: repairing silver from the archive, and turning silver back into messages."""
+"""Batch jobs around ingestion: repairing silver from the archive, republishing it, and importing old tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import event_records
 from pulselake.operators.validation import accepted, dead_letters, validate_payloads, ready_to_store
 from pulselake.session import cached, spread
-from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER
+from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER, Schema
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
 
@@ -30,3 +31,10 @@ def merge_archive(store: Store) -> None:
 def publish_history(store: Store, topic: Topic) -> None:
     """Publish every silver event as a message that the platform would accept again."""
     topic.publish(event_records(spread(store[SILVER].read())))
+
+
+def import_rows(store: Store, table: Schema, rows: DataFrame) -> None:
+    """Load the rows that an earlier deployment kept of a table, once. Columns that they lack become null."""
+    missing = {name: F.lit(None) for name in table.columns if name not in rows.columns}
+    write = store[table].upsert if table.revisable else store[table].append
+    write(rows.withColumns(missing), label="import")

@@ -49,10 +49,11 @@ def sample_health(store: Store, as_of: datetime) -> DataFrame:
 
 def recent_rows(store: Store, volumes: tuple[Volume, ...], as_of: datetime) -> dict[Volume, DataFrame]:
     """Each volume's table, without its older partitions if it is partitioned by the time that the volume counts."""
-    return {
-        volume: store[volume.table].read(as_of - volume.window if volume.time_column == volume.table.time_column else None)
-        for volume in volumes
-    }
+
+    def since(volume: Volume) -> datetime | None:
+        return as_of - volume.window if volume.time_column == volume.table.time_column else None
+
+    return {volume: store[volume.table].read(since(volume)) for volume in volumes}
 
 
 def _record_run(store: Store, schema: Schema, rows: DataFrame, as_of: datetime) -> DataFrame:

@@ -51,6 +51,7 @@ def run_everything(topic: Topic, output_folder: str, as_of: datetime) -> Store:
 def stage_counts(store: Store) -> DataFrame:
     """How many rows each stage has left in the store, by the label that says most about them."""
     alerts = store[schemas.ALERTS].read()
+    forest_series = alerts.where(F.col("method") == FOREST_METHOD).select("source", "key").distinct()
     stages = {
         "bronze": (store[schemas.BRONZE].read(), F.lit("all")),
         "silver": (store[schemas.SILVER].read(), F.col("source")),
@@ -59,10 +60,12 @@ def stage_counts(store: Store) -> DataFrame:
         "batch": (store[schemas.BATCH].read(), F.col("source")),
         "dq": (store[schemas.QUALITY].read(), F.col("status")),
         "ewma_alerts": (alerts.where(F.col("method") == EWMA_METHOD), F.col("source")),
-        "forest_series": (alerts.where(F.col("method") == FOREST_METHOD).select("source", "key").distinct(), F.col("source")),
+        "forest_series": (forest_series, F.col("source")),
         "evaluation": (store[schemas.EVALUATIONS].read(), F.col("source")),
         "comparison": (store[schemas.COMPARISON].read(), F.col("status")),
         "metrics": (store[schemas.METRICS].read(), F.col("metric_name")),
     }
-    labelled = (rows.select(F.lit(stage).alias("stage"), label.alias("label")) for stage, (rows, label) in stages.items())
+    labelled = (
+        rows.select(F.lit(stage).alias("stage"), label.alias("label")) for stage, (rows, label) in stages.items()
+    )
     return union_all(labelled).groupBy("stage", "label").agg(F.count("*").alias("row_count"))

@@ -24,7 +24,9 @@ def compare(store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON,
     return reconcile(inputs[GOLD], inputs[BATCH], inputs[QUALITY], as_of, lookback)
 
 
-def reconcile_tables(store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON, as_it_was: bool = False) -> None:
+def reconcile_tables(
+    store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON, as_it_was: bool = False
+) -> None:
     """Compare the recent minutes of gold and batch and store the verdicts. Older minutes keep their last one."""
     store[COMPARISON].upsert(compare(store, as_of, lookback, as_it_was), since=as_of - lookback)
 

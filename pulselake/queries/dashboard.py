@@ -51,7 +51,9 @@ def stock_series_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return _series_hour(spark, data_dir, as_of, STOCK.source, symbol)
 
 
-def social_series_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, topic: str = "glimvorth") -> DataFrame:
+def social_series_hour(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, topic: str = "glimvorth"
+) -> DataFrame:
     """One topic's last hour, minute by minute."""
     return _series_hour(spark, data_dir, as_of, SOCIAL.source, topic).withColumnRenamed("avg_value", "avg_mentions")
 
@@ -92,7 +94,9 @@ def alert_explanations(spark: SparkSession, data_dir: str, alert_id: str | None
     return reports.alert_reasons(alerts if alert_id is None else alerts.where(F.col("alert_id") == alert_id))
 
 
-def alert_rate_total(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = HOUR) -> DataFrame:
+def alert_rate_total(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """Recent alerts per minute."""
     return reports.alert_rate(_recent_alerts(spark, data_dir, as_of - lookback))
 
@@ -111,7 +115,9 @@ def alert_rate_by_source(
     return reports.alert_rate(_recent_alerts(spark, data_dir, as_of - lookback), ["source"])
 
 
-def alert_rate_pivot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = HOUR) -> DataFrame:
+def alert_rate_pivot(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = HOUR
+) -> DataFrame:
     """Recent alerts per minute, with a column for each method."""
     columns = {method.lower(): method for method in (EWMA_METHOD, FOREST_METHOD)}
     return reports.alert_rate_columns(_recent_alerts(spark, data_dir, as_of - lookback), "method", columns)

@@ -24,7 +24,10 @@ SELECT (SELECT count(*) FROM {_since("bronze_raw_events", "ingest_ts", 5)}) AS b
     (SELECT count(*) FROM {_since("gold_minute_aggregates", "window_start", 60)}) AS gold_60m"""
 
 NEWEST_MINUTES = first_rows(
-    _since("gold_minute_aggregates", "window_start", 15), "* EXCLUDE (last_updated_ts)", "window_start DESC, source, key", 200
+    _since("gold_minute_aggregates", "window_start", 15),
+    "* EXCLUDE (last_updated_ts)",
+    "window_start DESC, source, key",
+    200,
 )
 
 SYMBOL_HOUR = _series_hour("stock", "QZVXRN", "avg_value")
@@ -48,7 +51,8 @@ WHERE severity_score IS NOT NULL"""
 
 ALERT_REASONS = f"""
 WITH listed AS (
-    SELECT *, coalesce(json_extract_string({json_field("details_json", "explanation", "('ARRAY')")}, '$[*]'), []) AS reasons
+    SELECT *,
+        coalesce(json_extract_string({json_field("details_json", "explanation", "('ARRAY')")}, '$[*]'), []) AS reasons
     FROM alerts_anomalies
 )
 SELECT alert_id, source, key, generate_subscripts(reasons, 1)::INT AS reason_no, unnest(reasons) AS reason FROM listed
@@ -89,7 +93,8 @@ SELECT source, metric, max(figure) FILTER (method = 'EWMA_Z') AS ewma_z, max(fig
     max(figure) FILTER (method = 'ALL') AS all_methods
 FROM (
     SELECT source, method,
-        unnest(['f1', 'precision', 'recall', 'latency_p50_seconds', 'latency_p95_seconds', 'pred_alert_count']) AS metric,
+        unnest(['f1', 'precision', 'recall', 'latency_p50_seconds', 'latency_p95_seconds', 'pred_alert_count'])
+            AS metric,
         unnest([f1, "precision", recall, latency_p50_seconds, latency_p95_seconds,
             {json_field("details_json", "pred_alert_count", NUMBER_TYPES)}::DOUBLE]) AS figure
     FROM ({LATEST_EVALUATIONS})

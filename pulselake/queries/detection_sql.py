@@ -108,7 +108,8 @@ FROM (
     FROM silver_clean_events
 )"""
 STREAMED_SCORES = f"""
-SELECT {_EVENT}, value, rows_seen, ewma_mean, ewma_std, z FROM ({ewma_scores(_EVENTS_PER_SPELL, "source, key, spell")})"""
+SELECT {_EVENT}, value, rows_seen, ewma_mean, ewma_std, z
+FROM ({ewma_scores(_EVENTS_PER_SPELL, "source, key, spell")})"""
 
 _STREAMED_CANDIDATES = f"""
 SELECT *, epoch_us(event_ts) // 10000000 AS turn FROM ({STREAMED_SCORES}) WHERE rows_seen >= 30 AND abs(z) >= 2.5"""

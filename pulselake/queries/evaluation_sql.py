@@ -44,7 +44,9 @@ def _last_ten_minutes(rows: str) -> str:
 
 
 def _per_run(rows: str, stored_ts: str) -> str:
-    return f"FROM {rows} JOIN {_RUNS} ON event_ts >= run_ts - INTERVAL 10 MINUTE AND event_ts < run_ts AND {stored_ts} <= run_ts"
+    return f"""
+    FROM {rows} JOIN {_RUNS}
+        ON event_ts >= run_ts - INTERVAL 10 MINUTE AND event_ts < run_ts AND {stored_ts} <= run_ts"""
 
 
 def _per_window(rows: str) -> str:
@@ -58,7 +60,10 @@ CURRENT_EVALUATION = _accuracy(
 )
 
 REPLAYED_EVALUATIONS = _accuracy(
-    _per_run(_EVENTS, "ingest_ts"), _per_run("alerts_anomalies", "created_ts"), "run_ts, source", f"FROM {_RUNS}, {SOURCES}"
+    _per_run(_EVENTS, "ingest_ts"),
+    _per_run("alerts_anomalies", "created_ts"),
+    "run_ts, source",
+    f"FROM {_RUNS}, {SOURCES}",
 )
 
 SLIDING_ACCURACY = f"""
@@ -75,7 +80,8 @@ SELECT event_id, source, key, event_ts, value,
     {json_field("attributes_json", "injected_anomaly_type", "('VARCHAR')")} AS injected_anomaly_type
 FROM {_EVENTS} WHERE labelled"""
 
-ALERT_OUTCOMES = f"SELECT * FROM ({_outcomes(_EVENTS, 'alerts_anomalies', 'source')}) WHERE source IN ('stock', 'social')"
+ALERT_OUTCOMES = f"""
+SELECT * FROM ({_outcomes(_EVENTS, "alerts_anomalies", "source")}) WHERE source IN ('stock', 'social')"""
 
 _SPANS = "(VALUES (10), (20), (40), (60)) AS spans(span)"
 ACCURACY_PER_SETTING = f"""
@@ -104,4 +110,5 @@ WITH trials AS (
         count(*) FILTER (NOT train AND labelled AND NOT predicted) AS fn
     FROM trials GROUP BY source, threshold
 )
-SELECT *, {_RATIOS} FROM counted QUALIFY row_number() OVER (PARTITION BY source ORDER BY train_f1 DESC, threshold) = 1"""
+SELECT *, {_RATIOS} FROM counted
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY train_f1 DESC, threshold) = 1"""

@@ -25,7 +25,8 @@ def normalize_event_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new dead-letter table holding every rejected message with its position, reason and payload."""
-    return scratch(spark, data_dir)[DEAD_LETTERS].append(validation.dead_letters(_validated(spark, data_dir))).drop("id")
+    letters = validation.dead_letters(_validated(spark, data_dir))
+    return scratch(spark, data_dir)[DEAD_LETTERS].append(letters).drop("id")
 
 
 def dead_letter_republish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pulselake.queries.inputs_sql import NUMBER_TYPES, is_labelled, json_field
 
 
 def _blank(field: str) -> str:
-    return f"""coalesce(json_extract(doc, {field})::VARCHAR IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}'), true)"""
+    return f"""
+    coalesce(json_extract(doc, {field})::VARCHAR IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}'), true)"""
 
 
 def series_fields(rows: str) -> str:
@@ -68,7 +69,8 @@ SELECT kafka_topic, kafka_partition, kafka_offset, error FROM validated WHERE er
 
 TYPED_EVENTS = f"""
 SELECT event_id, source, event_ts, key, value,
-    CASE WHEN source = 'stock' THEN try_cast({json_field("doc", "volume", "('BIGINT', 'UBIGINT')")} AS BIGINT) END AS volume,
+    CASE WHEN source = 'stock'
+         THEN try_cast({json_field("doc", "volume", "('BIGINT', 'UBIGINT')")} AS BIGINT) END AS volume,
     CASE WHEN source = 'social' THEN {json_field("doc", "sentiment", NUMBER_TYPES)}::DOUBLE END AS sentiment,
     CASE WHEN source = 'social'
          THEN try_cast({json_field("doc", "engagement", "('BIGINT', 'UBIGINT')")} AS BIGINT) END AS engagement,
@@ -79,7 +81,8 @@ FROM ({_MESSAGES}) WHERE error IS NULL"""
 DEAD_LETTERS = f"""
 SELECT event_id, source, event_ts, kafka_topic, kafka_partition, kafka_offset,
     CASE WHEN error IN ('invalid_utf8', 'invalid_json') THEN 'decode' ELSE 'validation' END AS error_type,
-    error AS error_message, coalesce(nullif(payload_json, ''), '{{"raw": null}}') AS payload_json, kafka_ts AS created_ts
+    error AS error_message, coalesce(nullif(payload_json, ''), '{{"raw": null}}') AS payload_json,
+    kafka_ts AS created_ts
 FROM ({_MESSAGES}) WHERE error IS NOT NULL"""
 
 REJECTED_TEXTS = f"""

@@ -21,4 +21,5 @@ def is_labelled(text: str = "attributes_json") -> str:
 
 
 def first_rows(rows: str, columns: str, order: str, limit: int) -> str:
-    return f"SELECT (row_number() OVER (ORDER BY {order}))::INT AS row_no, {columns} FROM {rows} QUALIFY row_no <= {limit}"
+    return f"""
+    SELECT (row_number() OVER (ORDER BY {order}))::INT AS row_no, {columns} FROM {rows} QUALIFY row_no <= {limit}"""

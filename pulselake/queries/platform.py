@@ -24,7 +24,8 @@ from pulselake.streaming.services import Services
 
 def health_metrics_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The four samples that one run adds to the metric history."""
-    return with_window_label(sample_health(scratch(spark, data_dir, BRONZE, SILVER, DEAD_LETTERS, ALERTS, METRICS), as_of))
+    store = scratch(spark, data_dir, BRONZE, SILVER, DEAD_LETTERS, ALERTS, METRICS)
+    return with_window_label(sample_health(store, as_of))
 
 
 def stream_health_metrics(

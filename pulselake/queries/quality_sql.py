@@ -30,7 +30,8 @@ def _checks(events: str, expected: str = "SELECT moment, source FROM counts") ->
             total_rows, failed_rows, failed_rows / total_rows AS measure
         FROM rates
         UNION ALL
-        SELECT moment, source, 'unique_key_count_sanity', if(keys > 200, 'WARN', 'PASS'), total_rows, 0, keys FROM counts
+        SELECT moment, source, 'unique_key_count_sanity', if(keys > 200, 'WARN', 'PASS'), total_rows, 0, keys
+        FROM counts
     )
     SELECT * FROM five
     UNION ALL
@@ -70,7 +71,9 @@ _EVENTS_PER_RUN = f"""
 SELECT * FROM silver_clean_events JOIN {_RUNS} ON ingest_ts <= moment AND event_ts >= moment - INTERVAL 5 MINUTE"""
 REPLAYED_CHECKS = f"SELECT * RENAME (moment AS run_ts) FROM ({_checks(_EVENTS_PER_RUN, f'FROM {_RUNS}, {SOURCES}')})"
 
-_ARCHIVED_EVENTS = series_fields(f"SELECT *, {bucket('event_ts', 300)} AS moment, payload_json AS doc FROM bronze_raw_events")
+_ARCHIVED_EVENTS = series_fields(
+    f"SELECT *, {bucket('event_ts', 300)} AS moment, payload_json AS doc FROM bronze_raw_events"
+)
 ARCHIVE_CHECKS = f"SELECT * RENAME (moment AS window_start) FROM ({_checks(_ARCHIVED_EVENTS)})"
 
 _EVENTS_PER_WINDOW = f"""

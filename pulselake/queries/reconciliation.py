@@ -30,7 +30,9 @@ def reconcile_stream_batch(spark: SparkSession, data_dir: str, as_of: datetime =
     return store[COMPARISON].read().drop("details_json")
 
 
-def reconcile_rerun_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, gap: timedelta = HOUR) -> DataFrame:
+def reconcile_rerun_upsert(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, gap: timedelta = HOUR
+) -> DataFrame:
     """The comparison table after two runs that lie `gap` apart."""
     store = scratch(spark, data_dir, GOLD, BATCH, QUALITY)
     reconcile_tables(store, as_of - gap, as_it_was=True)

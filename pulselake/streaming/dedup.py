@@ -32,6 +32,6 @@ def start_dedup(
     def write(batch: DataFrame, label: str) -> None:
         arrived = time_range(batch, "ingest_ts") if memory else None
         firsts = first_per_key(batch, FIRST_ARRIVALS.key, ["ingest_ts", "id"])
-        store[FIRST_ARRIVALS].insert_absent(firsts, label, since=arrived[0] - memory if arrived else None)
+        store[FIRST_ARRIVALS].insert_absent(firsts, label, since=arrived.earliest - memory if arrived else None)
 
     return start(arrivals, store, "dedup", write, every)

@@ -16,7 +16,9 @@ from pulselake.streaming.runner import start_totals
 STREAMED_METRICS = replace(METRICS, name="streamed_metric_samples", revisable=True)
 
 
-def start_health_metrics(watched: Store, store: Store, samples: Ticks, every: timedelta | None = None) -> StreamingQuery:
+def start_health_metrics(
+    watched: Store, store: Store, samples: Ticks, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the four volumes of `watched`, at each of the sample times, in `STREAMED_METRICS`.
 
     Unlike the periodic job, this reads each row once, and corrects a sample if rows for it turn up afterwards.

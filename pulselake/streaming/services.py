@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +46,7 @@ class Services:
     ):
         self._topic, self._store, self._clock, self._dead_letter_topic = topic, store, clock, dead_letter_topic
         self._pace = {**PACE, **(pace or {})}
+        self._wanted: set[str] = set()
         self.running: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "Services":
@@ -60,6 +62,7 @@ class Services:
 
     def start(self, *names: str) -> None:
         """Start services, and return once each has made its first run."""
+        self._wanted.update(names)
         for name in names:
             self.running[name] = self._launch(name)
         for query in (self.running[name] for name in names):
@@ -67,14 +70,15 @@ class Services:
                 query.awaitTermination(_POLL_SECONDS)
         self.raise_if_failed()
 
-    def stop(self, *names: str) -> None:
-        """Stop services, each as soon as it is between two runs."""
+    def stop(self, *names: str, grace: timedelta = 30 * SECOND) -> None:
+        """Stop services between two runs. A run that outlasts `grace` is cut off, which leaves no partial write."""
         stopping = [self.running.pop(name) for name in names]
-        while stopping := [query for query in stopping if query.isActive]:
-            for query in stopping:
-                if not query.status["isTriggerActive"]:
-                    query.stop()
-            time.sleep(_POLL_SECONDS)
+        self._wanted.difference_update(names)
+        deadline = time.monotonic() + grace.total_seconds()
+        for query in stopping:
+            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(_POLL_SECONDS)
+            query.stop()
 
     def restart(self, name: str) -> None:
         self.stop(name)
@@ -105,4 +109,9 @@ class Services:
             return start_bronze(self._topic, self._store, every)
         if name == "silver":
             return start_silver(self._topic, self._store, every, self._dead_letter_topic)
-        return repeat(self._store, name, lambda: PERIODIC_JOBS[name](self._store, self._clock()), every)
+        return repeat(self._store, name, partial(self._run_job, name), every)
+
+    def _run_job(self, name: str) -> None:
+        # A job that takes longer than its pace runs back to back, and would otherwise never pause to be stopped.
+        if name in self._wanted:
+            PERIODIC_JOBS[name](self._store, self._clock())

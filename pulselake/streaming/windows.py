@@ -106,20 +106,21 @@ class _RevisedWindows:
 
     def add(self, facts: DataFrame, label: str) -> None:
         table, starts = self.store[self.facts], Ticks(self.slide)
-        has_history = not table.is_new()
+        is_first_batch = table.is_new()
         added = table.append(facts, label)
-        if has_history:
-            reach = self.length // self.slide - 1
-            slots = added.select("source", starts.at_or_before("event_ts").alias("tick")).distinct()
-            needed = broadcast_if_small(_around(slots, reach, reach))
-            stored = table.read(periods=table.periods_of(needed.select(starts.time().alias("event_ts"))))
-            nearby = stored.withColumn("tick", starts.at_or_before("event_ts")).join(needed, ["source", "tick"], "left_semi")
-            revised = self.compute(starts.windows(nearby.drop("tick"), self.length))
-            revised = revised.join(_around(slots, reach, 0), ["source", "tick"], "left_semi")
-        else:
-            revised = self.compute(starts.windows(added, self.length))
+        revised = self.compute(starts.windows(added, self.length)) if is_first_batch else self._revise(added, starts)
         self.store[self.results].upsert(revised.withColumn("window_start", starts.time()), label)
 
+    def _revise(self, added: DataFrame, starts: Ticks) -> DataFrame:
+        """The results of the windows that `added` falls into, from the stored facts that those windows cover."""
+        table, slot, reach = self.store[self.facts], ["source", "tick"], self.length // self.slide - 1
+        own_tick = starts.at_or_before("event_ts")
+        touched = added.withColumn("tick", own_tick).select(*slot).distinct()
+        covered = broadcast_if_small(_around(touched, reach, reach))
+        stored = table.read(periods=table.periods_of(covered.withColumn("event_ts", starts.time())))
+        nearby = stored.withColumn("tick", own_tick).join(covered, slot, "left_semi").drop("tick")
+        return self.compute(starts.windows(nearby, self.length)).join(_around(touched, reach, 0), slot, "left_semi")
+
 
 def _around(slots: DataFrame, before: int, after: int) -> DataFrame:
     tick = F.col("tick")

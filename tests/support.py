@@ -64,13 +64,21 @@ def alert(alert_id, seconds, method="EWMA_Z", key="ACME", event_id=None, created
 
 def message(without=(), **fields) -> bytes:
     """A valid stock message, with some fields changed or left out."""
-    usual = {"event_id": "e1", "source": "stock", "event_ts": "2024-06-01T12:00:00+00:00", "symbol": "ACME", "price": 10.5}
+    usual = {
+        "event_id": "e1", "source": "stock", "event_ts": "2024-06-01T12:00:00+00:00", "symbol": "ACME", "price": 10.5
+    }
     return json.dumps({name: value for name, value in {**usual, **fields}.items() if name not in without}).encode()
 
 
 def records(spark, payloads: list[bytes | None], first_offset: int = 0) -> DataFrame:
     rows = [
-        {"kafka_offset": offset, "kafka_partition": 0, "kafka_topic": "raw", "kafka_ts": at(offset), "kafka_value": payload}
+        {
+            "kafka_offset": offset,
+            "kafka_partition": 0,
+            "kafka_topic": "raw",
+            "kafka_ts": at(offset),
+            "kafka_value": payload,
+        }
         for offset, payload in enumerate(payloads, first_offset)
     ]
     return frame(spark, RECORD_SCHEMA, rows)

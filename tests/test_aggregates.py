@@ -37,8 +37,11 @@ def test_each_tier_includes_its_upper_bound(spark):
 
 def test_estimated_percentiles_are_within_half_a_percent_of_their_rank(spark, small):
     sorted_delays = f"""
-        SELECT {bucket("ingest_ts", 3600)}, source, list({DELAY} ORDER BY {DELAY}) FROM silver_clean_events GROUP BY ALL"""
-    groups = {(hour, source): delays for hour, source, delays in map(dict.values, rows_of(run_sql(small, sorted_delays)))}
+        SELECT {bucket("ingest_ts", 3600)}, source, list({DELAY} ORDER BY {DELAY})
+        FROM silver_clean_events GROUP BY ALL"""
+    groups = {
+        (hour, source): delays for hour, source, delays in map(dict.values, rows_of(run_sql(small, sorted_delays)))
+    }
     estimates = rows_of(queries.approx_latency_percentiles(spark, small))
     assert len(estimates) == len(groups)
     for row in estimates:
@@ -64,15 +67,26 @@ def test_a_table_matches_itself(spark, tiny):
 def test_every_root_cause_is_told_apart(spark):
     stream = [minute("no batch", 5), minute("blanked", 1), minute("short", 90, 20), minute("shifted", 100, 10.2)]
     batch = [minute("no stream", 5), minute("blanked", 0, 0), minute("short", 100), minute("shifted", 100)]
-    checks = [(1, "late_events_over_30s_rate", "PASS"), (2, "late_events_over_30s_rate", "WARN"), (3, "duplicate_event_id_rate", "FAIL")]
-    results = [{"id": n, "source": "stock", "check_name": name, "status": status, "created_ts": NOON} for n, name, status in checks]
+    checks = [
+        (1, "late_events_over_30s_rate", "PASS"),
+        (2, "late_events_over_30s_rate", "WARN"),
+        (3, "duplicate_event_id_rate", "FAIL"),
+    ]
+    results = [
+        {"id": n, "source": "stock", "check_name": name, "status": status, "created_ts": NOON}
+        for n, name, status in checks
+    ]
     inputs = frame(spark, GOLD, stream), frame(spark, GOLD, batch), frame(spark, QUALITY, results)
 
-    assert {row["key"]: (row["status"], row["root_cause_tags"]) for row in rows_of(reconcile.reconcile(*inputs, at(121)))} == {
+    assert {
+        row["key"]: (row["status"], row["root_cause_tags"]) for row in rows_of(reconcile.reconcile(*inputs, at(121)))
+    } == {
         "no stream": ("FAIL", ["stream_missing_or_lag", "late_arrivals_high", "dedupe_mismatch_suspected"]),
         "no batch": ("MATCH", ["batch_missing_or_not_run"]),
         "blanked": ("MATCH", ["batch_zero_possible_filtering"]),
         "short": ("FAIL", ["late_arrivals_high", "dedupe_mismatch_suspected"]),
         "shifted": ("WARN", ["value_distribution_shift"]),
     }
-    assert all(row["root_cause_tags"][-1] == "near_real_time_window" for row in rows_of(reconcile.reconcile(*inputs, at(120))))
+    assert all(
+        row["root_cause_tags"][-1] == "near_real_time_window" for row in rows_of(reconcile.reconcile(*inputs, at(120)))
+    )

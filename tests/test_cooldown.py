@@ -47,5 +47,7 @@ def test_the_percentile_keeps_the_top_alert_and_all_ties(spark):
     rising = [alert(f"rising {n}", n, score=float(n)) for n in range(20)]
     level = [alert(f"level {n}", n, method=None, score=-0.1) for n in range(20)]
     strongest = strongest_alerts(frame(spark, ALERTS, rising + level))
-    assert column(strongest.where("method IS NOT NULL").withColumn("at", F.round("threshold", 9)), "at", "score") == [18.62]
+    assert column(
+        strongest.where("method IS NOT NULL").withColumn("at", F.round("threshold", 9)), "at", "score"
+    ) == [18.62]
     assert strongest.where("method IS NULL").count() == 20

@@ -2,8 +2,6 @@ import json
 import math
 from collections import Counter
 
-import pytest
-
 from pulselake.operators import evaluation, labels
 from pulselake.plans.monitoring import evaluate_detectors
 from pulselake.queries import evaluation as queries
@@ -14,7 +12,12 @@ from tests.support import alert, assert_same, at, column, event, frame, rows_of,
 
 
 def test_only_json_true_and_the_number_one_are_labels(spark):
-    labelled = ['{"injected_anomaly": true}', '{"injected_anomaly"\n:1}', '{"injected_anomaly": 1.0}', r'{"injected_anomaly": true}']
+    labelled = [
+        '{"injected_anomaly": true}',
+        '{"injected_anomaly"\n:1}',
+        '{"injected_anomaly": 1.0}',
+        r'{"\u0069njected_anomaly": true}',
+    ]
     others = [
         *(json.dumps({"injected_anomaly": flag}) for flag in ("true", "1", 2, 0, None, [True])),
         '{"nested": {"injected_anomaly": true}}',
@@ -28,7 +31,12 @@ def test_only_json_true_and_the_number_one_are_labels(spark):
 
 
 def test_a_run_matches_ids_per_method(spark, store):
-    events = [event("a", 0, 1, label=True), event("b", 1, 1, label=True), event("c", 2, 1), event("at the end", 600, 1, label=True)]
+    events = [
+        event("a", 0, 1, label=True),
+        event("b", 1, 1, label=True),
+        event("c", 2, 1),
+        event("at the end", 600, 1, label=True),
+    ]
     alerts = [
         alert(1, 0, event_id="a"),
         alert(2, 0, event_id="a"),
@@ -54,13 +62,17 @@ def test_a_run_matches_ids_per_method(spark, store):
 
 
 def test_f1_is_null_without_a_hit(spark):
-    ratios = rows_of(evaluation.with_ratios(frame(spark, "tp bigint, fp bigint, fn bigint", [{"tp": 0, "fp": 1, "fn": 1}])))[0]
+    ratios = rows_of(
+        evaluation.with_ratios(frame(spark, "tp bigint, fp bigint, fn bigint", [{"tp": 0, "fp": 1, "fn": 1}]))
+    )[0]
     assert (ratios["precision"], ratios["recall"], ratios["f1"]) == (0, 0, None)
 
 
 def test_planted_anomalies_have_the_stated_sizes_and_rates(spark, small):
     planted = rows_of(queries.inject_anomalies(spark, small))
-    sizes, chosen = Counter(row["source"] for row in planted), Counter((row["source"], row["injected_type"]) for row in planted)
+    sizes, chosen = Counter(row["source"] for row in planted), Counter(
+        (row["source"], row["injected_type"]) for row in planted
+    )
     kinds = {("stock", "spike"): (0.0025, 1.6), ("stock", "drop"): (0.0025, 0.6), ("social", "spike"): (0.01, 15)}
     assert len(planted) == run_sql(small, "FROM silver_clean_events").num_rows
     for (source, kind), (rate, _) in kinds.items():
@@ -73,7 +85,10 @@ def test_planted_anomalies_have_the_stated_sizes_and_rates(spark, small):
 
 def test_the_draw_depends_only_on_seed_and_id(spark):
     def chosen(events, seed):
-        return {row["event_id"] for row in rows_of(labels.plant_anomalies(frame(spark, SILVER, events), seed).where("injected"))}
+        return {
+            row["event_id"]
+            for row in rows_of(labels.plant_anomalies(frame(spark, SILVER, events), seed).where("injected"))
+        }
 
     first = chosen([event(n, n, 1) for n in range(4000)], seed=42)
     assert first == chosen([event(n, 0, 9, key="other", label=True) for n in reversed(range(4000))], seed=42)
@@ -92,7 +107,13 @@ def test_the_backtest_counts_what_plain_python_finds(spark, small):
     assert_same(
         result.select("source", "events", "tp", "fp", "fn"),
         [
-            {"source": name, "events": size, "tp": counts[name, 1, 1], "fp": counts[name, 0, 1], "fn": counts[name, 1, 0]}
+            {
+                "source": name,
+                "events": size,
+                "tp": counts[name, 1, 1],
+                "fp": counts[name, 0, 1],
+                "fn": counts[name, 1, 0],
+            }
             for name, size in Counter(row["source"] for row in kept).items()
         ],
     )

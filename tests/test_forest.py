@@ -81,7 +81,9 @@ def test_scores_depend_neither_on_input_order_nor_on_cuts(spark, holdout):
 def test_held_out_rows_do_not_shape_the_forest(spark):
     def scores(newest):
         events = frame(spark, SILVER, series([*noisy(999), newest]))
-        return [row["score"] for row in rows_of(ForestModel().scores(split_series(events), holdout=20).orderBy("event_ts"))]
+        return [
+            row["score"] for row in rows_of(ForestModel().scores(split_series(events), holdout=20).orderBy("event_ts"))
+        ]
 
     calm, wild = scores(100), scores(4000)
     assert calm[:-1] == wild[:-1]
@@ -135,12 +137,21 @@ def test_holdout_scores_find_the_labelled_events_and_decide_the_alerts(spark, da
     assert all(-1 < row["score"] < 1 for row in scored)
     assert auc_against_labels(scored, data_dir) >= 0.8
 
-    alerted = run_sql(data_dir, "SELECT source, key, max(event_ts) FROM alerts_anomalies WHERE method = 'IFOR' GROUP BY ALL")
+    alerted = run_sql(
+        data_dir, "SELECT source, key, max(event_ts) FROM alerts_anomalies WHERE method = 'IFOR' GROUP BY ALL"
+    )
     quiet_from = {(source, key): ts + 2 * MINUTE for source, key, ts in map(dict.values, rows_of(alerted))}
     explained = rows_of(run_sql(data_dir, detection_sql.EXPLAINED_EVENTS, silver_clean_events=recent))
-    reasons = {row["event_id"]: {name: row[name] for name in ("expected_value", "anomaly_type", "explanation")} for row in explained}
+    reasons = {
+        row["event_id"]: {name: row[name] for name in ("expected_value", "anomaly_type", "explanation")}
+        for row in explained
+    }
     expected = [
-        {"event_id": row["event_id"], "severity_score": min(1.0, max(0.0, 2 * row["score"])), **reasons[row["event_id"]]}
+        {
+            "event_id": row["event_id"],
+            "severity_score": min(1.0, max(0.0, 2 * row["score"])),
+            **reasons[row["event_id"]],
+        }
         for rows in plain_python.each_series(scored)
         for row in rows
         if row["score"] == max(other["score"] for other in rows)
@@ -152,7 +163,8 @@ def test_holdout_scores_find_the_labelled_events_and_decide_the_alerts(spark, da
 def test_the_comparison_counts_what_each_detector_flags(spark, small):
     scored = rows_of(detection.forest_history_scores(spark, small))
     labelled, by_ewma = (
-        set(run_sql(small, sql)["event_id"].to_pylist()) for sql in (evaluation_sql.LABELLED_EVENTS, detection_sql.ALL_EWMA_ALERTS)
+        set(run_sql(small, sql)["event_id"].to_pylist())
+        for sql in (evaluation_sql.LABELLED_EVENTS, detection_sql.ALL_EWMA_ALERTS)
     )
     by_forest = {row["event_id"] for row in scored if row["flagged"]}
     compared = rows_of(evaluation.detector_comparison(spark, small))

@@ -75,13 +75,19 @@ def test_percentiles_are_exact_for_any_distribution(spark, either_plan):
 def test_totals_and_percentiles_per_tick_equal_those_of_copied_rows(spark, either_plan):
     rng = random.Random(5)
     starts = [rng.choice([rng.randrange(-5, 20), rng.randrange(60, 70)]) for _ in range(300)]
-    rows = [{"name": rng.choice("ab"), "first_tick": n, "last_tick": n + rng.randrange(9), "x": rng.randrange(40)} for n in starts]
+    rows = [
+        {"name": rng.choice("ab"), "first_tick": n, "last_tick": n + rng.randrange(9), "x": rng.randrange(40)}
+        for n in starts
+    ]
     spans = frame(spark, "name string, first_tick bigint, last_tick bigint, x bigint", rows)
     copies = [(row["name"], tick, row["x"]) for row in rows for tick in range(row["first_tick"], row["last_tick"] + 1)]
-    values = {group: [x for *other, x in copies if tuple(other) == group] for group in Counter(copy[:2] for copy in copies)}
+    values = {
+        group: [x for *other, x in copies if tuple(other) == group] for group in Counter(copy[:2] for copy in copies)
+    }
 
     assert_same(
-        totals_per_tick(spans, ["name"], ["x"]), [{"name": name, "tick": tick, "x": sum(xs)} for (name, tick), xs in values.items()]
+        totals_per_tick(spans, ["name"], ["x"]),
+        [{"name": name, "tick": tick, "x": sum(xs)} for (name, tick), xs in values.items()],
     )
     assert_same(
         exact_percentiles(spans, ["name"], F.col("x"), {"p": 0.95}, per_tick=True).drop("value_count"),

@@ -37,10 +37,16 @@ def expected_counts(small):
         "forest_series": ("source", long_series),
         "evaluation": ("source", "SELECT unnest(['stock', 'social']) AS source FROM range(3)"),
         "comparison": ("status", reconciliation_sql.COMPARISON),
-        "metrics": ("name", "SELECT unnest(['events_bronze_5m', 'events_silver_5m', 'dlq_events_5m', 'alerts_60m']) AS name"),
+        "metrics": (
+            "name", "SELECT unnest(['events_bronze_5m', 'events_silver_5m', 'dlq_events_5m', 'alerts_60m']) AS name"
+        ),
     }
     counted = (
-        run_sql(small, f"SELECT '{stage}' AS stage, {label} AS label, count(*) AS row_count FROM ({rows}) GROUP BY ALL", **tables)
+        run_sql(
+            small,
+            f"SELECT '{stage}' AS stage, {label} AS label, count(*) AS row_count FROM ({rows}) GROUP BY ALL",
+            **tables,
+        )
         for stage, (label, rows) in stages.items()
     )
     return [row for table in counted for row in rows_of(table)]

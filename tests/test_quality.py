@@ -19,9 +19,13 @@ def results_by_case(spark, cases: dict[str, list[dict]], check: str) -> dict[str
 
 
 def test_a_rate_on_a_threshold_reaches_it(spark):
-    cases = {str(late): [event(n, n, 1, delay=30.000001 if n < late else 30) for n in range(100)] for late in (1, 2, 9, 10)}
+    cases = {
+        str(late): [event(n, n, 1, delay=30.000001 if n < late else 30) for n in range(100)] for late in (1, 2, 9, 10)
+    }
     results = results_by_case(spark, cases, "late_events_over_30s_rate")
-    assert {case: row["status"] for case, row in results.items()} == {"1": "PASS", "2": "WARN", "9": "WARN", "10": "FAIL"}
+    assert {
+        case: row["status"] for case, row in results.items()
+    } == {"1": "PASS", "2": "WARN", "9": "WARN", "10": "FAIL"}
 
 
 def test_null_ids_repeat_each_other(spark):
@@ -42,7 +46,9 @@ def test_too_many_keys_warn_and_lower_the_summary(spark):
 
 
 def test_a_run_is_stored_once_and_a_silent_source_gets_one_warning(spark, store):
-    store[SILVER].append(frame(spark, SILVER, [event(n, 0, 1, delay=delay) for n, delay in enumerate([0, 1, 30, 30.5])]))
+    store[SILVER].append(
+        frame(spark, SILVER, [event(n, 0, 1, delay=delay) for n, delay in enumerate([0, 1, 30, 30.5])])
+    )
     for _ in range(2):
         check_quality(store, at(60))
     stored = {(row["source"], row["check_name"]): row for row in rows_of(store[QUALITY].read())}
@@ -79,7 +85,10 @@ def test_a_backfill_equals_the_single_runs_even_with_repeated_ids(spark, store):
     for run_ts in (at(0), at(130), at(260), at(390)):
         seen = [row for row in events if row["ingest_ts"] <= run_ts and row["event_ts"] >= run_ts - 5 * MINUTE]
         single = quality.check_events(frame(spark, SILVER, seen))
-        assert_same(stored.where(stored.created_ts == run_ts).select(*quality.RESULT_COLUMNS), single.select(*quality.RESULT_COLUMNS))
+        assert_same(
+            stored.where(stored.created_ts == run_ts).select(*quality.RESULT_COLUMNS),
+            single.select(*quality.RESULT_COLUMNS),
+        )
     assert backfill_quality(store, runs).isEmpty()
 
 
@@ -90,6 +99,10 @@ def test_estimated_key_counts_are_close(spark, small):
         FROM silver_clean_events GROUP BY window_start, source"""
     assert_same(queries.approx_key_cardinality(spark, small), run_sql(small, exact))
 
-    many = spark.range(600_000).selectExpr("'stock' AS source", "string(id % 200000) AS key", "timestamp_seconds(0) AS event_ts")
-    estimates = {rows_of(quality.estimated_key_counts(rows))[0]["approx_keys"] for rows in (many, many.distinct().coalesce(1))}
+    many = spark.range(600_000).selectExpr(
+        "'stock' AS source", "string(id % 200000) AS key", "timestamp_seconds(0) AS event_ts"
+    )
+    estimates = {
+        rows_of(quality.estimated_key_counts(rows))[0]["approx_keys"] for rows in (many, many.distinct().coalesce(1))
+    }
     assert list(estimates) == [pytest.approx(200_000, rel=0.03)]

@@ -15,7 +15,9 @@ def only_file_of(result) -> list[dict]:
 
 
 def test_every_alert_has_a_reason_row(spark):
-    without = ["{}", '{"explanation": []}', '{"explanation": null}', '{"explanation": "[text"}', '{"explanation": ["cut"']
+    without = [
+        "{}", '{"explanation": []}', '{"explanation": null}', '{"explanation": "[text"}', '{"explanation": ["cut"'
+    ]
     alerts = [alert(n, 0, details_json=text) for n, text in enumerate(without)]
     alerts.append(alert("listed", 0, details_json=r'{"explanation": ["a \"b\"", "c", "c"]}'))
     reasons = reports.alert_reasons(frame(spark, ALERTS, alerts))
@@ -24,7 +26,10 @@ def test_every_alert_has_a_reason_row(spark):
 
 def test_only_numeric_severities_count(spark):
     severities = ["0", "0.5", '"0.5"', "true", "null", "[1]"]
-    alerts = [alert(n, -n, details_json=f'{{"severity_score": {text}}}', severity_score=1.0) for n, text in enumerate(severities)]
+    alerts = [
+        alert(n, -n, details_json=f'{{"severity_score": {text}}}', severity_score=1.0)
+        for n, text in enumerate(severities)
+    ]
     found = reports.alert_severities(reports.alert_feed(frame(spark, ALERTS, alerts), limit=10))
     assert column(found, "severity_score", "row_no") == [0, 0.5]
 

@@ -5,8 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pulselake.operators.keyed import TimeRange
+from pulselake.plans.ingest import import_rows
 from pulselake.sources.csv_files import read_csv, write_csv
 from pulselake.sources.folders import Folder
+from pulselake.sources.jdbc import partition_options
 from pulselake.sources.schemas import GOLD, METRICS, RECORD_SCHEMA, SILVER
 from pulselake.sources.store import Store
 from pulselake.sources.topics import KafkaTopic, from_kafka_columns, to_kafka_columns
@@ -108,7 +111,9 @@ def test_a_fork_starts_from_its_parent_and_never_changes_it(spark, store):
 
 
 def test_a_lookback_reaches_the_scan(spark, store):
-    store[SILVER].append(frame(spark, SILVER, [event("old", -10**6, 1), event("edge", 0, 1), event("future", 10**6, 1)]))
+    store[SILVER].append(
+        frame(spark, SILVER, [event("old", -10**6, 1), event("edge", 0, 1), event("future", 10**6, 1)])
+    )
     recent = store[SILVER].read(since=NOON)
     assert column(recent, "event_id", "event_ts") == ["edge", "future"]
     plan = recent._jdf.queryExecution().executedPlan().toString()
@@ -118,14 +123,34 @@ def test_a_lookback_reaches_the_scan(spark, store):
 def test_sql_parameters_are_only_ever_values(spark, store):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"
-    store[SILVER].append(frame(spark, SILVER, [event("a", 0, 1, key=hostile), event("b", 0, 2), event("c", -1, 3, hostile)]))
+    store[SILVER].append(
+        frame(spark, SILVER, [event("a", 0, 1, key=hostile), event("b", 0, 2), event("c", -1, 3, hostile)])
+    )
     text = "SELECT event_id FROM silver_clean_events WHERE key = :key AND event_ts >= :since"
     assert rows_of(store.sql(text, {"key": hostile, "since": NOON})) == [{"event_id": "a"}]
 
 
 def test_csv_reads_back_exactly(spark, tmp_path):
     ddl = "n int, text string, number double, ts timestamp, tags array<string>"
-    texts = [None, "", " ", " outer ", "a,b", '"', '""', 'q"\\",', "\\", "\\N", "#x", "a\nb", "a\r\nb", "\r", "\n", "é🙂", "\t"]
+    texts = [
+        None,
+        "",
+        " ",
+        " outer ",
+        "a,b",
+        '"',
+        '""',
+        'q"\\",',
+        "\\",
+        "\\N",
+        "#x",
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\n",
+        "é🙂",
+        "\t",
+    ]
     texts += ["null", "x" * 70_000]
     tags = [None, [], ["a,b", 'c"']]
     rows = [
@@ -166,3 +191,18 @@ def test_kafka_records_map_to_the_same_columns_as_a_folder(spark):
     assert renamed.dtypes == frame(spark, RECORD_SCHEMA, []).dtypes
     assert rows_of(to_kafka_columns(renamed)) == [{"key": b"k", "value": b"v"}]
     assert KafkaTopic(spark, "localhost:9092", "raw").reader_options()["startingOffsets"] == "earliest"
+
+
+def test_a_database_table_is_read_in_stretches_of_time():
+    options = partition_options("event_ts", TimeRange(NOON, at(60)), connections=4)
+    assert (options["lowerBound"], options["numPartitions"]) == ("2024-06-01T12:00:00+00:00", "4")
+    assert partition_options("event_ts", None, connections=4) == {}
+
+
+def test_an_import_happens_once_and_fills_missing_columns(spark, store):
+    events = frame(spark, SILVER, [event("a", 0, 1)]).drop("attributes_json").withColumn("id", F.lit(1))
+    for _ in range(2):
+        import_rows(store, SILVER, events)
+        import_rows(store, GOLD, frame(spark, GOLD, [minute(0, 1)]))
+    assert_same(store[SILVER].read(), [{**event("a", 0, 1), "attributes_json": None}])
+    assert_same(store[GOLD].read(), [minute(0, 1)])

@@ -15,17 +15,36 @@ from pulselake.operators.publishing import as_text
 from pulselake.operators.ticks import Ticks
 from pulselake.operators.volumes import HEALTH_METRICS, with_window_label
 from pulselake.plans.detection import detect_with_forest
-from pulselake.queries import aggregates_sql, detection, detection_sql, evaluation_sql, ingest_sql, platform_sql, quality_sql
+from pulselake.queries import (
+    aggregates_sql,
+    detection,
+    detection_sql,
+    evaluation_sql,
+    ingest_sql,
+    platform_sql,
+    quality_sql,
+)
 from pulselake.queries.inputs import AS_OF
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import ALERTS, ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, GOLD, SILVER
 from pulselake.streaming import ingest
 from pulselake.streaming.dedup import FIRST_ARRIVALS, start_dedup
-from pulselake.streaming.detection import SCORE_STATES, SCORES, start_ewma_alerts, start_ewma_scores, start_forest_alerts
+from pulselake.streaming.detection import (
+    SCORE_STATES,
+    SCORES,
+    start_ewma_alerts,
+    start_ewma_scores,
+    start_forest_alerts,
+)
 from pulselake.streaming.gold import start_gold, start_topic_to_gold
 from pulselake.streaming.metrics import STREAMED_METRICS, start_health_metrics
 from pulselake.streaming.runner import finish
-from pulselake.streaming.windows import EVALUATION_WINDOWS, QUALITY_WINDOWS, start_evaluation_windows, start_quality_windows
+from pulselake.streaming.windows import (
+    EVALUATION_WINDOWS,
+    QUALITY_WINDOWS,
+    start_evaluation_windows,
+    start_quality_windows,
+)
 from tests import plain_python
 from tests.support import arrow_table, assert_same, at, column, event, frame, rows_of, run_sql, series
 
@@ -110,19 +129,30 @@ def test_progress(play, store, topic, messages, small):
 
 
 def test_dedup_for_good(play, store, small):
-    play(lambda: start_dedup(store[BRONZE].stream(), store), {store[BRONZE].folder: in_parts(small, BRONZE.name, "ingest_ts, id")})
+    play(
+        lambda: start_dedup(store[BRONZE].stream(), store),
+        {store[BRONZE].folder: in_parts(small, BRONZE.name, "ingest_ts, id")},
+    )
     assert_matches(store[FIRST_ARRIVALS].read(), small, ingest_sql.FIRST_ARRIVALS)
 
 
 def test_dedup_with_a_memory_forgets_ids_only_beyond_it(play, store):
-    arrivals = [[(1, "a", 0), (2, "a", 0), (3, "", 5)], [(4, "a", 7199), (5, "A", 7199)], [(6, "a", 7201), (7, "", 7202)]]
-    parts = [arrow_table(BRONZE.ddl, [{"id": n, "event_id": name, "ingest_ts": at(s)} for n, name, s in part]) for part in arrivals]
+    arrivals = [
+        [(1, "a", 0), (2, "a", 0), (3, "", 5)], [(4, "a", 7199), (5, "A", 7199)], [(6, "a", 7201), (7, "", 7202)]
+    ]
+    parts = [
+        arrow_table(BRONZE.ddl, [{"id": n, "event_id": name, "ingest_ts": at(s)} for n, name, s in part])
+        for part in arrivals
+    ]
     play(lambda: start_dedup(store[BRONZE].stream(), store, memory=2 * HOUR), {store[BRONZE].folder: parts})
     assert column(store[FIRST_ARRIVALS].read(), "id", "id") == [1, 3, 5, 6]
 
 
 def test_gold(play, store, small):
-    play(lambda: start_gold(store[SILVER].stream(), store), {store[SILVER].folder: in_parts(small, SILVER.name, "ingest_ts")})
+    play(
+        lambda: start_gold(store[SILVER].stream(), store),
+        {store[SILVER].folder: in_parts(small, SILVER.name, "ingest_ts")},
+    )
     assert_matches(store[GOLD].read(), small, aggregates_sql.MINUTES_WITHIN_REACH)
 
 
@@ -130,7 +160,9 @@ def test_quality_windows_also_count_ids_repeated_across_batches(play, store, tin
     parts = in_parts(tiny, SILVER.name, "ingest_ts")
     parts[2] = pa.concat_tables([parts[2], parts[0].slice(0, 20)])
     play(lambda: start_quality_windows(store[SILVER].stream(), store), {store[SILVER].folder: parts})
-    assert_matches(store[QUALITY_WINDOWS].read(), tiny, quality_sql.SLIDING_CHECKS, silver_clean_events=pa.concat_tables(parts))
+    assert_matches(
+        store[QUALITY_WINDOWS].read(), tiny, quality_sql.SLIDING_CHECKS, silver_clean_events=pa.concat_tables(parts)
+    )
 
 
 def test_evaluation_windows_whichever_side_comes_first(play, store, small):
@@ -143,7 +175,9 @@ def test_evaluation_windows_whichever_side_comes_first(play, store, small):
 
 
 def test_health_metrics(play, store, tiny):
-    inputs = {store[volume.table].folder: in_parts(tiny, volume.table.name, volume.time_column) for volume in HEALTH_METRICS}
+    inputs = {
+        store[volume.table].folder: in_parts(tiny, volume.table.name, volume.time_column) for volume in HEALTH_METRICS
+    }
     play(lambda: start_health_metrics(store, store, Ticks(15 * SECOND, AS_OF - 8 * HOUR, AS_OF)), inputs)
     assert_matches(with_window_label(store[STREAMED_METRICS].read()), tiny, platform_sql.SAMPLED_VOLUMES)
 
@@ -164,7 +198,10 @@ def test_ewma_alerts(play, store, small):
 def test_candidates_decided_together_stay_so_across_batches(play, store):
     calm = series([10, 11] * 20)
     parts = [[*calm, event("first", 41, 100)], [event("same turn", 42, 1000)], [event("next turn", 50, 5000)]]
-    play(lambda: start_ewma_alerts(store[SILVER].stream(), store), {store[SILVER].folder: [arrow_table(SILVER.ddl, p) for p in parts]})
+    play(
+        lambda: start_ewma_alerts(store[SILVER].stream(), store),
+        {store[SILVER].folder: [arrow_table(SILVER.ddl, p) for p in parts]},
+    )
     assert column(store[ALERTS].read(), "event_id", "event_ts") == ["first", "same turn"]
 
 
@@ -172,7 +209,10 @@ def test_forest_alerts_equal_those_of_the_periodic_job(spark, play, store):
     values = [100 + (n * 7) % 5 + 60 * (n % 97 == 96) for n in range(400)]
     events = [{**row, "ingest_ts": row["event_ts"]} for row in series(values, start=1)]
     parts = [events[:200], events[200:300], events[300:]]
-    play(lambda: start_forest_alerts(store, refit_every=100 * SECOND), {store[SILVER].folder: [arrow_table(SILVER.ddl, p) for p in parts]})
+    play(
+        lambda: start_forest_alerts(store, refit_every=100 * SECOND),
+        {store[SILVER].folder: [arrow_table(SILVER.ddl, p) for p in parts]},
+    )
 
     periodic = store.fork()
     for end in (100, 200, 300, 400):

@@ -37,12 +37,17 @@ ERRORS = [
     (message(event_ts={}), "missing_event_ts"),
     *(
         (message(event_ts=impossible, source="weather"), "invalid_event_ts")
-        for impossible in (1717243200, "2024-02-30T10:00:00Z", "2024-6-1", "20240601T120000Z", "now", "2024-06-01T25:00Z")
+        for impossible in (
+            1717243200, "2024-02-30T10:00:00Z", "2024-6-1", "20240601T120000Z", "now", "2024-06-01T25:00Z"
+        )
     ),
     *((message(source=unknown), "unknown_source") for unknown in ("STOCK", "stock ", 7, ["stock"])),
     (message(symbol="", without=["price"]), "missing_symbol"),
     (message(price=None), "missing_price"),
-    *((message(price=odd), "invalid_number") for odd in ("", "NaN", "Infinity", "12,50", "1d", "true", [], {"amount": 1})),
+    *(
+        (message(price=odd), "invalid_number")
+        for odd in ("", "NaN", "Infinity", "12,50", "1d", "true", [], {"amount": 1})
+    ),
     *((message(price=outside), "price_out_of_range") for outside in (0, False, -1, 5000.01, "9e9")),
     (message(price=1).replace(b'"price": 1', b'"price": 1e999'), "price_out_of_range"),
     *((message(price=inside), None) for inside in (0.01, 5000, "12.5", True)),
@@ -74,7 +79,9 @@ def test_damaged_messages_get_the_same_verdicts_as_in_plain_python(spark):
         message(volume=12, note='say "hi" \\', relay={"price": [1, "2"]}),
         social(topic='q" uote\\', event_id=17, sentiment=-0.5, engagement={"a": [None, True]}),
     ]
-    pieces = [b'"', b"\\", b",", b"{", b"}", b"[", b"]", b":", b" ", b"0", b"\n", b"\\u0022", b"null", b"\xc3", b"-", b""]
+    pieces = [
+        b'"', b"\\", b",", b"{", b"}", b"[", b"]", b":", b" ", b"0", b"\n", b"\\u0022", b"null", b"\xc3", b"-", b""
+    ]
     payloads = []
     for _ in range(6000):
         damaged = rng.choice(originals)
@@ -136,9 +143,13 @@ def test_typed_attributes_are_null_unless_they_have_the_right_type(spark):
 def test_dead_letters_keep_what_can_be_read(spark):
     payloads = [None, b"", b"\xff", b'{"event_id": "cut', message(event_id="", source=False), message()]
     letters = sorted(rows_of(validation.dead_letters(validated(spark, payloads))), key=lambda row: row["kafka_offset"])
-    assert [row["payload_json"] for row in letters] == [*['{"raw": null}'] * 3, '{"event_id": "cut', payloads[4].decode()]
+    assert [row["payload_json"] for row in letters] == [
+        *['{"raw": null}'] * 3, '{"event_id": "cut', payloads[4].decode()
+    ]
     assert [row["error_type"] for row in letters] == [*["decode"] * 4, "validation"]
-    assert [(row["event_id"], row["source"], row["event_ts"]) for row in letters[3:]] == [(None,) * 3, ("", "false", NOON)]
+    assert [
+        (row["event_id"], row["source"], row["event_ts"]) for row in letters[3:]
+    ] == [(None,) * 3, ("", "false", NOON)]
 
 
 def test_published_events_pass_validation_unchanged(spark):
