@@ -165,6 +165,28 @@ def split_series(events: DataFrame, *extra_columns: str | Column) -> Blocks:
     return split_groups(events.select(*EVENT_COLUMNS, *extra_columns), SERIES, EVENT_ORDER)
 
 
+def with_positions(blocks: Blocks, shuffled: DataFrame) -> DataFrame:
+    """Give the `shuffled` rows of `blocks` their `position` in their group, from 0, and its length as `group_rows`."""
+    in_order = blocks.window()
+    rows = shuffled.withColumns({
+        "position": F.row_number().over(in_order).cast("bigint") - 1,
+        "group_rows": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    if not blocks.is_cut:
+        return rows
+    extents = blocks.cut_groups().rows.groupBy(*blocks.block_key).count().select(
+        *blocks.block_key,
+        F.sum("count").over(earlier_blocks(blocks.keys)).alias("rows_before"),
+        F.sum("count").over(Window.partitionBy(*blocks.keys)).alias("rows_in_all"),
+    )
+    across_blocks = {
+        "position": F.col("position") + F.coalesce("rows_before", F.lit(0)),
+        "group_rows": F.coalesce("rows_in_all", "group_rows"),
+    }
+    placed = rows.join(blocks.small(materialize(extents)), blocks.block_key, "left")
+    return placed.withColumns(across_blocks).drop("rows_before", "rows_in_all")
+
+
 def earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     """A window over per-block summaries that covers the blocks before the current one."""
     return Window.partitionBy(*keys).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,7 @@ from pulselake.sources.topics import stream_parquet
 
 _COMMIT = "commit="
 _PERIOD = "period="
+_FILES_PER_PERIOD = 16
 _REVISION_NAME = re.compile(rf"{_COMMIT}(\d{{10}})-(part|full)-(.+)")
 
 
@@ -108,7 +109,8 @@ class Table:
 
     def _commit(self, name: str, rows: DataFrame, rebalance: bool = False) -> Folder:
         rows = self._conform(rows).withColumn("period", self._period())
-        if rebalance:
+        # Every task writes a file for each period that it holds, so many tasks first regroup their rows by period.
+        if rebalance and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FILES_PER_PERIOD:
             rows = rows.hint("rebalance", "period")
         return self.folder.publish(_COMMIT + name, rows.write.partitionBy("period").parquet)
 

@@ -47,7 +47,12 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def as_if_huge(spark):
     """Make small data take the paths meant for large data: series are cut, bins refined and joins shuffled."""
-    limits = {MAX_BLOCK_ROWS_SETTING: "24", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        MAX_BLOCK_ROWS_SETTING: "24",
+        BROADCAST_ROWS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "20",
+    }
     with settings(spark, limits):
         yield
 

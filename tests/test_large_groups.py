@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import SECOND
-from pulselake.operators.blocks import MAX_BLOCK_ROWS_SETTING, split_series
+from pulselake.operators.blocks import MAX_BLOCK_ROWS_SETTING, split_series, with_positions
 from pulselake.operators.percentiles import exact_percentiles
 from pulselake.operators.ticks import Ticks, totals_per_tick
 from tests.support import NOON, assert_same, at, column, frame, rows_of, settings
@@ -47,6 +47,12 @@ def test_no_task_gets_the_whole_of_a_hot_series(spark):
     assert largest < 1.6 * 90_000 / spark.sparkContext.defaultParallelism + 2000
 
 
+def test_positions_run_on_across_blocks(spark, either_plan):
+    series = split_series(skewed_events(spark, 3000))
+    hot = rows_of(with_positions(series, series.shuffled().rows).where("key = 'HOT'").orderBy("event_ts", "event_id"))
+    assert [(row["position"], row["group_rows"]) for row in hot] == [(position, 1000) for position in range(1000)]
+
+
 def test_short_series_are_left_whole(spark):
     assert not split_series(skewed_events(spark, 3000)).is_cut
 
