@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from pulselake.functions.times import SECOND, utc_now
 from pulselake.operators.ticks import Ticks
+from pulselake.operators.volumes import HEALTH_METRICS
 from pulselake.plans.aggregates import rebuild_gold
 from pulselake.plans.detection import backfill_ewma, catch_up_ewma
 from pulselake.plans.exports import export_results
@@ -91,6 +92,7 @@ _OPTIONS = {
     "--every": {
         "type": seconds, "metavar": "SECONDS", "help": "keep running at this pace (default: run once and exit)"
     },
+    "--batch-limit": {"type": int, "metavar": "N", "help": "files or Kafka records per micro-batch (default: all)"},
     "--memory": {"type": seconds, "metavar": "SECONDS", "help": "how long to remember an id (default: for good)"},
     "--topic": {"required": True, "help": "a folder of records, or with --kafka the name of a topic"},
     "--dead-letter-topic": {"metavar": "TOPIC", "help": "where to send rejects (default: a folder of the store)"},
@@ -123,17 +125,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--store", required=True, metavar="FOLDER", help="the folder that holds the tables")
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(run=run, read_only=read_only)
+        command.set_defaults(run=run, read_only=read_only, batch_limit=None)
 
     def add_stream(name: str, start: Callable, options: str, inputs: Callable[[Store, Arguments], dict]) -> None:
-        add(name, start, f"{options} --every", lambda s, a: finish(start(store=s, every=a.every, **inputs(s, a))))
+        add(
+            name, start, f"{options} --every --batch-limit", lambda s, a: finish(
+                start(store=s, every=a.every, **inputs(s, a))
+            )
+        )
 
     def add_backfill(name: str, job: Callable, pace: timedelta) -> None:
         add(name, job, "--since --as-of", lambda s, a: job(s, Ticks(pace, a.since, _as_of(a))))
 
     topic, topics = "--topic --kafka", "--topic --kafka --dead-letter-topic"
     add("run-all", run_everything, f"{topic} --as-of", _run_all)
-    add("serve", _serve, f"{topics} --only", _serve)
+    add("serve", _serve, f"{topics} --only --batch-limit", _serve)
 
     add_stream("bronze", start_bronze, topic, _raw_topic)
     add_stream("silver", start_silver, topics, _both_topics)
@@ -153,15 +159,13 @@ def _parser() -> argparse.ArgumentParser:
     add_stream("stream-topic-to-gold", start_topic_to_gold, topics, _both_topics)
     add_stream("stream-dead-letters", start_dead_letter_relay, topics, _both_topics)
     add_stream("stream-progress", start_progress, topic, _raw_topic)
-    add_stream(
-        "stream-dedup", start_dedup, "--memory", lambda s, a: {"arrivals": s[BRONZE].stream(), "memory": a.memory}
-    )
+    add_stream("stream-dedup", start_dedup, "--memory", _archive)
     add_stream("stream-gold", start_gold, "", _silver)
     add_stream("stream-quality", start_quality_windows, "", _silver)
     add_stream("stream-evaluation", start_evaluation_windows, "", _silver_and_alerts)
     add_stream("stream-scores", start_ewma_scores, "", _silver)
     add_stream("stream-ewma", start_ewma_alerts, "", _silver)
-    add_stream("stream-forest", start_forest_alerts, "", lambda s, a: {})
+    add_stream("stream-forest", start_forest_alerts, "", _silver)
     add_stream("stream-metrics", start_health_metrics, "--since --as-of", _metric_samples)
 
     add("query", _query, "query parameters --to", _query, read_only=True)
@@ -175,7 +179,9 @@ def _as_of(arguments: Arguments) -> datetime:
 
 
 def _topic(store: Store, arguments: Arguments, name: str) -> Topic:
-    return KafkaTopic(store.spark, arguments.kafka, name) if arguments.kafka else FolderTopic(Folder(store.spark, name))
+    if arguments.kafka:
+        return KafkaTopic(store.spark, arguments.kafka, name, arguments.batch_limit)
+    return FolderTopic(Folder(store.spark, name), arguments.batch_limit)
 
 
 def _raw_topic(store: Store, arguments: Arguments) -> dict:
@@ -187,16 +193,21 @@ def _both_topics(store: Store, arguments: Arguments) -> dict:
     return {**_raw_topic(store, arguments), "dead_letter_topic": rejects}
 
 
-def _silver(store: Store, _arguments: Arguments) -> dict:
-    return {"events": store[SILVER].stream()}
+def _archive(store: Store, arguments: Arguments) -> dict:
+    return {"arrivals": store[BRONZE].stream(arguments.batch_limit), "memory": arguments.memory}
 
 
-def _silver_and_alerts(store: Store, _arguments: Arguments) -> dict:
-    return {"events": store[SILVER].stream(), "alerts": store[ALERTS].stream()}
+def _silver(store: Store, arguments: Arguments) -> dict:
+    return {"events": store[SILVER].stream(arguments.batch_limit)}
+
+
+def _silver_and_alerts(store: Store, arguments: Arguments) -> dict:
+    return {**_silver(store, arguments), "alerts": store[ALERTS].stream(arguments.batch_limit)}
 
 
 def _metric_samples(store: Store, arguments: Arguments) -> dict:
-    return {"watched": store, "samples": Ticks(PACE["metrics"], arguments.since, _as_of(arguments))}
+    streams = {volume: store[volume.table].stream(arguments.batch_limit) for volume in HEALTH_METRICS}
+    return {"streams": streams, "samples": Ticks(PACE["metrics"], arguments.since, _as_of(arguments))}
 
 
 def _once_or_repeatedly(name: str, job: Callable, store: Store, arguments: Arguments) -> None:

@@ -1,7 +1,7 @@
 """Picking and matching rows by key, in ways that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
@@ -14,7 +14,9 @@ from pulselake.functions.times import EPOCH
 from pulselake.session import estimated_bytes, materialize
 
 BROADCAST_ROWS_SETTING = "spark.pulselake.broadcastRows"
-_LEAST_ROW_BYTES = 16
+_DEFAULT_BROADCAST_ROWS = 500_000
+# Turns the row limit into one on input size: 8 MB by default, below the 10 MB up to which Spark broadcasts by itself.
+_BYTES_PER_ROW = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,7 +28,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("picked"))
     return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
@@ -45,7 +47,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Data
 
 
 def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
-    return row_count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))
+    return row_count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def is_plainly_small(rows: DataFrame) -> bool:
     """Whether `rows` come from so little input that any way of joining them is cheap."""
-    return fits_broadcast(rows, math.ceil(estimated_bytes(rows) / _LEAST_ROW_BYTES))
+    return fits_broadcast(rows, math.ceil(estimated_bytes(rows) / _BYTES_PER_ROW))
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

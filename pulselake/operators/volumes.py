@@ -1,6 +1,6 @@
 """How many rows have recently reached each table: the platform's own vital signs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -79,6 +79,6 @@ def with_window_label(stored: DataFrame) -> DataFrame:
     return stored.select("metric_ts", "metric_name", "metric_value", label)
 
 
-def _labels(volumes) -> Column:
+def _labels(volumes: Iterable[Volume]) -> Column:
     windows = (F.when(F.col("metric_name") == volume.name, f"{volume.window // MINUTE}m") for volume in volumes)
     return json_object(window=F.coalesce(*windows))

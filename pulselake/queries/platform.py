@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import SECOND
 from pulselake.operators.keyed import union_all
 from pulselake.operators.ticks import Ticks
-from pulselake.operators.volumes import with_window_label
+from pulselake.operators.volumes import HEALTH_METRICS, with_window_label
 from pulselake.plans.exports import export_results, read_export
 from pulselake.plans.monitoring import sample_health
 from pulselake.plans.platform import run_everything, stage_counts
 from pulselake.plans.reconciliation import reconcile_tables
-from pulselake.queries.inputs import AS_OF, HISTORY, raw_topic, scratch
+from pulselake.queries.inputs import AS_OF, HISTORY, follow, raw_topic, scratch
 from pulselake.session import scratch_folder
 from pulselake.sources.schemas import ALERTS, BATCH, BRONZE, DEAD_LETTERS, EVALUATIONS, GOLD, METRICS, QUALITY, SILVER
 from pulselake.sources.store import Store
@@ -32,9 +32,9 @@ def stream_health_metrics(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, history: timedelta = HISTORY
 ) -> DataFrame:
     """The four metrics every 15 seconds, counted from the streams of their tables."""
-    watched = Store.open(spark, data_dir)
-    store = watched.fork()
-    finish(start_health_metrics(watched, store, Ticks(15 * SECOND, as_of - history, as_of)))
+    store = scratch(spark, data_dir)
+    streams = {volume: follow(spark, data_dir, volume.table) for volume in HEALTH_METRICS}
+    finish(start_health_metrics(streams, store, Ticks(15 * SECOND, as_of - history, as_of)))
     return with_window_label(store[STREAMED_METRICS].read())
 
 

@@ -15,7 +15,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -67,7 +66,8 @@ def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     A large input is left as it is. A stream has no partitions to count, so it is `sized_by` a read of its files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * (sized_by or rows).rdd.getNumPartitions() <= cores else rows
+    partitions = (rows if sized_by is None else sized_by).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * partitions <= cores else rows
 
 
 def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -12,7 +12,15 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from pulselake.functions.times import ISO_OUTPUT
 from pulselake.sources.folders import Folder
 
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8", **ISO_OUTPUT}
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from text.
+    "charToEscapeQuoteEscaping": '"',
+    **ISO_OUTPUT,
+}
 _VERSION = "version-"
 
 

@@ -7,9 +7,10 @@ retried under the same label happens once.
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ _FILES_PER_PERIOD = 16
 _REVISION_NAME = re.compile(rf"{_COMMIT}(\d{{10}})-(part|full)-(.+)")
 
 
-class Table:
+class Table(ABC):
     """Reading and writing common to both kinds of table.
 
     A table starts out with the rows of `parent`, or else with those of a plain Parquet file or folder called
@@ -55,9 +56,9 @@ class Table:
         """The partitions that `rows` fall into. Their number follows the time covered, not the row count."""
         return {row[0] for row in rows.select(self._period()).distinct().collect()}
 
+    @abstractmethod
     def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
         """The rows that writes have stored, and the periods whose starting rows they replace; None for all."""
-        raise NotImplementedError
 
     def _read(self, since: datetime | None = None, periods: Collection[int] | None = None) -> DataFrame | None:
         if periods is not None and not periods:
@@ -66,8 +67,10 @@ class Table:
         starting = None if rewritten is None else self._starting_rows(since, periods)
         if starting is not None and rewritten:
             starting = starting.where(~self._period().isin(*rewritten))
-        parts = [part for part in (starting, committed and self._narrow(committed, since, periods)) if part is not None]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+        if committed is None:
+            return starting
+        committed = self._narrow(committed, since, periods)
+        return committed if starting is None else starting.unionByName(committed)
 
     def _starting_rows(self, since: datetime | None, periods: Collection[int] | None) -> DataFrame | None:
         if self._parent is not None:
@@ -187,12 +190,17 @@ class RevisableTable(Table):
         name = self._next_name("part", label)
         if name is None:
             return
-        stored = self._read(since and floor_instant(since, self.schema.period))
-        if stored is None or since is not None:
-            self._commit(name, rows if stored is None else combine(stored, self._conform(rows)), rebalance=True)
-            return
-        with cached(self._conform(rows)) as new:
-            self._commit(name, combine(self.read(periods=self.periods_of(new)), new), rebalance=True)
+        new = self._conform(rows)
+        if since is not None:
+            # An older row would make this write the newest copy of a period whose other rows it does not hold.
+            in_range = F.assert_true(F.col(self.schema.time_column) >= since, f"A row is older than {since}")
+            stored = self.read(floor_instant(since, self.schema.period))
+            self._commit(name, combine(stored, new.where(in_range.isNull())), rebalance=True)
+        elif self.is_new():
+            self._commit(name, new, rebalance=True)
+        else:
+            with cached(new):
+                self._commit(name, combine(self.read(periods=self.periods_of(new)), new), rebalance=True)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table, once per label."""

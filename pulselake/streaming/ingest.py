@@ -3,15 +3,16 @@
 import logging
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import rejected_records
 from pulselake.operators.validation import accepted, archive_rows, dead_letters, validate_records, ready_to_store
-from pulselake.session import cached
+from pulselake.session import cached, side_by_side
 from pulselake.sources.schemas import ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, SILVER, Schema
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
@@ -49,17 +50,21 @@ def start_silver(
     dead_letter_topic = dead_letter_topic or store.topic(DEAD_LETTER_TOPIC)
     totals = Counter()
 
+    def insert_events(validated: DataFrame, label: str) -> None:
+        events = accepted(validated).select(*SILVER.columns, *ARRIVAL_ORDER)
+        inserted = store[SILVER].insert_absent(first_per_key(events, SILVER.key, ARRIVAL_ORDER), label)
+        if on_inserted:
+            on_inserted(inserted, label)
+
+    def set_aside(validated: DataFrame, label: str) -> None:
+        store[DEAD_LETTERS].append(dead_letters(validated), label)
+        dead_letter_topic.publish(rejected_records(validated), label)
+
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch) as validated:
-            counts = validated.agg(*_verdict_counts()).first().asDict()
-            if counts["rejected"]:
-                store[DEAD_LETTERS].append(dead_letters(validated), label)
-                dead_letter_topic.publish(rejected_records(validated), label)
-            if counts["accepted"]:
-                events = accepted(validated).select(*SILVER.columns, *ARRIVAL_ORDER)
-                inserted = store[SILVER].insert_absent(first_per_key(events, SILVER.key, ARRIVAL_ORDER), label)
-                if on_inserted:
-                    on_inserted(inserted, label)
+        with cached(batch):
+            counts = batch.agg(*_verdict_counts()).first().asDict()
+            writers = {"accepted": insert_events, "rejected": set_aside}
+            side_by_side(store.spark, [partial(writers[kind], batch, label) for kind in writers if counts[kind]])
         totals.update(counts)
         log.info("silver: %d messages accepted and %d rejected since start", totals["accepted"], totals["rejected"])
 
@@ -84,5 +89,5 @@ def start_progress(topic: Topic, store: Store, every: timedelta | None = None) -
     return start_totals(reported, store, "ingest_progress", store[PROGRESS].replace, every)
 
 
-def _verdict_counts() -> tuple:
+def _verdict_counts() -> tuple[Column, Column]:
     return F.count_if(F.col("error").isNull()).alias("accepted"), F.count("error").alias("rejected")

@@ -1,5 +1,6 @@
 """Sampling the platform's volumes from the streams of its own tables."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators.ticks import Ticks
-from pulselake.operators.volumes import HEALTH_METRICS, arrivals_per_span, samples_from_arrivals
+from pulselake.operators.volumes import Volume, arrivals_per_span, samples_from_arrivals
 from pulselake.sources.schemas import METRICS
 from pulselake.sources.store import Store
 from pulselake.streaming.runner import start_totals
@@ -17,17 +18,16 @@ STREAMED_METRICS = replace(METRICS, name="streamed_metric_samples", revisable=Tr
 
 
 def start_health_metrics(
-    watched: Store, store: Store, samples: Ticks, every: timedelta | None = None
+    streams: Mapping[Volume, DataFrame], store: Store, samples: Ticks, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the four volumes of `watched`, at each of the sample times, in `STREAMED_METRICS`.
+    """Keep each stream's volume at each of the sample times in `STREAMED_METRICS`.
 
     Unlike the periodic job, this reads each row once, and corrects a sample if rows for it turn up afterwards.
     """
 
     def write(arrivals: DataFrame, label: str) -> None:
-        rows = samples_from_arrivals(arrivals, HEALTH_METRICS, samples)
-        metric_no = F.array_position(F.lit([volume.name for volume in HEALTH_METRICS]), F.col("metric_name"))
-        store[STREAMED_METRICS].replace(rows.withColumn("id", F.col("tick") * len(HEALTH_METRICS) + metric_no), label)
+        rows = samples_from_arrivals(arrivals, tuple(streams), samples)
+        metric_no = F.array_position(F.lit([volume.name for volume in streams]), F.col("metric_name"))
+        store[STREAMED_METRICS].replace(rows.withColumn("id", F.col("tick") * len(streams) + metric_no), label)
 
-    streams = {volume: watched[volume.table].stream() for volume in HEALTH_METRICS}
     return start_totals(arrivals_per_span(streams, samples), store, "health_metrics", write, every)

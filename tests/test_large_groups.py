@@ -47,6 +47,11 @@ def test_no_task_gets_the_whole_of_a_hot_series(spark):
     assert largest < 1.6 * 90_000 / spark.sparkContext.defaultParallelism + 2000
 
 
+def test_recomputing_the_input_differently_gives_the_same_blocks(spark, as_if_huge):
+    events = skewed_events(spark, 3000)
+    assert_same(split_series(events).rows, split_series(events.repartition(5)).rows)
+
+
 def test_positions_run_on_across_blocks(spark, either_plan):
     series = split_series(skewed_events(spark, 3000))
     hot = rows_of(with_positions(series, series.shuffled().rows).where("key = 'HOT'").orderBy("event_ts", "event_id"))

@@ -68,6 +68,13 @@ def test_an_upsert_replaces_adds_and_keeps(spark, store):
     assert len(list(Path(store[GOLD].folder.path).glob(f"*/period={int(at(-6 * 3600).timestamp())}"))) == 1
 
 
+def test_an_upsert_refuses_rows_older_than_it_was_promised(spark, store):
+    store[GOLD].upsert(frame(spark, GOLD, [minute(-6, 1)]))
+    with pytest.raises(PySparkException, match="older than"):
+        store[GOLD].upsert(frame(spark, GOLD, [minute(-6, 2, "other")]), since=NOON)
+    assert_same(store[GOLD].read(), [minute(-6, 1)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store[GOLD].upsert(frame(spark, GOLD, [minute(0, 1)]))
     fails_late = F.when(F.col("event_id") == "99", F.raise_error("disk full")).otherwise(F.col("value"))
@@ -151,7 +158,7 @@ def test_csv_reads_back_exactly(spark, tmp_path):
         "é🙂",
         "\t",
     ]
-    texts += ["null", "x" * 70_000]
+    texts += ["null", "a,\0b", "x" * 70_000]
     tags = [None, [], ["a,b", 'c"']]
     rows = [
         {"n": n, "text": text, "number": None if n == 1 else 0.1**n / 3, "ts": at(n + 1e-6), "tags": tags[n % 3]}

@@ -156,6 +156,15 @@ def test_gold(play, store, small):
     assert_matches(store[GOLD].read(), small, aggregates_sql.MINUTES_WITHIN_REACH)
 
 
+def test_a_backlog_can_be_worked_through_file_by_file(spark, store, tiny):
+    for part in in_parts(tiny, SILVER.name, "ingest_ts"):
+        store[SILVER].append(spark.createDataFrame(part).coalesce(1))
+    query = start_gold(store[SILVER].stream(files_per_batch=2), store)
+    finish(query)
+    assert query.lastProgress["batchId"] > 0
+    assert_matches(store[GOLD].read(), tiny, aggregates_sql.MINUTES_WITHIN_REACH)
+
+
 def test_quality_windows_also_count_ids_repeated_across_batches(play, store, tiny):
     parts = in_parts(tiny, SILVER.name, "ingest_ts")
     parts[2] = pa.concat_tables([parts[2], parts[0].slice(0, 20)])
@@ -178,7 +187,8 @@ def test_health_metrics(play, store, tiny):
     inputs = {
         store[volume.table].folder: in_parts(tiny, volume.table.name, volume.time_column) for volume in HEALTH_METRICS
     }
-    play(lambda: start_health_metrics(store, store, Ticks(15 * SECOND, AS_OF - 8 * HOUR, AS_OF)), inputs)
+    streams = {volume: store[volume.table].stream() for volume in HEALTH_METRICS}
+    play(lambda: start_health_metrics(streams, store, Ticks(15 * SECOND, AS_OF - 8 * HOUR, AS_OF)), inputs)
     assert_matches(with_window_label(store[STREAMED_METRICS].read()), tiny, platform_sql.SAMPLED_VOLUMES)
 
 
@@ -210,7 +220,7 @@ def test_forest_alerts_equal_those_of_the_periodic_job(spark, play, store):
     events = [{**row, "ingest_ts": row["event_ts"]} for row in series(values, start=1)]
     parts = [events[:200], events[200:300], events[300:]]
     play(
-        lambda: start_forest_alerts(store, refit_every=100 * SECOND),
+        lambda: start_forest_alerts(store[SILVER].stream(), store, refit_every=100 * SECOND),
         {store[SILVER].folder: [arrow_table(SILVER.ddl, p) for p in parts]},
     )
 
