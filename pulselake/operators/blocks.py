@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulselake.feeds import EVENT_COLUMNS, EVENT_ORDER, SERIES
-from pulselake.session import materialize
+from pulselake.session import materialize, shuffle_partitions
 
 MAX_BLOCK_ROWS_SETTING = "spark.pulselake.maxBlockRows"
 _DEFAULT_MAX_BLOCK_ROWS = 1_000_000
@@ -65,13 +65,18 @@ class Bucket:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with their `block` (from 0) and their group's `block_count`. Both exist only if some group `is_cut`."""
+    """Rows in groups by `keys`, of which no block is too large for a task.
+
+    If some group `is_cut`, all rows have their `block` (from 0) and their group's `block_count`. Otherwise each
+    group is one block. `row_count` sizes the shuffle and may be an estimate.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     row_count: int
     cut_count: int = 0
+    mostly_cut: bool = False
 
     @property
     def is_cut(self) -> bool:
@@ -126,9 +131,10 @@ class Blocks:
         return buckets.cogroup(self._spread(context).groupBy("bucket")).applyInArrow(lambda a, b: run(a, b), schema)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Occupy every core, and deal a group's blocks out to consecutive partitions so that none gets two."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, math.ceil(self.row_count / _DEFAULT_MAX_BLOCK_ROWS))
+        """Occupy every core, and deal a group's blocks out to the partitions in turn."""
+        spark = rows.sparkSession
+        useful = min(shuffle_partitions(spark), math.ceil(self.row_count / _DEFAULT_MAX_BLOCK_ROWS))
+        partitions = max(spark.sparkContext.defaultParallelism, useful)
         buckets = partitions * (self.row_count // (partitions * _BUCKET_ROWS) + 1)
         place = F.shiftrightunsigned(F.xxhash64(*self.keys), 2) + (F.col("block") if self.is_cut else 0)
         return rows.withColumn("bucket", (place % buckets).cast("int")).repartitionById(partitions, "bucket")
@@ -152,11 +158,12 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if longest <= limit:
         return whole
 
-    cuts = materialize(_cut_points(whole, block_rows=limit // 2))
+    block_rows = limit // 2
+    cuts = materialize(_cut_points(whole, block_rows))
     cut_count, most_cuts = (n or 0 for n in cuts.selectExpr("sum(size(cuts))", "max(size(cuts))").first())
     if cut_count == 0:
         return whole
-    blocks = replace(whole, cut_count=cut_count)
+    blocks = replace(whole, cut_count=cut_count, mostly_cut=(cut_count + 1) * block_rows > total / 2)
     return blocks.with_rows(_locate(rows.join(blocks.small(cuts), list(keys), "left"), order, most_cuts, rows.columns))
 
 

@@ -71,8 +71,10 @@ def _block_entries(series: Blocks, scan: "_Scan", resume: DataFrame | None) -> D
         resume = resume.select(*series.keys, "span", *State._fields).withColumns(zeros)
     if not series.is_cut:
         return resume
-    schema = schema_of(series.rows, series.block_key, f"{_PASS_DDL}, {_DIGEST_DDL}, {STATE_DDL}")
-    digests = series.cut_groups().apply(scan.digest, schema)
+    # Digesting all rows reuses the shuffle that scores them, which pays once most rows need a digest anyway.
+    digested = series if series.mostly_cut else series.cut_groups()
+    schema = schema_of(series.rows, [*series.block_key, "block_count"], f"{_PASS_DDL}, {_DIGEST_DDL}, {STATE_DDL}")
+    digests = digested.apply(scan.digest, schema).where("block_count > 1").drop("block_count")
     if resume is not None:
         digests = union_all([digests, resume.withColumn("block", F.lit(-1))])
     about_this_many = series.cut_count if resume is None else series.row_count

@@ -55,6 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes for `rows`, from the sizes of their files. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.times import EPOCH, SECOND, floor_instant, floor_time
 from pulselake.operators.keyed import absent_from, is_plainly_small, overlay
-from pulselake.session import cached
+from pulselake.session import cached, shuffle_partitions
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import Schema
 from pulselake.sources.topics import stream_parquet
@@ -113,7 +113,7 @@ class Table(ABC):
     def _commit(self, name: str, rows: DataFrame, rebalance: bool = False) -> Folder:
         rows = self._conform(rows).withColumn("period", self._period())
         # Every task writes a file for each period that it holds, so many tasks first regroup their rows by period.
-        if rebalance and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FILES_PER_PERIOD:
+        if rebalance and shuffle_partitions(self.spark) > _FILES_PER_PERIOD:
             rows = rows.hint("rebalance", "period")
         return self.folder.publish(_COMMIT + name, rows.write.partitionBy("period").parquet)
 
