@@ -37,6 +37,7 @@ from pulselake.streaming.services import PACE, Services
 from pulselake.streaming.windows import start_evaluation_windows, start_quality_windows
 
 Arguments = argparse.Namespace
+Command = Callable[[Store, Arguments], object]
 
 QUERIES = {
     name: query
@@ -85,13 +86,9 @@ def parameter(text: str) -> tuple[str, object]:
 
 _TABLES = {table.name: table for table in PLATFORM_TABLES}
 _OPTIONS = {
-    "--as-of": {
-        "type": instant, "metavar": "TIME", "help": "the time to take for now, in ISO-8601 (default: the clock)"
-    },
+    "--as-of": {"type": instant, "metavar": "TIME", "help": "the ISO-8601 time to take for now (default: the clock)"},
     "--since": {"type": instant, "metavar": "TIME", "required": True, "help": "where the stretch to fill in begins"},
-    "--every": {
-        "type": seconds, "metavar": "SECONDS", "help": "keep running at this pace (default: run once and exit)"
-    },
+    "--every": {"type": seconds, "metavar": "SECONDS", "help": "keep running at this pace (default: run once)"},
     "--batch-limit": {"type": int, "metavar": "N", "help": "files or Kafka records per micro-batch (default: all)"},
     "--memory": {"type": seconds, "metavar": "SECONDS", "help": "how long to remember an id (default: for good)"},
     "--topic": {"required": True, "help": "a folder of records, or with --kafka the name of a topic"},
@@ -117,9 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulselake")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(
-        name: str, about: Callable, options: str, run: Callable[[Store, Arguments], object], read_only=False
-    ) -> None:
+    def add(name: str, about: Callable, options: str, run: Command, read_only: bool = False) -> None:
+        """Add a command that is described by the docstring of `about`."""
         summary = inspect.getdoc(about).partition("\n")[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(about))
         command.add_argument("--store", required=True, metavar="FOLDER", help="the folder that holds the tables")
@@ -128,14 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, read_only=read_only, batch_limit=None)
 
     def add_stream(name: str, start: Callable, options: str, inputs: Callable[[Store, Arguments], dict]) -> None:
-        add(
-            name, start, f"{options} --every --batch-limit", lambda s, a: finish(
-                start(store=s, every=a.every, **inputs(s, a))
-            )
-        )
+        def run(store: Store, arguments: Arguments) -> None:
+            finish(start(store=store, every=arguments.every, **inputs(store, arguments)))
+
+        add(name, start, f"{options} --every --batch-limit", run)
 
     def add_backfill(name: str, job: Callable, pace: timedelta) -> None:
-        add(name, job, "--since --as-of", lambda s, a: job(s, Ticks(pace, a.since, _as_of(a))))
+        add(name, job, "--since --as-of", lambda store, args: job(store, Ticks(pace, args.since, _as_of(args))))
 
     topic, topics = "--topic --kafka", "--topic --kafka --dead-letter-topic"
     add("run-all", run_everything, f"{topic} --as-of", _run_all)
@@ -147,12 +142,12 @@ def _parser() -> argparse.ArgumentParser:
         add(name, job, "--as-of --every", partial(_once_or_repeatedly, name, job))
     add("export", export_results, "--to", _export)
 
-    add("rebuild-gold", rebuild_gold, "--as-of", lambda s, a: rebuild_gold(s, _as_of(a)))
-    add("merge-archive", merge_archive, "", lambda s, a: merge_archive(s))
-    add("publish", publish_history, topic, lambda s, a: publish_history(s, **_raw_topic(s, a)))
+    add("rebuild-gold", rebuild_gold, "--as-of", lambda store, args: rebuild_gold(store, _as_of(args)))
+    add("merge-archive", merge_archive, "", lambda store, args: merge_archive(store))
+    add("publish", publish_history, topic, lambda store, args: publish_history(store, **_raw_topic(store, args)))
     add("import", import_rows, "table connection --from-table", _import)
-    add("catch-up-ewma", catch_up_ewma, "--since --as-of", lambda s, a: catch_up_ewma(s, a.since, _as_of(a)))
-    add("backfill-ewma", backfill_ewma, "", lambda s, a: backfill_ewma(s))
+    add("catch-up-ewma", catch_up_ewma, "--since --as-of", _catch_up)
+    add("backfill-ewma", backfill_ewma, "", lambda store, args: backfill_ewma(store))
     add_backfill("backfill-quality", backfill_quality, PACE["quality"])
     add_backfill("backfill-evaluation", backfill_evaluations, PACE["evaluation"])
 
@@ -170,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("query", _query, "query parameters --to", _query, read_only=True)
     add("sql", Store.sql, "text parameters --to", _sql, read_only=True)
-    add("superseded", Store.superseded, "", lambda s, a: print(*s.superseded(), sep="\n"), read_only=True)
+    add("superseded", Store.superseded, "", _superseded, read_only=True)
     return parser
 
 
@@ -235,6 +230,14 @@ def _import(store: Store, arguments: Arguments) -> None:
     import_rows(store, table, rows)
 
 
+def _catch_up(store: Store, arguments: Arguments) -> None:
+    catch_up_ewma(store, arguments.since, _as_of(arguments))
+
+
+def _superseded(store: Store, _arguments: Arguments) -> None:
+    print(*store.superseded(), sep="\n")
+
+
 def _export(store: Store, arguments: Arguments) -> None:
     print(*export_results(store, arguments.to and Folder(store.spark, arguments.to)).values(), sep="\n")
 

@@ -42,11 +42,12 @@ class Field:
     def json(self, if_absent: str = "null") -> Column:
         """The field's JSON text."""
         # Telling an absent field from a null one takes another pass over the text, so it is done only if it matters.
-        is_absent = if_absent != "null" and f"NOT array_contains(json_object_keys(_json_text), '{self.name}')"
+        is_present = f"array_contains(json_object_keys(_json_text), '{self.name}')"
+        otherwise = "'null'" if if_absent == "null" else f"if({is_present}, 'null', '{if_absent}')"
         return F.expr(f"""CASE
             WHEN {self._is_string} THEN btrim(to_json(array({self._text})), '[]')
             WHEN {self._raw} IS NOT NULL THEN {self._text}
-            WHEN {is_absent} THEN '{if_absent}' ELSE 'null' END""")
+            ELSE {otherwise} END""")
 
     def text(self) -> Column:
         """A string unchanged, null as null, and anything else as its JSON text."""

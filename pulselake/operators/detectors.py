@@ -15,7 +15,7 @@ from pulselake.functions.times import MINUTE
 from pulselake.operators import ticks
 from pulselake.operators.blocks import Blocks, split_groups, split_series
 from pulselake.operators.cooldown import outside_cooldown, outside_running_cooldown
-from pulselake.operators.ewma import SPAN, ewma_scores
+from pulselake.operators.ewma import DEFAULT_SPAN, ewma_scores
 from pulselake.operators.features import explain
 from pulselake.operators.forest import ForestModel
 
@@ -33,7 +33,7 @@ class EwmaDetector:
     """
 
     threshold: float = 3.5
-    span: int = SPAN
+    span: int = DEFAULT_SPAN
     min_rows: int = 30
     tail: int = 20
     lookback: timedelta = 30 * MINUTE

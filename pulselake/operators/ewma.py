@@ -21,7 +21,7 @@ from pulselake.functions.times import micros
 from pulselake.operators.blocks import Blocks, Bucket, row_tuples, schema_of, with_arrays
 from pulselake.operators.keyed import union_all
 
-SPAN = 20
+DEFAULT_SPAN = 20
 NEGLIGIBLE = 1e-9
 STATE_DDL = "last_micros bigint, last_value double, residual double, variance double, rows_seen bigint"
 
@@ -34,7 +34,7 @@ _CELLS_AT_ONCE = 50_000
 
 def ewma_scores(
     series: Blocks,
-    spans: Sequence[int] = (SPAN,),
+    spans: Sequence[int] = (DEFAULT_SPAN,),
     *,
     min_rows: int = 1,
     tail: int | None = None,
@@ -44,8 +44,8 @@ def ewma_scores(
 ) -> DataFrame:
     """The rows of `series`, once per `span`, with `ewma_mean`, `ewma_std`, `z` and `rows_seen` of their `value`.
 
-    The deviation and `z` are null as long as every value equals the first. Rows that carry a span of ticks are
-    scored once per `tick`, among the rows which that tick sees.
+    The deviation and `z` are null as long as every value equals the first. Rows that have a `first_tick` and a
+    `last_tick` are scored once per `tick` from one to the other, among the rows which that tick sees.
 
     `min_rows` leaves out shorter series, `tail` all but each series' last rows, and `min_z` the rows with a smaller
     `|z|`. A pause longer than `idle` starts a series afresh.
@@ -83,7 +83,10 @@ def _block_entries(series: Blocks, scan: "_Scan", resume: DataFrame | None) -> D
 
 
 class _Passes(NamedTuple):
-    """Passes laid end to end. A pass goes over the rows of one block that one tick sees."""
+    """Passes laid end to end. A pass goes over the rows of one block that one tick sees.
+
+    `picks` lists the row numbers of all passes. The other arrays give each pass's block, tick and start in `picks`.
+    """
 
     blocks: np.ndarray
     ticks: np.ndarray
@@ -107,6 +110,7 @@ class _Scan:
     min_z: float | None
 
     def digest(self, bucket: Bucket) -> pa.Table:
+        """One row per block: its digest, and the state in which it ends when run alone."""
         parts = []
         for recurrence, passes, values, times in self._passes(bucket):
             heads, ends = passes.heads, passes.heads + passes.lengths - 1
@@ -118,10 +122,12 @@ class _Scan:
         return pa.concat_tables(parts)
 
     def chain(self, digests: Bucket) -> pa.Table:
+        """One entry per block: the state in which it begins."""
         blocks = digests.rows.to_pylist()
         return pa.Table.from_pylist([entry for series in digests.slices() for entry in self._entries(blocks[series])])
 
     def score(self, bucket: Bucket, entries: pa.Table | None = None) -> pa.Table:
+        """The wanted rows with their scores. A block without an entry is a whole series."""
         keys, entry_of = bucket.keys(), {}
         if entries is not None:
             entry_of = dict(zip(row_tuples(entries.select([*bucket.key_names, "span", "tick"])), entries.to_pylist()))

@@ -52,6 +52,15 @@ def test_estimated_percentiles_are_within_half_a_percent_of_their_rank(spark, sm
             assert delays[max(low - 1, 0)] <= row[name] <= delays[min(high, len(delays) - 1)]
 
 
+def test_estimated_percentiles_count_negative_and_huge_delays(spark):
+    delays = [-259200.5, -1, -1, -0.000001, 10**6]
+    events = [
+        event(n, -delay, 1, delay=delay) for n, delay in enumerate(delays)
+    ] + [event("alone", 3600, 1, delay=0.25)]
+    estimates = latency.estimated_latency(frame(spark, SILVER, events)).orderBy("hour_start")
+    assert [tuple(row)[2:] for row in estimates.collect()] == [(5, -1, 10**6), (1, 0.25, 0.25)]
+
+
 def test_a_difference_must_exceed_a_limit_to_count(spark):
     counts = (101, 102, 105, 106)
     stream = frame(spark, GOLD, [minute(str(count), count) for count in counts])

@@ -2,13 +2,14 @@ import json
 import math
 from collections import Counter
 
-from pulselake.operators import evaluation, labels
+from pulselake.operators import backtests, evaluation, labels
+from pulselake.operators.detectors import WORKING_EWMA
 from pulselake.plans.monitoring import evaluate_detectors
 from pulselake.queries import evaluation as queries
 from pulselake.queries import evaluation_sql
 from pulselake.sources.schemas import ALERTS, SILVER
 from tests import plain_python
-from tests.support import alert, assert_same, at, column, event, frame, rows_of, run_sql
+from tests.support import alert, assert_same, at, column, event, frame, rows_of, run_sql, series
 
 
 def test_only_json_true_and_the_number_one_are_labels(spark):
@@ -118,3 +119,46 @@ def test_the_backtest_counts_what_plain_python_finds(spark, small):
         ],
     )
     assert all(row["recall"] >= 0.6 and row["fp"] < 0.05 * row["events"] for row in rows_of(result))
+
+
+def odd_history() -> list[dict]:
+    calm = [100 + n % 3 for n in range(600)]
+    return [
+        *series(calm, "é, \"quoted\"\n"),
+        event("found", 300.5, 160, "é, \"quoted\"\n", label=True),
+        *series([0.1] * 80, "constant"),
+        *series(calm[:28], "short"),
+        event("in a short series", 50, 160, "short", label=True),
+    ]
+
+
+def test_the_comparison_leaves_out_short_series_and_lists_silent_sources(spark, either_plan):
+    compared = rows_of(backtests.compare_detectors(frame(spark, SILVER, odd_history()), WORKING_EWMA))
+    assert Counter((row["source"], row["events"], row["tp"], row["fn"]) for row in compared) == {
+        ("stock", 681, 1, 0): 3,
+        ("social", 0, 0, 0): 3,
+    }
+
+
+def test_the_sweep_counts_labels_of_short_series_as_misses(spark):
+    swept = backtests.sweep_ewma(frame(spark, SILVER, odd_history()), spans=[20], thresholds=[3.0, 3.5])
+    assert {(row["source"], row["threshold"]): (row["tp"], row["fn"]) for row in rows_of(swept)} == {
+        ("stock", 3.0): (1, 1),
+        ("stock", 3.5): (0, 2),
+        ("social", 3.0): (0, 0),
+        ("social", 3.5): (0, 0),
+    }
+
+
+def test_labels_after_the_split_do_not_move_the_tuned_threshold(spark):
+    tuned = backtests.tune_ewma(frame(spark, SILVER, odd_history()), test_from=at(300))
+    assert [(row["threshold"], row["train_f1"], row["tp"]) for row in rows_of(tuned.orderBy("source"))] == [
+        (1.0, 0.0, 0),
+        (1.0, 0.0, 1),
+    ]
+
+
+def test_the_backtest_keeps_only_unlabelled_events_of_long_series(spark):
+    tested = backtests.backtest_with_planted(frame(spark, SILVER, odd_history()), WORKING_EWMA)
+    assert column(tested, "events", "source") == [0, 680]
+    assert all(row["tp"] + row["fn"] == row["injected"] for row in rows_of(tested))

@@ -24,6 +24,7 @@ from pulselake.queries import (
     platform_sql,
     quality_sql,
 )
+from pulselake.queries.ingest import stream_dedup_bounded_state
 from pulselake.queries.inputs import AS_OF
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import ALERTS, ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, GOLD, SILVER
@@ -46,7 +47,7 @@ from pulselake.streaming.windows import (
     start_quality_windows,
 )
 from tests import plain_python
-from tests.support import arrow_table, assert_same, at, column, event, frame, rows_of, run_sql, series
+from tests.support import arrow_table, assert_same, at, column, event, frame, message, records, rows_of, run_sql, series
 
 
 def in_parts(data_dir: str, table: str, order: str) -> list[pa.Table]:
@@ -128,6 +129,15 @@ def test_progress(play, store, topic, messages, small):
     assert_matches(store[ingest.PROGRESS].read(), small, ingest_sql.PARTITION_COUNTERS)
 
 
+def test_running_counts_are_reported(spark, store, topic, caplog):
+    topic.publish(records(spark, [message(), message(), b"not a message"]))
+    progress = ingest.start_progress(topic, store)
+    with caplog.at_level("INFO", "pulselake"):
+        finish(progress, ingest.start_silver(topic, store))
+    assert tuple(progress.lastProgress["observedMetrics"]["ingest"]) == (3, 2, 1)
+    assert "2 messages accepted and 1 rejected" in caplog.text
+
+
 def test_dedup_for_good(play, store, small):
     play(
         lambda: start_dedup(store[BRONZE].stream(), store),
@@ -148,6 +158,11 @@ def test_dedup_with_a_memory_forgets_ids_only_beyond_it(play, store):
     assert column(store[FIRST_ARRIVALS].read(), "id", "id") == [1, 3, 5, 6]
 
 
+def test_dedup_with_a_memory_keeps_every_first_arrival(spark, small):
+    firsts = f"SELECT * EXCLUDE (payload_json) FROM ({ingest_sql.FIRST_ARRIVALS})"
+    assert_matches(stream_dedup_bounded_state(spark, small), small, firsts)
+
+
 def test_gold(play, store, small):
     play(
         lambda: start_gold(store[SILVER].stream(), store),
