@@ -1,6 +1,7 @@
 """Picking and matching rows by key, in ways that stay balanced when one key holds a large share of the rows."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
@@ -17,6 +18,10 @@ BROADCAST_ROWS_SETTING = "spark.pulselake.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 500_000
 # Turns the row limit into one on input size: 8 MB by default, below the 10 MB up to which Spark broadcasts by itself.
 _BYTES_PER_ROW = 16
+# A Bloom filter is a table of at most so many 64-bit words. Each key sets a few bits in one of them.
+_MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 2
+_BITS_PER_KEY = 5
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,14 +74,39 @@ def is_plainly_small(rows: DataFrame) -> bool:
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not among the many `stored` ones. `rows` are read more than once, so cache them.
 
-    An anti-join would shuffle all of `stored`. Few rows are instead sent to its scan, to fetch just their matches.
+    An anti-join would shuffle all of `stored`. Instead the keys of few rows, or a Bloom filter of many, are sent to
+    its scan, so that only their matches leave it.
     """
-    keys = list(keys)
-    if fits_broadcast(rows, rows.count()):
+    keys, row_count = list(keys), rows.count()
+    if fits_broadcast(rows, row_count):
         stored = F.broadcast(stored.join(F.broadcast(rows.select(*keys)), keys, "left_semi").distinct())
+    else:
+        stored = probable_matches(stored, F.struct(*keys), rows.select(F.struct(*keys).alias("key")), row_count)
     return rows.join(stored, keys, "left_anti")
 
 
+def probable_matches(rows: DataFrame, key: Column, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """All `rows` whose `key` is in the single column of `wanted`, and a few others, without shuffling `rows`.
+
+    What is broadcast is a Bloom filter of bounded size. Up to 8 million wanted keys it lets through fewer than one
+    other row in a thousand, and at 50 million about one in ten.
+    """
+    word_count = min(wanted_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+
+    def word_of(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 32) % word_count
+
+    def bits_of(value: Column) -> Column:
+        # A shift uses the low six bits of its distance.
+        one, places = F.lit(1).cast("long"), (F.shiftright(F.hash(value), 6 * n) for n in range(_BITS_PER_KEY))
+        return reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+
+    word, bits, value = f"word_{uuid.uuid4().hex}", f"bits_{uuid.uuid4().hex}", wanted[0]
+    words = wanted.groupBy(word_of(value).alias(word)).agg(F.bit_or(bits_of(value)).alias(bits))
+    all_set = bits_of(key).bitwiseAND(F.bitwise_not(bits)) == 0
+    return rows.join(F.broadcast(words), (word_of(key) == F.col(word)) & all_set, "left_semi")
+
+
 def join_on_equal_or_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join on `keys` in which null matches null, as it does in a grouping."""
     twins = {name: f"_right_{name}" for name in keys}
