@@ -55,6 +55,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compact, read by column, and with its true size known to the planner.
+
+    The new folder is removed when the application exits.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
