@@ -140,8 +140,16 @@ def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
 
 def _fitting(holders: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row that has `tokens` with the rules that it holds in full, found through their anchor tokens."""
-    posted = holders.withColumn("anchor", F.explode_outer("tokens")).join(rules, "anchor")
-    return posted.where(F.size(F.array_except("rule", "tokens")) == 0)
+    # Only a hash goes along with each token, so a URL of very many tokens is not copied once for each.
+    holders = holders.withColumn("holder", F.xxhash64("tokens"))
+    candidates = (
+        holders.select("holder", F.explode_outer("tokens").alias("anchor"))
+        .join(rules, "anchor")
+        .groupBy("holder")
+        .agg(F.collect_set(F.struct(*rules.columns)).alias("rules"))
+    )
+    held = F.filter("rules", lambda found: F.forall(found["rule"], lambda token: F.array_contains("tokens", token)))
+    return holders.join(candidates, "holder").select(*holders.columns, F.inline(held))
 
 
 def _longest_listed(distinct: DataFrame, listed: DataFrame) -> DataFrame:
