@@ -145,7 +145,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, signed: DataFrame, block_
 
     in_any_item = F.array_intersect(_shingles("text", width, _spelled), F.flatten("items.shingles"))
     pairs = suspects.join(blocks, "key").select("key", F.inline(let(in_any_item, measured)))
-    return pairs.where("shared_shingles >= min_shared")
+    return pairs.where("shared_shingles >= min_shared").distinct()
 
 
 def _shingles(text: str, width: int, combine: Callable[..., Column]) -> Column:
