@@ -21,10 +21,10 @@ from pulselake.session import stored
 _STEM_LETTERS, _STEM_MARK = 4, "*"
 # A feature enters the model if toxic texts hold it so many times as often as clean ones, and that is significant.
 _MIN_RATE_RATIO = 8
-_MIN_G_STATISTIC = 15.0
+_MIN_G_STATISTIC = 10.0
 # A word is abusive if at least this share of the texts that hold it are toxic.
-_ABUSIVE_SHARE = 0.98
-_L1_PENALTY, _STEPS, _RATE, _MIN_THRESHOLD_GAP = 0.5, 800, 0.3, 0.01
+_ABUSIVE_SHARE = 0.5
+_RIDGE_PENALTY, _STEPS, _RATE, _MIN_THRESHOLD_GAP = 0.3, 800, 0.3, 0.01
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,7 @@ def _telling_features(examples: DataFrame, toxic_count: int, clean_count: int, l
 def _fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, copies: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the L1-penalised negative log-likelihood. (`rows`, `columns`) are the ones of the feature matrix."""
+    """Minimise the penalised negative log-likelihood. (`rows`, `columns`) are the ones of the feature matrix."""
     grade_count = grade.max() + 1
     weights, thresholds = np.zeros(columns.max() + 1), np.arange(1.0, grade_count)
     weight_descent, threshold_descent = Adam(weights, _RATE, _STEPS), Adam(thresholds, _RATE, _STEPS)
@@ -173,7 +173,7 @@ def _fit_cumulative_link(
         narrowness = (1 / np.expm1(np.diff(bounds)))[grade]
         by_lower = np.bincount(grade, copies * (1 - reached + narrowness), grade_count)
         by_upper = np.bincount(grade, copies * (passed + narrowness), grade_count)
-        weight_descent.step(np.bincount(columns, (copies * (reached + passed - 1))[rows]) + _L1_PENALTY)
+        weight_descent.step(np.bincount(columns, (copies * (reached + passed - 1))[rows]) + _RIDGE_PENALTY * weights)
         threshold_descent.step(by_lower[1:] - by_upper[:-1])
         np.maximum(weights, 0, out=weights)
         thresholds[:] = np.maximum.accumulate(thresholds - spacing) + spacing
