@@ -22,6 +22,8 @@ from pulselake.operators.keyed import union_all
 from pulselake.session import scratch_folder, shuffle_partitions, stored
 from pulselake.sources.folders import Folder
 
+_ENTRY = "line_hash binary, doc_id bigint"
+
 
 @dataclass(frozen=True)
 class LineRuns:
@@ -60,21 +62,27 @@ class LineRuns:
         """
         own = range(number, number + 1)
         if own not in self._spans():
-            new = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
-            new = new.repartition(self.buckets, "line_hash")
+            new = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id")).repartition(self.buckets, "line_hash")
             for span in self.live_spans(number):
-                new = new.join(self._compacted(span).select("line_hash").hint("merge"), "line_hash", "left_anti")
+                self._compact(span)
+                new = new.join(self._bucketed(span).select("line_hash").hint("merge"), "line_hash", "left_anti")
             self._write(own, new)
         return self._read(own)
 
-    def _compacted(self, span: range) -> DataFrame:
-        if span not in self._spans():
-            if len(span) == 1:
-                raise ValueError(f"Batch {span.start} has not been added to {self.folder.path}.")
-            size = len(span) // self.fan_in
-            merged = union_all(self._compacted(range(start, start + size)) for start in span[::size])
-            self._write(span, merged.repartition(self.buckets, "line_hash"))
-        return self._read(span)
+    def _compact(self, span: range) -> None:
+        """Make the run for `span` out of those of the level below, unless it is there."""
+        if span in self._spans():
+            return
+        if len(span) == 1:
+            raise ValueError(f"Batch {span.start} has not been added to {self.folder.path}.")
+        size = len(span) // self.fan_in
+        below = [range(start, start + size) for start in span[::size]]
+        for part in below:
+            self._compact(part)
+        self._write(span, self._read(*below).repartition(self.buckets, "line_hash"))
+
+    def _run(self, span: range) -> Folder:
+        return self.folder / f"run-{span.start}-{span.stop}"
 
     def _spans(self) -> list[range]:
         return [range(*map(int, run.name.split("-")[1:])) for run in self.folder.children("run-")]
@@ -82,14 +90,17 @@ class LineRuns:
     def _write(self, span: range, entries: DataFrame) -> None:
         writer = entries.write.format("parquet").bucketBy(self.buckets, "line_hash").sortBy("line_hash")
         with self._table_name() as table:
-            self.folder.publish(f"run-{span.start}-{span.stop}", lambda path: writer.saveAsTable(table, path=path))
+            self.folder.publish(self._run(span).name, lambda path: writer.saveAsTable(table, path=path))
+
+    def _read(self, *spans: range) -> DataFrame:
+        return self.folder.spark.read.schema(_ENTRY).parquet(*(self._run(span).path for span in spans))
 
-    def _read(self, span: range) -> DataFrame:
+    def _bucketed(self, span: range) -> DataFrame:
         with self._table_name() as table:
             self.folder.spark.sql(
-                f"CREATE TABLE {table} (line_hash BINARY, doc_id BIGINT) USING parquet CLUSTERED BY (line_hash) "
+                f"CREATE TABLE {table} ({_ENTRY}) USING parquet CLUSTERED BY (line_hash) "
                 f"SORTED BY (line_hash) INTO {self.buckets} BUCKETS LOCATION {{path}}",
-                path=(self.folder / f"run-{span.start}-{span.stop}").path,
+                path=self._run(span).path,
             )
             return self.folder.spark.table(table)
 
