@@ -16,6 +16,8 @@ from pulselake.llm.block_features import BUCKETS, MEASURE_COUNT, Bags, Features,
 _PATH_WIDTH, _WORD_WIDTH, _HIDDEN = 16, 4, 24
 _INPUTS = _PATH_WIDTH + _WORD_WIDTH + MEASURE_COUNT + 1
 _PAGES_PER_STEP, _RATE = 32, 0.02
+# Word vectors learn slowly, so that only words that are met often come to matter.
+_WORD_RATE = 0.004
 
 
 class BlockLabeller:
@@ -40,6 +42,7 @@ class BlockLabeller:
         """Learn from pages, each given as its features and its blocks' labels."""
         random = np.random.default_rng(seed)
         descents = {name: Adam(values, _RATE, steps) for name, values in self.weights.items()}
+        descents["words"] = Adam(self.weights["words"], _WORD_RATE, steps)
         for _ in range(steps):
             features, labels = zip(*(pages[n] for n in random.integers(len(pages), size=_PAGES_PER_STEP)))
             for name, change in self.gradients(concatenate(features), np.concatenate(labels)).items():

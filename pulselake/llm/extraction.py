@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import share, slices
-from pulselake.llm.block_features import features_of
+from pulselake.llm.block_features import Features, features_of
 from pulselake.llm.block_labeller import BlockLabeller
 from pulselake.llm.frames import utf8
-from pulselake.llm.html_blocks import leaf_blocks
+from pulselake.llm.html_blocks import Block, leaf_blocks
 from pulselake.llm.page_layouts import PageComposer, stated_labels
 
 _HTML_BYTES_AT_ONCE = 1 << 20
+# Real pages are repeated in training until there is at least one for so many composed ones.
+_COMPOSED_PER_REAL_PAGE = 4
 
 
 def fit_labeller(
@@ -43,10 +45,10 @@ def fit_labeller(
     )
     parsed = [leaf_blocks(page.decode(errors="replace")) for page in sorted(row.html for row in sample.collect())]
     composer = PageComposer([word for blocks in parsed for block in blocks for word in block.words], seed)
-    examples = [(blocks, labels) for blocks in parsed if (labels := stated_labels(blocks))]
-    examples += (composer.page() for _ in range(composed_pages))
-    encoded = [(features_of([blocks]), np.array(labels)) for blocks, labels in examples]
-    return BlockLabeller(seed).fit(encoded, steps, seed)
+    real = [_example(blocks, labels) for blocks in parsed if (labels := stated_labels(blocks))]
+    composed = [_example(*composer.page()) for _ in range(composed_pages)]
+    repeats = composed_pages // (_COMPOSED_PER_REAL_PAGE * max(len(real), 1)) + 1
+    return BlockLabeller(seed).fit(real * repeats + composed, steps, seed)
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
@@ -67,6 +69,10 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     return pages.withColumn("text", main_texts(utf8("html"))).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _example(blocks: list[Block], labels: list[bool]) -> tuple[Features, np.ndarray]:
+    return features_of([blocks]), np.array(labels)
+
+
 def _main_texts(markup: Sequence[bytes], labeller: BlockLabeller) -> Iterator[str]:
     pages = [leaf_blocks(page.decode(errors="replace")) for page in markup]
     is_main = labeller.logits(features_of(pages)) > 0 if any(pages) else np.zeros(0, bool)

@@ -5,7 +5,7 @@ markup, so their words are also laid out anew, in pages that mark their regions
 """
 
 import html
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from random import Random
 
 from pulselake.llm.html_blocks import Block, leaf_blocks
@@ -23,9 +23,10 @@ _REGIONS = {
     "tools": ("footer nav div", "share sharing social tags toolbar tools meta byline"),
     "comments": ("section", "comments comment discussion replies reply responses thread disqus feedback"),
 }
+_NEUTRAL_TAGS = ("div", "div", "div", "div", "div", "section", "td")
 _NEUTRAL_NAMES = "wrapper wrap container page row col column inner outer box block grid layout site section".split()
 _STOCK_PHRASES = {
-    "footer": ("© Copyright", "© All rights reserved.", "Privacy Terms Contact", "Powered by"),
+    "footer": ("©", "Copyright ©", "© All rights reserved.", "Privacy Terms Contact", "Powered by"),
     "notice": ("We use cookies.", "This site uses cookies. Accept", "Please enable JavaScript."),
     "advert": ("Advertisement", "Sponsored", "Buy now!"),
     "form": ("Subscribe to our newsletter", "Search", "Sign in", "Your email", "Leave a comment"),
@@ -67,12 +68,17 @@ class PageComposer:
         before = self._some(self._menu, self._advert, self._notice, self._sidebar, share=0.12)
         middle = self._wrapped(before + self._article() + below, self._pick("div", "div", "section", "main"))
         columns = [self._some(self._sidebar, share=0.3), middle, self._some(self._sidebar, self._advert)]
-        if self._chance(0.12):
-            body = _inside("table", _inside("tr", [part for column in columns for part in _inside("td", column)]))
-        else:
-            body = self._wrapped([part for column in columns for part in column])
         ending = self._some(self._footer, share=0.9) + self._some(self._notice, share=0.2)
-        whole = self._article() if self._chance(0.04) else self._wrapped(above + body + ending)
+        if self._chance(0.15):
+            ending = _leaf(self._pick("p", "div"), f"{self._pick(*_STOCK_PHRASES['footer'])} {self._run(15)}")
+        if self._chance(0.15):
+            rows = [[above], columns, [self._pick(ending, self._blurb("footer"))]]
+            cells = (_joined(_inside("td", cell) for cell in row) for row in rows)
+            whole = _inside("table", _joined(_inside("tr", row) for row in cells))
+        elif self._chance(0.05):
+            whole = self._article()
+        else:
+            whole = self._wrapped(above + self._wrapped(_joined(columns)) + ending)
         markup, labels = zip(*whole)
         return leaf_blocks("".join(markup)), [label for label in labels if label is not None]
 
@@ -80,7 +86,7 @@ class PageComposer:
         paragraph, longest = self._pick("p", "p", "p", "div"), self._pick(25, 60, 120)
 
         def leaves(tag: str, most_words: int, most: int = 1) -> _Markup:
-            return [part for _ in self._times(most) for part in _leaf(tag, self._prose(most_words), True)]
+            return _joined(_leaf(tag, self._prose(most_words), True) for _ in self._times(most))
 
         variety = (
             lambda: leaves(self._pick("h2", "h3", "h4"), 8) + leaves(paragraph, longest),
@@ -124,7 +130,7 @@ class PageComposer:
         return self._region("advert", _leaf("div", self._link(12)) if self._chance(0.3) else self._blurb("advert"))
 
     def _sidebar(self) -> _Markup:
-        teasers = [part for _ in self._times(3) for part in _leaf("h4", self._link(8)) + _leaf("p", self._run(30))]
+        teasers = _joined(_leaf("h4", self._link(8)) + _leaf("p", self._run(30)) for _ in self._times(3))
         content = self._pick(self._links(8), self._links(8), teasers, _leaf("p", self._prose(60)))
         return self._region("sidebar", self._heading("sidebar") + content)
 
@@ -145,12 +151,13 @@ class PageComposer:
 
     def _region(self, region: str, content: _Markup) -> _Markup:
         style, (tags, names) = self._pick(*self._styles), _REGIONS[region]
-        tag = self._pick(*tags.split()) if style in ("tag", "both") else self._pick("div", "div", "div", "section")
+        tag = self._pick(*tags.split()) if style in ("tag", "both") else self._pick(*_NEUTRAL_TAGS)
         is_named = style in ("name", "both") or style == "tag" and tag in ("div", "section")
         words = [self._pick(*names.split())] if is_named else []
         if self._chance(0.4):
             words.append(self._neutral_name(may_mislead=is_named))
-        return _inside(tag, self._wrapped(content, share=0.2), f' class="{"-".join(words)}"')
+        marked = _inside(tag, self._wrapped(content, share=0.2), f' class="{"-".join(words)}"')
+        return _inside("table", _inside("tr", marked)) if tag == "td" else marked
 
     def _wrapped(self, content: _Markup, tag: str = "div", share: float = 0.4) -> _Markup:
         while self._chance(share):
@@ -169,7 +176,7 @@ class PageComposer:
         if self._chance(0.35):
             return _leaf(self._pick("div", "p"), self._pick(" | ", " ", " › ").join(links))
         outer, inner = self._pick(("ul", "li"), ("ul", "li"), ("div", "div"))
-        return _inside(outer, [part for link in links for part in _leaf(inner, link)])
+        return _inside(outer, _joined(_leaf(inner, link) for link in links))
 
     def _blurb(self, region: str) -> _Markup:
         phrase = self._pick(*_STOCK_PHRASES[region]) if self._chance(0.5) else ""
@@ -192,8 +199,7 @@ class PageComposer:
         return text + "." if most_words > 12 and self._chance(0.8) else text
 
     def _some(self, *makers, share: float = 0.4) -> _Markup:
-        chosen = [make for make in self._random.sample(makers, len(makers)) if self._chance(share)]
-        return [part for make in chosen for part in make()]
+        return _joined(make() for make in self._random.sample(makers, len(makers)) if self._chance(share))
 
     def _times(self, most: int) -> range:
         return range(self._random.randint(1, most))
@@ -211,3 +217,7 @@ def _inside(tag: str, content: _Markup, attributes: str = "") -> _Markup:
 
 def _leaf(tag: str, text: str, is_main: bool = False) -> _Markup:
     return _inside(tag, [(text, is_main)])
+
+
+def _joined(pieces: Iterable[_Markup]) -> _Markup:
+    return [part for piece in pieces for part in piece]
