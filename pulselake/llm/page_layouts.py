@@ -33,6 +33,7 @@ _STOCK_PHRASES = {
     "sidebar": ("Related articles", "Most read", "Popular posts", "About us", "Categories"),
     "comments": ("Comments", "Reader comments", "Responses", "Discussion"),
 }
+_STOCK_WORDS = "© Reply says: wrote: | › cookies. Advertisement Sponsored Comments".split()
 _ARTICLE_MARKS = frozenset({"<article>", "<main>"})
 _BOILERPLATE_MARKS = frozenset(
     {"<nav>", "<header>", "<footer>", "<aside>", "<form>", "<dialog>", "<button>", "<select>"}
@@ -92,6 +93,8 @@ class PageComposer:
             lambda: leaves(self._pick("h2", "h3", "h4"), 8) + leaves(paragraph, longest),
             lambda: _inside(self._pick("ul", "ol"), leaves("li", self._pick(12, longest), 4)),
             lambda: leaves(self._pick("blockquote", "pre"), longest),
+            # An article may hold any words, even those of boilerplate, so its paragraphs must be known by their place.
+            lambda: _leaf(paragraph, self._pick(*_STOCK_WORDS), True),
             lambda: _inside(self._pick("blockquote", "section", "div"), leaves("p", longest, 3)),
             lambda: _inside("table", _inside("tr", leaves("th", 2, 2)) + _inside("tr", leaves("td", 12, 3))),
             lambda: _inside("figure", leaves("figcaption", 15)),
