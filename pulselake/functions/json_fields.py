@@ -15,6 +15,8 @@ from pulselake.functions.times import ISO_OUTPUT
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 _DECIMAL_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+# All up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'
 
 
 def with_fields(rows: DataFrame, column: str, names: Collection[str]) -> DataFrame:
@@ -51,7 +53,10 @@ class Field:
 
     def text(self) -> Column:
         """A string unchanged, null as null, and anything else as its JSON text."""
-        return F.expr(self._text)
+        # The parser respells a fraction as a double. Read again with every number in quotes, it keeps its digits.
+        quoted = f"""regexp_replace(_json_text, r'{_UP_TO_NUMBER}', '$1"$2"')"""
+        is_fraction = f"NOT {self._is_string} AND contains({self._raw}, '.') AND {self._double} IS NOT NULL"
+        return F.expr(f"if({is_fraction}, {self._reread('string', quoted)}, {self._text})")
 
     def number(self) -> Column:
         """A number, a string that spells a decimal number, or a boolean as 1 or 0; otherwise null."""
@@ -103,8 +108,8 @@ class Field:
             WHEN contains({self._raw}, '"') THEN {self._reread("string")}
             WHEN {self._is_string} THEN substr({self._raw}, 2) ELSE {self._raw} END"""
 
-    def _reread(self, kind: str) -> str:
-        return f"from_json(_json_text, '`{self.name}` {kind}').`{self.name}`"
+    def _reread(self, kind: str, text: str = "_json_text") -> str:
+        return f"from_json({text}, '`{self.name}` {kind}').`{self.name}`"
 
 
 def has_true_field(column: str, name: str) -> Column:

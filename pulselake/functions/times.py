@@ -14,10 +14,12 @@ DAY = timedelta(days=1)
 # Options under which Spark's JSON and CSV writers print a timestamp as 2025-03-05T01:00:00.000000+00:00.
 ISO_OUTPUT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
-# Extended ISO-8601. Group 1 is the date with as much of the time as is given; group 2 is the offset.
-_ISO_INPUT = r"\A(\d{4}-\d\d-\d\d(?:\z|T\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?))(Z|[+-]\d\d(?::\d\d)?)?\z"
+# Extended ISO-8601. The groups are the day (by month, week or number), as much of the time as is given, and the offset.
+_ISO_INPUT = (
+    r"\A(\d{4}-(?:\d\d-\d\d|W\d\d-[1-7]|\d{3}))(\z|T\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)(Z|[+-]\d\d(?::\d\d)?)?\z"
+)
 _ISO_COMPLETE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_MIDNIGHT = "0000-00-00T00:00:00"
+_MIDNIGHT = "T00:00:00"
 
 
 def utc_now() -> datetime:
@@ -36,6 +38,13 @@ def ceil_instant(instant: datetime, step: timedelta) -> datetime:
     return instant + (EPOCH - instant) % step
 
 
+def lower_bound(epoch_micros: int) -> datetime | None:
+    """A time that is not after the given one, or None for no bound. Spark's times reach further than Python's."""
+    if epoch_micros < 0:
+        return None
+    return EPOCH + min(timedelta(microseconds=epoch_micros), datetime(9999, 1, 1, tzinfo=UTC) - EPOCH)
+
+
 def floor_time(ts: Column | str, step: timedelta) -> Column:
     """The start of the `step`-long UTC bucket that holds `ts`."""
     instant = F.unix_micros(ts)
@@ -53,8 +62,21 @@ def arrived_within(limit: timedelta) -> Column:
 
 def parse_iso(column: str) -> Column:
     """The instant that an extended ISO-8601 string names, or null. No offset means UTC."""
-    local, offset = (f"regexp_extract({column}, r'{_ISO_INPUT}', {group})" for group in (1, 2))
-    padding = f"substr('{_MIDNIGHT}', length({local}) + 1)"
-    completed = f"concat(replace({local}, ',', '.'), {padding}, if({offset} = '', 'Z', {offset}))"
-    text = f"CASE WHEN {column} RLIKE r'{_ISO_COMPLETE}' THEN {column} WHEN {local} != '' THEN {completed} END"
+    day, clock, offset = (f"regexp_extract({column}, r'{_ISO_INPUT}', {group})" for group in (1, 2, 3))
+    padded = f"replace({clock}, ',', '.') || substr('{_MIDNIGHT}', length({clock}) + 1)"
+    completed = f"{_calendar_date(column)} || {padded} || if({offset} = '', 'Z', {offset})"
+    text = f"CASE WHEN {column} RLIKE r'{_ISO_COMPLETE}' THEN {column} WHEN {day} != '' THEN {completed} END"
     return F.expr(f"try_cast({text} AS timestamp)")
+
+
+def _calendar_date(column: str) -> str:
+    """The day that a well-formed text starts with, as yyyy-mm-dd; null if its year has no such week or day number."""
+    places = ("1, 4", "7, 2", "10, 1", "6, 3")
+    year, week, weekday, number = (f"try_cast(substr({column}, {place}) AS int)" for place in places)
+    in_week_one = f"make_date({year}, 1, 4)"
+    by_week = f"date_add({in_week_one}, 7 * {week} + {weekday} - 8 - weekday({in_week_one}))"
+    by_number = f"date_add(make_date({year}, 1, 1), {number} - 1)"
+    return f"""CASE
+        WHEN contains({column}, 'W') THEN if(extract(YEAROFWEEK FROM {by_week}) = {year}, string({by_week}), NULL)
+        WHEN {number} IS NOT NULL THEN if(year({by_number}) = {year}, string({by_number}), NULL)
+        ELSE left({column}, 10) END"""

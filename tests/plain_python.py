@@ -80,10 +80,13 @@ def _text(value) -> str:
 
 
 def _instant(value) -> datetime | None:
-    shape = r"\d{4}-\d\d-\d\d(T\d\d(:\d\d(:\d\d([.,]\d+)?)?)?(Z|[+-](0\d|1[0-7])(:[0-5]\d)?)?)?"
+    shape = r"\d{4}-(\d\d-\d\d|W\d\d-\d|\d{3})(T\d\d(:\d\d(:\d\d([.,]\d+)?)?)?(Z|[+-](0\d|1[0-7])(:[0-5]\d)?)?)?"
     if not (isinstance(value, str) and re.fullmatch(shape, value, re.ASCII)):
         return None
     try:
+        if value[5:8].isdigit():
+            day = datetime.strptime(value[:8], "%Y-%j")
+            value = f"{day:%Y-%m-%d}{value[8:]}" if day.year == int(value[:4]) else "no such day"
         parsed = datetime.fromisoformat(value)
     except ValueError:
         return None

@@ -96,6 +96,13 @@ def test_damaged_messages_get_the_same_verdicts_as_in_plain_python(spark):
         assert verdict == plain_python.validate(payload), payload
 
 
+def test_a_fractional_id_keeps_its_digits(spark):
+    ids = ["12345678.5", "0.10000000000000000001", "0.1", "-1.50", "1e3"]
+    decoys = b'{"note": "1.0 \\" 2.0", "relay": {"event_id": 9.9}, "event_id": 7.7, '
+    payloads = [decoys + message()[1:].replace(b'"e1"', spelling.encode()) for spelling in ids]
+    assert column(validation.verdicts(validated(spark, payloads)), "event_id", "kafka_offset") == ids
+
+
 def test_times_without_an_offset_are_utc(spark):
     spellings = {
         "2024-06-01T12:00:00": NOON,
@@ -103,6 +110,12 @@ def test_times_without_an_offset_are_utc(spark):
         "2024-06-01T04:00:00,5-08:00": at(0.5),
         "2024-06-01T14:00+02": NOON,
         "2024-06-01T12:00:00.0000019Z": at(0.000001),
+        "2024-W22-6T13:00:00+01:00": NOON,
+        "2024-153T12Z": NOON,
+        "2020-W53-7": datetime(2021, 1, 3, tzinfo=UTC),
+        "2025-W01-1": datetime(2024, 12, 30, tzinfo=UTC),
+        "2024-366": datetime(2024, 12, 31, tzinfo=UTC),
+        **dict.fromkeys(["2024-W53-1", "2024-W00-1", "2024-W22-8", "2023-366", "2024-000", "2024-153Z"]),
         "2024-06-01": datetime(2024, 6, 1, tzinfo=UTC),
     }
     verdicts = validation.verdicts(validated(spark, [message(event_ts=text) for text in spellings]))
