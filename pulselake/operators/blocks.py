@@ -27,8 +27,8 @@ MAX_BLOCK_ROWS_SETTING = "spark.pulselake.maxBlockRows"
 _DEFAULT_MAX_BLOCK_ROWS = 1_000_000
 _ROWS_NOT_WORTH_CUTTING = 40_000
 _SAMPLES_PER_BLOCK = 32
-# Blocks grow beyond the setting rather than exceed this number, which keeps one row per block fit to broadcast.
-_MAX_CUTS = 250_000
+# The most cuts that are broadcast.
+_MAX_CUTS = 500_000
 # Short groups are bundled into buckets of about this size, because each call into Python costs milliseconds.
 _BUCKET_ROWS = 25_000
 
@@ -104,7 +104,7 @@ class Blocks:
 
     def small(self, per_block: DataFrame) -> DataFrame:
         """Broadcast a frame that has at most one row per block of the cut groups, if the counted cuts allow."""
-        return F.broadcast(per_block) if self.cut_count <= 2 * _MAX_CUTS else per_block
+        return F.broadcast(per_block) if self.cut_count <= _MAX_CUTS else per_block
 
     def shuffled(self) -> "Blocks":
         """Bring each block's rows together. This is the only shuffle that `window` and `apply` need between them."""
@@ -153,7 +153,7 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     spark = rows.sparkSession
     total, longest = (n or 0 for n in rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first())
     fair_share = max(_ROWS_NOT_WORTH_CUTTING, total // spark.sparkContext.defaultParallelism)
-    limit = max(min(max_block_rows(spark), fair_share), 2 * total // _MAX_CUTS)
+    limit = min(max_block_rows(spark), fair_share)
     whole = Blocks(rows, tuple(keys), tuple(order), total)
     if longest <= limit:
         return whole
@@ -164,7 +164,12 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if cut_count == 0:
         return whole
     blocks = replace(whole, cut_count=cut_count, mostly_cut=(cut_count + 1) * block_rows > total / 2)
-    return blocks.with_rows(_locate(rows.join(blocks.small(cuts), list(keys), "left"), order, most_cuts, rows.columns))
+    cuts = cuts.withColumn("block_count", F.size("cuts") + 1)
+    if cut_count <= _MAX_CUTS:
+        located = _locate(rows.join(F.broadcast(cuts), list(keys), "left"), order, most_cuts)
+    else:
+        located = _locate_by_section(whole, cuts, math.ceil(cut_count / _MAX_CUTS), most_cuts)
+    return blocks.with_rows(located.select(*rows.columns, "block", F.expr("coalesce(block_count, 1) AS block_count")))
 
 
 def split_series(events: DataFrame, *extra_columns: str | Column) -> Blocks:
@@ -222,10 +227,22 @@ def _cut_points(groups: Blocks, block_rows: int) -> DataFrame:
     return chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_set(F.struct(*groups.order))).alias("cuts"))
 
 
-def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int, columns: Sequence[str]) -> DataFrame:
+def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row by binary search, unrolled so that it stays in generated code."""
     rows = rows.withColumn("block", F.lit(0))
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         passed = f"get(cuts, block + {step - 1}) <= struct({', '.join(order)})"
         rows = rows.withColumn("block", F.expr(f"if({passed}, block + {step}, block)"))
-    return rows.select(*columns, "block", F.expr("coalesce(array_size(cuts), 0) + 1 AS block_count"))
+    return rows.drop("cuts")
+
+
+def _locate_by_section(groups: Blocks, cuts: DataFrame, stride: int, most_cuts: int) -> DataFrame:
+    """Broadcast only every `stride`-th cut, to find a row's section, and join the row with that section's own cuts."""
+    keys = list(groups.keys)
+    coarse = cuts.select(*keys, F.filter("cuts", lambda _, index: (index + 1) % stride == 0).alias("cuts"))
+    rough = groups.rows.join(F.broadcast(coarse.where("size(cuts) > 0")), keys, "left")
+    sectioned = _locate(rough, groups.order, most_cuts // stride).withColumnRenamed("block", "section")
+    sections = cuts.withColumn("section", F.explode(F.expr(f"sequence(0, int(size(cuts) DIV {stride}))")))
+    fine = sections.withColumn("cuts", F.slice("cuts", F.col("section") * stride + 1, stride))
+    located = _locate(sectioned.join(fine, [*keys, "section"], "left"), groups.order, stride)
+    return located.withColumn("block", F.col("section") * stride + F.col("block"))

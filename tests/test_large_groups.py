@@ -40,6 +40,13 @@ def test_a_hot_series_is_cut_into_ordered_blocks_of_bounded_size(spark):
     assert all(earlier.last < later.first for earlier, later in pairwise(hot))
 
 
+def test_cuts_too_many_to_broadcast_give_the_same_blocks(spark, as_if_huge, monkeypatch):
+    broadcast = split_series(skewed_events(spark, 15_000))
+    monkeypatch.setattr("pulselake.operators.blocks._MAX_CUTS", 100)
+    assert broadcast.cut_count > 700
+    assert_same(split_series(skewed_events(spark, 15_000)).rows, broadcast.rows)
+
+
 def test_no_task_gets_the_whole_of_a_hot_series(spark):
     with settings(spark, {MAX_BLOCK_ROWS_SETTING: "2000"}):
         series = split_series(skewed_events(spark, 90_000)).shuffled()
