@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.feeds import EVENT_COLUMNS, EVENT_ORDER, SERIES, known_sources, per_feed
+from pulselake.feeds import SERIES, known_sources, per_feed
 from pulselake.functions.json_fields import json_object, stable_id
 from pulselake.functions.times import MINUTE
 from pulselake.operators import ticks
@@ -110,12 +110,10 @@ class ForestDetector:
 
     def replay(self, events: DataFrame, alerts: DataFrame, runs: ticks.Ticks, due: DataFrame) -> DataFrame:
         """What `run` would have raised at each of `runs` in turn, for the series and ticks that `due` lists."""
-        seen = ticks.each_tick(runs.lookbacks(known_sources(events), self.lookback)).select(*EVENT_COLUMNS, "tick")
-        fit = [*SERIES, "tick"]
-        scored = self.model.scores(split_groups(seen.join(due, fit, "left_semi"), fit, EVENT_ORDER), holdout=self.tail)
+        scored = self.model.scores_per_tick(runs.lookbacks(known_sources(events), self.lookback), due, self.tail)
         last_run_before = F.greatest(runs.at_or_after("created_ts") - 1, F.lit(-1))
         stored = alerts.where(F.col("method") == FOREST_METHOD).withColumn("tick", last_run_before)
-        return outside_running_cooldown(self.as_alerts(scored, fit, runs.time()), stored)
+        return outside_running_cooldown(self.as_alerts(scored, [*SERIES, "tick"], runs.time()), stored)
 
     def as_alerts(self, newest: DataFrame, keys: Sequence[str], created_ts: Column) -> DataFrame:
         """Alerts for the top of each group of `tail` scored rows, ties included."""
@@ -127,7 +125,7 @@ class ForestDetector:
         })
         details = json_object(
             method="IsolationForest",
-            contamination=per_feed(lambda feed: feed.contamination),
+            contamination=self.model.outlier_share(),
             threshold_percentile=self.percentile,
             threshold_value=F.col("bar"),
             feature_preview=F.struct("delta", "roll_std_10", "z_approx"),

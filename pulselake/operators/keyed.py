@@ -125,6 +125,12 @@ class TimeRange(NamedTuple):
 
 
 def time_range(rows: DataFrame, ts: Column | str) -> TimeRange | None:
-    """The earliest and the latest `ts` in UTC, or None if there is none."""
-    ends = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
-    return None if ends[0] is None else TimeRange(*(EPOCH + timedelta(microseconds=end) for end in ends))
+    """The earliest and the latest `ts` in UTC, or None if there is none. For times that a clock has set."""
+    ends = micros_range(rows, ts)
+    return ends and TimeRange(*(EPOCH + timedelta(microseconds=end) for end in ends))
+
+
+def micros_range(rows: DataFrame, ts: Column | str) -> tuple[int, int] | None:
+    """`time_range` in microseconds since the epoch, for a producer's times, which may be any year."""
+    earliest, latest = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    return None if earliest is None else (earliest, latest)

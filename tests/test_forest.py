@@ -6,10 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pulselake.functions.isolation import Forest
-from pulselake.functions.times import MINUTE
-from pulselake.operators.blocks import MAX_BLOCK_ROWS_SETTING, split_series
+from pulselake.feeds import EVENT_COLUMNS, EVENT_ORDER, SERIES
+from pulselake.functions.isolation import Forest, draw_samples
+from pulselake.functions.times import MINUTE, SECOND
+from pulselake.operators.blocks import MAX_BLOCK_ROWS_SETTING, split_groups, split_series
 from pulselake.operators.forest import ForestModel
+from pulselake.operators.ticks import Ticks, each_tick
 from pulselake.plans.detection import detect_with_forest
 from pulselake.queries import detection, detection_sql, evaluation, evaluation_sql
 from pulselake.queries.inputs import AS_OF
@@ -65,7 +67,7 @@ def test_the_forest_agrees_with_the_textbook_algorithm():
 @pytest.mark.parametrize("holdout", [0, 20])
 def test_scores_depend_neither_on_input_order_nor_on_cuts(spark, holdout):
     events = [*series(noisy(3000), "long"), *series(noisy(80), "short"), *series(noisy(79), "too short")]
-    # Few, small trees, so that the long series has more rows than the pool holds.
+    # Few, small trees, so that the long series has more rows than all of them draw.
     model = ForestModel(trees=20, sample_rows=32)
 
     def scores(rows):
@@ -78,6 +80,27 @@ def test_scores_depend_neither_on_input_order_nor_on_cuts(spark, holdout):
         assert scores(events[::-1]) == whole
 
 
+def test_every_tree_draws_its_own_sample_from_all_rows():
+    samples = draw_samples(10**9, trees=150, sample_rows=256, seed=42)
+    assert all(len(set(sample)) == 256 for sample in samples)
+    assert len(np.unique(samples)) > 38_300 and samples.min() < 10**6 and samples.max() > 999 * 10**6
+
+
+@pytest.mark.parametrize("max_block_rows", ["1000000", "200"])
+def test_refits_from_shared_pages_equal_one_fit_per_tick(spark, max_block_rows):
+    rng, runs = random.Random(1), Ticks(15 * SECOND, at(0), at(1500))
+    events = [*series(noisy(500), "busy", step=3), *series([5.0] * 60 + noisy(90), "stuck", "social", step=6)]
+    events = [{**row, "ingest_ts": row["event_ts"] + rng.choice([1, 1, 1, 200, -900]) * SECOND} for row in events]
+    spans, model = runs.lookbacks(frame(spark, SILVER, events), 10 * MINUTE), ForestModel(trees=5, sample_rows=64)
+    fit = [*SERIES, "tick"]
+    due = spans.select(*SERIES, runs.at_or_after("ingest_ts").alias("tick")).where("tick % 3 = 0")
+    copied = each_tick(spans).select(*EVENT_COLUMNS, "tick").join(due, fit, "left_semi")
+    expected = model.scores(split_groups(copied, fit, EVENT_ORDER), holdout=20)
+    with settings(spark, {MAX_BLOCK_ROWS_SETTING: max_block_rows}):
+        paged = sorted(model.scores_per_tick(spans, due, holdout=20).select(*expected.columns).collect())
+    assert len(paged) > 600 and paged == sorted(expected.collect())
+
+
 def test_held_out_rows_do_not_shape_the_forest(spark):
     def scores(newest):
         events = frame(spark, SILVER, series([*noisy(999), newest]))
