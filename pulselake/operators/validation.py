@@ -19,10 +19,9 @@ _EVENT = (*_ENVELOPE_FIELDS, "key", "value")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add a topic record's `payload_json` (null unless it is UTF-8), its `ingest_ts`, and an `id` from its position."""
+    """Add a topic record's `payload_json` (null unless it is UTF-8) and its `ingest_ts`."""
     return records.selectExpr(
         "*",
-        "shiftleft(bigint(kafka_partition), 48) ^ kafka_offset AS id",
         "kafka_ts AS ingest_ts",
         "try_validate_utf8(string(kafka_value)) AS payload_json",
     )
@@ -98,10 +97,9 @@ def typed_events(validated: DataFrame) -> DataFrame:
 
 
 def dead_letters(validated: DataFrame) -> DataFrame:
-    """The rejected messages, shaped for the dead-letter table."""
+    """The rejected messages, shaped for the dead-letter table but for its `id`."""
     error, payload = F.col("error"), F.col("payload_json")
     return rejected(validated).select(
-        "id",
         *_ENVELOPE_FIELDS,
         "kafka_topic",
         "kafka_partition",

@@ -52,26 +52,35 @@ def sample_volumes(tables: Mapping[Volume, DataFrame], as_of: datetime) -> DataF
     return samples.withColumns({"metric_ts": F.lit(as_of), "labels_json": _labels(tables)})
 
 
-def arrivals_per_span(tables: Mapping[Volume, DataFrame], samples: Ticks) -> DataFrame:
-    """Count rows by the range of samples that they belong to. There are at most two such ranges per sample.
-
-    Works on streams, whose state thus follows the number of samples and not the number of rows.
-    """
+def arrival_spans(tables: Mapping[Volume, DataFrame], samples: Ticks) -> DataFrame:
+    """Each row as its `metric_name` and the span of the samples that count it. Works on streams."""
 
     def spans(volume: Volume, rows: DataFrame) -> DataFrame:
         first, last = samples.at_or_after(volume.time_column), samples.at_or_before(volume.time_column, volume.window)
         return samples.spans(rows, first, last).select(F.lit(volume.name).alias("metric_name"), *SPAN)
 
-    arrivals = union_all(spans(volume, rows) for volume, rows in tables.items())
-    return arrivals.groupBy("metric_name", *SPAN).agg(F.count("*").alias("metric_value"))
+    return union_all(spans(volume, rows) for volume, rows in tables.items())
+
+
+def counts_per_sample(spans: DataFrame, samples: Ticks) -> DataFrame:
+    """The `metric_value` of every metric and sample time that some span covers."""
+    totals = totals_per_tick(spans.withColumn("metric_value", F.lit(1)), ["metric_name"], ["metric_value"])
+    return totals.select(samples.time().alias("metric_ts"), "metric_name", "metric_value")
 
 
-def samples_from_arrivals(arrivals: DataFrame, volumes: tuple[Volume, ...], samples: Ticks) -> DataFrame:
+def sum_counts(*counts: DataFrame) -> DataFrame:
+    return union_all(counts).groupBy("metric_ts", "metric_name").agg(F.sum("metric_value").alias("metric_value"))
+
+
+def samples_from_counts(counts: DataFrame, volumes: tuple[Volume, ...], samples: Ticks) -> DataFrame:
     """Rows of the metric table for every sample time and volume, zeros included."""
-    names = F.explode(F.lit([volume.name for volume in volumes])).alias("metric_name")
-    always = samples.throughout(arrivals.sparkSession.range(0, 1, 1, 1).select(names))
-    totals = totals_per_tick(union_all([arrivals, always]), ["metric_name"], ["metric_value"])
-    return totals.withColumns({"metric_ts": samples.time(), "labels_json": _labels(volumes)})
+    names = F.lit([volume.name for volume in volumes])
+    zeros = counts.sparkSession.range(samples.last + 1).toDF("tick").select(
+        samples.time().alias("metric_ts"), F.explode(names).alias("metric_name"), F.lit(0).alias("metric_value")
+    )
+    totals = sum_counts(zeros, counts.where(F.col("metric_ts").between(samples.start, samples.end)))
+    number = F.unix_micros("metric_ts") + F.array_position(names, F.col("metric_name"))
+    return totals.withColumns({"id": number, "labels_json": _labels(volumes)})
 
 
 def with_window_label(stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import event_records
-from pulselake.operators.validation import accepted, dead_letters, validate_payloads, ready_to_store
+from pulselake.operators.validation import accepted, dead_letters, ready_to_store, validate_payloads
 from pulselake.session import cached, spread
 from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER, Schema
 from pulselake.sources.store import Store
@@ -15,7 +15,8 @@ from pulselake.sources.topics import Topic
 def merge_archive(store: Store) -> None:
     """Validate the bronze archive and add the events that silver lacks. An id's first valid arrival wins.
 
-    Rejects become dead letters whose topic is the archive's name and whose offset is their id in it.
+    Rejects become dead letters whose topic is the archive's name and whose offset is their id in it. Their own ids are
+    negative, apart from those that the silver stream gives out.
     """
     archive = spread(store[BRONZE].read()).withColumns({
         "kafka_topic": F.lit(BRONZE.name),
@@ -23,7 +24,7 @@ def merge_archive(store: Store) -> None:
         "kafka_offset": F.col("id"),
     })
     with cached(ready_to_store(validate_payloads(archive))) as validated:
-        store[DEAD_LETTERS].insert_absent(dead_letters(validated))
+        store[DEAD_LETTERS].insert_absent(dead_letters(validated).withColumn("id", -1 - F.col("kafka_offset")))
         events = accepted(validated).select("id", *SILVER.columns)
         store[SILVER].insert_absent(first_per_key(events, SILVER.key, ["ingest_ts", "id"]))
 

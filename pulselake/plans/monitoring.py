@@ -1,6 +1,6 @@
 """Jobs that record how the platform is doing: data quality, detector accuracy and volumes.
 
-A run is labelled by its time, so running it again returns the stored rows and adds none.
+A run is known by its time, so running it again, or after a backfill, returns the stored rows and adds none.
 """
 
 from datetime import datetime, timedelta
@@ -44,21 +44,20 @@ def backfill_evaluations(store: Store, runs: Ticks, window: timedelta = evaluati
 
 def sample_health(store: Store, as_of: datetime) -> DataFrame:
     """Count the recent bronze events, silver events, dead letters and alerts."""
-    return _record_run(store, METRICS, sample_volumes(recent_rows(store, HEALTH_METRICS, as_of), as_of), as_of)
+    samples = sample_volumes(recent_rows(store, HEALTH_METRICS, as_of), as_of)
+    return store[METRICS].append(store[METRICS].numbered(samples), label=f"run-{micros(as_of - EPOCH)}")
 
 
 def recent_rows(store: Store, volumes: tuple[Volume, ...], as_of: datetime) -> dict[Volume, DataFrame]:
-    """Each volume's table, without its older partitions if it is partitioned by the time that the volume counts."""
-
-    def since(volume: Volume) -> datetime | None:
-        return as_of - volume.window if volume.time_column == volume.table.time_column else None
-
-    return {volume: store[volume.table].read(since(volume)) for volume in volumes}
+    """The rows that each volume counts."""
+    return {volume: store[volume.table].read(as_of - volume.window, by=volume.time_column) for volume in volumes}
 
 
 def _record_run(store: Store, schema: Schema, rows: DataFrame, as_of: datetime) -> DataFrame:
     table = store[schema]
-    return table.append(table.numbered(rows), label=f"run-{micros(as_of - EPOCH)}")
+    table.insert_absent(table.numbered(rows), since=as_of)
+    # Imported rows of the same time have serial ids, far below those that `numbered` gives.
+    return table.read(as_of).where((F.col(schema.time_column) == as_of) & (F.col("id") >= micros(as_of - EPOCH)))
 
 
 def _record_history(store: Store, schema: Schema, rows: DataFrame, runs: Ticks) -> DataFrame:

@@ -30,6 +30,9 @@ FROM (
 ) USING (key)
 """
 
+# The series that are charted unless others are chosen, and the length of the evaluation download.
+SYMBOL, TOPIC, HISTORY_ROWS = "QZVXRN", "glimvorth", 300
+
 _ALERT = ("alert_id", "created_ts", "source", "key", "method")
 _FINDING = ("anomaly_type", "score", "actual_value", "expected_value", "event_ts")
 
@@ -46,14 +49,12 @@ def gold_latest_minutes(
     return reports.newest_minutes(read(spark, data_dir, GOLD, as_of - lookback).drop("last_updated_ts"), limit)
 
 
-def stock_series_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str = "QZVXRN") -> DataFrame:
+def stock_series_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str = SYMBOL) -> DataFrame:
     """One symbol's last hour, minute by minute."""
     return _series_hour(spark, data_dir, as_of, STOCK.source, symbol)
 
 
-def social_series_hour(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, topic: str = "glimvorth"
-) -> DataFrame:
+def social_series_hour(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, topic: str = TOPIC) -> DataFrame:
     """One topic's last hour, minute by minute."""
     return _series_hour(spark, data_dir, as_of, SOCIAL.source, topic).withColumnRenamed("avg_value", "avg_mentions")
 
@@ -164,7 +165,11 @@ def evaluation_method_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_history_csv(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lookback: timedelta = 2 * HOUR, limit: int = 300
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    lookback: timedelta = 2 * HOUR,
+    limit: int = HISTORY_ROWS,
 ) -> DataFrame:
     """The newest evaluation runs, written to one CSV file and read back."""
     runs = read(spark, data_dir, EVALUATIONS, as_of - lookback)
@@ -188,4 +193,4 @@ def _series_hour(spark: SparkSession, data_dir: str, as_of: datetime, source: st
 
 
 def _recent_alerts(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
-    return read(spark, data_dir, ALERTS).where(F.col("created_ts") >= since)
+    return Store.open(spark, data_dir)[ALERTS].read(since, by="created_ts")

@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Services that share a session repeat the same plans every few seconds; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A lookback opens many small folders; one listing task for each would cost more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.scheduler.mode": "FAIR",
 }

@@ -21,39 +21,21 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     **ISO_OUTPUT,
 }
-_VERSION = "version-"
 
 
 def write_csv(rows: DataFrame, export: Folder) -> Folder:
-    """Make `rows` the current version of `export`: one file per partition of `rows`, each with a header.
-
-    The new version takes over in one step, so a download in progress is never cut off.
-    """
-    earlier = versions(export)
-    number = int(earlier[-1].name.removeprefix(_VERSION)) + 1 if earlier else 1
+    """Make `rows` all that the folder `export` holds: one file per partition of `rows`, each with a header."""
     flat = rows.select(*(_flatten(field) for field in rows.schema))
     writer = flat.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return export.publish(f"{_VERSION}{number:06d}", writer.csv)
-
-
-def versions(export: Folder) -> list[Folder]:
-    """Oldest first."""
-    return export.children(_VERSION)
-
-
-def current_version(export: Folder) -> Folder:
-    written = versions(export)
-    if not written:
-        raise FileNotFoundError(f"Nothing has been exported to {export.path}")
-    return written[-1]
+    return export.rewrite(writer.csv)
 
 
 def read_csv(export: Folder, schema: StructType) -> DataFrame:
-    """Read the current version of `export` back into `schema`."""
+    """Read `export` back into `schema`."""
     flat = StructType([StructField(f.name, StringType() if _is_list(f) else f.dataType) for f in schema])
     # With a null marker that no text equals, only unquoted empty fields are null and `""` stays empty text.
     reader = export.spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    rows = reader.schema(flat).csv(current_version(export).path)
+    rows = reader.schema(flat).csv(export.path)
     return rows.select(*(F.from_json(f.name, f.dataType).alias(f.name) if _is_list(f) else f.name for f in schema))
 
 

@@ -6,6 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Where a folder goes that was replaced, but was not made by this process.
+SET_ASIDE = "_superseded"
+# The folders that this process made and may thus remove, each with the names of its entries at that time.
+_claimed: dict[str, list[list[str]]] = {}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -19,6 +24,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Folder":
+        above, separator, _ = self.path.rstrip("/").rpartition("/")
+        return Folder(self.spark, above or separator or ".")
+
     def exists(self) -> bool:
         files, location = self._resolve()
         return files.exists(location)
@@ -47,12 +57,40 @@ class Folder:
 
         Readers see all of it or none of it, and a write that fails leaves nothing visible.
         """
-        pending, final = self / f"_pending-{uuid.uuid4().hex}", self / name
+        pending = self / f"_pending-{uuid.uuid4().hex}"
         write(pending.path)
-        files, location = pending._resolve()
-        if final.exists() or not files.rename(location, final._resolve()[1]):
-            raise OSError(f"Could not publish {final.path}; is a second copy of this job running?")
-        return final
+        return pending.move_to(self / name)
+
+    def rewrite(self, write: Callable[[str], None]) -> "Folder":
+        """Make this folder hold only what `write`, one of Spark's writers, puts into it.
+
+        The earlier output is removed if this process wrote it. Otherwise it is kept, under `SET_ASIDE` next to this
+        folder. A folder that holds anything but Spark's output is refused.
+        """
+        if self.children() and not (self / "_SUCCESS").exists():
+            raise FileExistsError(f"{self.path} holds something other than an earlier export.")
+        pending = self.parent / f"_pending-{uuid.uuid4().hex}"
+        write(pending.path)
+        if self.exists() and not self.remove_if_own():
+            self.move_to(self.parent / SET_ASIDE / f"{self.name}-{uuid.uuid4().hex}")
+        return pending.move_to(self).claim()
+
+    def move_to(self, target: "Folder") -> "Folder":
+        (files, location), (_, destination) = self._resolve(), target._resolve()
+        files.mkdirs(destination.getParent())
+        if files.exists(destination) or not files.rename(location, destination):
+            raise OSError(f"Could not publish {target.path}; is a second copy of this job running?")
+        return target
+
+    def claim(self) -> "Folder":
+        """Note that this process has just made this folder."""
+        _claimed[self.path] = self.descendants("")
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this process made it and it still has the same entries. Says whether it did."""
+        files, location = self._resolve()
+        return _claimed.pop(self.path, None) == self.descendants("") and files.delete(location, True)
 
     def _resolve(self):
         location = self._java("org.apache.hadoop.fs.Path")(self.path)

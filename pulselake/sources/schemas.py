@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pulselake.functions.times import DAY, HOUR
+from pulselake.functions.times import HOUR, MINUTE
 
 RECORD_SCHEMA = (
     "kafka_offset bigint, kafka_partition int, kafka_topic string, kafka_ts timestamp, "
@@ -17,14 +17,17 @@ MINUTE_KEY = ("window_start", "source", "key")
 class Schema:
     """A table's columns, its key if it has one, and the time by which its files are partitioned.
 
-    A revisable table's `period` is about as long as its job's lookback, so an upsert rewrites at most twice that.
+    If rows also have an `arrival_column`, lookbacks on that skip older periods too. The writes of a `sliced` or
+    revisable table are cut by period, so that any one period can be read or replaced alone.
     """
 
     name: str
     ddl: str
     time_column: str | None
     key: tuple[str, ...] = ()
-    period: timedelta = DAY
+    period: timedelta = 5 * MINUTE
+    arrival_column: str | None = None
+    sliced: bool = False
     revisable: bool = False
 
     @property
@@ -50,13 +53,14 @@ SILVER = Schema(
     attributes_json string, ingest_ts timestamp""",
     time_column="event_ts",
     key=("event_id",),
+    arrival_column="ingest_ts",
 )
 GOLD = Schema(
     "gold_minute_aggregates",
     f"{_MINUTE_STATISTICS}, last_updated_ts timestamp",
     time_column="window_start",
     key=MINUTE_KEY,
-    period=2 * HOUR,
+    period=HOUR,
     revisable=True,
 )
 BATCH = Schema(
@@ -64,7 +68,7 @@ BATCH = Schema(
     f"{_MINUTE_STATISTICS}, computed_ts timestamp",
     time_column="window_start",
     key=MINUTE_KEY,
-    period=6 * HOUR,
+    period=HOUR,
     revisable=True,
 )
 COMPARISON = Schema(
@@ -77,7 +81,7 @@ COMPARISON = Schema(
     compared_ts timestamp, details_json string""",
     time_column="window_start",
     key=MINUTE_KEY,
-    period=6 * HOUR,
+    period=HOUR,
     revisable=True,
 )
 QUALITY = Schema(
@@ -85,7 +89,8 @@ QUALITY = Schema(
     """id bigint, run_id string, window_start timestamp, window_end timestamp, source string, check_name string,
     status string, total_rows bigint, failed_rows bigint, details_json string, created_ts timestamp""",
     time_column="created_ts",
-    key=("run_id", "check_name"),
+    # A run is stored whole or not at all.
+    key=("run_id",),
 )
 ALERTS = Schema(
     "alerts_anomalies",
@@ -95,6 +100,7 @@ ALERTS = Schema(
     method string, model_version string, severity_score double""",
     time_column="event_ts",
     key=("alert_id",),
+    arrival_column="created_ts",
 )
 EVALUATIONS = Schema(
     "evaluation_runs",

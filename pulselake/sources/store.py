@@ -6,8 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.session import scratch_folder
-from pulselake.sources.csv_files import versions
-from pulselake.sources.folders import Folder
+from pulselake.sources.folders import SET_ASIDE, Folder
 from pulselake.sources.schemas import PLATFORM_TABLES, Schema
 from pulselake.sources.tables import AppendTable, RevisableTable, Table, superseded_folders
 from pulselake.sources.topics import FolderTopic
@@ -27,8 +26,10 @@ class Store:
         return store
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Store":
+    def open(cls, spark: SparkSession, path: "str | Store") -> "Store":
         """Open an existing store, or a folder of `<table>.parquet` snapshots, without writing to it."""
+        if isinstance(path, Store):
+            return path
         root = Folder(spark, path)
         if not root.exists():
             raise FileNotFoundError(f"There is no store at {path}")
@@ -42,6 +43,10 @@ class Store:
     def exports(self) -> Folder:
         return self.root / "exports"
 
+    @property
+    def dashboard(self) -> Folder:
+        return self.root / "dashboard"
+
     def __getitem__(self, schema: Schema) -> AppendTable | RevisableTable:
         kind = RevisableTable if schema.revisable else AppendTable
         return kind(self.root, schema, self.inherited.get(schema))
@@ -63,17 +68,15 @@ class Store:
         return (self.root / "checkpoints" / stream_name).path
 
     def superseded(self) -> list[str]:
-        """List the folders that newer table copies and exports have replaced.
+        """List the table copies, exports and panels of earlier runs that newer ones have replaced.
 
-        No job deletes anything. A retention rule may remove these once no running query can still be reading them.
+        A job removes only what it wrote itself. A retention rule may remove these once no query can be reading them.
         """
-        tables = (folder for table in self.root.children() for folder in superseded_folders(table))
-        exports = (folder for export in self.exports.children() for folder in versions(export)[:-1])
-        return [folder.path for folder in (*tables, *exports)]
+        found = (superseded_folders(folder) + (folder / SET_ASIDE).children() for folder in self.root.children())
+        return [folder.path for folders in found for folder in folders]
 
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL over the platform tables. `:name` markers are bound as typed values, never pasted in as text."""
         for schema in PLATFORM_TABLES:
-            if schema.name in text.lower():
-                self[schema].read().createOrReplaceTempView(schema.name)
+            self[schema].read().createOrReplaceTempView(schema.name)
         return self.spark.sql(text, args=dict(parameters or {}))

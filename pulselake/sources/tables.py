@@ -1,32 +1,31 @@
-"""Parquet tables with the three write rules that the jobs need: append, insert-if-absent and upsert.
+"""Time-partitioned Parquet tables with the three write rules that the jobs need: append, insert-if-absent, upsert.
 
-Every write adds one folder, `<table>/commit=<name>/period=<epoch seconds>/`, and touches no existing file. So a
-failed write leaves the table as it was, jobs can read a table while another writes it, and a write that is
-retried under the same label happens once.
+Files lie in `<table>/period=<epoch seconds>/write=<name>/`, and a read opens only the periods that it asks for. A
+write is first staged whole and then moved into its periods. If it fails while moving, repeating it under the same
+label finishes the moves, so a labelled write happens exactly once.
 """
 
-import re
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import EPOCH, SECOND, floor_instant, floor_time
 from pulselake.operators.keyed import absent_from, is_plainly_small, overlay
-from pulselake.session import cached, shuffle_partitions
+from pulselake.session import cached
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import Schema
 from pulselake.sources.topics import stream_parquet
 
-_COMMIT = "commit="
-_PERIOD = "period="
-_FILES_PER_PERIOD = 16
-_REVISION_NAME = re.compile(rf"{_COMMIT}(\d{{10}})-(part|full)-(.+)")
+_PERIOD, _WRITE, _PART = "period=", "write=", "part="
+# A replaced copy of a period outlives so many further writes, for the queries that are still reading it.
+_GRACE_WRITES = 5
+_replaced_copies: dict[str, deque[list[Folder]]] = defaultdict(deque)
 
 
 class Table(ABC):
@@ -40,101 +39,119 @@ class Table(ABC):
         self.spark = root.spark
         self.schema = schema
         self.folder = root / schema.name
+        self._staging = self.folder / "_staged"
         self._snapshot = root / f"{schema.name}.parquet"
         self._parent = parent
 
-    def read(self, since: datetime | None = None, periods: Collection[int] | None = None) -> DataFrame:
-        """The table's rows; optionally only those from `since` on, or in `periods`, which skips the other files."""
-        rows = self._read(since, periods)
-        return self._no_rows() if rows is None else rows
+    def read(
+        self, since: datetime | None = None, periods: Collection[int] | None = None, by: str | None = None
+    ) -> DataFrame:
+        """The table's rows; optionally only those from `since` on, or in `periods` of a sliced table.
+
+        `since` applies to the table's time column, or to its arrival column if that is named as `by`.
+        """
+        rows = self._read(since, periods, by)
+        return self._load([]) if rows is None else rows
 
     def is_new(self) -> bool:
         """Whether the table has no files yet."""
-        return self._read() is None
+        has_no_start = not self._snapshot.exists() if self._parent is None else self._parent.is_new()
+        return has_no_start and not self._periods()
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into. Their number follows the time covered, not the row count."""
         return {row[0] for row in rows.select(self._period()).distinct().collect()}
 
     @abstractmethod
-    def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
-        """The rows that writes have stored, and the periods whose starting rows they replace; None for all."""
-
-    def _read(self, since: datetime | None = None, periods: Collection[int] | None = None) -> DataFrame | None:
-        if periods is not None and not periods:
-            return None
-        committed, rewritten = self._committed()
-        starting = None if rewritten is None else self._starting_rows(since, periods)
-        if starting is not None and rewritten:
-            starting = starting.where(~self._period().isin(*rewritten))
-        if committed is None:
-            return starting
-        committed = self._narrow(committed, since, periods)
-        return committed if starting is None else starting.unionByName(committed)
-
-    def _starting_rows(self, since: datetime | None, periods: Collection[int] | None) -> DataFrame | None:
-        if self._parent is not None:
-            return self._parent._read(since, periods)
-        if self._snapshot.exists():
-            rows = self.spark.read.schema(self.schema.ddl).parquet(self._snapshot.path)
-            return self._narrow(rows, since, periods, partitioned=False)
-        return None
+    def _current(self, periods: dict[int, Folder]) -> dict[int, Folder]:
+        """The folder to read for each of these periods."""
 
-    def _narrow(
-        self, rows: DataFrame, since: datetime | None, periods: Collection[int] | None, partitioned: bool = True
-    ) -> DataFrame:
-        """Filter on the period, which skips folders, and on the time itself, which skips row groups."""
-        time_column = self.schema.time_column
-        if periods is not None and time_column:
-            period = F.col("period") if partitioned else self._period()
-            rows = rows.where(period.isin(*periods) & (F.col(time_column) >= EPOCH + min(periods) * SECOND))
-        if since is not None:
-            rows = rows.where(F.col(time_column) >= since)
-            if partitioned:
-                rows = rows.where(f"period >= {(floor_instant(since, self.schema.period) - EPOCH) // SECOND}")
-        return rows.drop("commit", "period") if partitioned else rows
+    @abstractmethod
+    def _place(self, parts: list[tuple[int, Folder]], label: str) -> list[Folder]:
+        """Move staged parts into their periods, and return where they are now."""
+
+    def _read(self, since: datetime | None, periods: Collection[int] | None, by: str | None) -> DataFrame | None:
+        first = None if since is None else (floor_instant(since, self.schema.period) - EPOCH) // SECOND
+        folders = self._current(self._periods(first, periods))
+        rows = None if self._parent is None else self._parent._read(since, periods, by)
+        if self._parent is None and self._snapshot.exists():
+            rows = self.spark.read.schema(self.schema.ddl).parquet(self._snapshot.path)
+            rows = rows if periods is None else rows.where(self._period().isin(list(periods)))
+        if folders:
+            if rows is not None and self.schema.revisable:
+                rows = rows.where(~self._period().isin(*folders))
+            written = self._load(list(folders.values()), first)
+            rows = written if rows is None else rows.unionByName(written)
+        return rows if rows is None or since is None else rows.where(F.col(by or self.schema.time_column) >= since)
+
+    def _periods(self, first: int | None = None, among: Collection[int] | None = None) -> dict[int, Folder]:
+        listed = (int(name.removeprefix(_PERIOD)) for (name,) in self.folder.descendants(_PERIOD))
+        wanted = (n for n in listed if (first is None or n >= first) and (among is None or n in among))
+        return {period: self._folder_of(period) for period in wanted}
+
+    def _folder_of(self, period: int) -> Folder:
+        return self.folder / f"{_PERIOD}{period}"
 
     def _period(self) -> Column:
-        if self.schema.time_column is None:
-            return F.lit(0).cast("bigint")
-        return F.unix_seconds(floor_time(self.schema.time_column, self.schema.period))
-
-    def _load(self, folders: Sequence[Folder]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema.ddl}, commit string, period bigint")
-        return reader.option("basePath", self.folder.path).parquet(*(folder.path for folder in folders))
-
-    def _no_rows(self) -> DataFrame:
-        columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.types.items())
-        return self.spark.sql(f"SELECT {columns} LIMIT 0")
+        times = [name for name in (self.schema.time_column, self.schema.arrival_column) if name]
+        latest = F.greatest(*times) if len(times) > 1 else F.col(*times) if times else F.lit(None).cast("timestamp")
+        return F.coalesce(F.unix_seconds(floor_time(latest, self.schema.period)), F.lit(0))
+
+    def _load(self, folders: Sequence[Folder], first_period: int | None = None) -> DataFrame:
+        if not folders:
+            columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.types.items())
+            return self.spark.sql(f"SELECT {columns} LIMIT 0")
+        reader = self.spark.read.schema(f"{self.schema.ddl}, period bigint, write string")
+        rows = reader.option("basePath", self.folder.path).parquet(*(folder.path for folder in folders))
+        return (rows if first_period is None else rows.where(f"period >= {first_period}")).drop("period", "write")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.types.items()))
 
-    def _commit(self, name: str, rows: DataFrame, rebalance: bool = False) -> Folder:
-        rows = self._conform(rows).withColumn("period", self._period())
-        # Every task writes a file for each period that it holds, so many tasks first regroup their rows by period.
-        if rebalance and shuffle_partitions(self.spark) > _FILES_PER_PERIOD:
-            rows = rows.hint("rebalance", "period")
-        return self.folder.publish(_COMMIT + name, rows.write.partitionBy("period").parquet)
+    def _write(self, label: str | None, stage: Callable[[str], None]) -> list[Folder]:
+        """Have `stage` fill a folder with parts, unless the label has one, and move those that are still in it."""
+        staged = self._staging / (label or uuid.uuid4().hex)
+        if is_first_attempt := not staged.exists():
+            self._staging.publish(staged.name, stage)
+        placed = self._place(self._parts(staged), staged.name)
+        if is_first_attempt and self.schema.revisable:
+            for copy in placed:
+                copy.claim()
+        # What is left of the staged folder marks its label as used.
+        if label is None:
+            staged.claim().remove_if_own()
+        return placed
+
+    def _parts(self, staged: Folder) -> list[tuple[int, Folder]]:
+        return [(int(part.name.removeprefix(_PART)), part) for part in staged.children(_PART)]
+
+    def _stage_slices(self, rows: DataFrame, path: str) -> None:
+        sliced = self._conform(rows).withColumn("part", self._period()).hint("rebalance", "part")
+        sliced.write.partitionBy("part").parquet(path)
 
 
 class AppendTable(Table):
-    """A table whose rows never change. It can therefore be followed as a stream."""
+    """A table whose rows never change. It can therefore be followed as a stream.
+
+    Unless it is sliced, a write stays together, in the period of the latest time in it. That is all that a lookback
+    needs, and it makes few files. Only rows dated well after their arrival are kept apart, lest they drag the rest
+    into every lookback until then.
+    """
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` and return them as stored. A label that was used before returns that write's rows instead."""
-        label = label or uuid.uuid4().hex
-        commit = self.folder / (_COMMIT + label)
-        if not commit.exists():
-            self._commit(label, rows)
-        return self._load([commit]).drop("commit", "period")
+        is_repeat = label is not None and (self._staging / label).exists()
+        folders = self._write(label, partial(self._stage_slices if self.schema.sliced else self._stage_whole, rows))
+        if is_repeat:
+            folders = [self.folder / "/".join(names) for names in self.folder.descendants(_PERIOD, f"{_WRITE}{label}~")]
+        return self._load(folders)
 
     def insert_absent(self, rows: DataFrame, label: str | None = None, since: datetime | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Repeats within `rows` all stay.
 
         If a key settles its row's time and no row is older than `since`, pass it to leave older files unread.
         """
-        stored = self._read(since)
+        stored = self._read(since, None, None)
         if stored is None:
             return self.append(rows, label)
         key = list(self.schema.key)
@@ -145,16 +162,19 @@ class AppendTable(Table):
 
     def added(self) -> DataFrame:
         """The rows written to this table, without the ones that it started out with."""
-        rows, _ = self._committed()
-        return self._no_rows() if rows is None else rows.drop("commit", "period")
+        return self._load(list(self._periods().values()))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Give `rows` ids above every stored one, so that a later write wins a tie on time."""
-        highest = 0 if self.is_new() else self.read().selectExpr("coalesce(max(id), 0)").scalar()
-        return rows.withColumn("id", F.monotonically_increasing_id() + highest + 1)
+        """Give the rows of runs ids that rise with their time, without reading the table.
+
+        A run may have up to a thousand rows, and runs must lie a millisecond apart.
+        """
+        time = self.schema.time_column
+        run_by_run = rows.repartition(time).sortWithinPartitions(time)
+        return run_by_run.withColumn("id", F.unix_micros(time) + F.monotonically_increasing_id() % 1000)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every row, stored or still to come, as a stream."""
+        """Every row, stored or still to come, as a stream. A limit can part a write, so order must then not matter."""
         rows = stream_parquet(self.folder, self.schema.ddl, files_per_batch)
         if self._parent is not None:
             return self._parent.stream(files_per_batch).unionByName(rows)
@@ -162,14 +182,33 @@ class AppendTable(Table):
             return stream_parquet(self._snapshot, self.schema.ddl, files_per_batch).unionByName(rows)
         return rows
 
-    def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
-        return (self._load([self.folder]) if self.folder.children(_COMMIT) else None), ()
+    def _current(self, periods: dict[int, Folder]) -> dict[int, Folder]:
+        return periods
+
+    def _stage_whole(self, rows: DataFrame, path: str) -> None:
+        time, arrival = self.schema.time_column, self.schema.arrival_column
+        part = F.when(F.col(time) > F.col(arrival) + self.schema.period, 1).otherwise(0) if arrival else F.lit(0)
+        self._conform(rows).withColumn("part", part).write.partitionBy("part").parquet(path)
+
+    def _parts(self, staged: Folder) -> list[tuple[int, Folder]]:
+        if self.schema.sliced or not staged.children(_PART):
+            return super()._parts(staged)
+        rows = self.spark.read.schema(f"{self.schema.ddl}, part int").parquet(staged.path)
+        latest = rows.agg(*(F.max(F.when(F.col("part") == part, self._period())) for part in (0, 1))).first()
+        return [(period, staged / f"{_PART}{part}") for part, period in enumerate(latest) if period is not None]
+
+    def _place(self, parts: list[tuple[int, Folder]], label: str) -> list[Folder]:
+        return [
+            part.move_to(self._folder_of(period) / f"{_WRITE}{label}~{part.name.removeprefix(_PART)}")
+            for period, part in parts
+        ]
 
 
 class RevisableTable(Table):
-    """A table with one row per key, whose rows get replaced. It has one writer at a time.
+    """A sliced table with one row per key, whose rows get replaced. It has one writer at a time.
 
-    A write stores a new copy of just the periods that it touches, and readers take each period's newest copy.
+    A write replaces just the periods that it touches, each in one step, by a copy with the next number. A writer
+    removes the replaced copies that it made itself. Those of earlier runs stay, and `superseded_folders` lists them.
     """
 
     def upsert(self, rows: DataFrame, label: str | None = None, since: datetime | None = None) -> None:
@@ -187,76 +226,51 @@ class RevisableTable(Table):
 
         If `rows` are known to cover the time from `since` on, saying so saves a pass over them.
         """
-        name = self._next_name("part", label)
-        if name is None:
-            return
-        new = self._conform(rows)
-        if since is not None:
-            # An older row would make this write the newest copy of a period whose other rows it does not hold.
-            in_range = F.assert_true(F.col(self.schema.time_column) >= since, f"A row is older than {since}")
-            stored = self.read(floor_instant(since, self.schema.period))
-            self._commit(name, combine(stored, new.where(in_range.isNull())), rebalance=True)
-        elif self.is_new():
-            self._commit(name, new, rebalance=True)
-        else:
-            with cached(new):
-                self._commit(name, combine(self.read(periods=self.periods_of(new)), new), rebalance=True)
+
+        def stage(path: str) -> None:
+            new = self._conform(rows)
+            if since is not None:
+                # An older row would make this write the newest copy of a period whose other rows it does not hold.
+                in_range = F.assert_true(F.col(self.schema.time_column) >= since, f"A row is older than {since}")
+                stored = self.read(floor_instant(since, self.schema.period))
+                self._stage_slices(combine(stored, new.where(in_range.isNull())), path)
+            elif self.is_new():
+                self._stage_slices(new, path)
+            else:
+                with cached(new):
+                    self._stage_slices(combine(self.read(periods=self.periods_of(new)), new), path)
+
+        self._write(label, stage)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table, once per label."""
-        name = self._next_name("full", label)
-        if name is not None:
-            self._commit(name, rows, rebalance=self.schema.time_column is not None)
-
-    def _next_name(self, extent: str, label: str | None) -> str | None:
-        revisions = _revisions(self.folder)
-        if any(revision.label == label for revision in revisions):
-            return None
-        number = revisions[-1].number + 1 if revisions else 0
-        return f"{number:010d}-{extent}-{label or 'run'}"
 
-    def _committed(self) -> tuple[DataFrame | None, Collection[int] | None]:
-        copies, replaced = _current_copies(_revisions(self.folder))
-        rows = self._load(list(copies.values())) if copies else None
-        return rows, None if replaced else copies
+        def stage(path: str) -> None:
+            self._stage_slices(rows, path)
+            for period in self.periods_of(self.read()) if self.schema.time_column else [0]:
+                (Folder(self.spark, path) / f"{_PART}{period}").create()
 
+        self._write(label, stage)
 
-class _Revision(NamedTuple):
-    """One write to a revisable table, with the folder of each period that it holds. Its extent is part or full."""
+    def _current(self, periods: dict[int, Folder]) -> dict[int, Folder]:
+        return {period: copies[-1] for period, folder in periods.items() if (copies := folder.children(_WRITE))}
 
-    folder: Folder
-    number: int
-    extent: str
-    label: str
-    copies: dict[int, Folder]
+    def _place(self, parts: list[tuple[int, Folder]], label: str) -> list[Folder]:
+        current, placed = self._current(self._periods(among=dict(parts))), []
+        for period, part in parts:
+            number = int(current[period].name.removeprefix(_WRITE)) + 1 if period in current else 0
+            placed.append(part.move_to(self._folder_of(period) / f"{_WRITE}{number:010d}"))
+        replaced = _replaced_copies[self.folder.path]
+        replaced.append(list(current.values()))
+        for copy in replaced.popleft() if len(replaced) > _GRACE_WRITES else ():
+            copy.remove_if_own()
+        return placed
 
 
 def superseded_folders(table: Folder) -> list[Folder]:
-    """The folders of a table that newer copies have replaced. An append-only table has none."""
-    revisions = _revisions(table)
-    current = set(_current_copies(revisions)[0].values())
-    found = []
-    for revision in revisions[:-1]:
-        replaced = [copy for copy in revision.copies.values() if copy not in current]
-        found += [revision.folder] if len(replaced) == len(revision.copies) else replaced
-    return found
-
-
-def _revisions(table: Folder) -> list[_Revision]:
-    """Oldest first."""
-    named = ((commit, _REVISION_NAME.fullmatch(commit.name)) for commit in table.children(_COMMIT))
-    revisions = {name[0]: _Revision(commit, int(name[1]), name[2], name[3], {}) for commit, name in named if name}
-    for commit, period in table.descendants(_COMMIT, _PERIOD) if revisions else ():
-        if commit in revisions:
-            revisions[commit].copies[int(period.removeprefix(_PERIOD))] = table / commit / period
-    return list(revisions.values())
-
-
-def _current_copies(revisions: list[_Revision]) -> tuple[dict[int, Folder], bool]:
-    """The folder that holds each period now, and whether the whole table was ever replaced."""
-    copies = {}
-    for revision in reversed(revisions):
-        copies = revision.copies | copies
-        if revision.extent == "full":
-            return copies, True
-    return copies, False
+    """The copies of a table's periods that newer ones have replaced. An append-only table has none."""
+    numbered = (
+        [write for write in period.children(_WRITE) if write.name.removeprefix(_WRITE).isdigit()]
+        for period in table.children(_PERIOD)
+    )
+    return [copy for copies in numbered for copy in copies[:-1]]

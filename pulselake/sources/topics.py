@@ -10,10 +10,13 @@ from pulselake.session import spread
 from pulselake.sources.folders import Folder
 from pulselake.sources.schemas import RECORD_SCHEMA
 
+# By default, Spark skips a file that is dated over a week before the newest one that it has seen.
+_NO_AGE_LIMIT = "1000000d"
+
 
 def stream_parquet(location: Folder, ddl: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet file, or every Parquet file under a folder, as a stream."""
-    reader = location.spark.readStream.schema(ddl).option("recursiveFileLookup", True)
+    reader = location.spark.readStream.schema(ddl).options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Only under a pattern does Spark stream a single file, or wait for a folder that does not exist yet.

@@ -10,13 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.functions.times import HOUR, MINUTE
+from pulselake.functions.times import MINUTE
 from pulselake.operators.keyed import first_per_key, time_range
 from pulselake.sources.schemas import BRONZE
 from pulselake.sources.store import Store
 from pulselake.streaming.runner import start
 
-FIRST_ARRIVALS = replace(BRONZE, name="first_arrivals", key=("event_id",), period=HOUR)
+FIRST_ARRIVALS = replace(BRONZE, name="first_arrivals", key=("event_id",))
 MEMORY = 120 * MINUTE
 
 

@@ -1,33 +1,70 @@
-"""Sampling the platform's volumes from the streams of its own tables."""
+"""Sampling the platform's volumes from the streams of its own tables.
 
-from collections.abc import Mapping
-from dataclasses import replace
-from datetime import timedelta
+Each batch is added to a table of counts for every sample time that its rows reach, whether or not that sample is due
+yet. The range of samples applies only when they are written, so it can move on, or differ after a restart.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.functions.times import EPOCH, HOUR, ceil_instant, micros, utc_now
+from pulselake.operators.keyed import time_range
 from pulselake.operators.ticks import Ticks
-from pulselake.operators.volumes import Volume, arrivals_per_span, samples_from_arrivals
+from pulselake.operators.volumes import Volume, arrival_spans, counts_per_sample, samples_from_counts, sum_counts
+from pulselake.session import cached
 from pulselake.sources.schemas import METRICS
 from pulselake.sources.store import Store
-from pulselake.streaming.runner import start_totals
+from pulselake.streaming.runner import start
 
-STREAMED_METRICS = replace(METRICS, name="streamed_metric_samples", revisable=True)
+STREAMED_METRICS = replace(METRICS, name="streamed_metric_samples", period=HOUR, revisable=True)
+_COUNTS = replace(
+    STREAMED_METRICS, name="streamed_metric_counts", ddl="metric_ts timestamp, metric_name string, metric_value bigint"
+)
 
 
 def start_health_metrics(
-    streams: Mapping[Volume, DataFrame], store: Store, samples: Ticks, every: timedelta | None = None
+    streams: Mapping[Volume, DataFrame],
+    store: Store,
+    samples: Ticks,
+    every: timedelta | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Keep each stream's volume at each of the sample times in `STREAMED_METRICS`.
 
-    Unlike the periodic job, this reads each row once, and corrects a sample if rows for it turn up afterwards.
+    Samples lie on multiples of their step. Without an end, every batch takes them up to the `clock`. Unlike the
+    periodic job, this reads each row once, and corrects a sample if rows for it turn up afterwards.
     """
+    grid, sampler = Ticks(samples.step), _Sampler(store, tuple(streams), samples, clock, samples.start)
+
+    def write(spans: DataFrame, label: str) -> None:
+        with cached(counts_per_sample(spans, grid)) as counts:
+            reached = time_range(counts, "metric_ts")
+            store[_COUNTS].merge(counts, sum_counts, label)
+        sampler.catch_up(label, reached and reached.earliest)
+
+    if not store[_COUNTS].is_new():
+        sampler.catch_up()
+    return start(arrival_spans(streams, grid), store, "health_metrics", write, every)
+
 
-    def write(arrivals: DataFrame, label: str) -> None:
-        rows = samples_from_arrivals(arrivals, tuple(streams), samples)
-        metric_no = F.array_position(F.lit([volume.name for volume in streams]), F.col("metric_name"))
-        store[STREAMED_METRICS].replace(rows.withColumn("id", F.col("tick") * len(streams) + metric_no), label)
+@dataclass
+class _Sampler:
+    store: Store
+    volumes: tuple[Volume, ...]
+    samples: Ticks
+    clock: Callable[[], datetime]
+    written_to: datetime
 
-    return start_totals(arrivals_per_span(streams, samples), store, "health_metrics", write, every)
+    def catch_up(self, label: str | None = None, revised_from: datetime | None = None) -> None:
+        """Write the samples that have become due, and again those whose counts have changed."""
+        first = max(min(self.written_to, revised_from or self.written_to), self.samples.start)
+        due = Ticks(self.samples.step, ceil_instant(first, self.samples.step), self.samples.end or self.clock())
+        if due.start <= due.end:
+            rows = samples_from_counts(self.store[_COUNTS].read(due.start), self.volumes, due)
+            extent = f"{label or 'launch'}-{micros(due.start - EPOCH)}-{due.last}"
+            self.store[STREAMED_METRICS].upsert(rows, extent, since=due.start)
+            self.written_to = due.end

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.feeds import known_sources
-from pulselake.functions.times import SECOND, floor_time
+from pulselake.functions.times import HOUR, MINUTE, SECOND, floor_time, micros
 from pulselake.operators import evaluation, quality
 from pulselake.operators.keyed import broadcast_if_small, union_all
 from pulselake.operators.ticks import Ticks
+from pulselake.session import cached
 from pulselake.sources.schemas import Schema
 from pulselake.sources.store import Store
 from pulselake.streaming.runner import start
@@ -27,6 +28,7 @@ QUALITY_WINDOWS = Schema(
     total_rows bigint, failed_rows bigint, measure double""",
     time_column="window_start",
     key=("window_start", "source", "check_name"),
+    period=HOUR,
     revisable=True,
 )
 EVALUATION_WINDOWS = Schema(
@@ -35,19 +37,25 @@ EVALUATION_WINDOWS = Schema(
     tp bigint, fp bigint, fn bigint, precision double, recall double, f1 double""",
     time_column="window_start",
     key=("window_start", "source", "method"),
+    period=HOUR,
     revisable=True,
 )
 _QUALITY_FACTS = Schema(
     "dq_window_facts",
     "event_id string, source string, key string, event_ts timestamp, value double, ingest_ts timestamp",
     time_column="event_ts",
+    period=30 * MINUTE,
+    sliced=True,
 )
 _EVALUATION_FACTS = Schema(
     "evaluation_window_facts",
     """source string, event_ts timestamp, event_id string,
     events bigint, ewma_alerts bigint, forest_alerts bigint, all_alerts bigint""",
     time_column="event_ts",
+    period=30 * MINUTE,
+    sliced=True,
 )
+_SLOT = ["source", "tick"]
 
 
 def start_quality_windows(
@@ -101,25 +109,42 @@ class _RevisedWindows:
     compute: Callable[[DataFrame], DataFrame]
 
     def __post_init__(self):
-        if self.length % self.slide:
-            raise ValueError("The window length must be a multiple of the slide.")
+        if self.length % self.slide or self.facts.period % self.slide:
+            raise ValueError(f"The slide must divide both the window length and {self.facts.period}.")
 
     def add(self, facts: DataFrame, label: str) -> None:
-        table, starts = self.store[self.facts], Ticks(self.slide)
+        table = self.store[self.facts]
         is_first_batch = table.is_new()
         added = table.append(facts, label)
-        revised = self.compute(starts.windows(added, self.length)) if is_first_batch else self._revise(added, starts)
-        self.store[self.results].upsert(revised.withColumn("window_start", starts.time()), label)
-
-    def _revise(self, added: DataFrame, starts: Ticks) -> DataFrame:
-        """The results of the windows that `added` falls into, from the stored facts that those windows cover."""
-        table, slot, reach = self.store[self.facts], ["source", "tick"], self.length // self.slide - 1
-        own_tick = starts.at_or_before("event_ts")
-        touched = added.withColumn("tick", own_tick).select(*slot).distinct()
-        covered = broadcast_if_small(_around(touched, reach, reach))
-        stored = table.read(periods=table.periods_of(covered.withColumn("event_ts", starts.time())))
-        nearby = stored.withColumn("tick", own_tick).join(covered, slot, "left_semi").drop("tick")
-        return self.compute(starts.windows(nearby, self.length)).join(_around(touched, reach, 0), slot, "left_semi")
+        if is_first_batch:
+            self._keep(self._results_of(added), label)
+            return
+        reach = self.length // self.slide - 1
+        touched = self._in_slots(added).select(*_SLOT).distinct()
+        with cached(self._facts_in(broadcast_if_small(_around(touched, reach, reach)))) as nearby:
+            self._keep(self._results_of(nearby).join(_around(touched, reach, 0), _SLOT, "left_semi"), label)
+
+    @property
+    def _starts(self) -> Ticks:
+        return Ticks(self.slide)
+
+    def _in_slots(self, facts: DataFrame) -> DataFrame:
+        return facts.withColumn("tick", self._starts.at_or_before("event_ts"))
+
+    def _facts_in(self, slots: DataFrame) -> DataFrame:
+        """The stored facts of `slots`. Only their periods are opened, and the range of their times reaches the scan."""
+        times, period = slots.withColumn("event_ts", self._starts.time()), floor_time("event_ts", self.facts.period)
+        extents = times.groupBy(F.unix_seconds(period)).agg(F.min("tick"), F.max("tick") + 1).collect()
+        periods, firsts, ends = zip(*extents) if extents else ((), [0], [0])
+        start, end = (F.timestamp_micros(F.lit(tick * micros(self.slide))) for tick in (min(firsts), max(ends)))
+        stored = self.store[self.facts].read(periods=periods).where(F.col("event_ts").between(start, end))
+        return self._in_slots(stored).join(slots, _SLOT, "left_semi").drop("tick")
+
+    def _results_of(self, facts: DataFrame) -> DataFrame:
+        return self.compute(self._starts.windows(facts, self.length))
+
+    def _keep(self, results: DataFrame, label: str) -> None:
+        self.store[self.results].upsert(results.withColumn("window_start", self._starts.time()), label)
 
 
 def _around(slots: DataFrame, before: int, after: int) -> DataFrame:

@@ -5,11 +5,15 @@ import re
 from pulselake.operators.blocks import split_series
 from pulselake.operators.ewma import ewma_scores
 from pulselake.operators.forest import ForestModel
-from pulselake.operators.keyed import absent_from, broadcast_if_small
+from pulselake.operators.keyed import absent_from, broadcast_if_small, probable_matches
+from pulselake.operators.volumes import HEALTH_METRICS, sample_volumes
+from pulselake.plans.monitoring import recent_rows
 from pulselake.queries import dashboard, ingest, reconciliation
 from pulselake.queries.inputs import read
-from pulselake.sources.schemas import SILVER
-from tests.support import settings
+from pulselake.sources.schemas import ALERTS, BRONZE, SILVER
+from pulselake.streaming import windows
+from pulselake.streaming.runner import finish
+from tests.support import alert, at, column, event, frame, settings
 
 
 def final_plan(result) -> str:
@@ -57,5 +61,39 @@ def test_a_few_new_ids_are_looked_up_without_shuffling_the_stored_ones(spark, ti
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
+def test_many_new_ids_let_few_stored_ones_reach_the_shuffle(spark, as_if_huge):
+    stored, new = (spark.range(*span).selectExpr("string(id) AS event_id") for span in ([200_000], [199_000, 201_000]))
+    absent = absent_from(new, stored, ["event_id"])
+    assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*BroadcastHashJoin .*LeftSemi", final_plan(absent))
+    assert sorted(int(row.event_id) for row in absent.collect()) == list(range(200_000, 201_000))
+    assert 1000 <= probable_matches(stored, stored.event_id, new, 2000).count() < 1300
+
+
+def test_frequent_counts_open_only_the_recent_periods(spark, store):
+    for day in range(3):
+        now = 86_400 * day
+        store[SILVER].append(frame(spark, SILVER, [event(day, now, 1)]))
+        store[ALERTS].append(frame(spark, ALERTS, [alert(day, now - 7200, created=now)]))
+        store[BRONZE].append(frame(spark, BRONZE, [{"ingest_ts": at(now)}]))
+    reports = (dashboard.overview_kpis, dashboard.alert_rate_by_method, dashboard.alert_counts_by_type)
+    counted = [report(spark, store.root.path, at(now)) for report in reports]
+    for result in (*counted, sample_volumes(recent_rows(store, HEALTH_METRICS, at(now)), at(now))):
+        plan = final_plan(result)
+        assert plan.count("FileScan") == plan.count("PartitionFilters: [isnotnull(period") > 0
+        assert all(f"period={int(at(now).timestamp())}" in name for name in result.inputFiles())
+
+
+def test_a_late_event_rereads_only_the_facts_near_it(spark, store, monkeypatch):
+    def deliver(events: list[dict]) -> None:
+        store[SILVER].append(frame(spark, SILVER, events))
+        finish(windows.start_quality_windows(store[SILVER].stream(), store))
+
+    deliver([event(hour, 3600 * hour + 600, 1) for hour in range(6)])
+    reread, cached = [], windows.cached
+    monkeypatch.setattr(windows, "cached", lambda rows: reread.append(rows.inputFiles()) or cached(rows))
+    deliver([event("late", 3600 + 610, 1, delay=20_000)])
+    assert column(spark.read.parquet(*reread[0]), "event_id", "event_id") == ["1", "late"]
+
+
 def test_a_side_beyond_the_limit_is_not_broadcast(spark, as_if_huge):
     assert "Broadcast" not in final_plan(spark.range(100).join(broadcast_if_small(spark.range(10)), "id"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pulselake.operators.aggregates import combine_statistics
 from pulselake.operators.keyed import TimeRange
 from pulselake.plans.ingest import import_rows
 from pulselake.sources.csv_files import read_csv, write_csv
@@ -65,7 +66,37 @@ def test_an_upsert_replaces_adds_and_keeps(spark, store):
         store[GOLD].upsert(frame(spark, GOLD, [minute(0, 10), minute(30, 4)]))
     assert_same(store[GOLD].read(), [minute(0, 10), minute(0, 2, "other"), minute(-6, 3), minute(30, 4)])
     assert before < files_under(store.root.path)
-    assert len(list(Path(store[GOLD].folder.path).glob(f"*/period={int(at(-6 * 3600).timestamp())}"))) == 1
+    assert len(list(Path(store[GOLD].folder.path).glob(f"period={int(at(-6 * 3600).timestamp())}/*"))) == 1
+
+
+def test_many_upserts_leave_few_copies_and_spare_those_of_other_runs(spark, store):
+    period = Path(store[GOLD].folder.path, f"period={int(NOON.timestamp())}")
+    frame(spark, GOLD, [minute(0, 1, "other")]).write.parquet(str(period / "write=0000000000"))
+    for count in range(10):
+        store[GOLD].upsert(frame(spark, GOLD, [minute(0, count)]), since=NOON)
+    assert sorted(int(copy.name.removeprefix("write=")) for copy in period.iterdir()) == [0, *range(5, 11)]
+    assert not list(Path(store[GOLD].folder.path, "_staged").iterdir())
+    assert_same(store[GOLD].read(), [minute(0, 1, "other"), minute(0, 9)])
+
+
+def test_a_write_that_fails_between_its_periods_is_finished_by_its_retry(spark, store, monkeypatch):
+    def move_and_fail(part: Folder, target: Folder) -> None:
+        move(part, target)
+        raise OSError("simulated crash")
+
+    move, minutes = Folder.move_to, frame(spark, GOLD, [minute(0, 1), minute(5, 2)])
+    events = frame(spark, SILVER, [event("now", 0, 1), event("ahead", 10**6, 1, delay=-(10**6))])
+    store[GOLD].upsert(minutes)
+    writes = lambda: store[GOLD].merge(minutes, combine_statistics, "b"), lambda: store[SILVER].append(events, "b")
+    for write in writes:
+        for _ in range(2):
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+                patch.setattr(Folder, "move_to", move_and_fail)
+                write()
+        written = write()
+    assert column(store[GOLD].read(), "count", "window_start") == [2, 4]
+    assert_same(written, events)
+    assert_same(store[SILVER].read(), events)
 
 
 def test_an_upsert_refuses_rows_older_than_it_was_promised(spark, store):
@@ -127,6 +158,26 @@ def test_a_lookback_reaches_the_scan(spark, store):
     assert "PartitionFilters: [isnotnull(period" in plan and "GreaterThanOrEqual(event_ts" in plan
 
 
+def test_a_lookback_on_either_time_opens_no_older_write(spark, store):
+    for day in range(3):
+        start = 86_400 * day
+        rows = [event(f"on time {day}", start, 1), event(f"late {day}", start - 10**6, 1, delay=10**6)]
+        store[SILVER].append(frame(spark, SILVER, [*rows, event(f"ahead {day}", start + 90_000, 1, delay=-90_000)]))
+    by_event, by_arrival = (store[SILVER].read(at(2 * 86_400), by=by) for by in (None, "ingest_ts"))
+    assert column(by_event, "event_id", "event_id") == ["ahead 1", "ahead 2", "on time 2"]
+    assert column(by_arrival, "event_id", "event_id") == ["ahead 2", "late 2", "on time 2"]
+    for recent in (by_event, by_arrival):
+        opened = spark.read.parquet(*recent.inputFiles())
+        assert column(opened, "event_id", "event_id") == ["ahead 1", "ahead 2", "late 2", "on time 2"]
+
+
+def test_sql_sees_the_tables_of_its_own_store_however_it_names_them(spark, store):
+    other = store.fork()
+    store[SILVER].append(frame(spark, SILVER, [event("a", 0, 1)]))
+    text, parameters = "SELECT count(*) FROM IDENTIFIER(:t)", {"t": SILVER.name}
+    assert [each.sql(text, parameters).first()[0] for each in (store, other, store)] == [1, 0, 1]
+
+
 def test_sql_parameters_are_only_ever_values(spark, store):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"
@@ -180,10 +231,21 @@ def test_a_new_export_takes_the_place_of_the_last(spark, tmp_path):
     write_csv(numbers, export)
     write_csv(numbers.where("id < 2"), export)
     assert column(read_csv(export, numbers.schema), "id", "id") == [0, 1]
+    assert sorted(line for path in tmp_path.rglob("*.csv") for line in path.read_text().split()[1:]) == ["0", "1"]
     write_csv(numbers.limit(0), export)
     assert read_csv(export, numbers.schema).isEmpty()
 
 
+def test_an_export_of_another_run_is_kept_aside_and_a_foreign_folder_is_refused(spark, store, tmp_path):
+    export, numbers = store.exports / "numbers", spark.range(5)
+    numbers.write.csv(export.path)
+    write_csv(numbers.where("id < 2"), export)
+    assert spark.read.csv(export.path, header=True, recursiveFileLookup=True).count() == 2
+    assert spark.read.csv(store.superseded()).count() == 5
+    with pytest.raises(FileExistsError):
+        write_csv(numbers, store.root)
+
+
 def test_a_folder_topic_gives_every_record_its_own_position(spark, store):
     topic, batch = store.topic("copies"), records(spark, [b"same"] * 3)
     for label in ("one", "two", "two"):

@@ -1,5 +1,6 @@
 """However a stream is split, stopped or crashed, it ends with the rows that SQL gets from the whole input."""
 
+import os
 import uuid
 from datetime import timedelta
 from itertools import pairwise
@@ -62,6 +63,11 @@ def assert_matches(result, data_dir: str, sql: str, **tables) -> None:
     assert_same(result.select(*expected.column_names), expected)
 
 
+def assert_own_ids(rows) -> None:
+    """Some records were delivered twice, and each delivery has its own id."""
+    assert rows.drop("id").distinct().count() < rows.count() == rows.select("id").distinct().count()
+
+
 @pytest.fixture
 def play(monkeypatch):
     """Deliver parts one by one, starting the stream anew for each. The second part's run crashes after each write."""
@@ -69,7 +75,7 @@ def play(monkeypatch):
     def run(start, inputs: dict[Folder, list[pa.Table]]) -> None:
         for number, parts in enumerate(zip(*inputs.values())):
             for folder, part in zip(inputs, parts):
-                target = Path(folder.path, f"commit={uuid.uuid4().hex}", f"period={2**40}")
+                target = Path(folder.path, f"period={2**40}", f"write={uuid.uuid4().hex}")
                 target.mkdir(parents=True)
                 pq.write_table(part[::-1], target / "part.parquet")
             while number == 1 and crashes(start):
@@ -87,7 +93,7 @@ def play(monkeypatch):
             patch.setattr(Folder, "publish", publish_and_fail)
             try:
                 finish(start())
-            except StreamingQueryException as error:
+            except (StreamingQueryException, OSError) as error:
                 assert "simulated crash" in str(error)
                 return True
         return False
@@ -108,12 +114,23 @@ def messages(topic, small):
 def test_bronze(play, store, topic, messages, small):
     play(lambda: ingest.start_bronze(topic, store), messages)
     assert_matches(store[BRONZE].read(), small, ingest_sql.ARCHIVED_MESSAGES)
+    assert_own_ids(store[BRONZE].read())
+
+
+def test_a_file_with_an_old_date_is_still_read(spark, store, topic):
+    for label in ("recent", "old"):
+        topic.publish(records(spark, [message()] * 3), label)
+        for path in Path(topic.folder.path).glob("records-old/*"):
+            os.utime(path, (1, 1))
+        finish(ingest.start_bronze(topic, store))
+    assert store[BRONZE].read().count() == 6
 
 
 def test_topic_to_silver_dead_letters_and_gold(play, store, topic, messages, small):
     play(lambda: start_topic_to_gold(topic, store), messages)
     assert_matches(store[SILVER].read(), small, ingest_sql.FIRST_VALID_MESSAGES)
     assert_matches(store[DEAD_LETTERS].read(), small, ingest_sql.DEAD_LETTERS)
+    assert_own_ids(store[DEAD_LETTERS].read())
     assert_matches(as_text(store.topic(ingest.DEAD_LETTER_TOPIC).read()), small, ingest_sql.REJECTED_TEXTS)
     assert_matches(store[GOLD].read(), small, aggregates_sql.MINUTES_FROM_TOPIC)
 
@@ -207,6 +224,55 @@ def test_health_metrics(play, store, tiny):
     assert_matches(with_window_label(store[STREAMED_METRICS].read()), tiny, platform_sql.SAMPLED_VOLUMES)
 
 
+def test_health_metrics_go_on_after_launch_and_across_a_restart(spark, store):
+    def arrive(seconds: float) -> None:
+        store[SILVER].append(frame(spark, SILVER, [event(seconds, seconds, 1, delay=0)]))
+
+    def silver_counts() -> list[float]:
+        return column(store[STREAMED_METRICS].read().where("metric_name = 'events_silver_5m'"), "metric_value", "id")
+
+    streams, now = {volume: store[volume.table].stream() for volume in HEALTH_METRICS}, at(60)
+    arrive(30)
+    live = start_health_metrics(streams, store, Ticks(MINUTE, at(0)), every=SECOND, clock=lambda: now)
+    try:
+        live.processAllAvailable()
+        assert silver_counts() == [0, 1]
+        now = at(180)
+        arrive(170)
+        live.processAllAvailable()
+        assert silver_counts() == [0, 1, 1, 2]
+    finally:
+        live.stop()
+    finish(start_health_metrics(streams, store, Ticks(MINUTE, at(0), at(480))))
+    assert silver_counts() == [0, 1, 1, 2, 2, 2, 1, 1, 0]
+
+
+def test_events_at_the_ends_of_the_calendar_disturb_no_other_series(spark, store, topic):
+    def ticks(start: int, prices: list[float]) -> list[bytes]:
+        numbered = enumerate(prices, start)
+        return [message(event_id=f"e{n}", event_ts=at(n).isoformat(), price=price) for n, price in numbered]
+
+    def extreme(*times: str) -> list[bytes]:
+        return [message(event_id=time, symbol=time[:4], event_ts=time) for time in times]
+
+    calm, ancient = [10, 11] * 20, [f"0001-01-01T00:00:{n:02d}+05:00" for n in range(41)]
+    batches = [
+        ticks(0, calm),
+        extreme("0001-01-01T00:00:00Z"),
+        extreme("9999-12-31T23:59:59-05:00"),
+        [message(event_id=time, symbol="OLD", event_ts=time, price=price) for time, price in zip(ancient, [*calm, 99])],
+        ticks(40, [99]) + extreme("0001-01-01T00:00:01Z", "9999-12-31T23:59:59Z"),
+    ]
+    for batch in batches:
+        topic.publish(records(spark, batch))
+        finish(ingest.start_silver(topic, store))
+        finish(*(start(store[SILVER].stream(), store) for start in (start_ewma_scores, start_ewma_alerts)))
+    assert store[SCORES].read().count() == sum(map(len, batches))
+    assert column(store[ALERTS].read().select("event_id"), "event_id", "event_id") == [ancient[-1], "e40"]
+    streamed, in_one_go = store[SCORES].read(), detection.series_ewma_zscores(spark, store.root.path)
+    assert_same(*(scores.where("key = 'ACME'").select("event_id", "z") for scores in (streamed, in_one_go)))
+
+
 def test_ewma_scores_and_the_forgetting_of_idle_series(play, store, small, either_plan):
     inputs = {store[SILVER].folder: in_parts(small, SILVER.name, "event_ts, event_id")}
     play(lambda: start_ewma_scores(store[SILVER].stream(), store), inputs)
@@ -253,4 +319,5 @@ def test_forest_alerts_on_the_whole_stream_keep_their_cooldown(spark, small):
     for alerts in plain_python.each_series(raised):
         for earlier, later in pairwise(alerts):
             assert earlier["created_ts"] == later["created_ts"] or later["event_ts"] - earlier["event_ts"] > 2 * MINUTE
-        assert all((row["created_ts"] - AS_OF) % (15 * MINUTE) == timedelta() for row in alerts)
+        assert all((row["created_ts"] - AS_OF) % (15 * SECOND) == timedelta() for row in alerts)
+    assert any(row["created_ts"].second for row in raised)
