@@ -4,12 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pulselake.functions.times import SECOND, utc_now
+from pulselake.operators.detectors import WORKING_EWMA, EwmaDetector, ForestDetector
+from pulselake.operators.forest import ForestModel
 from pulselake.operators.ticks import Ticks
 from pulselake.operators.volumes import HEALTH_METRICS
 from pulselake.plans.aggregates import rebuild_gold
@@ -18,8 +21,9 @@ from pulselake.plans.exports import export_results
 from pulselake.plans.ingest import import_rows, merge_archive, publish_history
 from pulselake.plans.monitoring import backfill_evaluations, backfill_quality
 from pulselake.plans.platform import PERIODIC_JOBS, run_everything, stage_counts
-from pulselake.plans.reconciliation import consistency_cycle
+from pulselake.plans.reconciliation import consistency_cycle, report_history
 from pulselake.queries import aggregates, dashboard, detection, evaluation, ingest, platform, quality, reconciliation
+from pulselake.queries.panels import PanelSettings, refresh_panels
 from pulselake.session import build_session
 from pulselake.sources.csv_files import write_csv
 from pulselake.sources.folders import Folder
@@ -90,6 +94,13 @@ _OPTIONS = {
     "--since": {"type": instant, "metavar": "TIME", "required": True, "help": "where the stretch to fill in begins"},
     "--every": {"type": seconds, "metavar": "SECONDS", "help": "keep running at this pace (default: run once)"},
     "--batch-limit": {"type": int, "metavar": "N", "help": "files or Kafka records per micro-batch (default: all)"},
+    "--lookback": {"type": seconds, "metavar": "SECONDS", "help": "how far back to reach (default: the job's own)"},
+    "--window": {"type": seconds, "metavar": "SECONDS", "help": "the time that a run covers (default: the job's own)"},
+    "--threshold": {"type": float, "default": WORKING_EWMA.threshold, "help": "the least |z| (default: %(default)s)"},
+    "--contamination": {"type": float, "help": "the expected share of outliers (default: each source's own)"},
+    "--source": {"help": "only rows of this source"},
+    "--status": {"help": "only rows of this status"},
+    "--tag": {"help": "only rows with this root cause"},
     "--memory": {"type": seconds, "metavar": "SECONDS", "help": "how long to remember an id (default: for good)"},
     "--topic": {"required": True, "help": "a folder of records, or with --kafka the name of a topic"},
     "--dead-letter-topic": {"metavar": "TOPIC", "help": "where to send rejects (default: a folder of the store)"},
@@ -100,6 +111,12 @@ _OPTIONS = {
     "table": {"choices": list(_TABLES), "metavar": "TABLE", "help": "one of: %(choices)s"},
     "connection": {"nargs": "+", "type": parameter, "metavar": "OPTION=VALUE", "help": "JDBC options, at least url"},
     "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "settings": {
+        "nargs": "*",
+        "type": parameter,
+        "metavar": "NAME[:TYPE]=VALUE",
+        "help": f"any of {', '.join(setting.name for setting in fields(PanelSettings))}",
+    },
     "text": {"help": "SQL with :name markers"},
     "parameters": {
         "nargs": "*",
@@ -108,6 +125,16 @@ _OPTIONS = {
         "help": f"text, or one of the types {', '.join(filter(None, _PARAMETER_TYPES))}",
     },
 }
+_JOB_OPTIONS = {
+    "gold": "--lookback",
+    "batch": "--lookback",
+    "quality": "--window",
+    "ewma": "--threshold",
+    "forest": "--contamination",
+    "evaluation": "--window",
+    "reconciliation": "--lookback",
+    "dashboard": "settings",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,19 +154,21 @@ def _parser() -> argparse.ArgumentParser:
         def run(store: Store, arguments: Arguments) -> None:
             finish(start(store=store, every=arguments.every, **inputs(store, arguments)))
 
-        add(name, start, f"{options} --every --batch-limit", run)
+        add(name, start, f"{options} --every", run)
 
     def add_backfill(name: str, job: Callable, pace: timedelta) -> None:
         add(name, job, "--since --as-of", lambda store, args: job(store, Ticks(pace, args.since, _as_of(args))))
 
     topic, topics = "--topic --kafka", "--topic --kafka --dead-letter-topic"
+    # A batch limit can part rows that belong together, so only streams for which order does not matter offer it.
+    limit = "--batch-limit"
     add("run-all", run_everything, f"{topic} --as-of", _run_all)
-    add("serve", _serve, f"{topics} --only --batch-limit", _serve)
+    add("serve", _serve, f"{topics} --only", _serve)
 
-    add_stream("bronze", start_bronze, topic, _raw_topic)
+    add_stream("bronze", start_bronze, f"{topic} {limit}", _raw_topic)
     add_stream("silver", start_silver, topics, _both_topics)
-    for name, job in {**PERIODIC_JOBS, "consistency": consistency_cycle}.items():
-        add(name, job, "--as-of --every", partial(_once_or_repeatedly, name, job))
+    for name, job in {**PERIODIC_JOBS, "consistency": consistency_cycle, "dashboard": refresh_panels}.items():
+        add(name, job, f"--as-of --every {_JOB_OPTIONS.get(name, '')}", partial(_once_or_repeatedly, name, job))
     add("export", export_results, "--to", _export)
 
     add("rebuild-gold", rebuild_gold, "--as-of", lambda store, args: rebuild_gold(store, _as_of(args)))
@@ -152,18 +181,20 @@ def _parser() -> argparse.ArgumentParser:
     add_backfill("backfill-evaluation", backfill_evaluations, PACE["evaluation"])
 
     add_stream("stream-topic-to-gold", start_topic_to_gold, topics, _both_topics)
-    add_stream("stream-dead-letters", start_dead_letter_relay, topics, _both_topics)
-    add_stream("stream-progress", start_progress, topic, _raw_topic)
+    add_stream("stream-dead-letters", start_dead_letter_relay, f"{topics} {limit}", _both_topics)
+    add_stream("stream-progress", start_progress, f"{topic} {limit}", _raw_topic)
     add_stream("stream-dedup", start_dedup, "--memory", _archive)
-    add_stream("stream-gold", start_gold, "", _silver)
-    add_stream("stream-quality", start_quality_windows, "", _silver)
-    add_stream("stream-evaluation", start_evaluation_windows, "", _silver_and_alerts)
+    add_stream("stream-gold", start_gold, limit, _silver)
+    add_stream("stream-quality", start_quality_windows, limit, _silver)
+    add_stream("stream-evaluation", start_evaluation_windows, limit, _silver_and_alerts)
     add_stream("stream-scores", start_ewma_scores, "", _silver)
     add_stream("stream-ewma", start_ewma_alerts, "", _silver)
     add_stream("stream-forest", start_forest_alerts, "", _silver)
-    add_stream("stream-metrics", start_health_metrics, "--since --as-of", _metric_samples)
+    add_stream("stream-metrics", start_health_metrics, f"--since --as-of {limit}", _metric_samples)
 
-    add("query", _query, "query parameters --to", _query, read_only=True)
+    history = "--as-of --lookback --source --status --tag --to"
+    add("comparison-history", report_history, history, _comparison_history, read_only=True)
+    add("query", _query, "query parameters --as-of --to", _query, read_only=True)
     add("sql", Store.sql, "text parameters --to", _sql, read_only=True)
     add("superseded", Store.superseded, "", _superseded, read_only=True)
     return parser
@@ -202,14 +233,28 @@ def _silver_and_alerts(store: Store, arguments: Arguments) -> dict:
 
 def _metric_samples(store: Store, arguments: Arguments) -> dict:
     streams = {volume: store[volume.table].stream(arguments.batch_limit) for volume in HEALTH_METRICS}
-    return {"streams": streams, "samples": Ticks(PACE["metrics"], arguments.since, _as_of(arguments))}
+    return {"streams": streams, "samples": Ticks(PACE["metrics"], arguments.since, arguments.as_of)}
+
+
+def _job_settings(arguments: Arguments) -> dict:
+    """The options that were given, as a job's keyword arguments."""
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    settings = {name: given[name] for name in ("lookback", "window", "source", "status", "tag") if name in given}
+    if "threshold" in given:
+        settings["detector"] = EwmaDetector(arguments.threshold)
+    if "contamination" in given:
+        settings["detector"] = ForestDetector(ForestModel(contamination=arguments.contamination))
+    if "settings" in given:
+        settings["settings"] = PanelSettings(**dict(arguments.settings))
+    return settings
 
 
 def _once_or_repeatedly(name: str, job: Callable, store: Store, arguments: Arguments) -> None:
+    run = partial(job, store, **_job_settings(arguments))
     if arguments.every:
-        finish(repeat(store, name, lambda: job(store, _as_of(arguments)), arguments.every))
+        finish(repeat(store, name, lambda: run(_as_of(arguments)), arguments.every))
     else:
-        job(store, _as_of(arguments))
+        run(_as_of(arguments))
 
 
 def _run_all(store: Store, arguments: Arguments) -> None:
@@ -244,7 +289,14 @@ def _export(store: Store, arguments: Arguments) -> None:
 
 def _query(store: Store, arguments: Arguments) -> None:
     """Show the first rows of a query or report, or write all of them as CSV. The store is not changed."""
-    _present(QUERIES[arguments.query](store.spark, store.root.path, **dict(arguments.parameters)), arguments)
+    query = QUERIES[arguments.query]
+    now = {"as_of": _as_of(arguments)} if "as_of" in inspect.signature(query).parameters else {}
+    _present(query(store.spark, store.root.path, **now | dict(arguments.parameters)), arguments)
+
+
+def _comparison_history(store: Store, arguments: Arguments) -> None:
+    report = report_history(store, _as_of(arguments), **_job_settings(arguments))
+    _present(report.orderBy("hour_start", "source", "status", "tag"), arguments)
 
 
 def _sql(store: Store, arguments: Arguments) -> None:

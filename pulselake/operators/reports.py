@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.json_fields import Field, with_fields, without_fields
-from pulselake.functions.times import MINUTE, floor_time
+from pulselake.functions.times import HOUR, MINUTE, floor_time
 from pulselake.operators.detectors import EWMA_METHOD, FOREST_METHOD
 from pulselake.operators.evaluation import ACCURACY_COLUMNS, ANY_METHOD
 from pulselake.operators.health import WRITE_ORDER
@@ -111,6 +111,21 @@ def root_causes(newest: DataFrame) -> DataFrame:
     return tags.select(F.posexplode("tags")).selectExpr("pos + 1 AS row_no", "col AS tag")
 
 
+def verdicts_by_hour(compared: DataFrame) -> DataFrame:
+    """Compared minutes counted per hour, source, status and tag, with `status_cnt` counting each once per status."""
+    group = [floor_time("window_start", HOUR).alias("hour_start"), "source", "status"]
+    tags = F.when(F.size("root_cause_tags") > 0, F.array_distinct("root_cause_tags")).otherwise(F.lit(["untagged"]))
+    tagged = compared.select(*group, "key", "compared_ts", F.posexplode(tags).alias("tag_no", "tag"))
+    counts = tagged.groupBy("hour_start", "source", "status", "tag").agg(
+        F.count("*").alias("cnt"),
+        F.count_distinct("key").alias("series"),
+        F.count_if(F.col("tag_no") == 0).alias("status_cnt"),
+        F.max("compared_ts").alias("last_compared_ts"),
+    )
+    all_tags = Window.partitionBy("hour_start", "source", "status")
+    return counts.withColumn("status_cnt", F.sum("status_cnt").over(all_tags))
+
+
 def _where_equal(rows: DataFrame, **wanted: str | None) -> DataFrame:
     for column, value in wanted.items():
         if value is not None:

@@ -6,22 +6,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.times import DAY, HOUR
 from pulselake.operators.aggregates import BATCH_HORIZON
+from pulselake.operators.health import status_pivot
 from pulselake.operators.reconcile import reconcile
+from pulselake.operators.reports import filter_comparisons, verdicts_by_hour
 from pulselake.plans.aggregates import recompute_batch, refresh_gold
 from pulselake.plans.monitoring import check_quality
 from pulselake.session import side_by_side
-from pulselake.sources.schemas import BATCH, COMPARISON, GOLD, QUALITY
+from pulselake.sources.schemas import BATCH, COMPARISON, GOLD, QUALITY, Schema
 from pulselake.sources.store import Store
 
 
 def compare(store: Store, as_of: datetime, lookback: timedelta = BATCH_HORIZON, as_it_was: bool = False) -> DataFrame:
     """The comparison of the recent minutes, not stored. `as_it_was` hides the rows dated `as_of` or later."""
-    since = as_of - lookback
-    inputs = {GOLD: store[GOLD].read(since), BATCH: store[BATCH].read(since), QUALITY: store[QUALITY].read()}
-    if as_it_was:
-        inputs = {table: rows.where(F.col(table.time_column) < as_of) for table, rows in inputs.items()}
-    return reconcile(inputs[GOLD], inputs[BATCH], inputs[QUALITY], as_of, lookback)
+
+    def read(table: Schema, since: datetime | None) -> DataFrame:
+        rows = store[table].read(since)
+        return rows.where(F.col(table.time_column) < as_of) if as_it_was else rows
+
+    gold, batch, results = read(GOLD, as_of - lookback), read(BATCH, as_of - lookback), read(QUALITY, as_of - HOUR)
+    # Only a source that was not checked in the last hour makes it necessary to search the whole quality history.
+    checked = [row.source for row in status_pivot(results).dropna().collect()]
+    if not gold.select("source").union(batch.select("source")).where(~F.col("source").isin(checked)).isEmpty():
+        results = read(QUALITY, None)
+    return reconcile(gold, batch, results, as_of, lookback)
 
 
 def reconcile_tables(
@@ -35,3 +44,15 @@ def consistency_cycle(store: Store, as_of: datetime) -> None:
     """Refresh both aggregate tables and the quality results, then reconcile."""
     side_by_side(store.spark, (partial(job, store, as_of) for job in (refresh_gold, recompute_batch, check_quality)))
     reconcile_tables(store, as_of)
+
+
+def report_history(
+    store: Store,
+    as_of: datetime,
+    lookback: timedelta = DAY,
+    source: str | None = None,
+    status: str | None = None,
+    tag: str | None = None,
+) -> DataFrame:
+    """Count the stored verdicts and their root causes hour by hour, as they were judged at the time."""
+    return verdicts_by_hour(filter_comparisons(store[COMPARISON].read(as_of - lookback), source, status, tag))

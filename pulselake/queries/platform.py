@@ -1,11 +1,12 @@
 """The platform as a whole: its vital signs, its exports, and all of its services together."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import SECOND
+from pulselake.functions.times import MINUTE, SECOND
 from pulselake.operators.keyed import union_all
 from pulselake.operators.ticks import Ticks
 from pulselake.operators.volumes import HEALTH_METRICS, with_window_label
@@ -14,12 +15,19 @@ from pulselake.plans.monitoring import sample_health
 from pulselake.plans.platform import run_everything, stage_counts
 from pulselake.plans.reconciliation import reconcile_tables
 from pulselake.queries.inputs import AS_OF, HISTORY, follow, raw_topic, scratch
-from pulselake.session import scratch_folder
+from pulselake.queries.panels import refresh_panels
+from pulselake.session import materialize, scratch_folder
 from pulselake.sources.schemas import ALERTS, BATCH, BRONZE, DEAD_LETTERS, EVALUATIONS, GOLD, METRICS, QUALITY, SILVER
 from pulselake.sources.store import Store
 from pulselake.streaming.metrics import STREAMED_METRICS, start_health_metrics
+from pulselake.streaming.replay import replay_live
 from pulselake.streaming.runner import finish
-from pulselake.streaming.services import Services
+
+# The columns of the panels that hold counts or scores.
+_FIGURES = {
+    "bronze_5m", "silver_5m", "gold_60m", "count", "alert_count", "cnt", "failed_rows", "tp", "stream_count",
+    "health_score_0_100",
+}
 
 
 def health_metrics_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -63,13 +71,46 @@ def platform_end_to_end(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return stage_counts(run_everything(raw_topic(spark, data_dir), scratch_folder(spark), as_of))
 
 
-def platform_continuous_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The row counts of a new store after all services ran side by side until each had caught up with the topic.
+def platform_continuous_run(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, deliveries: int = 2, step: timedelta = 10 * MINUTE
+) -> DataFrame:
+    """The row counts of a new store after the whole topic was played to all services while they ran side by side.
 
-    The clock stands at `as_of`. The silver service is restarted while the others run, which must change nothing.
+    It comes in several `deliveries`, between which their clock moves by `step`, up to `as_of`. The two detectors
+    race as they would live, so the alert counts can differ from run to run.
     """
     store = Store.create(spark, scratch_folder(spark))
-    with Services(raw_topic(spark, data_dir), store, clock=lambda: as_of) as services:
-        services.start_all()
-        services.restart("silver")
+    replay_live(raw_topic(spark, data_dir).read(), store, [as_of - n * step for n in range(deliveries, -1, -1)])
     return stage_counts(store)
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    delays: Sequence[timedelta] = (150 * SECOND, 20 * MINUTE),
+) -> DataFrame:
+    """What each panel holds after each refresh, made at `delays` after a reconciliation at `as_of`.
+
+    A panel is described by its number of rows, the total of its counts, and the oldest time in it.
+    """
+    store = scratch(spark, data_dir, BRONZE, SILVER, GOLD, BATCH, ALERTS, QUALITY, EVALUATIONS, DEAD_LETTERS, METRICS)
+    reconcile_tables(store, as_of)
+
+    def refreshed(moment: datetime) -> DataFrame:
+        tallies = union_all(_tallies(name, rows) for name, rows in refresh_panels(store, moment).items())
+        described = tallies.groupBy("panel").agg(
+            F.sum("rows").alias("row_count"), F.sum("total").alias("total"), F.min("oldest_ts").alias("oldest_ts")
+        )
+        # The next refresh replaces the files that this describes.
+        return materialize(described.select(F.lit(moment).alias("as_of"), "*"))
+
+    return union_all(refreshed(as_of + delay) for delay in delays)
+
+
+def _tallies(name: str, panel: DataFrame) -> DataFrame:
+    """What each row adds to its panel's description, and a row of nothing, for a panel that is empty."""
+    total = sum((F.zeroifnull(column) for column in panel.columns if column in _FIGURES), F.lit(0))
+    times = F.array(*(column for column, kind in panel.dtypes if kind == "timestamp")).cast("array<timestamp>")
+    each = panel.select(F.lit(1).alias("rows"), total.alias("total"), F.array_min(times).alias("oldest_ts"))
+    return union_all([each, panel.sparkSession.sql("SELECT 0 AS rows, 0 AS total")]).withColumn("panel", F.lit(name))

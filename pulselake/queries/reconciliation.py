@@ -4,15 +4,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.functions.times import HOUR
+from pulselake.functions.times import DAY, HOUR
 from pulselake.operators import reconcile, reports
 from pulselake.operators.aggregates import BATCH_HORIZON
-from pulselake.plans.reconciliation import compare, consistency_cycle, reconcile_tables
+from pulselake.plans.reconciliation import compare, consistency_cycle, reconcile_tables, report_history
 from pulselake.queries.inputs import AS_OF, read, scratch
 from pulselake.sources.csv_files import read_csv, write_csv
 from pulselake.sources.schemas import BATCH, COMPARISON, GOLD, MINUTE_KEY, QUALITY, SILVER
 from pulselake.sources.store import Store
 
+DETAIL_ROWS = 500
+
 _COUNTS = ("stream_count", "batch_count", "count_diff", "count_diff_pct")
 _AVERAGES = ("stream_avg", "batch_avg", "avg_diff", "avg_diff_pct")
 _DETAILS = (*MINUTE_KEY, "status", *_COUNTS, *_AVERAGES, "root_cause_tags")
@@ -34,10 +36,21 @@ def reconcile_rerun_upsert(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, gap: timedelta = HOUR
 ) -> DataFrame:
     """The comparison table after two runs that lie `gap` apart."""
-    store = scratch(spark, data_dir, GOLD, BATCH, QUALITY)
-    reconcile_tables(store, as_of - gap, as_it_was=True)
-    reconcile_tables(store, as_of)
-    return store[COMPARISON].read().select(*MINUTE_KEY, "count_diff", "status", "root_cause_tags", "compared_ts")
+    stored = _reconciled_twice(spark, data_dir, as_of, gap)[COMPARISON].read()
+    return stored.select(*MINUTE_KEY, "count_diff", "status", "root_cause_tags", "compared_ts")
+
+
+def comparison_history_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    lookback: timedelta = DAY,
+    source: str | None = None,
+    status: str | None = None,
+    tag: str | None = None,
+) -> DataFrame:
+    """The verdicts that two runs an hour apart have stored, per hour, source, status and root cause."""
+    return report_history(_reconciled_twice(spark, data_dir, as_of, HOUR), as_of, lookback, source, status, tag)
 
 
 def refresh_and_reconcile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -60,9 +73,14 @@ def comparison_filtered(
     source: str | None = "social",
     status: str | None = "FAIL",
     tag: str | None = "late_arrivals_high",
+    as_stored: bool = False,
 ) -> DataFrame:
-    """The compared minutes of one source and status that carry a tag. None lifts a filter."""
-    compared = compare(Store.open(spark, data_dir), as_of, lookback)
+    """The compared minutes of one source and status that carry a tag. None lifts a filter.
+
+    They are graded afresh, or with `as_stored` read from the comparison table, as they were judged at the time.
+    """
+    store = Store.open(spark, data_dir)
+    compared = store[COMPARISON].read(as_of - lookback) if as_stored else compare(store, as_of, lookback)
     return reports.filter_comparisons(compared, source, status, tag).select(*_DETAILS)
 
 
@@ -74,9 +92,11 @@ def comparison_status_summary(
     source: str | None = None,
     status: str | None = None,
     tag: str | None = None,
+    as_stored: bool = False,
 ) -> DataFrame:
     """How many compared minutes match, warn and fail."""
-    return reports.counts_by(comparison_filtered(spark, data_dir, as_of, lookback, source, status, tag), "status")
+    compared = comparison_filtered(spark, data_dir, as_of, lookback, source, status, tag, as_stored)
+    return reports.counts_by(compared, "status")
 
 
 def comparison_details_csv(
@@ -87,15 +107,26 @@ def comparison_details_csv(
     source: str | None = None,
     status: str | None = None,
     tag: str | None = None,
-    limit: int = 500,
+    limit: int = DETAIL_ROWS,
+    as_stored: bool = False,
 ) -> DataFrame:
     """The newest compared minutes, written to one CSV file and read back."""
-    compared = comparison_filtered(spark, data_dir, as_of, lookback, source, status, tag)
+    compared = comparison_filtered(spark, data_dir, as_of, lookback, source, status, tag, as_stored)
     export = scratch(spark, data_dir).exports / "comparison_details"
     write_csv(reports.newest_minutes(compared, limit).drop("row_no"), export)
     return read_csv(export, compared.schema)
 
 
-def comparison_root_causes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = 500) -> DataFrame:
+def comparison_root_causes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = DETAIL_ROWS, as_stored: bool = False
+) -> DataFrame:
     """The distinct tags of the newest compared minutes."""
-    return reports.root_causes(reports.newest_minutes(compare(Store.open(spark, data_dir), as_of), limit))
+    compared = comparison_filtered(spark, data_dir, as_of, source=None, status=None, tag=None, as_stored=as_stored)
+    return reports.root_causes(reports.newest_minutes(compared, limit))
+
+
+def _reconciled_twice(spark: SparkSession, data_dir: str, as_of: datetime, gap: timedelta) -> Store:
+    store = scratch(spark, data_dir, GOLD, BATCH, QUALITY)
+    reconcile_tables(store, as_of - gap, as_it_was=True)
+    reconcile_tables(store, as_of)
+    return store

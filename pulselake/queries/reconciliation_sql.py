@@ -55,6 +55,18 @@ SELECT window_start, source, key, count_diff, status, root_cause_tags, compared_
 FROM ({_EARLIER_COMPARISON} UNION ALL {COMPARISON})
 QUALIFY row_number() OVER (PARTITION BY window_start, source, key ORDER BY compared_ts DESC) = 1"""
 
+VERDICTS_BY_HOUR = f"""
+SELECT hour_start, source, status, tag, count(*) AS cnt, count(DISTINCT key) AS series, status_cnt,
+    max(compared_ts) AS last_compared_ts
+FROM (
+    SELECT *, unnest(if(len(root_cause_tags) = 0, ['untagged'], root_cause_tags)) AS tag
+    FROM (
+        SELECT *, {bucket("window_start", 3600)} AS hour_start,
+            count(*) OVER (PARTITION BY hour_start, source, status) AS status_cnt
+        FROM ({COMPARISON_AFTER_TWO_RUNS}) WHERE window_start >= {NOW} - INTERVAL 24 HOUR
+    )
+) GROUP BY hour_start, source, status, tag, status_cnt"""
+
 _CHECKED_AGAIN = f"""(
     FROM dq_results UNION ALL BY NAME
     SELECT *, {NOW} AS created_ts, (SELECT max(id) + 1 FROM dq_results) AS id FROM ({CURRENT_CHECKS})

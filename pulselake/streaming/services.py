@@ -47,6 +47,8 @@ class Services:
         self._topic, self._store, self._clock, self._dead_letter_topic = topic, store, clock, dead_letter_topic
         self._pace = {**PACE, **(pace or {})}
         self._wanted: set[str] = set()
+        # When the last finished run of each periodic job began.
+        self._served_at: dict[str, float] = {}
         self.running: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "Services":
@@ -71,7 +73,7 @@ class Services:
         self.raise_if_failed()
 
     def stop(self, *names: str, grace: timedelta = 30 * SECOND) -> None:
-        """Stop services between two runs. A run that outlasts `grace` is cut off, which leaves no partial write."""
+        """Stop services between two runs. A run that outlasts `grace` is cut off, and the next one makes up for it."""
         stopping = [self.running.pop(name) for name in names]
         self._wanted.difference_update(names)
         deadline = time.monotonic() + grace.total_seconds()
@@ -84,6 +86,16 @@ class Services:
         self.stop(name)
         self.start(name)
 
+    def catch_up(self, *names: str) -> None:
+        """Wait until these running services have dealt with all that is there now."""
+        asked_at = time.monotonic()
+        for name in names:
+            if name not in PERIODIC_JOBS:
+                self.running[name].processAllAvailable()
+                continue
+            while self._served_at.get(name, 0) < asked_at and not self.running[name].awaitTermination(_POLL_SECONDS):
+                pass
+
     def raise_if_failed(self) -> None:
         for query in self.running.values():
             if error := query.exception():
@@ -114,4 +126,6 @@ class Services:
     def _run_job(self, name: str) -> None:
         # A job that takes longer than its pace runs back to back, and would otherwise never pause to be stopped.
         if name in self._wanted:
+            began = time.monotonic()
             PERIODIC_JOBS[name](self._store, self._clock())
+            self._served_at[name] = began

@@ -75,6 +75,7 @@ SQL_OF = {
     reconciliation.comparison_status_summary: reconciliation_sql.STATUS_COUNTS,
     reconciliation.comparison_details_csv: reconciliation_sql.NEWEST_COMPARISONS,
     reconciliation.comparison_root_causes: reconciliation_sql.NEWEST_ROOT_CAUSES,
+    reconciliation.comparison_history_report: reconciliation_sql.VERDICTS_BY_HOUR,
     dashboard.overview_kpis: dashboard_sql.HEADLINE_COUNTS,
     dashboard.gold_latest_minutes: dashboard_sql.NEWEST_MINUTES,
     dashboard.stock_series_hour: dashboard_sql.SYMBOL_HOUR,

@@ -1,3 +1,4 @@
+import re
 import time
 
 import pytest
@@ -9,7 +10,8 @@ from pulselake.plans.exports import EXPORTS, read_export
 from pulselake.queries import aggregates_sql, detection_sql, ingest_sql, platform, quality_sql, reconciliation_sql
 from pulselake.queries.inputs import AS_OF, raw_topic
 from pulselake.queries.inputs_sql import NOW
-from pulselake.sources.schemas import BRONZE, GOLD, SILVER
+from pulselake.queries.panels import PanelSettings
+from pulselake.sources.schemas import BRONZE, GOLD, QUALITY, SILVER
 from pulselake.sources.store import Store
 from pulselake.streaming.services import Services
 from tests.support import assert_same, at, column, message, records, rows_of, run_sql
@@ -73,8 +75,35 @@ def test_a_run_that_stops_between_stages_can_be_resumed(spark, small, tmp_path,
         assert_same(read_export(store.exports, name), store[table].read())
 
 
-def test_services_side_by_side_reach_the_same_tables(spark, small, expected_counts):
-    assert_same(platform.platform_continuous_run(spark, small), expected_counts)
+def test_the_end_to_end_query(spark, small, expected_counts):
+    assert_same(platform.platform_end_to_end(spark, small), expected_counts)
+
+
+def test_services_side_by_side_reach_the_same_tables(spark, store, small, expected_counts):
+    with Services(raw_topic(spark, small), store, clock=lambda: AS_OF) as services:
+        services.start_all()
+        services.restart("silver")
+    assert_same(plans.stage_counts(store), expected_counts)
+    assert not spark.streams.active
+
+
+def test_all_services_follow_a_topic_that_fills_under_a_moving_clock(spark, small, expected_counts):
+    live, once = (
+        {(row["stage"], row["label"]): row["row_count"] for row in rows_of(counts)}
+        for counts in (platform.platform_continuous_run(spark, small), expected_counts)
+    )
+    for (stage, label), count in once.items():
+        if stage in ("bronze", "silver", "dead_letters"):
+            assert live[stage, label] == count
+        elif stage in ("evaluation", "metrics"):
+            assert live[stage, label] == 3 * count
+        elif stage in ("gold", "batch"):
+            # The run before the last reached ten minutes further back.
+            assert count < live[stage, label] < 1.3 * count
+        elif stage == "forest_series":
+            assert count <= live[stage, label]
+    compared = sum(count for (stage, _), count in live.items() if stage == "comparison")
+    assert compared >= once["batch", "stock"] + once["batch", "social"]
     assert not spark.streams.active
 
 
@@ -113,4 +142,34 @@ def test_the_command_line_runs_jobs_and_queries_on_one_store(spark, tiny, tmp_pa
     assert f"|{recent_minutes} " in run("query", "overview_kpis", f"as_of:timestamp={as_of}")
     assert "|241 " in run("sql", "SELECT count(DISTINCT run_id) AS total FROM dq_results WHERE source = :s", "s=stock")
     assert len(run("export").split()) == 4
-    assert run("superseded").split() == [f"{folder}/{GOLD.name}/commit=0000000000-part-run"]
+    superseded = run("superseded").split()
+    assert superseded and all(f"/{GOLD.name}/" in path and path.endswith("=0000000000") for path in superseded)
+
+    assert f"|{recent_minutes} " in run("query", "overview_kpis", "--as-of", as_of)
+    assert re.search(r"\|0 +\|0 +\|0 +\|", run("query", "overview_kpis"))
+    run("quality", "--as-of", (AS_OF + SECOND).isoformat(), "--window", "61")
+    assert rows_of(Store.open(spark, folder)[QUALITY].read(AS_OF + SECOND))[0]["window_start"] == AS_OF - 60 * SECOND
+    run("reconciliation", "--as-of", as_of)
+    assert "|batch_missing_or_not_run" in run("comparison-history", "--as-of", as_of, "--source", "stock")
+
+
+def test_job_settings_reach_their_jobs(spark, tmp_path, monkeypatch):
+    def job(_store, _as_of, **settings) -> None:
+        """Note the settings."""
+        given.append(settings)
+
+    given = []
+    monkeypatch.setattr(cli, "PERIODIC_JOBS", dict.fromkeys(["ewma", "forest", "gold"], job))
+    monkeypatch.setattr(cli, "refresh_panels", job)
+    for line in ("ewma --threshold 3", "forest --contamination 0.1", "gold", "dashboard symbol=X row_limit:int=5"):
+        cli.main([*line.split(), "--store", str(tmp_path)])
+    assert given[0]["detector"].threshold == 3 and given[1]["detector"].model.contamination == 0.1
+    assert given[2:] == [{}, {"settings": PanelSettings(symbol="X", row_limit=5)}]
+
+
+@pytest.mark.parametrize(
+    "command", ["silver --topic t", "serve --topic t", "stream-dedup", "stream-scores", "stream-ewma", "stream-forest"]
+)
+def test_streams_that_depend_on_order_take_no_batch_limit(command, tmp_path):
+    with pytest.raises(SystemExit):
+        cli.main([*command.split(), "--store", str(tmp_path), "--batch-limit", "4"])
