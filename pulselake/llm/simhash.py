@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulselake.llm import vantage
 from pulselake.llm.batches import chunked, each_text
@@ -25,7 +26,9 @@ _SEED = 42
 # The shard tree is fitted to so many fingerprints per shard. Beyond the most shards, tiles bound a task's rows.
 _SAMPLE_PER_SHARD, _MAX_SHARDS = 64, 1 << 15
 _DEALT_AT_ONCE = 1 << 20
-_PACKETS = "shard string, part int, block int, is_home boolean, fingerprints binary"
+_PACKETS = pa.schema(
+    {"shard": pa.string(), "part": pa.int32(), "block": pa.int32(), "is_home": pa.bool_(), "fingerprints": pa.binary()}
+)
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -109,7 +112,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, task_rows: int
 
     tile = ["shard", "part", "block"]
     tasks = max(shuffle_partitions(spark), sum(parts * blocks for parts, blocks in grids.values()))
-    return distinct.mapInArrow(deal, _PACKETS).repartition(tasks, *tile).groupBy(*tile).applyInArrow(search, LINKS)
+    packets = distinct.mapInArrow(deal, from_arrow_schema(_PACKETS))
+    return packets.repartition(tasks, *tile).groupBy(*tile).applyInArrow(search, LINKS)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, task_rows: int) -> DataFrame:
@@ -147,8 +151,7 @@ def _packets(shard: vantage.Branch, parts: int, blocks: int) -> pa.RecordBatch:
         for is_home, values in ((True, homes[part]), (False, guests[block]))
         if values
     ]
-    types = pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()
-    return pa.record_batch(list(map(pa.array, zip(*rows), types)), ["shard", "part", "block", "is_home", "fingerprints"])
+    return pa.record_batch(list(zip(*rows)), _PACKETS)
 
 
 def _by_hash(fingerprints: np.ndarray, group_count: int) -> list[bytes]:

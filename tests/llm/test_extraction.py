@@ -28,7 +28,7 @@ LAYOUTS = {
     f'</div><div class="post-body">{BODY.format(f"<div class=advert>{prose(9, 14)}.</div>")}</div>'
     f'<div class="comments">{COMMENT * 2}</div><form><p>{prose(5, 9)}</p><input name=q></form>'
     f'<div class="site-footer">{prose(6, 15)}.</div>',
-    "bare": f"<div><ul>{LINKS}</ul></div><div>{BODY.format('')}</div><div><ul>{LINKS}</ul></div><div>© 2020 Site</div>",
+    "bare": f"<div><ul>{LINKS}</ul></div><div>{BODY.format('')}</div><div><ul>{LINKS}</ul></div><div>© A Site</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY.format('')}<tr><td>© 2020 Site</table>",
     "nested": f"<nav><ul>{LINKS}</ul></nav><article>{BODY.format(f'<aside><ul>{LINKS}</ul></aside>')}"
     f'<footer>{prose(5, 6)}</footer><section class="comments">{COMMENT}</section></article>',

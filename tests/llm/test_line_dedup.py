@@ -24,10 +24,10 @@ def first_holders_only(rows: list[tuple[int, str]]) -> list[tuple[int, str]]:
 
 
 def test_odd_rows(spark):
-    many = [f"one of many lines, {n}" for n in range(30_000)]
+    many, short = [f"one of many lines, {n}" for n in range(30_000)], "short\n" + "é" * 9
     cases = [
-        (1, "A shared line\nshort\nA shared line\nééééééééé\nÉcole du soir", None, 5, 0),
-        (2, " \ta SHARED line\r\nshort\nééééééééé\nécole du soir\n", "short\nééééééééé\nécole du soir\n", 5, 1),
+        (1, f"A shared line\n{short}\nA shared line\nÉcole du soir", None, 5, 0),
+        (2, f" \ta SHARED line\r\n{short}\nécole du soir\n", f"{short}\nécole du soir\n", 5, 1),
         (3, "a shared line\na shared line", "", 2, 2),
         (3, "a shared line\na shared line", "", 2, 2),
         (4, "0123456789\n\xa0a shared line", None, 2, 0),
@@ -65,8 +65,12 @@ def test_later_deliveries_meet_compacted_runs_and_can_be_repeated(spark, tmp_pat
 
 
 def test_a_batch_is_merged_with_the_runs_without_shuffling_them(spark, tmp_path, monkeypatch):
+    def note_and_write(runs: LineRuns, span: range, entries) -> None:
+        plans.append(plan_of(entries))
+        write(runs, span, entries)
+
     plans, write = [], LineRuns._write
-    monkeypatch.setattr(LineRuns, "_write", lambda runs, span, rows: plans.append(plan_of(rows)) or write(runs, span, rows))
+    monkeypatch.setattr(LineRuns, "_write", note_and_write)
     docs = documents(spark, overlapping_documents(range(30)))
     drop_repeated_lines(docs, batches=3, runs=LineRuns(Folder(spark, str(tmp_path)), buckets=8))
     assert plans[2].count("SortMergeJoin") == plans[2].count("Bucketed: true") == 2

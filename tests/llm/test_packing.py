@@ -79,9 +79,9 @@ def test_another_kind_of_tokenizer_gets_whole_texts(spark):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 30).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top), min_size=1, max_size=7))))
-def test_the_bound_never_exceeds_the_optimum(case):
-    capacity, lengths = case
+@given(st.integers(1, 30), st.data())
+def test_the_bound_never_exceeds_the_optimum(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=7))
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
     assert -(-sum(lengths) // capacity) <= lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity)
@@ -112,8 +112,8 @@ def test_partitions_with_gaps_gain_by_exchanging(spark):
 def test_odd_rows_survive_cutting_packing_and_assembly(spark, encoder, tokenizer):
     pieces = cut_documents(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), encoder, 64, 2)
     placed = pack_pieces(with_clashing_columns(pieces), 64).pieces
-    expected = plain_pieces(tokenizer, ODD_DOCUMENTS, 64)
-    assert tuples(placed, "doc_id", "piece", "start", "length", "ids", "row") == in_order((*p, "own row") for p in expected)
+    expected = in_order((*piece, "own row") for piece in plain_pieces(tokenizer, ODD_DOCUMENTS, 64))
+    assert tuples(placed, "doc_id", "piece", "start", "length", "ids", "row") == expected
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
     assert len(sequences) == sequence_count(placed, 64)
     assert all(sequences[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in placed.collect())
