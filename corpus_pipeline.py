@@ -2,8 +2,12 @@
 
 Each stage takes what the one before kept. Its result is written as Parquet to the shared folder and read again, so a
 lost executor costs at most part of one stage. All stages but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/sequences
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from pulselake.llm.packing import pack_pieces
 from pulselake.llm.queries import SEQUENCE_TOKENS, read_table, severity_model, token_pieces
 from pulselake.llm.simhash import drop_near_duplicates
 from pulselake.llm.toxicity import drop_toxic
-from pulselake.session import spread, stored
+from pulselake.session import build_session, spread, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
