@@ -8,6 +8,7 @@ from pulselake.operators import publishing, validation
 from pulselake.plans.ingest import merge_archive, publish_history
 from pulselake.queries.inputs import follow, raw_topic, scratch
 from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER
+from pulselake.sources.serials import SerialAppender
 from pulselake.streaming import ingest
 from pulselake.streaming.dedup import FIRST_ARRIVALS, MEMORY, start_dedup
 from pulselake.streaming.runner import finish
@@ -26,7 +27,7 @@ def normalize_event_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new dead-letter table holding every rejected message with its position, reason and payload."""
     letters = validation.dead_letters(_validated(spark, data_dir))
-    return scratch(spark, data_dir)[DEAD_LETTERS].append(letters).drop("id")
+    return SerialAppender(scratch(spark, data_dir)[DEAD_LETTERS])(letters).drop("id")
 
 
 def dead_letter_republish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pulselake.operators.publishing import rejected_records
 from pulselake.operators.validation import accepted, archive_rows, dead_letters, ready_to_store, validate_records
 from pulselake.session import cached, side_by_side
 from pulselake.sources.schemas import ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, SILVER, Schema
+from pulselake.sources.serials import SerialAppender
 from pulselake.sources.store import Store
-from pulselake.sources.tables import AppendTable
 from pulselake.sources.topics import Topic
 from pulselake.streaming.runner import BatchWriter, start, start_totals
 
@@ -29,13 +29,12 @@ PROGRESS = Schema(
     key=("kafka_topic", "kafka_partition"),
     revisable=True,
 )
-_MAX_TASKS = 1 << 20
 
 
 def start_bronze(topic: Topic, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Archive every delivered message, however malformed."""
     deliveries = archive_rows(topic.stream()).select(*(name for name in BRONZE.columns if name != "id"))
-    return start(deliveries, store, "bronze", _SerialAppender(store[BRONZE]), every)
+    return start(deliveries, store, "bronze", SerialAppender(store[BRONZE]), every)
 
 
 def start_silver(
@@ -51,7 +50,7 @@ def start_silver(
     `on_inserted` is given each batch's new events.
     """
     dead_letter_topic = dead_letter_topic or store.topic(DEAD_LETTER_TOPIC)
-    totals, add_dead_letters = Counter(), _SerialAppender(store[DEAD_LETTERS])
+    totals, add_dead_letters = Counter(), SerialAppender(store[DEAD_LETTERS])
 
     def insert_events(validated: DataFrame, label: str) -> None:
         events = accepted(validated).select(*SILVER.columns, *ARRIVAL_ORDER)
@@ -92,24 +91,5 @@ def start_progress(topic: Topic, store: Store, every: timedelta | None = None) -
     return start_totals(reported, store, "ingest_progress", store[PROGRESS].replace, every)
 
 
-class _SerialAppender:
-    """Appends batches with serial ids, so that every delivery of a record has its own. A replay keeps the stored ids.
-
-    The highest id is looked for in the whole table once, and from then on only in the batch before.
-    """
-
-    def __init__(self, table: AppendTable):
-        self._table, self._highest = table, 0
-        self._unsearched = None if table.is_new() else table.read()
-
-    def __call__(self, rows: DataFrame, label: str) -> None:
-        if self._unsearched is not None:
-            self._highest = max(self._highest, self._unsearched.agg(F.max("id")).first()[0] or 0)
-        # Spark's own row numbers skip 2^33 per task, which would use up the ids; here the tasks take turns.
-        in_task = F.monotonically_increasing_id() % (1 << 33)
-        serial = self._highest + 1 + in_task * _MAX_TASKS + F.spark_partition_id()
-        self._unsearched = self._table.append(rows.withColumn("id", serial), label)
-
-
 def _verdict_counts() -> tuple[Column, Column]:
     return F.count_if(F.col("error").isNull()).alias("accepted"), F.count("error").alias("rejected")
