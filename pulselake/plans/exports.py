@@ -17,7 +17,8 @@ EXPORTS = {"alerts": ALERTS, "dq": QUALITY, "evaluation": EVALUATIONS, "stream_b
 def export_results(store: Store, folder: Folder | None = None) -> dict[str, str]:
     """Export the four result tables in full, in place of any earlier export. Returns where each one now is."""
     folder = folder or store.exports
-    writes = (partial(write_csv, store[table].read(), folder / name) for name, table in EXPORTS.items())
+    tables = {name: store[table].read() for name, table in EXPORTS.items()}
+    writes = (partial(write_csv, rows, folder / name, discard_own=True) for name, rows in tables.items())
     return {name: written.path for name, written in zip(EXPORTS, side_by_side(store.spark, writes))}
 
 

@@ -83,5 +83,5 @@ def _panels(store: Store, as_of: datetime, chosen: PanelSettings) -> dict[str, D
 
 def _write(rows: DataFrame, panel: Folder) -> DataFrame:
     if panel.name.endswith("_csv"):
-        return read_csv(write_csv(rows, panel), rows.schema)
-    return panel.spark.read.schema(rows.schema).parquet(panel.rewrite(rows.write.parquet).path)
+        return read_csv(write_csv(rows, panel, discard_own=True), rows.schema)
+    return panel.spark.read.schema(rows.schema).parquet(panel.rewrite(rows.write.parquet, discard_own=True).path)

@@ -23,11 +23,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, export: Folder) -> Folder:
+def write_csv(rows: DataFrame, export: Folder, discard_own: bool = False) -> Folder:
     """Make `rows` all that the folder `export` holds: one file per partition of `rows`, each with a header."""
     flat = rows.select(*(_flatten(field) for field in rows.schema))
     writer = flat.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return export.rewrite(writer.csv)
+    return export.rewrite(writer.csv, discard_own)
 
 
 def read_csv(export: Folder, schema: StructType) -> DataFrame:

@@ -61,17 +61,17 @@ class Folder:
         write(pending.path)
         return pending.move_to(self / name)
 
-    def rewrite(self, write: Callable[[str], None]) -> "Folder":
+    def rewrite(self, write: Callable[[str], None], discard_own: bool = False) -> "Folder":
         """Make this folder hold only what `write`, one of Spark's writers, puts into it.
 
-        The earlier output is removed if this process wrote it. Otherwise it is kept, under `SET_ASIDE` next to this
-        folder. A folder that holds anything but Spark's output is refused.
+        The earlier output is kept, under `SET_ASIDE` next to this folder. A job that named the folder itself can have
+        the output of its own run discarded instead. A folder that holds anything but Spark's output is refused.
         """
         if self.children() and not (self / "_SUCCESS").exists():
             raise FileExistsError(f"{self.path} holds something other than an earlier export.")
         pending = self.parent / f"_pending-{uuid.uuid4().hex}"
         write(pending.path)
-        if self.exists() and not self.remove_if_own():
+        if self.exists() and not (discard_own and self.remove_if_own()):
             self.move_to(self.parent / SET_ASIDE / f"{self.name}-{uuid.uuid4().hex}")
         return pending.move_to(self).claim()
 

@@ -229,7 +229,7 @@ def test_csv_reads_back_exactly(spark, tmp_path):
 def test_a_new_export_takes_the_place_of_the_last(spark, tmp_path):
     export, numbers = Folder(spark, str(tmp_path / "export")), spark.range(5)
     write_csv(numbers, export)
-    write_csv(numbers.where("id < 2"), export)
+    write_csv(numbers.where("id < 2"), export, discard_own=True)
     assert column(read_csv(export, numbers.schema), "id", "id") == [0, 1]
     assert sorted(line for path in tmp_path.rglob("*.csv") for line in path.read_text().split()[1:]) == ["0", "1"]
     write_csv(numbers.limit(0), export)
