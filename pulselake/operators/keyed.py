@@ -85,11 +85,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored, keys, "left_anti")
 
 
-def probable_matches(rows: DataFrame, key: Column, wanted: DataFrame, wanted_count: int) -> DataFrame:
+def probable_matches(
+    rows: DataFrame, key: Column, wanted: DataFrame, wanted_count: int, invert: bool = False
+) -> DataFrame:
     """All `rows` whose `key` is in the single column of `wanted`, and a few others, without shuffling `rows`.
 
     What is broadcast is a Bloom filter of bounded size. Up to 8 million wanted keys it lets through fewer than one
-    other row in a thousand, and at 50 million about one in ten.
+    other row in a thousand, and at 50 million about one in ten. `invert` gives the rest of the rows.
     """
     word_count = min(wanted_count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
 
@@ -103,8 +105,8 @@ def probable_matches(rows: DataFrame, key: Column, wanted: DataFrame, wanted_cou
 
     word, bits, value = f"word_{uuid.uuid4().hex}", f"bits_{uuid.uuid4().hex}", wanted[0]
     words = wanted.groupBy(word_of(value).alias(word)).agg(F.bit_or(bits_of(value)).alias(bits))
-    all_set = bits_of(key).bitwiseAND(F.bitwise_not(bits)) == 0
-    return rows.join(F.broadcast(words), (word_of(key) == F.col(word)) & all_set, "left_semi")
+    passes = (word_of(key) == F.col(word)) & (bits_of(key).bitwiseAND(F.bitwise_not(bits)) == 0)
+    return rows.join(F.broadcast(words), passes, "left_anti" if invert else "left_semi")
 
 
 def join_on_equal_or_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
