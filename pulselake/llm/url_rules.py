@@ -16,6 +16,9 @@ from pulselake.llm import urls
 from pulselake.llm.frames import annotate, let, or_empty, words
 from pulselake.session import shuffle_partitions, stored
 
+# The item that stands for the label in a basket. Every token has a colon.
+_BAD = "bad"
+
 
 def url_tokens(url: Column | str) -> Column:
     """The distinct words of a URL, each marked with the part that holds it."""
@@ -52,32 +55,25 @@ def mine_rules(
     examples = stored(
         labelled.select(url_tokens("url").alias("tokens"), "is_bad")
         .where("is_bad IS NOT NULL")
-        .groupBy("tokens")
-        .agg(F.count_if("is_bad").alias("bad"), F.count("*").alias("total"))
-    )
-    bad_count = examples.agg(F.sum("bad")).first()[0] or 0
-    needed = max(min_count, math.ceil(min_support * bad_count), 1)
-    frequent_tokens = stored(
-        examples.select(F.explode("tokens").alias("token"), "bad", "total")
-        .groupBy("token")
-        .agg(F.sum("bad").alias("bad_holders"), F.sum("total").alias("holders"))
-        .where(F.col("bad_holders") >= needed)
+        .withColumn("example", F.monotonically_increasing_id())
     )
-    candidates = _frequent_sets(_baskets(examples, frequent_tokens, basket_tokens, needed), needed)
-    anchored = (
-        candidates.select("rule", F.explode("rule").alias("token"))
+    needed = max(min_count, math.ceil(min_support * examples.where("is_bad").count()), 1)
+    is_strong = (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
+    measures = F.count_if("is_bad").alias("support"), (F.count_if("is_bad") / F.count("*")).alias("confidence")
+
+    postings = examples.select("example", "is_bad", F.explode("tokens").alias("token"))
+    frequent_tokens = stored(postings.groupBy("token").agg(*measures).where(F.col("support") >= needed))
+    proposed = stored(_frequent_sets(_baskets(postings, frequent_tokens, basket_tokens), needed).where(is_strong))
+    anchored = stored(
+        _without_one_token_extensions(proposed)
+        .select("rule", F.explode("rule").alias("token"))
         .join(frequent_tokens, "token")
         .groupBy("rule")
-        .agg(F.min(F.struct("holders", "token"))["token"].alias("anchor"))
+        .agg(F.min(F.struct(F.col("support") / F.col("confidence"), "token"))["token"].alias("anchor"))
     )
-    confident = stored(
-        _fitting(examples, stored(anchored))
-        .groupBy("rule", "anchor")
-        .agg(F.sum("bad").alias("support"), (F.sum("bad") / F.sum("total")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-    extensions = _fitting(confident.select(F.col("rule").alias("tokens")), confident).where("tokens != rule")
-    return stored(confident.join(extensions.select(F.col("tokens").alias("rule")), "rule", "left_anti"))
+    strong = stored(_fitting(examples, anchored).groupBy("rule", "anchor").agg(*measures).where(is_strong))
+    extensions = _fitting(strong.select(F.col("rule").alias("tokens")), strong).where("tokens != rule")
+    return stored(strong.join(extensions.select(F.col("tokens").alias("rule")), "rule", "left_anti"))
 
 
 def judge_urls(rows: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -112,30 +108,35 @@ def judge_urls(rows: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFram
     return annotate(rows, or_empty("url"), stored(by_list.join(by_tokens, "key", "full")), verdicts)
 
 
-def _baskets(examples: DataFrame, frequent_tokens: DataFrame, size: int, needed: int) -> DataFrame:
-    """The `size` most telling frequent tokens of each bad example.
-
-    `needed` copies of a basket already make all its subsets frequent, so further copies would change nothing.
-    """
-    ranked = F.struct((-F.col("bad_holders") / F.col("holders")).alias("rank"), "token")
-    return (
-        examples.where("bad > 0")
-        .select("tokens", "bad", F.explode("tokens").alias("token"))
-        .join(frequent_tokens, "token")
-        .groupBy("tokens", "bad")
-        .agg(F.slice(F.sort_array(F.collect_list(ranked))["token"], 1, size).alias("items"))
-        .select(F.explode(F.array_repeat("items", F.least("bad", F.lit(needed)).cast("int"))).alias("items"))
-    )
+def _baskets(postings: DataFrame, frequent_tokens: DataFrame, size: int) -> DataFrame:
+    """Each example's label, if it is bad, and its `size` most telling frequent tokens."""
+    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+    label = F.when(F.col("is_bad"), F.lit([_BAD])).otherwise(F.array())
+    grouped = postings.join(frequent_tokens, "token").groupBy("example", "is_bad")
+    return grouped.agg(F.concat(label, F.slice(ranked["token"], 1, size)).alias("items")).select("items")
 
 
 def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """The token sets that `needed` baskets hold, as rules with their support and confidence among the baskets."""
     baskets = stored(baskets)
     basket_count = baskets.count()
     if basket_count < needed:
-        return baskets.select(F.col("items").alias("rule")).where(F.lit(False))
-    # FP-growth rounds its share of the baskets up to a count.
-    miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(baskets.sparkSession))
-    return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("rule"))
+        found = baskets.withColumn("freq", F.lit(1)).where(F.lit(False))
+    else:
+        # FP-growth rounds its share of the baskets up to a count.
+        share, tasks = (needed - 0.5) / basket_count, shuffle_partitions(baskets.sparkSession)
+        found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
+    support = F.max(F.when(F.array_contains("items", _BAD), F.col("freq")))
+    rule = F.sort_array(F.array_remove("items", _BAD)).alias("rule")
+    rules = found.groupBy(rule).agg(support.alias("support"), (support / F.max("freq")).alias("confidence"))
+    return rules.where("size(rule) > 0")
+
+
+def _without_one_token_extensions(rules: DataFrame) -> DataFrame:
+    """This cheaply removes nearly all rules that extend another, before any is matched against the examples."""
+    shorter = F.explode(F.transform("rule", lambda token: F.array_remove("rule", token))).alias("shorter")
+    extensions = rules.select("rule", shorter).join(rules.selectExpr("rule AS shorter"), "shorter", "left_semi")
+    return rules.join(extensions.select("rule"), "rule", "left_anti")
 
 
 def _fitting(holders: DataFrame, rules: DataFrame) -> DataFrame:
