@@ -1,5 +1,6 @@
 """Formatting conversations whose messages mix text, images, audio and documents."""
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from pulselake.llm.batches import chunked, map_rows
 from pulselake.llm.chat_template import NAME_END, NAME_START, NAMED_END, ROLE_MARKERS, escape
 from pulselake.llm.content_parts import PART, Attachment, Flattener, TokenCosts, typed_part
-from pulselake.llm.frames import annotate, or_empty
+from pulselake.llm.frames import or_empty
 from pulselake.llm.tokens import TokenEncoder
 from pulselake.session import shuffle_partitions, stored
 
 _SEGMENTS = (
-    "conv_id long, segment long, is_whole boolean, n_turns long, n_tokens long, text string, "
+    "conv_id long, segment long, n_turns long, n_tokens long, text string, "
     "loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, uri: string, start: long, tokens: long>>"
 )
@@ -28,7 +29,7 @@ _MARKUP_CHARS = 32
 
 
 class _Turn(NamedTuple):
-    conversation: tuple[int | None, bool]
+    conv_id: int | None
     role: str
     opening: str
     body: str
@@ -61,24 +62,24 @@ def format_conversations(
     """
     turns = turns.select(F.col("conv_id").cast("long"), "turn", or_empty("role").alias("role"), "parts")
     long_ones = stored(_long_conversations(turns, segment_chars))
-    marked = annotate(turns, F.struct("conv_id"), long_ones, lambda note: {"is_whole": note.isNull()})
-    # The turns of a whole conversation have equal range keys, so no boundary falls between them.
-    position = F.struct(F.isnull("turn"), "turn", "role", "parts")
-    in_order = marked.repartitionByRange(
-        shuffle_partitions(turns.sparkSession), "conv_id", F.when(~F.col("is_whole"), position)
-    ).sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
-
-    def format_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
-        counted = _with_token_counts((_flatten(*row, costs) for row in rows), encoder.value)
-        for (conv_id, is_whole), members in groupby(counted, lambda member: member[0].conversation):
-            if is_whole:
-                yield conv_id, 0, True, *_joined(list(members))
-            else:
-                segments = chunked(members, lambda member: member[0].size(), segment_chars)
-                for number, segment in enumerate(segments, TaskContext.get().partitionId() << 32):
-                    yield conv_id, number, False, *_joined(segment)
-
-    return map_rows(in_order.select("conv_id", "is_whole", "role", "parts"), format_partition, _SEGMENTS)
+    is_long = F.struct("conv_id") == long_ones["key"]
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "parts"
+
+    def formatted(dealt: DataFrame, is_whole: bool) -> DataFrame:
+        def segments(rows: Iterator[tuple]) -> Iterator[tuple]:
+            limit, first_number = (math.inf, 0) if is_whole else (segment_chars, TaskContext.get().partitionId() << 32)
+            counted = _with_token_counts((_flatten(*row, costs) for row in rows), encoder.value)
+            for conv_id, members in groupby(counted, lambda member: member[0].conv_id):
+                for number, run in enumerate(chunked(members, lambda member: member[0].size(), limit), first_number):
+                    yield conv_id, number, *_joined(run)
+
+        in_order = dealt.sortWithinPartitions(*order).select("conv_id", "role", "parts")
+        return map_rows(in_order, segments, _SEGMENTS).withColumn("is_whole", F.lit(is_whole))
+
+    whole = turns.join(long_ones, is_long, "left_anti").repartition("conv_id")
+    split = turns.join(long_ones, is_long, "left_semi")
+    split = split.repartitionByRange(shuffle_partitions(turns.sparkSession), *order)
+    return formatted(whole, True).unionByName(formatted(split, False))
 
 
 def _long_conversations(turns: DataFrame, max_chars: int) -> DataFrame:
@@ -88,17 +89,16 @@ def _long_conversations(turns: DataFrame, max_chars: int) -> DataFrame:
     return sizes.where(F.col("chars") > max_chars).select(F.struct("conv_id").alias("key"))
 
 
-def _flatten(conv_id: int | None, is_whole: bool, role: str, parts: list | None, costs: TokenCosts) -> _Turn:
+def _flatten(conv_id: int | None, role: str, parts: list | None, costs: TokenCosts) -> _Turn:
     flattener = Flattener(escape, costs)
     for fields in filter(None, parts or ()):
         typed_part(fields).accept(flattener)
     body, runs, attachments = flattener.finish()
     if role in ROLE_MARKERS:
         opening, closing = ROLE_MARKERS[role]
-        return _Turn((conv_id, is_whole), role, opening, body, closing, 2, runs, attachments)
+        return _Turn(conv_id, role, opening, body, closing, 2, runs, attachments)
     name = escape(role)
-    opening = NAME_START + name + NAME_END
-    return _Turn((conv_id, is_whole), role, opening, body, NAMED_END, 3, [name, *runs], attachments)
+    return _Turn(conv_id, role, NAME_START + name + NAME_END, body, NAMED_END, 3, [name, *runs], attachments)
 
 
 def _with_token_counts(turns: Iterable[_Turn], encoder: TokenEncoder) -> Iterator[tuple[_Turn, int]]:
