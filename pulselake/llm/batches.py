@@ -19,10 +19,15 @@ _ROW_BYTES = 256
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[Sequence]], ddl: str) -> DataFrame:
     """Have `work` turn each partition's rows, in order, into rows of schema `ddl`. They travel in Arrow batches."""
+    return map_batches(rows, lambda batches: work(_rows_of(batches)), ddl)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str) -> DataFrame:
+    """`map_rows` for `work` that takes its input by column."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(work(_rows_of(batches)), _row_bytes, _SLICE_BYTES):
+        for chunk in chunked(work(batches), _row_bytes, _SLICE_BYTES):
             yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)], schema)
 
     return rows.mapInArrow(run, ddl)

@@ -1,34 +1,22 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), with all close fingerprints found by vantage-point trees.
 
-Equal fingerprints collapse first. The top of a tree, fitted to a sample, deals the distinct ones into shards that
-overlap at their boundaries. A shard that is still too large, as around a big group of near copies, is cut into tiles.
-Each tile is searched exactly by a tree of its own, and hands on one link per fingerprint instead of all its pairs.
+Only fingerprints are shuffled. `fingerprint_links` finds the close ones, and `components` joins them into groups.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from pulselake.llm import vantage
-from pulselake.llm.batches import chunked, each_text
-from pulselake.llm.components import LINKS, component_roots, spanning_links
-from pulselake.llm.frames import row_key, task_count, utf8
+from pulselake.llm.batches import each_text
+from pulselake.llm.components import component_roots
+from pulselake.llm.fingerprint_links import link_fingerprints
+from pulselake.llm.frames import row_key, utf8
 from pulselake.operators.keyed import first_per_key
-from pulselake.session import shuffle_partitions, stored
+from pulselake.session import stored
 
 _SEED = 42
-# The shard tree is fitted to so many fingerprints per shard. Beyond the most shards, tiles bound a task's rows.
-_SAMPLE_PER_SHARD, _MAX_SHARDS = 64, 1 << 15
-_DEALT_AT_ONCE = 1 << 20
-_PACKETS = pa.schema(
-    {"shard": pa.string(), "part": pa.int32(), "block": pa.int32(), "is_home": pa.bool_(), "fingerprints": pa.binary()}
-)
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -82,79 +70,9 @@ def drop_near_duplicates(
     return first_per_key(keyed, ["key"], ["rank"]).select("row.*")
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int, task_rows: int) -> DataFrame:
-    """Links (node, root) that connect a `fingerprint` with another exactly if a chain of close ones does."""
-    spark, distinct = fingerprints.sparkSession, stored(fingerprints.select("fingerprint").distinct())
-    splits = _shard_tree(distinct, task_rows)
-
-    def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[vantage.Branch]:
-        for columns in chunked((batch["fingerprint"].to_numpy() for batch in batches), len, _DEALT_AT_ONCE):
-            values = np.concatenate(columns).view(np.uint64)
-            yield from vantage.leaves(values, values[:0], max_distance, lambda branch: splits.get(branch.node))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if sizes := [(str(node), len(home), len(visitors)) for node, home, visitors in shards_of(batches)]:
-            yield pa.record_batch(list(map(pa.array, zip(*sizes))), ["shard", "home", "visitors"])
-
-    sizes = distinct.mapInArrow(measure, "shard string, home long, visitors long").groupBy("shard").sum().collect()
-    grids = {int(shard): _grid(home, visitors, task_rows) for shard, home, visitors in sizes}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_packets(shard, *grids[shard.node]) for shard in shards_of(batches))
-
-    def search(tile: pa.Table) -> pa.Table:
-        packets = list(zip(tile["is_home"].to_pylist(), tile["fingerprints"].to_pylist()))
-        home, visitors = (
-            np.frombuffer(b"".join(values for is_home, values in packets if is_home == side), np.uint64)
-            for side in (True, False)
-        )
-        return spanning_links(np.union1d(home, visitors), vantage.near_pairs(home, visitors, max_distance))
-
-    tile = ["shard", "part", "block"]
-    tasks = max(shuffle_partitions(spark), sum(parts * blocks for parts, blocks in grids.values()))
-    packets = distinct.mapInArrow(deal, from_arrow_schema(_PACKETS))
-    return packets.repartition(tasks, *tile).groupBy(*tile).applyInArrow(search, LINKS)
-
-
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, task_rows: int) -> DataFrame:
     """Each row's key and fingerprint, and the fingerprint that is the root of its group."""
     signed = stored(docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     roots = component_roots(link_fingerprints(signed, max_distance, task_rows), task_rows)
     rooted = signed.join(roots, signed["fingerprint"] == roots["node"], "left")
     return rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
-
-
-def _shard_tree(distinct: DataFrame, task_rows: int) -> dict[int, vantage.Split]:
-    """The sample only decides where shards part, which has no effect on the links."""
-    total = distinct.count()
-    shard_count = min(task_count(distinct.sparkSession, total, task_rows), _MAX_SHARDS)
-    if shard_count == 1:
-        return {}
-    sample = distinct.sample(fraction=min(shard_count * _SAMPLE_PER_SHARD / total, 0.5), seed=_SEED).toArrow()
-    return vantage.fit_splits(sample["fingerprint"].to_numpy().view(np.uint64), _SAMPLE_PER_SHARD)
-
-
-def _grid(home: int, visitors: int, task_rows: int) -> tuple[int, int]:
-    """Into how many parts a shard's own fingerprints are cut, and into how many blocks those that query them."""
-    parts = max(math.ceil(home / task_rows), 1)
-    return parts, max(math.ceil((visitors + home * (parts > 1)) / task_rows), 1)
-
-
-def _packets(shard: vantage.Branch, parts: int, blocks: int) -> pa.RecordBatch:
-    """A shard's fingerprints by tile. Once its own are cut into parts, they must also visit each other."""
-    visitors = shard.visitors if parts == 1 else np.concatenate([shard.visitors, shard.home])
-    homes, guests = _by_hash(shard.home, parts), _by_hash(visitors, blocks)
-    rows = [
-        (str(shard.node), part, block, is_home, values)
-        for part in range(parts)
-        for block in range(blocks)
-        for is_home, values in ((True, homes[part]), (False, guests[block]))
-        if values
-    ]
-    return pa.record_batch(list(zip(*rows)), _PACKETS)
-
-
-def _by_hash(fingerprints: np.ndarray, group_count: int) -> list[bytes]:
-    # Multiplying by an odd constant mixes the bits, so that even close fingerprints spread evenly.
-    groups = (fingerprints * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(group_count) >> np.uint64(32)
-    return [fingerprints[groups == group].tobytes() for group in range(group_count)]

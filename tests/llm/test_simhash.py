@@ -8,8 +8,9 @@ import xxhash
 
 from pulselake.llm import vantage
 from pulselake.llm.components import LINKS, component_roots
+from pulselake.llm.fingerprint_links import link_fingerprints
 from pulselake.llm.queries import simhash_groups
-from pulselake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from pulselake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
     ODD_DOCUMENTS,
     documents,
@@ -69,9 +70,11 @@ def test_triangle_bounds_prune_most_comparisons():
     assert sum(len(home) * (len(home) + len(visitors)) for _, home, visitors in leaves) < 0.25 * len(values) ** 2 / 2
 
 
-def test_shards_and_tiles_lose_no_link(spark):
+@pytest.mark.parametrize("zone_bits", [0, 2, None])
+def test_zones_shards_and_tiles_lose_no_link(spark, zone_bits):
     values = clustered_fingerprints()
-    links = tuples(link_fingerprints(table(spark, "fingerprint long", [(value,) for value in values * 2]), 4, 100))
+    fingerprints = table(spark, "fingerprint long", [(value,) for value in values * 2])
+    links = tuples(link_fingerprints(fingerprints, max_distance=4, task_rows=100, zone_bits=zone_bits))
     assert groups_of(values, links) == groups_of(values, close_pairs(values))
 
 
