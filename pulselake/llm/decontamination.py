@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pulselake.llm.frames import let, row_key, words
+from pulselake.llm.frames import let, row_key, without_keys, words
 from pulselake.operators.keyed import fits_broadcast, probable_matches
 from pulselake.session import stored
 
@@ -55,8 +55,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds no item."""
-    flagged = stored(_matches(docs, items, shingle_words, threshold).select("key"))
-    return docs.join(flagged, row_key() == flagged["key"], "left_anti")
+    return without_keys(docs, row_key(), _matches(docs, items, shingle_words, threshold))
 
 
 def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.operators.keyed import probable_matches
+from pulselake.session import stored
+
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
 
@@ -46,6 +49,14 @@ def annotate(
     return joined.withColumns(derive(F.col(note))).drop(note)
 
 
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The `rows` whose key is no `key` of `unwanted`. Only those that a Bloom filter cannot clear are shuffled."""
+    unwanted = stored(unwanted.select("key"))
+    count = unwanted.count()
+    suspects, cleared = (probable_matches(rows, key, unwanted, count, invert) for invert in (False, True))
+    return cleared.union(suspects.join(unwanted, key == unwanted["key"], "left_anti"))
+
+
 def task_count(spark: SparkSession, row_count: int, max_rows: int) -> int:
     """Enough tasks to give each at most `max_rows`, and to use all cores if each then gets a thousand rows."""
     return max(1, math.ceil(row_count / max_rows), min(spark.sparkContext.defaultParallelism, row_count // 1000))

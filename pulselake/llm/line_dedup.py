@@ -138,7 +138,8 @@ def drop_repeated_lines(
     # With the document in the join key, a line that a third of all documents hold is spread over all tasks.
     is_kept = (F.col("line_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("keeper"))
     dropped = lines.join(kept, is_kept, "left_anti").groupBy("key").agg(F.collect_set("position").alias("positions"))
-    return annotate(docs, row_key(), stored(dropped), _rewritten)
+    # Never broadcast: positions compress so well that the size of their files says little about their size in memory.
+    return annotate(docs, row_key(), stored(dropped).hint("merge"), _rewritten)
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulselake.llm.batches import each_text
 from pulselake.llm.components import component_roots
 from pulselake.llm.fingerprint_links import link_fingerprints
-from pulselake.llm.frames import row_key, utf8
+from pulselake.llm.frames import row_key, utf8, without_keys
 from pulselake.operators.keyed import first_per_key
 from pulselake.session import stored
 
@@ -63,7 +63,7 @@ def drop_near_duplicates(
     copies = _members(docs, shingle_words, max_distance, task_rows).groupBy("root", "key").count()
     first = F.min(F.struct(F.isnull("key.id"), "key", "count"))
     keepers = stored(copies.groupBy("root").agg(first.alias("first")).select("first.key", "first.count"))
-    kept = docs.join(keepers, row_key() == keepers["key"], "left_semi")
+    kept = without_keys(docs, row_key(), copies.join(keepers, "key", "left_anti"))
     if keepers.where("count > 1").isEmpty():
         return kept
     keyed = kept.select(row_key().alias("key"), F.struct("*").alias("row")).withColumn("rank", F.hash(F.to_json("row")))
