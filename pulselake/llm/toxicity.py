@@ -66,16 +66,16 @@ def fit_severity(
     sample = (
         grades.select("doc_id", F.col("grade").cast("int"))
         .where("grade >= 0")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("grade").alias("grade"))
+        .join(docs.select("doc_id"), "doc_id")
+        .distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = _without_repeats(
-        stored(labelled.select("doc_id", "grade", F.xxhash64("text").alias("hash"), text_features("text").alias("has")))
-    )
+    described = labelled.select("doc_id", "grade", F.xxhash64("text").alias("hash"), text_features("text").alias("has"))
+    examples = _without_repeats(stored(described.withColumn("row", F.monotonically_increasing_id())))
     toxic_count, clean_count = examples.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     shares = _telling_features(examples, toxic_count, clean_count, max_features) if toxic_count and clean_count else {}
     if not shares:
@@ -130,10 +130,9 @@ def _score(text: str, model: SeverityModel) -> Column:
 
 def _without_repeats(examples: DataFrame) -> DataFrame:
     """One example per id and per text. They are picked by their keys, so their features are not shuffled."""
-    keyed = examples.withColumn("row", F.struct("_metadata.file_name", "_metadata.row_index"))
-    per_id = keyed.groupBy("doc_id").agg(F.min(F.struct("hash", "grade", "doc_id", "row")).alias("pick"))
+    per_id = examples.groupBy("doc_id").agg(F.min(F.struct("hash", "grade", "doc_id", "row")).alias("pick"))
     per_text = per_id.groupBy("pick.hash").agg(F.max("pick")["row"].alias("row"))
-    return keyed.join(F.broadcast(stored(per_text)), "row", "left_semi")
+    return examples.join(F.broadcast(stored(per_text)), "row", "left_semi")
 
 
 def _telling_features(examples: DataFrame, toxic_count: int, clean_count: int, limit: int) -> dict[str, float]:
