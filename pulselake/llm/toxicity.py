@@ -18,10 +18,10 @@ from pulselake.llm.adam import Adam, sigmoid
 from pulselake.llm.frames import let, words
 from pulselake.session import stored
 
-_STEM_LETTERS, _STEM_MARK = 4, "*"
+_STEM_LENGTHS, _STEM_MARK = (4, 7), "*"
 # A feature enters the model if toxic texts hold it so many times as often as clean ones, and that is significant.
 _MIN_RATE_RATIO = 8
-_MIN_G_STATISTIC = 10.0
+_MIN_G_STATISTIC = 15.0
 # A word is abusive if at least this share of the texts that hold it are toxic.
 _ABUSIVE_SHARE = 0.5
 _RIDGE_PENALTY, _STEPS, _RATE, _MIN_THRESHOLD_GAP = 0.3, 800, 0.3, 0.01
@@ -35,11 +35,24 @@ class SeverityModel:
 
 
 def text_features(text: Column | str) -> Column:
-    """A text's distinct words, and their stems, through which the model knows unseen forms of a word."""
+    """A text's distinct words, their stems (`stem*`), and the stems that several of them share (`stem**`).
+
+    Through stems the model knows unseen forms of a word, and tells one stray word from a pattern.
+    """
+
+    def stems(distinct: Column, length: int) -> Column:
+        long_enough = F.filter(distinct, lambda word: F.length(word) >= length)
+        return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, length), F.lit(_STEM_MARK)))
+
+    def with_repeats_marked(ordered: Column) -> Column:
+        def marked(stem: Column, index: Column) -> Column:
+            return F.when(stem == F.get(ordered, index - 1), F.concat(stem, F.lit(_STEM_MARK))).otherwise(stem)
+
+        return F.array_distinct(F.transform(ordered, marked))
 
     def with_stems(distinct: Column) -> Column:
-        stems = F.transform(distinct, lambda word: F.concat(F.substring(word, 1, _STEM_LETTERS), F.lit(_STEM_MARK)))
-        return F.concat(distinct, F.array_distinct(stems))
+        ordered = F.sort_array(F.concat(*(stems(distinct, length) for length in _STEM_LENGTHS)))
+        return F.concat(distinct, let(ordered, with_repeats_marked))
 
     return let(F.array_distinct(words(text)), with_stems)
 
