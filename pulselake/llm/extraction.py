@@ -31,19 +31,20 @@ def fit_labeller(
 ) -> BlockLabeller:
     """Train a labeller for `pages`, which have an `html`.
 
-    The sample is the `sample_pages` with the smallest hash among those of at most `sample_page_bytes`. The model
-    learns from those of them whose markup names an article, and from `composed_pages` made of their words. With no
-    pages at all it still learns the common layouts.
+    The sample is up to `sample_pages` different pages, picked by hash among those of at most `sample_page_bytes`. The
+    model learns from those of them whose markup names an article, and from `composed_pages` made of their words. With
+    no pages at all it still learns the common layouts.
     """
+    # Thinning the pages first keeps every task from offering a whole sample of its own.
+    stride, rank = max(pages.count() // (2 * sample_pages), 1), F.xxhash64("html", F.lit(seed))
     sample = (
         pages.select(utf8("html").alias("html"))
-        .where(F.length("html").between(1, sample_page_bytes))
-        .orderBy(F.xxhash64("html", F.lit(seed)))
+        .where(F.length("html").between(1, sample_page_bytes) & (rank % stride == 0))
+        .distinct()
+        .orderBy(rank)
         .limit(sample_pages)
-        # Merge the tasks' candidates on an executor, so that only the sample itself is collected.
-        .repartition(1)
     )
-    parsed = [leaf_blocks(page.decode(errors="replace")) for page in sorted(row.html for row in sample.collect())]
+    parsed = [leaf_blocks(row.html.decode(errors="replace")) for row in sample.collect()]
     composer = PageComposer([word for blocks in parsed for block in blocks for word in block.words], seed)
     real = [_example(blocks, labels) for blocks in parsed if (labels := stated_labels(blocks))]
     composed = [_example(*composer.page()) for _ in range(composed_pages)]
@@ -55,8 +56,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """Add `text`, the blocks of the whole `html` that `labeller` takes for the article, and its `n_chars`.
 
     Character references are decoded, and all white space within and between blocks becomes single spaces. A null or
-    empty page, or one without main text, gives an empty text. Rows are independent, so nothing is shuffled and
-    repeated rows get the same text. Columns named text or n_chars are replaced.
+    empty page, or one without main text, gives an empty text. Rows are independent, so nothing is shuffled,
+    repeated rows get the same text and an empty table stays empty. Columns named text or n_chars are replaced.
     """
     shared = share(pages.sparkSession, labeller)
 
