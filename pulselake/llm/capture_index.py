@@ -41,7 +41,8 @@ class CaptureIndex:
     ) -> "CaptureIndex":
         """Index the `captures` that `write_archives` returned, in a new `folder`.
 
-        Every capture gets a line, repeated ones too. Null and malformed URLs share the key of the empty URL.
+        Every capture gets a line, repeated ones too. Null and malformed URLs share the key of the empty URL. An
+        index of no captures finds nothing.
         """
         spark = captures.sparkSession
         lines = captures.select(urls.sort_key("url").alias("key"), F.to_json(F.struct(*_CAPTURE_COLUMNS)).alias("json"))

@@ -58,7 +58,8 @@ def format_conversations(
     are not `is_whole`. They end between turns and follow each other in the order of `segment`.
 
     Null roles and texts are empty, and null parts are skipped. Turns go by `turn`, nulls last, then by role and
-    parts; repeated rows are repeated turns. Null conv_ids form one conversation. Other columns are ignored.
+    parts; repeated rows are repeated turns. Null conv_ids form one conversation. A turn is never cut, however long.
+    Other columns are ignored, and no turns give no rows.
     """
     turns = turns.select(F.col("conv_id").cast("long"), "turn", or_empty("role").alias("role"), "parts")
     long_ones = stored(_long_conversations(turns, segment_chars))

@@ -40,7 +40,7 @@ def find_contamination(
 
     A text with fewer than `shingle_words` words is a single shingle, so such an item matches only a document of the
     same words. A null or wordless text matches nothing. Repeated rows give one pair, null ids are reported as they
-    are, and other columns are ignored.
+    are, and other columns are ignored. Long texts are searched whole, and an empty table gives no pairs.
     """
     return _matches(docs, items, shingle_words, threshold).select(
         F.col("key.id").alias("doc_id"),

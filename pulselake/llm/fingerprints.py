@@ -51,7 +51,8 @@ def chunk_set(text: Column | str, chunking: Chunking = Chunking()) -> Column:
 def fingerprint_documents(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Add `chunks`, the `chunk_set` of each row's `text`, and `fingerprint`, its digest, replacing such columns.
 
-    Rows are independent: nothing is shuffled, and equal texts get equal values whatever their ids.
+    Rows are independent: nothing is shuffled, and equal texts get equal values whatever their ids. Long texts count
+    whole, a null text is an empty one, and an empty table stays empty.
     """
     return docs.withColumn("chunks", chunk_set("text", chunking)).withColumn("fingerprint", digest("chunks"))
 

@@ -124,8 +124,9 @@ def drop_repeated_lines(
     The result does not depend on the number of `batches`. To clean a later delivery against earlier ones, pass the
     same `runs`, and their `batch_count()` before the delivery as `first_batch`.
 
-    Every row stays. A null or empty text is one empty line and is left as it is. Rows that share an id count as one
-    document, and rows with a null id as one that comes last. Columns named n_lines or n_dropped are replaced.
+    Every row stays, so an empty table stays empty. A null or empty text is one empty line and is left as it is; a long
+    one takes time in proportion. Rows that share an id count as one document, and rows with a null id as one that comes
+    last. Columns named n_lines or n_dropped are replaced.
     """
     runs = runs or LineRuns.temporary(docs.sparkSession)
     hashes = F.posexplode(_line_hashes(utf8("text"), min_length)).alias("position", "line_hash")

@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, encoder: Broadcast, capacity: int, end_id: in
 
     Returns doc_id, piece, start, length and ids (unsigned 32-bit, little-endian). Only a document's first piece can
     be shorter than `capacity`. A null or empty text is the end id alone. Each row is cut by itself, whether or not
-    its id is null or repeated, and other columns are ignored.
+    its id is null or repeated. Other columns are ignored, and no documents give no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,8 @@ def near_duplicate_groups(
     links lead to. No link is missed. A task holds at most about twice `task_rows` fingerprints.
 
     Null and wordless texts share fingerprint 0 and link like any others. Repeated rows each get a row. A null id
-    names a component only if it has no other. Other columns are ignored.
+    names a component only if it has no other. Long texts count whole. Other columns are ignored, and no documents
+    give no rows.
     """
     members = _members(docs, shingle_words, max_distance, task_rows)
     firsts = stored(members.groupBy("root").agg(F.min("key.id").alias("component_id")))

@@ -114,7 +114,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add toxicity_score, toxic_probability, expected_severity, grade (the median) and is_toxic to `docs`.
 
     Each row is judged by its whole `text`, without a shuffle. A null or empty text scores 0. A score exactly at a
-    threshold gets the higher grade. Columns with the names above are replaced.
+    threshold gets the higher grade. Every row is kept, whatever its id and repeated ones too, so an empty table stays
+    empty. Columns with the names above are replaced.
     """
     score = F.col("toxicity_score")
     at_least = [1 / (1 + F.exp(threshold - score)) for threshold in model.thresholds]

@@ -50,7 +50,8 @@ def mine_rules(
     that it fits must be bad. A rule that only extends another is pruned. The `basket_tokens` tokens of a URL that
     point most to bad rows are combined, which bounds the subsets of one URL; a rule is then measured on all tokens.
 
-    Rows with a null label are left out, repeated rows count each time, and a null URL has no tokens.
+    Rows with a null label are left out, repeated rows count each time, and a null URL has no tokens. Other columns
+    are ignored, and an empty table gives no rules.
     """
     examples = stored(
         labelled.select(url_tokens("url").alias("tokens"), "is_bad")
@@ -83,8 +84,8 @@ def judge_urls(rows: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFram
     longest decides, and between equally long ones block wins. A URL that no listed rule fits is blocked if it holds
     all tokens of a `mined` rule, of which the most confident is reported.
 
-    A null or malformed URL has an empty host and path and is allowed. Every row is kept, repeated ones too, and
-    columns with the names above are replaced.
+    A null or malformed URL has an empty host and path and is allowed. A long one is judged whole. Every row is kept,
+    repeated ones too, so an empty table stays empty. Columns with the names above are replaced.
     """
     distinct = rows.select(or_empty("url").alias("key")).distinct()
     by_list = _longest_listed(distinct, listed)

@@ -36,7 +36,8 @@ def write_archives(
     revisit the place of the `original`. They alone say which files count, since a lost task may leave one behind.
 
     A null html is an empty payload, and a null url is archived as `about:blank`. A null page_id counts as the
-    smallest. Rows that tie for the largest id are all responses. Other columns are ignored, and no pages give no files.
+    smallest. Rows that tie for the largest id are all responses. A payload is stored whole, however long. Other
+    columns are ignored, and no pages give no files.
     """
     payloads = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     payloads = payloads.withColumn("sha1", F.unhex(F.sha1("payload")))
