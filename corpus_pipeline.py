@@ -3,6 +3,10 @@
 Each stage takes what the one before kept. Its result is written as Parquet to the shared folder and read again, so a
 lost executor costs at most part of one stage. All stages but the last return the columns of `documents`.
 
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Other columns pass through
+the first four unchanged, whatever their names and nulls. A row with a null id is treated like any other, but loses
+every tie. Repeated rows all stay until the near-duplicate stage keeps one of them.
+
     spark-submit corpus_pipeline.py /data/corpus /data/sequences
 """
 
