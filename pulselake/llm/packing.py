@@ -22,7 +22,7 @@ from pulselake.operators.keyed import union_all
 from pulselake.session import stored
 
 _ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # One row per partition. Its arrays run in parallel, with an entry for each of its pieces.
 _PACKED = (

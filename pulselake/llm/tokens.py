@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 from pulselake.llm.batches import share
 
 _IDS = pa.list_(pa.uint32())
-_CACHE_BYTES = 48 << 20
+# About half a million words. Looking them up takes several times their own size.
+_CACHE_BYTES = 20 << 20
 _WORDS_PER_CALL, _CALLS_PER_BATCH = 256, 256
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
@@ -52,6 +53,7 @@ class TokenEncoder:
         if not self._has_word_cuts:
             encoded = pa.array(self._encode_whole(texts), _IDS)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        pa.default_memory_pool().release_unused()
         data, offsets = _unpack(texts)
         is_cut = self._cuts(data, offsets)
         is_cut[offsets] = True
