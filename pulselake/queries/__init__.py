@@ -1,7 +1,8 @@
 """Every job and report as one call: `query(spark, data_dir)` returns its result as a DataFrame.
 
-`data_dir` is a store or a folder of `<table>.parquet` snapshots, and is only read. A query that has to write does so
-in a scratch copy under `spark.checkpoint.dir` and returns what it wrote. Parameters are keyword arguments.
+`data_dir` is a store's folder, an open `Store`, or a folder of `<table>.parquet` snapshots, and is only read. A query
+that has to write does so in a scratch copy under `spark.checkpoint.dir` and returns what it wrote. Parameters are
+keyword arguments.
 
 Beside each module, `<module>_sql.py` states the same results in plain SQL, which the tests run on DuckDB.
 """
