@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -193,15 +194,38 @@ def _lay_out_passes(bucket: Bucket) -> Iterator[_Passes]:
     if "first_tick" not in rows.column_names:
         yield _Passes(blocks, np.zeros_like(blocks), bucket.heads, np.arange(rows.num_rows))
         return
-    first, last = rows["first_tick"].to_numpy(), rows["last_tick"].to_numpy()
     block_of = np.repeat(blocks, bucket.lengths)
-    at_once = max(1, _CELLS_AT_ONCE // rows.num_rows)
-    for start in range(first.min(), last.max() + 1, at_once):
-        ticks = np.arange(start, min(start + at_once, last.max() + 1))
-        tick_index, picks = np.nonzero((first <= ticks[:, None]) & (ticks[:, None] <= last))
-        heads = np.flatnonzero(np.diff(tick_index * len(blocks) + block_of[picks], prepend=-1))
-        if len(heads):
-            yield _Passes(block_of[picks[heads]], ticks[tick_index[heads]], heads, picks)
+    for ticks, picks in rows_by_tick(rows["first_tick"].to_numpy(), rows["last_tick"].to_numpy()):
+        heads = np.flatnonzero(np.diff((ticks - ticks[0]) * len(blocks) + block_of[picks], prepend=-1))
+        yield _Passes(block_of[picks[heads]], ticks[heads], heads, picks)
+
+
+def rows_by_tick(
+    first: np.ndarray, last: np.ndarray, at_once: int = _CELLS_AT_ONCE
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every (tick, row) with `first[row] <= tick <= last[row]`, in that order, as batches of whole ticks.
+
+    A batch has about `at_once` pairs. The sweep holds only the rows whose spans are open, so the work follows the
+    number of pairs, however long the stretch of time.
+    """
+    spanning = np.flatnonzero(first <= last)
+    if not len(spanning):
+        return
+    waiting = spanning[np.argsort(first[spanning], kind="stable")]
+    opens, closes = first[waiting], np.sort(last[waiting]) + 1
+    every_tick = np.arange(opens[0], closes[-1])
+    open_counts = np.searchsorted(opens, every_tick, "right") - np.searchsorted(closes, every_tick, "right")
+    starts = every_tick[np.flatnonzero(np.diff(np.cumsum(open_counts) // at_once, prepend=-1))]
+
+    active = waiting[:0]
+    for start, stop in pairwise([*starts, closes[-1]]):
+        opening = waiting[slice(*np.searchsorted(opens, [start, stop]))]
+        active = np.sort(np.concatenate([active[last[active] >= start], opening]))
+        begins = np.maximum(first[active], start)
+        copies = np.minimum(last[active] + 1, stop) - begins
+        ticks = np.arange(copies.sum()) + np.repeat(begins + copies - np.cumsum(copies), copies)
+        order = np.argsort(ticks, kind="stable")
+        yield ticks[order], np.repeat(active, copies)[order]
 
 
 def _state(row: dict) -> State | None:

@@ -12,7 +12,7 @@ from pulselake.functions.recurrence import Digest, Recurrence, State
 from pulselake.functions.times import MINUTE, SECOND
 from pulselake.operators.blocks import MAX_BLOCK_ROWS_SETTING, split_series
 from pulselake.operators.detectors import EwmaDetector
-from pulselake.operators.ewma import ewma_scores
+from pulselake.operators.ewma import ewma_scores, rows_by_tick
 from pulselake.plans.detection import backfill_ewma, catch_up_ewma, detect_with_ewma
 from pulselake.queries import detection_sql
 from pulselake.queries.inputs import AS_OF, scratch
@@ -120,3 +120,13 @@ def test_an_interrupted_catch_up_resumes_with_the_same_result(spark, small):
     catch_up_ewma(store, stopped_at, AS_OF)
     expected = run_sql(small, detection_sql.CAUGHT_UP_ALERTS)
     assert_same(store[ALERTS].added().select(*expected.column_names), expected)
+
+
+@given(st.lists(st.tuples(st.integers(-20, 60), st.integers(-2, 9))), st.integers(1, 40))
+def test_the_sweep_gives_every_tick_its_rows_in_order_and_in_one_batch(spans, at_once):
+    first, extents = np.array(spans, int).reshape(-1, 2).T
+    batches = list(rows_by_tick(first, first + extents, at_once))
+    expected = sorted((start + step, row) for row, (start, extent) in enumerate(spans) for step in range(extent + 1))
+    assert [pair for ticks, rows in batches for pair in zip(ticks, rows)] == expected
+    assert all(len(ticks) for ticks, _ in batches)
+    assert sum(len(set(ticks)) for ticks, _ in batches) == len({tick for tick, _ in expected})
