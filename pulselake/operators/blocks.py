@@ -27,6 +27,8 @@ MAX_BLOCK_ROWS_SETTING = "spark.pulselake.maxBlockRows"
 _DEFAULT_MAX_BLOCK_ROWS = 1_000_000
 _ROWS_NOT_WORTH_CUTTING = 40_000
 _SAMPLES_PER_BLOCK = 32
+# The largest sample of one group that a single task puts in order.
+_MAX_RANKED_ROWS = 1_000_000
 # The most cuts that are broadcast.
 _MAX_CUTS = 500_000
 # Short groups are bundled into buckets of about this size, because each call into Python costs milliseconds.
@@ -159,7 +161,7 @@ def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return whole
 
     block_rows = limit // 2
-    cuts = materialize(_cut_points(whole, block_rows))
+    cuts = materialize(_cut_points(whole, block_rows, longest))
     cut_count, most_cuts = (n or 0 for n in cuts.selectExpr("sum(size(cuts))", "max(size(cuts))").first())
     if cut_count == 0:
         return whole
@@ -218,13 +220,27 @@ def row_tuples(rows: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
-def _cut_points(groups: Blocks, block_rows: int) -> DataFrame:
+def _cut_points(groups: Blocks, block_rows: int, longest: int) -> DataFrame:
     """Per group that needs any, the sorted `cuts` at which a new block begins."""
-    stride = max(1, block_rows // _SAMPLES_PER_BLOCK)
-    sample = groups.rows.where(F.pmod(F.xxhash64(*groups.order), F.lit(stride)) == 0)
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*groups.keys).orderBy(*groups.order)))
+    keys, order, stride = groups.keys, groups.order, max(1, block_rows // _SAMPLES_PER_BLOCK)
+    sample = groups.rows.select(*keys, *order).where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
+    if longest // stride <= _MAX_RANKED_ROWS:
+        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        ranked = _ranked_across_tasks(sample, keys, order)
     chosen = ranked.where(F.col("rank") % max(1, block_rows // stride) == 0)
-    return chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_set(F.struct(*groups.order))).alias("cuts"))
+    return chosen.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*order))).alias("cuts"))
+
+
+def _ranked_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 1 in `rank`. A task ranks one range, and adds the size of the ranges before."""
+    block_key, tasks = [*keys, "block"], shuffle_partitions(rows.sparkSession)
+    # Spark draws new range bounds for every run of a plan, so both readers must get the stored ranges.
+    ranges = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("block", F.spark_partition_id()))
+    before = F.coalesce(F.sum("count").over(earlier_blocks(keys)), F.lit(0)).alias("rows_before")
+    offsets = ranges.groupBy(*block_key).count().select(*block_key, before)
+    rank = F.col("rows_before") + F.row_number().over(Window.partitionBy(*block_key).orderBy(*order))
+    return ranges.join(offsets, block_key).withColumn("rank", rank)
 
 
 def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

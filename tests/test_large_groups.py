@@ -47,6 +47,12 @@ def test_cuts_too_many_to_broadcast_give_the_same_blocks(spark, as_if_huge, monk
     assert_same(split_series(skewed_events(spark, 15_000)).rows, broadcast.rows)
 
 
+def test_a_sample_too_large_for_one_task_gives_the_same_blocks(spark, as_if_huge, monkeypatch):
+    in_one_task = split_series(skewed_events(spark, 15_000))
+    monkeypatch.setattr("pulselake.operators.blocks._MAX_RANKED_ROWS", 100)
+    assert_same(split_series(skewed_events(spark, 15_000)).rows, in_one_task.rows)
+
+
 def test_no_task_gets_the_whole_of_a_hot_series(spark):
     with settings(spark, {MAX_BLOCK_ROWS_SETTING: "2000"}):
         series = split_series(skewed_events(spark, 90_000)).shuffled()
