@@ -22,6 +22,8 @@ _BYTES_PER_ROW = 16
 _MAX_FILTER_WORDS = 1 << 22
 _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 5
+# A group that is not among so many largest holds less than one row in so many.
+_LARGEST_GROUPS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -109,11 +111,26 @@ def probable_matches(
     return rows.join(F.broadcast(words), passes, "left_anti" if invert else "left_semi")
 
 
-def join_on_equal_or_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on `keys` in which null matches null, as it does in a grouping."""
+def join_on_equal_or_null(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on `keys` in which null matches null, as it does in a grouping."""
     twins = {name: f"_right_{name}" for name in keys}
     matches = reduce(and_, (F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()))
-    return left.join(right.withColumnsRenamed(twins), matches).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Join `rows` with the one row that `summaries` has for their group, where `size` counts the group's rows.
+
+    If the summaries are too many to broadcast, those of the largest groups still are. So a group is shuffled only if
+    it holds a small share of the rows.
+    """
+    if not is_plainly_small(summaries):
+        summaries = materialize(summaries)
+        if not fits_broadcast(summaries, summaries.count()):
+            largest = F.broadcast(summaries.orderBy(F.desc(size), *keys).limit(_LARGEST_GROUPS))
+            others = join_on_equal_or_null(rows, largest, keys, "left_anti")
+            return join_on_equal_or_null(rows, largest, keys).union(join_on_equal_or_null(others, summaries, keys))
+    return join_on_equal_or_null(rows, F.broadcast(summaries), keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pulselake.functions.times import HOUR, MINUTE, floor_time
 from pulselake.operators.detectors import EWMA_METHOD, FOREST_METHOD
 from pulselake.operators.evaluation import ACCURACY_COLUMNS, ANY_METHOD
 from pulselake.operators.health import WRITE_ORDER
-from pulselake.operators.keyed import broadcast_if_small, join_on_equal_or_null, last_per_key, top_rows
+from pulselake.operators.keyed import join_summaries, last_per_key, top_rows
 from pulselake.operators.latency import LATENCY_PERCENTILES
 from pulselake.operators.percentiles import exact_percentiles
 
@@ -50,8 +50,8 @@ def alert_severities(feed: DataFrame) -> DataFrame:
 def strongest_alerts(alerts: DataFrame, fraction: float = 0.98) -> DataFrame:
     """The alerts that score at or above the given percentile, `threshold`, of their series and method."""
     group = ["source", "key", "method"]
-    thresholds = exact_percentiles(alerts, group, F.col("score"), {"threshold": fraction}).drop("value_count")
-    return join_on_equal_or_null(alerts, broadcast_if_small(thresholds), group).where("score >= threshold")
+    thresholds = exact_percentiles(alerts, group, F.col("score"), {"threshold": fraction})
+    return join_summaries(alerts, thresholds, group, "value_count").where("score >= threshold").drop("value_count")
 
 
 def alert_rate(alerts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
