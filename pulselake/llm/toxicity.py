@@ -34,7 +34,7 @@ class SeverityModel:
     thresholds: tuple[float, ...]
 
 
-def text_features(text: Column | str) -> Column:
+def word_features(text_words: Column) -> Column:
     """A text's distinct words, their stems (`stem*`), and the stems that several of them share (`stem**`).
 
     Through stems the model knows unseen forms of a word, and tells one stray word from a pattern.
@@ -54,7 +54,7 @@ def text_features(text: Column | str) -> Column:
         ordered = F.sort_array(F.concat(*(stems(distinct, length) for length in _STEM_LENGTHS)))
         return F.concat(distinct, let(ordered, with_repeats_marked))
 
-    return let(F.array_distinct(words(text)), with_stems)
+    return let(F.array_distinct(text_words), with_stems)
 
 
 def fit_severity(
@@ -87,7 +87,8 @@ def fit_severity(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    described = labelled.select("doc_id", "grade", F.xxhash64("text").alias("hash"), text_features("text").alias("has"))
+    features = word_features(words("text"))
+    described = labelled.select("doc_id", "grade", F.xxhash64("text").alias("hash"), features.alias("has"))
     examples = _without_repeats(stored(described.withColumn("row", F.monotonically_increasing_id())))
     toxic_count, clean_count = examples.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     shares = _telling_features(examples, toxic_count, clean_count, max_features) if toxic_count and clean_count else {}
@@ -138,7 +139,11 @@ def _score(text: str, model: SeverityModel) -> Column:
     if not model.weights:
         return F.lit(0.0)
     weight_of = F.map_from_arrays(F.lit(list(model.weights)), F.lit(list(model.weights.values())))
-    held = F.filter(text_features(text), lambda feature: feature.isin(*model.weights))
+    # A word begins as each of its features does. Few begin like one of the model's, and only those need stemming.
+    head_length = min(_STEM_LENGTHS)
+    heads = sorted({feature.rstrip(_STEM_MARK)[:head_length] for feature in model.weights})
+    suspects = F.filter(words(text), lambda word: F.substring(word, 1, head_length).isin(heads))
+    held = F.filter(word_features(suspects), lambda feature: feature.isin(*model.weights))
     return F.aggregate(held, F.lit(0.0), lambda total, feature: total + weight_of[feature])
 
 

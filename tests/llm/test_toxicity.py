@@ -46,6 +46,13 @@ def test_expected_severity_sums_the_cumulative_probabilities(spark):
     assert above.expected_severity == pytest.approx(1 / (1 + math.exp(-2)) + 1 / (1 + math.exp(1)))
 
 
+def test_short_words_long_stems_and_shared_stems_all_count(spark):
+    by_hand = SeverityModel({"xy": 1.0, "zörc*": 2.0, "zörc**": 4.0, "wuzzock*": 8.0}, (1.0,))
+    scores = {"xy": 1, "xyz zör wuzzoc": 0, "Zörch zörch": 2, "zörch and zörching": 6, "XY, wuzzocks": 9}
+    scored = score_severity(documents(spark, list(enumerate(scores))), by_hand)
+    assert dict(tuples(scored, "text", "toxicity_score")) == scores
+
+
 def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     clean = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     toxic = with_clashing_columns(documents(spark, [(None, prose(9, 50_000) + " xyphax")]))
