@@ -9,6 +9,9 @@ the size of its set, so items are partitioned by size. Each partition has
 - a ceiling, the largest hash in its signatures, above which a document's hashes need not be looked up;
 - a least size, below which a document cannot contain any of its items.
 
+A stock phrase that many items share, such as "which of the following is", would pair each of them with every document
+that uses it. Its hashes therefore rank last, and a signature takes them only if the item has too little else.
+
 Candidates are then verified on the shingles themselves. No Python runs on the executors.
 """
 
@@ -26,6 +29,8 @@ from pulselake.session import stored
 _PARTITION_RATIO = 1.5
 # Signature values beyond those that a true match may lack. A candidate must hit at least so many.
 _SPARE_VALUES = 2
+# A shingle that more items than this hold is a stock phrase.
+_STOCK_ITEMS = 8
 # A document is shingled once for about so many of its candidate items, at most.
 _ITEMS_PER_BLOCK = 256
 
@@ -87,23 +92,29 @@ def _signed_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
     partition = F.ceil(F.log(_PARTITION_RATIO, size))
     largest = F.greatest(F.floor(F.pow(_PARTITION_RATIO, partition)), size)
     signature_length = (largest - min_shared(largest) + _SPARE_VALUES).cast("int")
-    hashes = F.sort_array(F.array_distinct(_shingles("text", width, F.xxhash64)))
+    distinct = items.select(row_key("item_id").alias("item"), "text").distinct()
     return (
-        items.select(row_key("item_id").alias("item"), "text")
-        .distinct()
+        distinct.join(_ranked_hashes(distinct, width), "item")
         .withColumn("shingles", F.array_distinct(_shingles("text", width, _spelled)))
-        .where(size > 0)
         .select(
             "item",
             "shingles",
             partition.alias("partition"),
             min_shared(size).alias("min_shared"),
-            F.slice(hashes, 1, signature_length).alias("signature"),
+            F.slice("hashes", 1, signature_length).alias("signature"),
         )
         .withColumn("min_hits", F.size("signature") - (size - F.col("min_shared")))
     )
 
 
+def _ranked_hashes(items: DataFrame, width: int) -> DataFrame:
+    """Per item that has words, its shingles' `hashes` from the smallest, and then its stock phrases from the rarest."""
+    held = items.select("item", F.explode(F.array_distinct(_shingles("text", width, F.xxhash64))).alias("value"))
+    stock = held.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > _STOCK_ITEMS)
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(0)), "value")))
+    return held.join(stock, "value", "left").groupBy("item").agg(ranked["value"].alias("hashes"))
+
+
 def _candidates(texts: DataFrame, signed: DataFrame, partitions: list[Row], width: int) -> DataFrame:
     """The (key, item) pairs in which the document holds enough of the item's signature."""
 
