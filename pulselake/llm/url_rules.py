@@ -3,6 +3,10 @@
 A mined rule is a set of URL tokens, such as {host:casino, path:bonus}, whose holders are mostly labelled bad. Rules
 and URLs meet through an inverted index in which each rule is posted under its rarest token. No Python runs on the
 executors.
+
+FP-growth lists every frequent subset of a basket, which is too many for a long one. Baskets are therefore shortened in
+two ways that lose no rule: a token that is a rule by itself is left out, and tokens that always occur together become
+one item. If a basket is still long, the sets are counted level by level, and only those that can lead to a rule grow.
 """
 
 import math
@@ -47,8 +51,8 @@ def mine_rules(
     """Mine block rules from all rows of `labelled` (url, is_bad). Returns rule, anchor, support and confidence.
 
     A rule must fit at least `min_count` bad rows and `min_support` of them all, and `min_confidence` of the rows
-    that it fits must be bad. A rule that only extends another is pruned. The `basket_tokens` tokens of a URL that
-    point most to bad rows are combined, which bounds the subsets of one URL; a rule is then measured on all tokens.
+    that it fits must be bad. A rule that only extends another is pruned. All tokens of a URL are combined.
+    `basket_tokens`, the longest basket that FP-growth is given, chooses the search and never changes the rules.
 
     Rows with a null label are left out, repeated rows count each time, and a null URL has no tokens. Other columns
     are ignored, and an empty table gives no rules.
@@ -63,18 +67,17 @@ def mine_rules(
     measures = F.count_if("is_bad").alias("support"), (F.count_if("is_bad") / F.count("*")).alias("confidence")
 
     postings = examples.select("example", "is_bad", F.explode("tokens").alias("token"))
-    frequent_tokens = stored(postings.groupBy("token").agg(*measures).where(F.col("support") >= needed))
-    proposed = stored(_frequent_sets(_baskets(postings, frequent_tokens, basket_tokens), needed).where(is_strong))
-    anchored = stored(
-        _without_one_token_extensions(proposed)
-        .select("rule", F.explode("rule").alias("token"))
-        .join(frequent_tokens, "token")
-        .groupBy("rule")
-        .agg(F.min(F.struct(F.col("support") / F.col("confidence"), "token"))["token"].alias("anchor"))
-    )
-    strong = stored(_fitting(examples, anchored).groupBy("rule", "anchor").agg(*measures).where(is_strong))
-    extensions = _fitting(strong.select(F.col("rule").alias("tokens")), strong).where("tokens != rule")
-    return stored(strong.join(extensions.select(F.col("tokens").alias("rule")), "rule", "left_anti"))
+    # Tokens that the same examples hold have the same 128-bit digest of them.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in (1, 2))).alias("digest")
+    frequent_tokens = stored(postings.groupBy("token").agg(*measures, digest).where(F.col("support") >= needed))
+    items = stored(_merged_tokens(frequent_tokens.where(~is_strong)))
+    baskets = stored(_baskets(postings, items))
+    if _longest(baskets, "items") <= basket_tokens:
+        combined = _without_extensions(stored(_frequent_sets(baskets, needed).where(is_strong)), frequent_tokens)
+    else:
+        combined = _rules_level_by_level(baskets, needed, min_confidence)
+    single = frequent_tokens.where(is_strong).select(F.array("token").alias("rule"), "support", "confidence")
+    return stored(_anchored(single.unionByName(_spelled_out(stored(combined), items)), frequent_tokens))
 
 
 def judge_urls(rows: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -109,17 +112,26 @@ def judge_urls(rows: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFram
     return annotate(rows, or_empty("url"), stored(by_list.join(by_tokens, "key", "full")), verdicts)
 
 
-def _baskets(postings: DataFrame, frequent_tokens: DataFrame, size: int) -> DataFrame:
-    """Each example's label, if it is bad, and its `size` most telling frequent tokens."""
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-    label = F.when(F.col("is_bad"), F.lit([_BAD])).otherwise(F.array())
-    grouped = postings.join(frequent_tokens, "token").groupBy("example", "is_bad")
-    return grouped.agg(F.concat(label, F.slice(ranked["token"], 1, size)).alias("items")).select("items")
+def _longest(rows: DataFrame, array: str) -> int:
+    return rows.agg(F.max(F.size(array))).first()[0] or 0
+
+
+def _merged_tokens(tokens: DataFrame) -> DataFrame:
+    """Each token with its `item`: the first of the tokens that exactly the same examples hold."""
+    alike = ["digest", "support", "confidence"]
+    return tokens.join(tokens.groupBy(alike).agg(F.min("token").alias("item")), alike).select("token", "item")
+
+
+def _baskets(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """Each example's label and all of its items."""
+    grouped = postings.join(items.where("token = item"), "token").groupBy("example", "is_bad")
+    return grouped.agg(F.sort_array(F.collect_list("item")).alias("items")).drop("example")
 
 
 def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     """The token sets that `needed` baskets hold, as rules with their support and confidence among the baskets."""
-    baskets = stored(baskets)
+    label = F.when(F.col("is_bad"), F.lit([_BAD])).otherwise(F.array())
+    baskets = baskets.select(F.concat(label, "items").alias("items"))
     basket_count = baskets.count()
     if basket_count < needed:
         found = baskets.withColumn("freq", F.lit(1)).where(F.lit(False))
@@ -133,9 +145,85 @@ def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     return rules.where("size(rule) > 0")
 
 
+def _rules_level_by_level(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The rules that extend no other, among baskets of any length in which no item is a rule by itself.
+
+    A set stops growing once it is too rare or is a rule. It also stops if it fits as many good rows as it does without
+    one of its items, since any rule made from it would be at least as confident without that item; or if no basket
+    that holds it is bad often enough, since a rule is never more confident than the best of its baskets.
+    """
+    confidence = F.col("support") / (F.col("support") + F.col("good"))
+    is_confident = confidence >= min_confidence
+    counts = F.sum("support").alias("support"), F.sum("good").alias("good"), F.max("best").alias("best")
+    is_promising = (F.col("support") >= needed) & (F.col("best") >= min_confidence)
+    distinct = stored(
+        baskets.groupBy("items")
+        .agg(F.count_if("is_bad").alias("support"), F.count_if(~F.col("is_bad")).alias("good"))
+        .withColumns({"best": confidence, "basket": F.monotonically_increasing_id()})
+    )
+    held = distinct.withColumn("rule", F.explode(F.transform("items", lambda item: F.array(item)))).drop("items")
+    growing = stored(held.groupBy("rule").agg(*counts).where(is_promising))
+    rules = growing.limit(0)
+    while not growing.isEmpty():
+        held = _one_item_longer(stored(held.join(growing, "rule", "left_semi")))
+        level = stored(
+            held.groupBy("rule")
+            .agg(*counts)
+            .where(is_promising)
+            .withColumn("shorter", _one_item_shorter())
+            .join(growing.selectExpr("rule AS shorter", "good AS good_of_shorter"), "shorter")
+            .where("good < good_of_shorter")
+            .groupBy(*growing.columns)
+            .count()
+            .where(F.col("count") == F.size("rule"))
+            .drop("count")
+        )
+        rules, growing = rules.unionByName(level.where(is_confident)), level.where(~is_confident)
+    return rules.select("rule", "support", confidence.alias("confidence"))
+
+
+def _one_item_longer(held: DataFrame) -> DataFrame:
+    """Within each basket, the union of every two of its sorted sets that differ only in their last item."""
+    parts = {"stem": F.slice("rule", 1, F.size("rule") - 1), "item": F.element_at("rule", -1)}
+    # The join multiplies its rows, so a small input needs many tasks too.
+    split = held.withColumns(parts).repartition(shuffle_partitions(held.sparkSession), "basket", "stem")
+    pairs = split.join(split.selectExpr("basket", "stem", "item AS added"), ["basket", "stem"]).where("item < added")
+    return pairs.withColumn("rule", F.array_append("rule", F.col("added"))).select(*held.columns)
+
+
+def _one_item_shorter() -> Column:
+    return F.explode(F.transform("rule", lambda token: F.array_remove("rule", token)))
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule once for every way of taking one token from each of its items."""
+    spelled = rules.withColumn("tokens", F.array().cast("array<string>"))
+    for position in range(_longest(rules, "rule")):
+        choices = spelled.withColumn("item", F.get("rule", position)).join(items, "item", "left")
+        spelled = choices.withColumn("tokens", F.array_append("tokens", F.col("token"))).drop("item", "token")
+    return spelled.select(F.sort_array(F.array_compact("tokens")).alias("rule"), "support", "confidence")
+
+
+def _anchored(rules: DataFrame, frequent_tokens: DataFrame) -> DataFrame:
+    """Each rule with its rarest token as `anchor`."""
+    return (
+        rules.withColumn("token", F.explode("rule"))
+        .join(frequent_tokens.selectExpr("token", "support / confidence AS holders"), "token")
+        .groupBy("rule", "support", "confidence")
+        .agg(F.min(F.struct("holders", "token"))["token"].alias("anchor"))
+        .select("rule", "anchor", "support", "confidence")
+    )
+
+
+def _without_extensions(rules: DataFrame, frequent_tokens: DataFrame) -> DataFrame:
+    rules = stored(_anchored(_without_one_token_extensions(rules), frequent_tokens))
+    extensions = _fitting(rules.select(F.col("rule").alias("tokens")), rules).where("tokens != rule")
+    return rules.join(extensions.select(F.col("tokens").alias("rule")), "rule", "left_anti").drop("anchor")
+
+
 def _without_one_token_extensions(rules: DataFrame) -> DataFrame:
-    """This cheaply removes nearly all rules that extend another, before any is matched against the examples."""
-    shorter = F.explode(F.transform("rule", lambda token: F.array_remove("rule", token))).alias("shorter")
+    """This cheaply removes nearly all rules that extend another, before the rest are matched against each other."""
+    shorter = _one_item_shorter().alias("shorter")
     extensions = rules.select("rule", shorter).join(rules.selectExpr("rule AS shorter"), "shorter", "left_semi")
     return rules.join(extensions.select("rule"), "rule", "left_anti")
 

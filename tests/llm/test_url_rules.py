@@ -76,7 +76,48 @@ def test_block_wins_a_tie_between_listed_rules(spark, mined):
 def test_a_frequent_url_of_many_tokens_does_not_explode(spark):
     url = "http://spam.net/" + "/".join(f"part{n}" for n in range(60))
     rules = mine_rules(table(spark, LABELLED, [(url, True)] * 50 + [("http://ham.net/", False)] * 50), basket_tokens=6)
-    assert [len(rule) for (rule,) in tuples(rules, "rule")] == [1] * 6
+    tokens = ["host:spam", *(f"path:part{n}" for n in range(60))]
+    assert tuples(rules, "rule") == in_order(([token],) for token in tokens)
+
+
+def test_tokens_that_are_weak_alone_make_a_rule_in_long_urls(spark):
+    # Made-up URLs. Each of the 40 words of the template points more to bad rows than `free` or `prize` does.
+    template = "/".join(f"part{n}" for n in range(40))
+    rows = [(f"http://a.net/{template}/free/prize", True), (f"http://a.net/{template}", False)] * 20
+    rows += [("http://a.net/free", False), ("http://a.net/prize", False)] * 60
+    rules = mine_rules(table(spark, LABELLED, rows))
+    pairs = [("free", "prize"), *((word, f"part{n}") for word in ("free", "prize") for n in range(40))]
+    expected = in_order((sorted(f"path:{word}" for word in pair), 20, 1.0) for pair in pairs)
+    assert tuples(rules, "rule", "support", "confidence") == expected
+    new = table(spark, "url string", [("http://new.net/free/prize",)])
+    assert judge_urls(new, listed_rules(spark, []), rules).first().verdict == "block"
+
+
+@pytest.mark.parametrize("basket_tokens", [12, 20])
+def test_the_rules_of_long_urls_are_those_of_brute_force(spark, basket_tokens):
+    # Made-up URLs, stuffed with keywords. `twin` comes exactly where `w0` does.
+    random, keywords, examples = Random(3), [f"w{n}" for n in range(14)], []
+    for _ in range(150):
+        held = set(random.sample(keywords, random.choice([4, 7, 9, 13])))
+        is_bad = {"w0", "w1", "w2"} <= held and "w3" not in held or random.random() < 0.5
+        examples.append((held | {"twin"} if "w0" in held else held, is_bad))
+    minimal = []
+    for rule in (set(words) for size in range(1, 16) for words in combinations([*keywords, "twin"], size)):
+        bad = [is_bad for held, is_bad in examples if rule <= held]
+        if sum(bad) >= 10 and sum(bad) / len(bad) >= 0.6 and not any(other < rule for other, *_ in minimal):
+            minimal.append((rule, sum(bad), sum(bad) / len(bad)))
+    assert {2, 3, 4} <= {len(rule) for rule, *_ in minimal}
+    rows = [(f"http://a.net/{'/'.join(sorted(held))}", is_bad) for held, is_bad in examples]
+    rules = mine_rules(table(spark, LABELLED, rows), min_confidence=0.6, basket_tokens=basket_tokens)
+    expected = in_order((sorted(f"path:{word}" for word in rule), *measures) for rule, *measures in minimal)
+    assert tuples(rules, "rule", "support", "confidence") == expected
+
+
+def test_near_copies_of_a_long_template_do_not_explode(spark):
+    # Made-up URLs. Each lacks another word of the template, so no two words always occur together.
+    paths = ["/".join(f"part{n}" for n in range(40) if n != missing) for missing in range(40)]
+    rows = [(f"http://a.net/{path}", is_bad) for path in paths for is_bad in (True, False)]
+    assert mine_rules(table(spark, LABELLED, rows)).isEmpty()
 
 
 def test_empty_tables(spark):
