@@ -9,6 +9,9 @@ the size of its set, so items are partitioned by size. Each partition has
 - a ceiling, the largest hash in its signatures, above which a document's hashes need not be looked up;
 - a least size, below which a document cannot contain any of its items.
 
+An item of fewer words than a shingle is one narrower shingle. Such items have a partition for each width, and
+documents are also shingled at the widths that occur.
+
 A stock phrase that many items share, such as "which of the following is", would pair each of them with every document
 that uses it. Its hashes therefore rank last, and a signature takes them only if the item has too little else.
 
@@ -17,6 +20,7 @@ Candidates are then verified on the shingles themselves. No Python runs on the e
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -43,8 +47,8 @@ def find_contamination(
     That is so if it holds at least `threshold` of the item's distinct word shingles, whatever their case and
     punctuation. Returns doc_id, item_id, item_shingles, shared_shingles and containment.
 
-    A text with fewer than `shingle_words` words is a single shingle, so such an item matches only a document of the
-    same words. A null or wordless text matches nothing. Repeated rows give one pair, null ids are reported as they
+    An item with fewer than `shingle_words` words is a single shingle, and matches every document that has those words
+    in a row. A null or wordless text matches nothing. Repeated rows give one pair, null ids are reported as they
     are, and other columns are ignored. Long texts are searched whole, and an empty table gives no pairs.
     """
     return _matches(docs, items, shingle_words, threshold).select(
@@ -69,7 +73,7 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
     texts = docs.select(row_key().alias("key"), "text")
     signed = stored(_signed_items(items, width, threshold))
     partitions = (
-        signed.groupBy("partition")
+        signed.groupBy("width", "partition")
         .agg(
             F.min("min_shared").alias("least_size"),
             F.max(F.array_max("signature")).alias("ceiling"),
@@ -78,9 +82,10 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
         )
         .collect()
     )
-    candidates = stored(_candidates(texts, signed, partitions, width))
+    widths = sorted({row.width for row in partitions}) or [width]
+    candidates = stored(_candidates(texts, signed, partitions, widths))
     block_count = max(math.ceil(sum(row.item_count for row in partitions) / _ITEMS_PER_BLOCK), 1)
-    return _verified(texts, candidates, signed, block_count, width)
+    return _verified(texts, candidates, signed, block_count, widths)
 
 
 def _signed_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -99,6 +104,7 @@ def _signed_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
         .select(
             "item",
             "shingles",
+            F.least(F.size(words("text")), F.lit(width)).alias("width"),
             partition.alias("partition"),
             min_shared(size).alias("min_shared"),
             F.slice("hashes", 1, signature_length).alias("signature"),
@@ -115,15 +121,16 @@ def _ranked_hashes(items: DataFrame, width: int) -> DataFrame:
     return held.join(stock, "value", "left").groupBy("item").agg(ranked["value"].alias("hashes"))
 
 
-def _candidates(texts: DataFrame, signed: DataFrame, partitions: list[Row], width: int) -> DataFrame:
+def _candidates(texts: DataFrame, signed: DataFrame, partitions: list[Row], widths: list[int]) -> DataFrame:
     """The (key, item) pairs in which the document holds enough of the item's signature."""
 
-    def sketch(hashes: Column) -> Column:
-        ceilings = [F.when(F.size(hashes) >= row.least_size, row.ceiling) for row in partitions]
+    def sketch(width: int, hashes: Column) -> Column:
+        ceilings = [F.when(F.size(hashes) >= row.least_size, row.ceiling) for row in partitions if row.width == width]
         ceiling = F.array_max(F.array(*ceilings).cast("array<long>"))
         return let(ceiling, lambda highest: F.array_distinct(F.filter(hashes, lambda value: value <= highest)))
 
-    probes = texts.select("key", F.explode(let(_shingles("text", width, F.xxhash64), sketch)).alias("value"))
+    sketches = (let(_shingles("text", width, F.xxhash64), partial(sketch, width)) for width in widths)
+    probes = texts.select("key", F.explode(F.concat(*sketches)).alias("value"))
     index = signed.select(F.explode("signature").alias("value"), "item", "min_hits")
     postings = sum(row.postings for row in partitions)
     if fits_broadcast(index, postings):
@@ -134,7 +141,9 @@ def _candidates(texts: DataFrame, signed: DataFrame, partitions: list[Row], widt
     return hits.where(F.col("count") >= F.col("min_hits")).select("key", "item")
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, signed: DataFrame, block_count: int, width: int) -> DataFrame:
+def _verified(
+    texts: DataFrame, candidates: DataFrame, signed: DataFrame, block_count: int, widths: list[int]
+) -> DataFrame:
     suspects = probable_matches(texts, F.col("key"), candidates.select("key"), candidates.count())
     blocks = (
         candidates.join(signed, "item")
@@ -153,7 +162,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, signed: DataFrame, block_
             ),
         )
 
-    in_any_item = F.array_intersect(_shingles("text", width, _spelled), F.flatten("items.shingles"))
+    held = F.concat(*(_shingles("text", width, _spelled) for width in widths))
+    in_any_item = F.array_intersect(held, F.flatten("items.shingles"))
     pairs = suspects.join(blocks, "key").select("key", F.inline(let(in_any_item, measured)))
     return pairs.where("shared_shingles >= min_shared").distinct()
 

@@ -17,16 +17,22 @@ FROM judged
 GROUP BY doc_id
 """
 
-_SHINGLES = r"""
-    SELECT DISTINCT id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
-    FROM (SELECT {id} AS id, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words FROM {table})
+_WORDS = r"""
+    SELECT * FROM (SELECT {id} AS id, regexp_extract_all(lower(text), '[\pL\pN\pM]+') AS words FROM {table})
     WHERE len(words) > 0
 """
 
+_SHINGLES = """
+    SELECT DISTINCT id, unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)])
+        AS shingle
+    FROM {texts}
+"""
+
 CONTAINED_BENCHMARK_ITEMS = f"""
-WITH held AS ({_SHINGLES.format(id="doc_id", table="documents")}),
-wanted AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM ({_SHINGLES.format(id="item_id", table="benchmark")}))
+WITH items AS (SELECT *, least(len(words), 5) AS width FROM ({_WORDS.format(id="item_id", table="benchmark")})),
+docs AS (SELECT * FROM ({_WORDS.format(id="doc_id", table="documents")}), (SELECT DISTINCT width FROM items)),
+held AS ({_SHINGLES.format(texts="docs")}),
+wanted AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM ({_SHINGLES.format(texts="items")}))
 SELECT held.id AS doc_id, wanted.id AS item_id, size::INT AS item_shingles, count(*)::INT AS shared_shingles,
        count(*) / size AS containment
 FROM held JOIN wanted USING (shingle)
