@@ -9,42 +9,41 @@ from zlib import crc32
 
 import numpy as np
 
-from pulselake.llm.html_blocks import Block, Element
+from pulselake.llm.html_blocks import Block, path_spans
 
 BUCKETS = 1 << 15
 MEASURE_COUNT = 9
 
 
 class Bags(NamedTuple):
-    """A non-empty bag of hash buckets per block, end to end."""
+    """Non-empty bags of hash buckets, end to end."""
 
     buckets: np.ndarray
     sizes: np.ndarray
 
 
+class Paths(NamedTuple):
+    """Bags of tag-path words, and per row of `spans` the number of a bag and the start and stop of its blocks."""
+
+    bags: Bags
+    spans: np.ndarray
+
+
 class Features(NamedTuple):
     """Of the blocks of some pages, end to end."""
 
     block_counts: np.ndarray
-    paths: Bags
+    paths: Paths
     words: Bags
     measures: np.ndarray
 
 
 def features_of(pages: Sequence[list[Block]]) -> Features:
-    blocks, known_paths = list(chain.from_iterable(pages)), {}
-
-    def path_hashes(element: Element) -> list[int]:
-        key = element.own, element.parent, element.path
-        if key not in known_paths:
-            known_paths[key] = sorted(crc32(word.encode(), level) for level, words in enumerate(key) for word in words)
-        return known_paths[key]
-
-    paths = [path_hashes(block.element) for block in blocks]
+    blocks = list(chain.from_iterable(pages))
     words = " ".join(chain.from_iterable(block.words for block in blocks)).encode().lower().split(b" ")
     return Features(
         np.array(list(map(len, pages)), np.int64),
-        _bags(chain.from_iterable(paths), map(len, paths)),
+        _paths(blocks),
         _bags(map(crc32, words), (len(block.words) for block in blocks)),
         np.array([measures for page in pages for measures in _measures(page)], np.float32),
     )
@@ -52,8 +51,32 @@ def features_of(pages: Sequence[list[Block]]) -> Features:
 
 def concatenate(parts: Sequence[Features]) -> Features:
     counts, paths, words, measures = zip(*parts)
-    bags = (Bags(*map(np.concatenate, zip(*kind))) for kind in (paths, words))
-    return Features(np.concatenate(counts), *bags, np.concatenate(measures))
+    bags, spans = zip(*paths)
+    sizes = np.array([(len(part.paths.bags.sizes), len(part.measures), len(part.measures)) for part in parts])
+    offsets = np.repeat(np.cumsum(sizes, axis=0) - sizes, list(map(len, spans)), axis=0)
+    bags, words = (Bags(*map(np.concatenate, zip(*kind))) for kind in (bags, words))
+    paths = Paths(bags, np.concatenate(spans) + offsets)
+    return Features(np.concatenate(counts), paths, words, np.concatenate(measures))
+
+
+def _paths(blocks: Sequence[Block]) -> Paths:
+    """The words of each block's element (level 0), of its parent (1) and of its whole path (2), hashed by level."""
+    numbers, met, spans = {}, {}, []
+
+    def add(level: int, words: tuple[str, ...], start: int, stop: int) -> None:
+        if words:
+            # By identity first, so that the words of an element with very many are not read again for each block.
+            if (key := (level, id(words))) not in met:
+                met[key] = numbers.setdefault((level, words), len(numbers))
+            spans.extend((met[key], start, stop))
+
+    for position, block in enumerate(blocks):
+        add(0, block.element.own, position, position + 1)
+        add(1, block.element.parent, position, position + 1)
+    for span in path_spans(blocks):
+        add(2, *span)
+    hashes = (crc32(word.encode(), level) for level, words in numbers for word in words)
+    return Paths(_bags(hashes, (len(words) for _, words in numbers)), np.array(spans, np.int64).reshape(-1, 3))
 
 
 def _bags(hashes: Iterable[int], sizes: Iterable[int]) -> Bags:

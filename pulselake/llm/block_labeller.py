@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 
 from pulselake.llm.adam import Adam, sigmoid
-from pulselake.llm.block_features import BUCKETS, MEASURE_COUNT, Bags, Features, concatenate
+from pulselake.llm.block_features import BUCKETS, MEASURE_COUNT, Bags, Features, Paths, concatenate
 
 _PATH_WIDTH, _WORD_WIDTH, _HIDDEN = 16, 4, 24
 _INPUTS = _PATH_WIDTH + _WORD_WIDTH + MEASURE_COUNT + 1
@@ -64,7 +64,8 @@ class _Pass:
     def __init__(self, weights: dict[str, np.ndarray], features: Features):
         self._weights, self._features = weights, features
         self._order, self._steps = _reading_order(features.block_counts)
-        paths, words = _summed(weights["paths"], features.paths), _summed(weights["words"], features.words)
+        paths = _path_vectors(weights["paths"], features.paths, len(features.measures))
+        words = _summed(weights["words"], features.words)
         columns = [paths, words / features.words.sizes[:, None], features.measures, np.ones((len(paths), 1))]
         self._inputs = np.concatenate(columns, axis=1, dtype=paths.dtype)[self._order]
 
@@ -100,7 +101,7 @@ class _Pass:
             by_block[order] += by_input
         by_words = by_block[:, _PATH_WIDTH : _PATH_WIDTH + _WORD_WIDTH] / features.words.sizes[:, None]
         return {
-            "paths": _by_bucket(by_block[:, :_PATH_WIDTH], features.paths),
+            "paths": _by_path_bucket(by_block[:, :_PATH_WIDTH], features.paths),
             "words": _by_bucket(by_words, features.words),
             "input": (self._inputs.mT @ by_gates,),
             "recurrent": (earlier_states.mT @ by_gates,),
@@ -127,8 +128,26 @@ def _summed(vectors: np.ndarray, bags: Bags) -> np.ndarray:
     return np.add.reduceat(vectors.take(bags.buckets, axis=0), np.cumsum(bags.sizes) - bags.sizes)
 
 
-def _by_bucket(by_block: np.ndarray, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+def _path_vectors(vectors: np.ndarray, paths: Paths, block_count: int) -> np.ndarray:
+    """Per block, as a running sum in double precision that each bag enters at its start and leaves at its stop."""
+    bag, start, stop = paths.spans.T
+    sums = _summed(vectors, paths.bags)[bag]
+    changes = _totals(start, sums, block_count + 1) - _totals(stop, sums, block_count + 1)
+    return np.cumsum(changes[:-1], axis=0).astype(vectors.dtype)
+
+
+def _by_path_bucket(by_block: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray]:
+    bag, start, stop = paths.spans.T
+    before = np.pad(np.cumsum(by_block, axis=0, dtype=np.float64), ((1, 0), (0, 0)))
+    return _by_bucket(_totals(bag, before[stop] - before[start], len(paths.bags.sizes)), paths.bags)
+
+
+def _totals(places: np.ndarray, rows: np.ndarray, place_count: int) -> np.ndarray:
+    return np.stack([np.bincount(places, column, place_count) for column in rows.T], axis=1)
+
+
+def _by_bucket(by_bag: np.ndarray, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
     is_used = np.bincount(bags.buckets) > 0
     places = (np.cumsum(is_used) - 1)[bags.buckets]
-    sums = [np.bincount(places, np.repeat(column, bags.sizes)) for column in by_block.T]
+    sums = [np.bincount(places, np.repeat(column, bags.sizes)) for column in by_bag.T]
     return np.stack(sums, axis=1), np.flatnonzero(is_used)

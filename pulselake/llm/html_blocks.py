@@ -6,6 +6,7 @@ The scan is linear, and accepts what browsers accept: unclosed and stray tags, a
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 # Element names from the HTML standard, by how they are parsed and displayed.
@@ -37,8 +38,24 @@ _TOKEN = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+")
-# A tag path is described by at most so many different words, which keeps very deep nesting linear.
-_MAX_PATH_WORDS = 128
+
+
+class TagPath:
+    """The different words of an element and all around it, as those that it adds to the path `outer`.
+
+    Paths share their outer parts, which keeps very deep nesting linear.
+    """
+
+    __slots__ = ("added", "outer")
+
+    def __init__(self, added: tuple[str, ...] = (), outer: "TagPath | None" = None):
+        self.added, self.outer = added, outer
+
+    def __iter__(self) -> Iterator[str]:
+        path = self
+        while path is not None:
+            yield from path.added
+            path = path.outer
 
 
 class Element(NamedTuple):
@@ -50,7 +67,7 @@ class Element(NamedTuple):
     # The tag and the words of the class, id and role: of this element, of its parent, and of all down to this one.
     own: tuple[str, ...]
     parent: tuple[str, ...]
-    path: frozenset[str]
+    path: TagPath
 
 
 class Block(NamedTuple):
@@ -88,10 +105,25 @@ def leaf_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def path_spans(blocks: Sequence[Block]) -> Iterator[tuple[tuple[str, ...], int, int]]:
+    """The blocks' whole tag paths as (words, start, stop): these words are in the path of all `blocks[start:stop]`."""
+    starts: dict[TagPath, int] = {}
+    for position, path in enumerate([*(block.element.path for block in blocks), None]):
+        entered = []
+        while path is not None and path not in starts:
+            entered.append(path)
+            path = path.outer
+        while starts and next(reversed(starts)) is not path:
+            left, start = starts.popitem()
+            yield left.added, start, position
+        starts.update(dict.fromkeys(reversed(entered), position))
+
+
 class _OpenElements:
     def __init__(self):
-        self.innermost = Element("body", 0, 0, -1, ("<body>",), (), frozenset())
+        self.innermost = Element("body", 0, 0, -1, ("<body>",), (), TagPath())
         self._outer: list[Element] = []
+        self._path_words: set[str] = set()
         self._tags, self._started = Counter(), 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -100,8 +132,9 @@ class _OpenElements:
         own = (f"<{tag}>",)
         if attributes:
             own += tuple(word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))))
-        parent, own = self.innermost, own[:_MAX_PATH_WORDS]
-        path = parent.path.union(own) if len(parent.path) < _MAX_PATH_WORDS else parent.path
+        parent, added = self.innermost, tuple([word for word in dict.fromkeys(own) if word not in self._path_words])
+        path = TagPath(added, parent.path) if added else parent.path
+        self._path_words.update(added)
         self._started += 1
         self._tags[tag] += 1
         self._outer.append(parent)
@@ -112,6 +145,8 @@ class _OpenElements:
             pass
 
     def _pop(self) -> str:
-        tag, self.innermost = self.innermost.tag, self._outer.pop()
-        self._tags[tag] -= 1
-        return tag
+        ended, self.innermost = self.innermost, self._outer.pop()
+        if ended.path is not self.innermost.path:
+            self._path_words.difference_update(ended.path.added)
+        self._tags[ended.tag] -= 1
+        return ended.tag

@@ -8,7 +8,7 @@ import html
 from collections.abc import Iterable, Sequence
 from random import Random
 
-from pulselake.llm.html_blocks import Block, leaf_blocks
+from pulselake.llm.html_blocks import Block, leaf_blocks, path_spans
 
 # Per region of a page: the element that HTML has for it, and common words in its class or id.
 _REGIONS = {
@@ -47,11 +47,16 @@ type _Markup = list[tuple[str, bool | None]]
 def stated_labels(blocks: Sequence[Block]) -> list[bool] | None:
     """Which blocks are main text, if the page's markup names an article. Its title counts, even within a header."""
 
-    def is_main(path: frozenset[str]) -> bool:
+    def is_main(path: set[str]) -> bool:
         marks = path & _BOILERPLATE_MARKS - ({"<header>", "header", "head"} if "<h1>" in path else set())
         return bool(path & _ARTICLE_MARKS) and not marks
 
-    labels = [is_main(block.element.path) for block in blocks]
+    telling, paths = _ARTICLE_MARKS | _BOILERPLATE_MARKS | {"<h1>"}, [set() for _ in blocks]
+    for words, start, stop in path_spans(blocks):
+        if found := telling.intersection(words):
+            for path in paths[start:stop]:
+                path.update(found)
+    labels = [is_main(path) for path in paths]
     return labels if any(labels) else None
 
 

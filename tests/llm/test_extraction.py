@@ -10,7 +10,7 @@ from pulselake.llm.block_features import features_of
 from pulselake.llm.block_labeller import BlockLabeller
 from pulselake.llm.extraction import extract_main_text, fit_labeller
 from pulselake.llm.html_blocks import leaf_blocks
-from pulselake.llm.page_layouts import PageComposer
+from pulselake.llm.page_layouts import PageComposer, stated_labels
 from pulselake.llm.queries import read_table
 from tests.llm.support import in_order, prose, stored_rows, table, tuples, with_clashing_columns
 
@@ -64,6 +64,29 @@ def test_hostile_markup_is_scanned_in_linear_time():
     assert texts_of('<a b="' * 100_000) == texts_of("<!--" * 100_000) == texts_of("<script " * 100_000) == []
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="{}"><div class="{}">', '<div class="{} {}">'])
+def test_a_path_keeps_the_words_that_come_after_very_many_others(wrapper):
+    def blocks(name: str) -> list:
+        outer = wrapper.format(" ".join(f"c{n}" for n in range(300)), name)
+        return leaf_blocks(f"<article><p>{FIRST}</p>{outer}<div><div><p>{SECOND}")
+
+    assert stated_labels(blocks("comments")) == [True, False] and stated_labels(blocks("inner")) == [True, True]
+    model = BlockLabeller()
+    model.weights["paths"] += np.random.default_rng(0).normal(0, 0.05, model.weights["paths"].shape)
+    comments, inner = (model.logits(features_of([blocks(name)]))[1] for name in ("comments", "inner"))
+    assert comments != pytest.approx(inner)
+
+
+def test_whole_paths_of_hostile_markup_take_linear_space():
+    names = [f"c{n}" for n in range(5000)]
+    deep = "".join(f'<div class="{name}">x' for name in names)
+    wide = f'<div class="{" ".join(names)}">' + "<div>x</div>" * len(names)
+    for blocks in map(leaf_blocks, (deep, wide)):
+        assert sorted(blocks[-1].element.path) == sorted(["<div>", *names])
+        bags, spans = features_of([blocks]).paths
+        assert len(bags.buckets) + len(spans) < 10 * len(names)
+
+
 def test_backpropagation_agrees_with_finite_differences():
     composer, model = PageComposer(prose(0, 200).split(), 0), BlockLabeller()
     pages, labels = zip(*(composer.page() for _ in range(3)))
