@@ -7,9 +7,13 @@ import numpy as np
 import pytest
 
 from pulselake.feeds import EVENT_COLUMNS, EVENT_ORDER, SERIES
+from pulselake.functions import isolation
 from pulselake.functions.isolation import Forest, draw_samples
 from pulselake.functions.times import MINUTE, SECOND
 from pulselake.operators.blocks import MAX_BLOCK_ROWS_SETTING, split_groups, split_series
+from pulselake.operators.cooldown import outside_running_cooldown
+from pulselake.operators.detectors import ForestDetector
+from pulselake.operators.features import feature_matrix
 from pulselake.operators.forest import ForestModel
 from pulselake.operators.ticks import Ticks, each_tick
 from pulselake.plans.detection import detect_with_forest
@@ -101,6 +105,60 @@ def test_refits_from_shared_pages_equal_one_fit_per_tick(spark, max_block_rows):
     assert len(paged) > 600 and paged == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("rows", [1, 2, 63, 64, 65, 129, 256, 257, 320])
+@pytest.mark.parametrize("odd_value", [100.0, np.nan, np.inf, -np.inf])
+def test_trees_grown_by_node_score_like_those_grown_by_row(monkeypatch, rows, odd_value):
+    values = np.round(noisy(rows + 20))
+    values[max(1, rows // 2)], values[30:50] = odd_value, 99
+    with np.errstate(invalid="ignore", over="ignore"):
+        points = feature_matrix(values)
+        by_node = Forest.fit(points[:rows], trees=25, sample_rows=256, seed=rows).score(points)
+        monkeypatch.setattr(isolation, "_MOST_ROWS_AS_BITS", 0)
+        by_row = Forest.fit(points[:rows], trees=25, sample_rows=256, seed=rows).score(points)
+    assert by_node.tolist() == by_row.tolist()
+
+
+@pytest.mark.parametrize("max_block_rows", ["1000000", "450"])
+def test_a_replay_raises_the_alerts_of_scoring_every_tick(spark, max_block_rows):
+    rng, runs = random.Random(2), Ticks(15 * SECOND, at(0), at(2400))
+    events = [
+        *series(noisy(600), "busy", step=4),
+        *series(noisy(350, 1), "slow", step=6),
+        *series([5.0] * 130 + noisy(90), "stuck", "social", step=6),
+    ]
+    events = [{**row, "ingest_ts": row["event_ts"] + rng.choice([1] * 8 + [200, -50]) * SECOND} for row in events]
+    stored = [
+        alert("blocks later ticks", 1300, "IFOR", "slow", created=900),
+        alert("blocks later ticks too", 1300, "IFOR", "busy", created=900),
+        alert("other method", 2400, key="slow", created=0),
+        alert("other metric", 2400, "IFOR", "slow", created=0, metric_name="volume"),
+    ]
+    events, alerts = frame(spark, SILVER, events), frame(spark, ALERTS, stored)
+    detector = ForestDetector(ForestModel(trees=5, sample_rows=64), lookback=10 * MINUTE)
+    due = events.select(*SERIES, runs.at_or_after("ingest_ts").alias("tick"))
+    scored = detector.model.scores_per_tick(runs.lookbacks(events, detector.lookback), due, detector.tail)
+    blocking = alerts.where("method = 'IFOR'").withColumn("tick", runs.at_or_after("created_ts") - 1)
+    expected = outside_running_cooldown(detector.as_alerts(scored, [*SERIES, "tick"], runs.time()), blocking)
+    with settings(spark, {MAX_BLOCK_ROWS_SETTING: max_block_rows}):
+        raised = sorted(detector.replay(events, alerts, runs, due).select(*ALERTS.columns).collect())
+    assert len(raised) > 30 and raised == sorted(expected.select(*ALERTS.columns).collect())
+
+
+def test_a_replay_grows_no_trees_while_every_row_is_on_cooldown(spark):
+    fits = spark.sparkContext.accumulator(0)
+
+    class CountingModel(ForestModel):
+        def __getattribute__(self, name):
+            fits.add(name == "seed")
+            return super().__getattribute__(name)
+
+    events, runs = frame(spark, SILVER, series(noisy(1499))), Ticks(15 * SECOND, at(0), at(1500))
+    due = events.select(*SERIES, runs.at_or_after("ingest_ts").alias("tick"))
+    raised = ForestDetector(CountingModel(trees=20)).replay(events, frame(spark, ALERTS, []), runs, due)
+    alerting_ticks = raised.select("tick").distinct().count()
+    assert 10 <= alerting_ticks <= fits.value <= 3 * alerting_ticks
+
+
 def test_held_out_rows_do_not_shape_the_forest(spark):
     def scores(newest):
         events = frame(spark, SILVER, series([*noisy(999), newest]))
