@@ -21,13 +21,15 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     **ISO_OUTPUT,
 }
+# A field may hold line breaks, so a file cannot be split and one task has to read all of it.
+_ROWS_PER_FILE = 50_000
 
 
 def write_csv(rows: DataFrame, export: Folder, discard_own: bool = False) -> Folder:
-    """Make `rows` all that the folder `export` holds: one file per partition of `rows`, each with a header."""
+    """Make `rows` all that the folder `export` holds: as many files of limited length as it takes, with headers."""
     flat = rows.select(*(_flatten(field) for field in rows.schema))
     writer = flat.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return export.rewrite(writer.csv, discard_own)
+    return export.rewrite(writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv, discard_own)
 
 
 def read_csv(export: Folder, schema: StructType) -> DataFrame:

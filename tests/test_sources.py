@@ -226,6 +226,17 @@ def test_csv_reads_back_exactly(spark, tmp_path):
     assert by_python == {row["n"]: row["text"] or "" for row in rows}
 
 
+def test_a_large_partition_is_exported_as_files_that_several_tasks_can_read(spark, tmp_path):
+    rows = spark.range(120_000, numPartitions=1).selectExpr("id", "concat('line\\n', id) AS text")
+    export = write_csv(rows, Folder(spark, str(tmp_path / "export")))
+    files = [path.read_text() for path in (tmp_path / "export").glob("*.csv")]
+    assert sorted(text.count('"line\n') for text in files) == [20_000, 50_000, 50_000]
+    assert all(text.startswith("id,text\n") for text in files)
+    read_back = read_csv(export, rows.schema)
+    assert read_back.rdd.getNumPartitions() > 1
+    assert read_back.toArrow().sort_by("id").to_pydict() == rows.toArrow().to_pydict()
+
+
 def test_a_new_export_takes_the_place_of_the_last(spark, tmp_path):
     export, numbers = Folder(spark, str(tmp_path / "export")), spark.range(5)
     write_csv(numbers, export)
