@@ -31,6 +31,13 @@ PERIODIC_JOBS = {
     "reconciliation": reconcile_tables,
     "metrics": sample_health,
 }
+# The tables whose changes can give a second run at the same `as_of` something to store. Further alerts only hold
+# candidates back, and the three monitoring jobs keep the first run of each time.
+REVISED_BY = {
+    **dict.fromkeys(("gold", "batch", "ewma", "forest"), (schemas.SILVER,)),
+    **dict.fromkeys(("quality", "evaluation", "metrics"), ()),
+    "reconciliation": (schemas.GOLD, schemas.BATCH, schemas.QUALITY),
+}
 # The jobs of one step read only what earlier steps write. The forest follows EWMA, which its alerts would silence.
 JOB_ORDER = (("gold", "batch", "quality", "ewma"), ("forest", "reconciliation"), ("evaluation", "metrics"))
 

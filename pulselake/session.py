@@ -83,10 +83,11 @@ def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Deal a scan's rows out to all cores if it has so few partitions that most would idle through costly parsing.
 
     A large input is left as it is. A stream has no partitions to count, so it is `sized_by` a read of its files.
+    If it has none yet, its batches may be of any size, and they are left as they are too.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = (rows if sized_by is None else sized_by).rdd.getNumPartitions()
-    return rows.repartition(cores) if 2 * partitions <= cores else rows
+    return rows.repartition(cores) if 0 < 2 * partitions <= cores else rows
 
 
 def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

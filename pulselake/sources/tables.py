@@ -58,6 +58,10 @@ class Table(ABC):
         has_no_start = not self._snapshot.exists() if self._parent is None else self._parent.is_new()
         return has_no_start and not self._periods()
 
+    def writes(self) -> list[list[str]]:
+        """The period and name of each stored write. The list changes whenever the table's rows do."""
+        return self.folder.descendants(_PERIOD, _WRITE)
+
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall into. Their number follows the time covered, not the row count."""
         return {row[0] for row in rows.select(self._period()).distinct().collect()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.times import SECOND
 from pulselake.plans.platform import PERIODIC_JOBS
+from pulselake.sources.schemas import SILVER
 from pulselake.sources.store import Store
 from pulselake.streaming.services import PACE, Services
 
@@ -19,10 +20,16 @@ def replay_live(
 
     For each moment after the first, the records up to it are delivered, and the clock moves on once they are ingested.
     The last moment brings all that are left. Silver is restarted with each delivery, while the others go on.
+    A job runs whenever its time or its input is new, so the number of runs does not grow with their length.
     """
-    topic, now = store.topic("replayed"), moments[0]
+
+    def clock() -> datetime | None:
+        # Once silver holds a delivery, a run at the moment before would see records from its future.
+        return now if store[SILVER].writes() == ingested else None
+
+    topic, now, ingested = store.topic("replayed"), moments[0], store[SILVER].writes()
     pace = {name: min(usual, slowest_pace) for name, usual in PACE.items()}
-    with Services(topic, store, clock=lambda: now, pace=pace) as services:
+    with Services(topic, store, clock=clock, pace=pace, skip_repeats=True) as services:
         services.start(*PACE)
         for number, moment in enumerate(moments[1:]):
             is_due = F.lit(True) if moment == moments[-1] else F.col("kafka_ts") <= moment
@@ -30,6 +37,6 @@ def replay_live(
             recording = recording.where(~is_due)
             services.restart("silver")
             services.catch_up("bronze", "silver")
-            now = moment
+            now, ingested = moment, store[SILVER].writes()
             services.catch_up(*PERIODIC_JOBS)
         services.catch_up("reconciliation")

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.times import SECOND, utc_now
-from pulselake.plans.platform import JOB_ORDER, PERIODIC_JOBS
+from pulselake.plans.platform import JOB_ORDER, PERIODIC_JOBS, REVISED_BY
 from pulselake.sources.store import Store
 from pulselake.sources.topics import Topic
 from pulselake.streaming.ingest import start_bronze, start_silver
@@ -34,19 +34,28 @@ _POLL_SECONDS = 0.05
 
 
 class Services:
-    """Each service is a streaming query of its own. They share nothing but the store, so any can restart alone."""
+    """Each service is a streaming query of its own. They share nothing but the store, so any can restart alone.
+
+    Under a `clock` that stands still at times, `skip_repeats` leaves out a run whose time and input are those of the
+    job's last one. It would store the same rows again, and take the cores from the services that have work. While
+    such a clock is about to move it may give None, which puts a run off to the job's next turn.
+    """
 
     def __init__(
         self,
         topic: Topic,
         store: Store,
-        clock: Callable[[], datetime] = utc_now,
+        clock: Callable[[], datetime | None] = utc_now,
         pace: Mapping[str, timedelta] | None = None,
         dead_letter_topic: Topic | None = None,
+        skip_repeats: bool = False,
     ):
         self._topic, self._store, self._clock, self._dead_letter_topic = topic, store, clock, dead_letter_topic
         self._pace = {**PACE, **(pace or {})}
+        self._skip_repeats = skip_repeats
         self._wanted: set[str] = set()
+        # The time and the writes that the last finished run of each periodic job began with.
+        self._served_with: dict[str, tuple] = {}
         # When the last finished run of each periodic job began.
         self._served_at: dict[str, float] = {}
         self.running: dict[str, StreamingQuery] = {}
@@ -127,5 +136,9 @@ class Services:
         # A job that takes longer than its pace runs back to back, and would otherwise never pause to be stopped.
         if name in self._wanted:
             began = time.monotonic()
-            PERIODIC_JOBS[name](self._store, self._clock())
-            self._served_at[name] = began
+            writes = [self._store[table].writes() for table in REVISED_BY[name] if self._skip_repeats]
+            if (as_of := self._clock()) is None:
+                return
+            if not self._skip_repeats or (as_of, writes) != self._served_with.get(name):
+                PERIODIC_JOBS[name](self._store, as_of)
+            self._served_at[name], self._served_with[name] = began, (as_of, writes)

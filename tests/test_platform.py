@@ -1,5 +1,7 @@
 import re
 import time
+from collections import defaultdict
+from functools import partial
 
 import pytest
 
@@ -13,8 +15,9 @@ from pulselake.queries.inputs_sql import NOW
 from pulselake.queries.panels import PanelSettings
 from pulselake.sources.schemas import BRONZE, GOLD, QUALITY, SILVER
 from pulselake.sources.store import Store
+from pulselake.streaming.replay import replay_live
 from pulselake.streaming.services import Services
-from tests.support import assert_same, at, column, message, records, rows_of, run_sql
+from tests.support import assert_same, at, column, event, frame, message, records, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +110,36 @@ def test_all_services_follow_a_topic_that_fills_under_a_moving_clock(spark, smal
     assert not spark.streams.active
 
 
+def test_a_replay_repeats_a_job_only_for_a_new_time_or_new_input(spark, store, monkeypatch):
+    def note(name, _store, as_of):
+        runs[name].append(as_of)
+
+    runs, moments = defaultdict(list), [at(0), at(60)]
+    for name in plans.PERIODIC_JOBS:
+        monkeypatch.setitem(plans.PERIODIC_JOBS, name, partial(note, name))
+    replay_live(records(spark, [message()]), store, moments, slowest_pace=SECOND / 2)
+    assert runs == dict.fromkeys(plans.PERIODIC_JOBS, moments)
+    assert store[BRONZE].read().count() == store[SILVER].read().count() == 1
+
+
+def test_a_stream_that_starts_on_an_empty_topic_does_not_shuffle_its_messages(store, capsys):
+    store.topic("raw").stream().explain(extended=True)
+    assert "Repartition" not in capsys.readouterr().out
+
+
+def test_under_a_standing_clock_new_input_still_reaches_a_job(spark, store):
+    topic, pace = store.topic("raw"), {"gold": SECOND / 2}
+    with Services(topic, store, clock=lambda: at(60), pace=pace, skip_repeats=True) as services:
+        services.start("gold")
+        for count in (1, 2):
+            store[SILVER].append(frame(spark, SILVER, [event(count, count, 10)]))
+            services.catch_up("gold")
+            assert column(store[GOLD].read(), "count", "key") == [count]
+        written = store[GOLD].writes()
+        services.catch_up("gold")
+        assert store[GOLD].writes() == written
+
+
 def test_a_service_can_stop_or_fail_while_the_others_go_on(spark, store, monkeypatch):
     topic, pace = store.topic("raw"), dict.fromkeys(["bronze", "silver", "gold"], SECOND)
     topic.publish(records(spark, [message(event_id="a")]))
