platform_end_to_end: let lookbacks skip the older rows of a large write

Symptom: After a backlog was ingested as one batch, every job read all of silver, even for a five-minute lookback.
Evidence: On 500,000 messages, 14 scans each read all 464,759 silver rows; files were in id order, and Spark's default time type has no Parquet statistics.
Fix: The sort that a silver write makes anyway now orders each file by time, in short pages, and both ingest streams write times with statistics in any session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1558 -> 1338 s, shuffle 1.32 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 5.11 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4298 -> 4454 s, shuffle 7.93 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 45.28 -> 31.53 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1345 -> 1594 s, shuffle 1.32 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.91 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,11 +10,12 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+TIME_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    TIME_TYPE_SETTING: "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -34,6 +35,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_time_statistics(batch: DataFrame) -> None:
+    """Have the stream of `batch` write times that filters can skip by, whoever built the session that started it.
+
+    A stream runs in its own copy of that session, so no other work is affected.
+    """
+    batch.sparkSession.conf.set(TIME_TYPE_SETTING, SETTINGS[TIME_TYPE_SETTING])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)

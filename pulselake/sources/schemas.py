@@ -18,7 +18,8 @@ class Schema:
     """A table's columns, its key if it has one, and the time by which its files are partitioned.
 
     If rows also have an `arrival_column`, lookbacks on that skip older periods too. The writes of a `sliced` or
-    revisable table are cut by period, so that any one period can be read or replaced alone.
+    revisable table are cut by period, so that any one period can be read or replaced alone. Those of a `clustered`
+    table stay whole, but each file is put in order of time, so that a lookback skips its older rows.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Schema:
     arrival_column: str | None = None
     sliced: bool = False
     revisable: bool = False
+    clustered: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -54,6 +56,7 @@ SILVER = Schema(
     time_column="event_ts",
     key=("event_id",),
     arrival_column="ingest_ts",
+    clustered=True,
 )
 GOLD = Schema(
     "gold_minute_aggregates",

@@ -26,6 +26,8 @@ _PERIOD, _WRITE, _PART = "period=", "write=", "part="
 # A replaced copy of a period outlives so many further writes, for the queries that are still reading it.
 _GRACE_WRITES = 5
 _replaced_copies: dict[str, deque[list[Folder]]] = defaultdict(deque)
+# A page is the least that a Parquet reader can skip. By default it holds ten times as many rows.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class Table(ABC):
@@ -192,7 +194,12 @@ class AppendTable(Table):
     def _stage_whole(self, rows: DataFrame, path: str) -> None:
         time, arrival = self.schema.time_column, self.schema.arrival_column
         part = F.when(F.col(time) > F.col(arrival) + self.schema.period, 1).otherwise(0) if arrival else F.lit(0)
-        self._conform(rows).withColumn("part", part).write.partitionBy("part").parquet(path)
+        parted, options = self._conform(rows).withColumn("part", part), {}
+        if self.schema.clustered:
+            # This takes the place of the writer's own sort by part.
+            parted = parted.sortWithinPartitions("part", floor_time(time, self.schema.period), *self.schema.key)
+            options = _SHORT_PAGES
+        parted.write.options(**options).partitionBy("part").parquet(path)
 
     def _parts(self, staged: Folder) -> list[tuple[int, Folder]]:
         if self.schema.sliced or not staged.children(_PART):

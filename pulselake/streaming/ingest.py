@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulselake.operators.keyed import first_per_key
 from pulselake.operators.publishing import rejected_records
 from pulselake.operators.validation import accepted, archive_rows, dead_letters, ready_to_store, validate_records
-from pulselake.session import cached, side_by_side
+from pulselake.session import cached, keep_time_statistics, side_by_side
 from pulselake.sources.schemas import ARRIVAL_ORDER, BRONZE, DEAD_LETTERS, SILVER, Schema
 from pulselake.sources.serials import SerialAppender
 from pulselake.sources.store import Store
@@ -34,7 +34,13 @@ PROGRESS = Schema(
 def start_bronze(topic: Topic, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Archive every delivered message, however malformed."""
     deliveries = archive_rows(topic.stream()).select(*(name for name in BRONZE.columns if name != "id"))
-    return start(deliveries, store, "bronze", SerialAppender(store[BRONZE]), every)
+    archive = SerialAppender(store[BRONZE])
+
+    def write(batch: DataFrame, label: str) -> None:
+        keep_time_statistics(batch)
+        archive(batch, label)
+
+    return start(deliveries, store, "bronze", write, every)
 
 
 def start_silver(
@@ -63,6 +69,7 @@ def start_silver(
         dead_letter_topic.publish(rejected_records(validated), label)
 
     def write(batch: DataFrame, label: str) -> None:
+        keep_time_statistics(batch)
         with cached(batch):
             counts = batch.agg(*_verdict_counts()).first().asDict()
             writers = {"accepted": insert_events, "rejected": set_aside}
