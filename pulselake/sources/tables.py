@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import EPOCH, SECOND, floor_instant, floor_time
@@ -114,12 +114,20 @@ class Table(ABC):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.types.items()))
 
-    def _write(self, label: str | None, stage: Callable[[str], None]) -> list[Folder]:
-        """Have `stage` fill a folder with parts, unless the label has one, and move those that are still in it."""
+    def _write(
+        self,
+        label: str | None,
+        stage: Callable[[str], None],
+        find_parts: Callable[[Folder], list[tuple[int, Folder]]] | None = None,
+    ) -> list[Folder]:
+        """Have `stage` fill a folder with parts, unless the label has one, and move those that are still in it.
+
+        `find_parts` gives each part with its period, for parts that are not named after it.
+        """
         staged = self._staging / (label or uuid.uuid4().hex)
         if is_first_attempt := not staged.exists():
             self._staging.publish(staged.name, stage)
-        placed = self._place(self._parts(staged), staged.name)
+        placed = self._place((find_parts or self._parts)(staged), staged.name)
         if is_first_attempt and self.schema.revisable:
             for copy in placed:
                 copy.claim()
@@ -147,7 +155,12 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` and return them as stored. A label that was used before returns that write's rows instead."""
         is_repeat = label is not None and (self._staging / label).exists()
-        folders = self._write(label, partial(self._stage_slices if self.schema.sliced else self._stage_whole, rows))
+        if self.schema.sliced:
+            folders = self._write(label, partial(self._stage_slices, rows))
+        else:
+            noted = Observation()
+            find_parts = partial(self._whole_parts, None if is_repeat else noted)
+            folders = self._write(label, partial(self._stage_whole, rows, noted), find_parts)
         if is_repeat:
             folders = [self.folder / "/".join(names) for names in self.folder.descendants(_PERIOD, f"{_WRITE}{label}~")]
         return self._load(folders)
@@ -191,22 +204,34 @@ class AppendTable(Table):
     def _current(self, periods: dict[int, Folder]) -> dict[int, Folder]:
         return periods
 
-    def _stage_whole(self, rows: DataFrame, path: str) -> None:
+    def _part(self) -> Column:
         time, arrival = self.schema.time_column, self.schema.arrival_column
-        part = F.when(F.col(time) > F.col(arrival) + self.schema.period, 1).otherwise(0) if arrival else F.lit(0)
-        parted, options = self._conform(rows).withColumn("part", part), {}
+        return F.when(F.col(time) > F.col(arrival) + self.schema.period, 1).otherwise(0) if arrival else F.lit(0)
+
+    def _latest_periods(self) -> list[Column]:
+        """The period of each part, under the name of its folder; null for a part without rows."""
+        return [F.max(F.when(self._part() == part, self._period())).alias(f"{_PART}{part}") for part in (0, 1)]
+
+    def _stage_whole(self, rows: DataFrame, noted: Observation, path: str) -> None:
+        # A constant part that is added after the observation stays constant to the writer, which then does not sort.
+        observed = self._conform(rows).observe(noted, *self._latest_periods())
+        parted, options = observed.withColumn("part", self._part()), {}
         if self.schema.clustered:
             # This takes the place of the writer's own sort by part.
-            parted = parted.sortWithinPartitions("part", floor_time(time, self.schema.period), *self.schema.key)
+            period = floor_time(self.schema.time_column, self.schema.period)
+            parted = parted.sortWithinPartitions("part", period, *self.schema.key)
             options = _SHORT_PAGES
         parted.write.options(**options).partitionBy("part").parquet(path)
 
-    def _parts(self, staged: Folder) -> list[tuple[int, Folder]]:
-        if self.schema.sliced or not staged.children(_PART):
-            return super()._parts(staged)
-        rows = self.spark.read.schema(f"{self.schema.ddl}, part int").parquet(staged.path)
-        latest = rows.agg(*(F.max(F.when(F.col("part") == part, self._period())) for part in (0, 1))).first()
-        return [(period, staged / f"{_PART}{part}") for part, period in enumerate(latest) if period is not None]
+    def _whole_parts(self, noted: Observation | None, staged: Folder) -> list[tuple[int, Folder]]:
+        """The periods are `noted` while the rows are written. Only a retry has to read them from the staged files."""
+        if not (parts := staged.children(_PART)):
+            return []
+        if noted is None:
+            latest = self.spark.read.schema(self.schema.ddl).parquet(staged.path).agg(*self._latest_periods()).first()
+        else:
+            latest = noted.get
+        return [(latest[part.name], part) for part in parts]
 
     def _place(self, parts: list[tuple[int, Folder]], label: str) -> list[Folder]:
         return [

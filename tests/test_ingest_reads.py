@@ -1,11 +1,14 @@
 """Ingestion and the lookbacks after it read no more than they need, and odd rows fare the same for it."""
 
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from pulselake.session import TIME_TYPE_SETTING
-from pulselake.sources.schemas import BRONZE, SILVER
+from pulselake.sources.folders import Folder
+from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER
 from pulselake.streaming.ingest import start_bronze, start_silver
 from pulselake.streaming.runner import finish
 from tests.support import assert_same, at, column, event, frame, message, records, settings
@@ -39,3 +42,39 @@ def test_ordering_a_write_keeps_null_repeated_and_misdated_rows(spark, store):
     assert store[SILVER].append(frame(spark, SILVER, [])).isEmpty()
     assert_same(store[SILVER].read(at(0)), [usual, usual, ahead, no_id, no_arrival])
     assert_same(store[SILVER].read(at(0), by="ingest_ts"), [usual, usual, late, no_id, no_time])
+
+
+@pytest.mark.parametrize("table", [SILVER, DEAD_LETTERS], ids=lambda table: table.name)
+def test_an_append_is_one_job_and_does_not_read_its_rows_back(spark, store, table):
+    rows, context, tag = frame(spark, table, [{table.time_column: at(0)}]), spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        store[table].append(rows)
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag(tag)) == 1
+
+
+@pytest.mark.parametrize(
+    ("rows", "periods"),
+    [
+        ([], []),
+        ([{"event_id": None}], [0]),
+        ([event("a", -900, 1), event("a", 0, 1, delay=310), {"event_id": "undated"}], [at(300).timestamp()]),
+        ([event("ahead", 9000, 1, delay=-9000)], [at(9000).timestamp()]),
+        ([event("a", 0, 1), event("ahead", 9000, 1, delay=-9000)], [at(0).timestamp(), at(9000).timestamp()]),
+    ],
+)
+def test_a_write_and_a_retried_one_land_in_the_same_periods(spark, store, monkeypatch, rows, periods):
+    def publish_and_fail(*arguments) -> None:
+        publish(*arguments)
+        raise OSError("simulated crash")
+
+    publish, events, retried = Folder.publish, frame(spark, SILVER, rows), store.fork()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Folder, "publish", publish_and_fail)
+        retried[SILVER].append(events, "batch")
+    for table in (store[SILVER], retried[SILVER]):
+        assert_same(table.append(events, "batch"), events)
+        assert [int(period.removeprefix("period=")) for period, _ in table.writes()] == periods
