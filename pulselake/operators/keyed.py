@@ -26,19 +26,26 @@ _BITS_PER_KEY = 5
 _LARGEST_GROUPS = 10_000
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in `order`. Every task reduces its own rows before the shuffle."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Each key's first row in `order`, or only its `columns`. Every task reduces its own rows before the shuffle.
+
+    Spark cannot prune the picked row, so a column that is dropped afterwards is still shuffled and sorted.
+    """
+    return _pick_per_key(rows, keys, order, F.min_by, columns or rows.columns)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return _pick_per_key(rows, keys, order, F.max_by)
+    return _pick_per_key(rows, keys, order, F.max_by, rows.columns)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, columns: Sequence[str]
+) -> DataFrame:
+    others = F.struct(*(name for name in columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("picked"))
-    return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
+    return picked.select(*(name if name in keys else f"picked.{name}" for name in columns))
 
 
 def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,7 +60,7 @@ def start_silver(
 
     def insert_events(validated: DataFrame, label: str) -> None:
         events = accepted(validated).select(*SILVER.columns, *ARRIVAL_ORDER)
-        inserted = store[SILVER].insert_absent(first_per_key(events, SILVER.key, ARRIVAL_ORDER), label)
+        inserted = store[SILVER].insert_absent(first_per_key(events, SILVER.key, ARRIVAL_ORDER, SILVER.columns), label)
         if on_inserted:
             on_inserted(inserted, label)
 

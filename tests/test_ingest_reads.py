@@ -6,9 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pulselake.operators.keyed import first_per_key
 from pulselake.session import TIME_TYPE_SETTING
 from pulselake.sources.folders import Folder
-from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, SILVER
+from pulselake.sources.schemas import BRONZE, DEAD_LETTERS, GOLD, SILVER
+from pulselake.sources.tables import AppendTable
+from pulselake.streaming.gold import start_topic_to_gold
 from pulselake.streaming.ingest import start_bronze, start_silver
 from pulselake.streaming.runner import finish
 from tests.support import assert_same, at, column, event, frame, message, records, settings
@@ -78,3 +81,27 @@ def test_a_write_and_a_retried_one_land_in_the_same_periods(spark, store, monkey
     for table in (store[SILVER], retried[SILVER]):
         assert_same(table.append(events, "batch"), events)
         assert [int(period.removeprefix("period=")) for period, _ in table.writes()] == periods
+
+
+def test_a_message_takes_its_position_through_the_shuffle_only_once(spark, store, monkeypatch):
+    def noting_the_plan(table, rows, label):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return insert_absent(table, rows, label)
+
+    topic, plans, insert_absent = store.topic("raw"), [], AppendTable.insert_absent
+    monkeypatch.setattr(AppendTable, "insert_absent", noting_the_plan)
+    sent = [("a", -1), ("a", 4), ("a", 3), (None, 5), ("A", 6)]
+    topic.publish(records(spark, [*(message(event_id=name, price=price) for name, price in sent), None, b""]))
+    finish(start_topic_to_gold(topic, store))
+    assert next(line for line in plans[0].splitlines() if "min_by" in line).count("kafka_offset#") == 1
+    assert_same(store[GOLD].read().select("count", "avg_value"), [{"count": 2, "avg_value": 5.0}])
+    assert store[DEAD_LETTERS].read().count() == 4
+
+
+def test_fewer_columns_do_not_change_which_row_is_first(spark):
+    cells = [("a", 2, 1), ("a", 1, 2), ("a", 1, 2), ("b", 1, 3), ("b", None, None), (None, 2, 4), (None, 1, 5)]
+    rows = frame(spark, "id string, n int, value int", [dict(zip(("id", "n", "value"), row)) for row in cells])
+    firsts = [{"id": "a", "value": 2}, {"id": "b", "value": None}, {"id": None, "value": 5}]
+    assert_same(first_per_key(rows, ["id"], ["n"]).drop("n"), firsts)
+    assert_same(first_per_key(rows, ["id"], ["n"], ["id", "value"]), firsts)
+    assert first_per_key(rows.limit(0), ["id"], ["n"], ["id", "value"]).isEmpty()
